@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wordtide.jobs import forum, index, keywords, messages, pages, polls, tags, trending
+from wordtide.jobs import forum, index, keywords, learning, messages, pages, polls, tags, trending
 from wordtide.session import build_session
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (forum, messages, trending, pages, polls, index, tags, keywords)
+    for module in (forum, messages, trending, pages, polls, index, tags, keywords, learning)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -27,11 +27,22 @@ _OPTIONS = {
     "stop_list": {"metavar": "FILE", "help": "stop words, one per line, or 'korean' (default: the input's table)"},
     "index_url": {"metavar": "URL", "help": "the search service to post documents to"},
     "limit": {"type": int, "help": "how much one batch may hold (default: %(default)s)"},
+    "model": {"metavar": "FOLDER", "help": "a saved topic model"},
     "host": {"help": "the host that serves feed lines"},
     "port": {"type": int, "help": "its port"},
 }
 
 
+def options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's parameters beyond the session, the input and the output."""
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.name not in ("spark", "data_dir", "output")]
+
+
+def required_options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    return [option for option in options_of(job) if option.default is option.empty]
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordtide", description="Keywords and trends from forums and messages.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -40,10 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder of input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="the folder to write to")
-        for option in inspect.signature(job).parameters.values():
-            if option.name not in ("spark", "data_dir", "output"):
-                need = {"required": True} if option.default is option.empty else {"default": option.default}
-                command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_OPTIONS[option.name])
+        for option in options_of(job):
+            need = {"required": True} if option in required_options(job) else {"default": option.default}
+            command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_OPTIONS[option.name])
     return parser
 
 

@@ -31,6 +31,11 @@ def search_term(term: Column | str) -> Column:
     return F.regexp_replace(F.lower(term), r"\A#", "")
 
 
+def bare_word(text: Column | str) -> Column:
+    """A text in lower case, with only its letters, digits and underscores."""
+    return F.regexp_replace(F.lower(text), _NOT_WORD, "")
+
+
 def fold_tag(tag: Column | str) -> Column:
     """The form that a tag's spellings share: composed, lower-cased and without punctuation."""
 
@@ -38,4 +43,4 @@ def fold_tag(tag: Column | str) -> Column:
     def compose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC")
 
-    return F.regexp_replace(F.lower(compose(tag)), _NOT_WORD, "")
+    return bare_word(compose(tag))

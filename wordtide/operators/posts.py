@@ -17,3 +17,8 @@ def sightings(listings: DataFrame) -> DataFrame:
 def first_sightings(listings: DataFrame) -> DataFrame:
     """One row per post: the topmost one in the first poll that shows it."""
     return first_per(sightings(listings), POST, ["poll_id", "line_no"])
+
+
+def post_baskets(words: DataFrame) -> DataFrame:
+    """The keywords of posts as ``basket, item`` rows, for the co-occurrence and graph operators."""
+    return words.select(F.concat_ws("/", *POST).alias("basket"), F.col("word").alias("item"))

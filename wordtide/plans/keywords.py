@@ -8,7 +8,7 @@ from wordtide.functions.hashtags import tag_word
 from wordtide.functions.words import cleaned_pieces
 from wordtide.operators.graphs import basket_rank
 from wordtide.operators.keywords import keywords, post_keywords, title_words
-from wordtide.operators.posts import POST, first_sightings
+from wordtide.operators.posts import POST, first_sightings, post_baskets
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tags import dated, hashtags, watch_lists
 from wordtide.scratch import materialize
@@ -138,6 +138,5 @@ def shared_with_hashtags(listings: DataFrame, tweets: DataFrame, stop_words: Dat
 
 def centrality(listings: DataFrame, stop_words: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of keywords, where two are linked once for every title that they share."""
-    words = post_keywords(listings, stop_words)
-    members = words.select(F.concat_ws("/", *POST).alias("basket"), F.col("word").alias("item"))
+    members = post_baskets(post_keywords(listings, stop_words))
     return basket_rank(members, iterations).withColumnRenamed("item", "word")
