@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.odd_rows import odd_tables
+from tests.support import make_tables
 from wordtide.session import build_session
 
 
@@ -32,3 +34,29 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory, odd_rows):
+    return make_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return make_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The sample tables, then the odd rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")

@@ -67,7 +67,7 @@ def make_tables(folder, **rows):
 
 def rows_of(result, *columns):
     """The rows of a DataFrame or an Arrow table as tuples, with times as UTC instants."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     selected = [table[name] for name in columns or table.column_names]
     instants = [c.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(c.type) else c for c in selected]
     return list(zip(*(column.to_pylist() for column in instants)))
@@ -94,7 +94,7 @@ def run_sql(sql, folder):
 
 def assert_same_table(result, expected):
     """Equal column names, types and rows. Documents are compared as JSON, and doubles to nine digits."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert _shape(actual) == _shape(expected)
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     got, wanted = _comparable(actual, exact), _comparable(expected, exact)
@@ -106,6 +106,10 @@ def assert_same_table(result, expected):
             assert math.isclose(value, values[key], rel_tol=1e-9), (name, key)
 
 
+def _as_arrow(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _shape(table):
     return [(field.name, "time" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 

@@ -26,7 +26,7 @@ _OPTIONS = {
     "noise": {"nargs": "*", "metavar": "MARK", "help": "what to delete from words, in order"},
     "stop_list": {"metavar": "FILE", "help": "stop words, one per line, or 'korean' (default: the input's table)"},
     "index_url": {"metavar": "URL", "help": "the search service to post documents to"},
-    "limit": {"type": int, "help": "how much one batch may hold (default: %(default)s)"},
+    "limit": {"type": int, "help": "shed all tokens or tags of a batch beyond this many (default: %(default)s)"},
     "model": {"metavar": "FOLDER", "help": "a saved topic model"},
     "host": {"help": "the host that serves feed lines"},
     "port": {"type": int, "help": "its port"},

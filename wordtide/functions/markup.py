@@ -54,9 +54,9 @@ class Markup:
 MARKUP = Markup()
 
 
-def numbered_lines(html: Column | str) -> Column:
-    """A page as an array of ``(line_no, line)``, split at LF or CRLF."""
-    return F.transform(F.split(html, "\r?\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+def page_lines(html: Column | str) -> Column:
+    """A page's lines, split at LF or CRLF. Splitting at a single character spares the regex engine."""
+    return F.split(F.replace(html, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def subject_id(line: Column) -> Column:

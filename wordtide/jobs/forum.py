@@ -15,6 +15,7 @@ from wordtide.operators.pages import LINE_KEYS, accepted, parse_pages, rejected
 from wordtide.operators.posts import POST, first_sightings
 from wordtide.plans import forum as plans
 from wordtide.scratch import cached, new_folder
+from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
 from wordtide.sinks.tables import KeyedTable, append_missing, upsert
 from wordtide.sources.lines import stream_lines
@@ -30,6 +31,7 @@ def forum_keywords_from_pages(
     output: str | None = None,
     noise: Sequence[str] = NOISE,
     stop_list: str | None = None,
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Backfill the keyword index from stored page snapshots.
@@ -39,10 +41,15 @@ def forum_keywords_from_pages(
     output = output or new_folder(spark)
     with cached(parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"))) as parsed:
         posts = accepted(parsed)
-        found = keyword_documents(admit(posts), read_stop_words(spark, data_dir, stop_list), noise)
-        index = append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS)
-        append_missing(rejected(parsed), f"{output}/quarantine", LINE_KEYS)
-        upsert(highest_marks(posts.withColumnRenamed("post_id", "mark")), f"{output}/marks", ["site"])
+        admitted = admit(posts) if limit is None else admit_capped(posts, limit)
+        found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise)
+        marks = highest_marks((posts if limit is None else admitted).withColumnRenamed("post_id", "mark"))
+        index, _, _ = together(
+            spark,
+            lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
+            lambda: append_missing(rejected(parsed), f"{output}/quarantine", LINE_KEYS),
+            lambda: upsert(marks, f"{output}/marks", ["site"]),
+        )
     publish(index, KEYWORDS, KEYWORD_KEYS, http_courier(index_url))
     return index
 
@@ -78,10 +85,12 @@ def forum_keywords_raw_stream(
     live: bool = False,
     noise: Sequence[str] = NOISE,
     stop_list: str | None = None,
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Index the keywords of new posts from a stream of undecoded page snapshots."""
-    job = RawPageKeywords(spark, output, checkpoint, **_indexing(spark, data_dir, noise, stop_list, index_url))
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
+    job = RawPageKeywords(spark, output, checkpoint, **indexing)
     return job.run(stream_table(spark, data_dir, "raw_pages"), live=live)
 
 
@@ -93,10 +102,12 @@ def forum_keywords_feed_stream(
     live: bool = False,
     noise: Sequence[str] = NOISE,
     stop_list: str | None = None,
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Index the keywords of new posts from the stored line feed, in 3-second spans of arrival time."""
-    job = FeedKeywords(spark, output, checkpoint, **_indexing(spark, data_dir, noise, stop_list, index_url))
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
+    job = FeedKeywords(spark, output, checkpoint, **indexing)
     return job.run(stream_table(spark, data_dir, "feed_lines"), live=live).drop("poll_id")
 
 
@@ -108,13 +119,14 @@ def socket_keywords(
     output: str | None = None,
     noise: Sequence[str] = NOISE,
     stop_list: str | None = None,
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Index the keywords of new posts from feed lines on a socket, every 3 seconds until stopped.
 
     A socket cannot be read again, so every start takes a new checkpoint. The marks carry over in ``output``.
     """
-    indexing = _indexing(spark, data_dir, noise, stop_list, index_url)
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
     job = LiveFeedKeywords(spark, output, new_folder(spark), **indexing)
     return job.run(stream_lines(spark, "socket", host=host, port=str(port)), live=True)
 
@@ -150,12 +162,13 @@ def audit_log(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def _indexing(
-    spark: SparkSession, data_dir: str, noise: Sequence[str], stop_list: str | None, index_url: str | None
+    spark: SparkSession, data_dir: str, noise: Sequence[str], stop_list: str | None, limit: int | None, index_url: str | None
 ) -> dict:
     """The arguments that the streaming keyword indexers share."""
     return {
         "boards": read_table(spark, data_dir, "boards"),
         "stop_words": read_stop_words(spark, data_dir, stop_list),
         "noise": noise,
+        "limit": limit,
         "courier": http_courier(index_url),
     }

@@ -47,11 +47,13 @@ def hashtag_feed(
     data_dir: str,
     output: str | None = None,
     terms: Sequence[str] = (),
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Backfill the hashtag index: a line of JSON per hashtag in the messages that have one of the terms."""
     tweets = track(read_table(spark, data_dir, "tweets"), terms)
-    documents = hashtag_documents(hashtags(tweets, "tweet_id", "received_at"))
+    occurrences = hashtags(tweets, "tweet_id", "received_at")
+    documents = hashtag_documents(occurrences if limit is None else plans.cap_occurrences(occurrences, limit))
     index = AppendTable(spark, f"{output or new_folder(spark)}/{HASHTAGS.name}", TEXT_LINES, "text")
     index.append_missing(documents.select(F.col("doc").alias("value")))
     publish(documents, HASHTAGS, HASHTAG_KEYS, http_courier(index_url))
@@ -65,16 +67,19 @@ def hashtag_feed_stream(
     checkpoint: str | None = None,
     live: bool = False,
     terms: Sequence[str] | None = None,
+    limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
     """Index the hashtags of tracked messages as they arrive. The terms default to those of all watch lists."""
     tweets = track(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
-    return HashtagFeed(spark, output, checkpoint, courier=http_courier(index_url)).run(tweets, live=live)
+    job = HashtagFeed(spark, output, checkpoint, limit=limit, courier=http_courier(index_url))
+    return job.run(tweets, live=live)
 
 
 def capped_hashtag_batches(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:
     """The hashtag job under its load limit: the first tags of each 10-second batch, and how many were shed."""
-    return plans.capped_batches(read_table(spark, data_dir, "tweets"), limit)
+    kept = plans.cap_occurrences(hashtags(read_table(spark, data_dir, "tweets"), "tweet_id", "received_at"), limit)
+    return kept.select("batch_start", "seq", *HASHTAG_KEYS, "tag", "n_dropped")
 
 
 def tracked_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ def _string(path: str) -> str:
     return f"if(json_type(j, '{path}') = 'VARCHAR', j ->> '{path}', NULL)"
 
 
-_INGESTED = rf"""
+INGESTED_LINES = rf"""
 fields AS (
     SELECT line_id, received_at, json_exists(j, '$.delete') OR json_exists(j, '$.limit') AS notice,
            {_integer("$.id")} AS id, {_integer("$.user.id")} AS author, {_string("$.lang")} AS language,
@@ -30,14 +30,14 @@ strftime({utc("received_at")}, '%Y%m%dT%H%M%S.%g+0000') AS stamp,
 json_object('@timestamp', stamp, 'word', word)::VARCHAR AS doc"""
 
 TWEET_INGEST = f"""
-WITH {_INGESTED}
+WITH {INGESTED_LINES}
 SELECT line_id,
        CASE WHEN notice THEN 'notice' WHEN tweet_id IS NULL THEN 'rejected' ELSE 'message' END AS outcome,
        tweet_id, ts, user_id, lang, text
 FROM fields LEFT JOIN messages USING (line_id)"""
 
 TWEET_ARCHIVE_MERGE = f"""
-WITH {_INGESTED},
+WITH {INGESTED_LINES},
 deliveries AS (
     SELECT tweet_id, {utc("ts")} AS ts, received_at, user_id, lang, text, NULL AS line_id FROM tweets
     UNION ALL BY NAME FROM messages)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.tags import track
 from wordtide.plans import trending as plans
+from wordtide.plans.messages import landed_messages, parse_lines
 from wordtide.scratch import materialize, new_folder
 from wordtide.sinks.tables import replace_lines, upsert
 from wordtide.sources.tables import read_table, read_tables, stream_table
 from wordtide.sources.word_lists import read_terms
 from wordtide.streaming.totals import HeavyTags
-from wordtide.streaming.trending import BurstAlerts, Trending, TrendingByEventTime
+from wordtide.streaming.trending import BurstAlerts, Trending, TrendingByEventTime, TrendingReport
 
 
 def trending_hashtags(
@@ -48,11 +49,23 @@ def trending_report(
 ) -> DataFrame:
     """Write the leaderboards of every step as a text report, in order of time and the longer window first."""
     lines = materialize(plans.report(track(read_table(spark, data_dir, "tweets"), terms)))
-    in_order = lines.orderBy("window_end", F.desc("length_s"), "line_no")
-    replace_lines(in_order.select("line"), f"{output or new_folder(spark)}/report")
+    replace_lines(plans.report_text(lines), f"{output or new_folder(spark)}/report")
     return lines
 
 
+def trending_report_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    live: bool = False,
+    terms: Sequence[str] = (),
+) -> DataFrame:
+    """Produce the report straight from raw JSON lines as they land. A live run also prints it."""
+    messages = landed_messages(parse_lines(stream_table(spark, data_dir, "tweet_lines")))
+    return TrendingReport(spark, output, checkpoint, show=print if live else None).run(track(messages, terms), live=live)
+
+
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank every hashtag in every window, beyond the top ten."""
     return plans.ranked_counts(_panes(spark, data_dir))

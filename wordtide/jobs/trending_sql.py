@@ -8,6 +8,7 @@ from wordtide.jobs.common_sql import (
     epoch_floor,
     span_start,
 )
+from wordtide.jobs.messages_sql import INGESTED_LINES
 
 
 def _ranked(source: str, time: str, measure: str = "count(*)") -> str:
@@ -51,6 +52,8 @@ UNION ALL
 SELECT length_s, window_end, rank::INT, tag || ' (' || n || ' tweets)'
 FROM steps JOIN ranked USING (length_s, window_end) WHERE rank <= 10"""
 
+TRENDING_REPORT_STREAM = f"WITH {INGESTED_LINES}, tweets AS (FROM messages) FROM ({TRENDING_REPORT})"
+
 SLIDING_TAG_COUNTS = f"WITH {_BY_WRITING_TIME} SELECT length_s, window_end, tag, n, rank FROM ranked"
 
 WINDOW_TAG_TOTALS = f"""

@@ -48,10 +48,12 @@ def learn_rules(messages: DataFrame, k: int = SUGGESTIONS, doubt: int = 30, pass
 
 def suggest(messages: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """``tweet_id, rank, tag``: each message's best tags. The most popular ones compete for every message."""
-    popular = rules.where(F.col("word") == _ANY).select(F.collect_list(F.struct("tag", "confidence"))).scalar()
-    by_default = messages.withColumn("popular", popular).select("tweet_id", F.inline("popular"))
+    popular = rules.where(F.col("word") == _ANY)
+    defaults = popular.select(F.collect_list(F.struct("tag", "confidence"))).scalar()
+    bar = popular.select(F.when(F.count("*") >= k, F.min("confidence")).otherwise(0)).scalar()
+    by_default = messages.withColumn("defaults", defaults).select("tweet_id", F.inline("defaults"))
     words = messages.select("tweet_id", F.explode(_words(F.split("text", " "))).alias("word"))
-    candidates = words.join(rules, "word").drop("word").unionByName(by_default)
+    candidates = words.join(rules.where(F.col("confidence") >= bar), "word").drop("word").unionByName(by_default)
     scores = candidates.groupBy("tweet_id", "tag").agg(F.max("confidence").alias("score"))
     return top_k(scores, ["tweet_id"], [F.desc("score"), "tag"], k).select("tweet_id", "rank", "tag")
 

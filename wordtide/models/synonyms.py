@@ -6,100 +6,120 @@ with the commonest term of its buckets only (Carey et al., "Stars: Tera-Scale Gr
 and Learning", 2022). The search is thus approximate and linear, and always points from rarer to commoner.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import bare_word
 from wordtide.functions.words import cleaned_pieces
+from wordtide.operators.cooccurrence import both_ways
 from wordtide.operators.keywords import drop_stop_words
 from wordtide.operators.ranking import first_per, top_k
 from wordtide.scratch import materialize
 
-DIMENSIONS = 256
+DIMENSIONS = 512
 
+_BUCKET = ["key", "hash"]
+_BY_STEM = -1
 _HASHES = 12
 _LONGEST_ENDING = 2
 _SHORTEST_STEM = 2
 
 
-def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min_uses: int = 10) -> DataFrame:
-    """``term, n_uses, context, weight`` for the words within ``reach`` pieces of each common term in ``text``."""
-    pieces = texts.select(cleaned_pieces(F.col("text")).alias("pieces"))
-    counts = pieces.select(F.explode("pieces").alias("word")).groupBy("word").agg(F.count("*").alias("n_uses"))
-    common = counts.where((F.col("n_uses") >= min_uses) & (bare_word("word") != ""))
+def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min_texts: int = 10) -> DataFrame:
+    """``term, n_texts, context, weight`` for the terms within ``reach`` pieces of each other in ``text``.
+
+    A term must be in ``min_texts`` texts, and a text counts once however often it repeats itself.
+    """
+    pieces = texts.select(F.array_distinct(cleaned_pieces(F.col("text"))).alias("pieces"))
+    counts = pieces.select(F.explode("pieces").alias("word")).groupBy("word").count()
+    common = counts.where((F.col("count") >= min_texts) & (bare_word("word") != ""))
     terms = materialize(drop_stop_words(common, stop_words))
-    all_uses = pieces.select(F.sum(F.array_size("pieces"))).scalar()
+    all_pieces = pieces.select(F.sum(F.array_size("pieces"))).scalar()
 
-    offsets = [offset for offset in range(-reach, reach + 1) if offset]
-    around = F.array(*(F.get("pieces", F.col("place") + offset) for offset in offsets))
-    expected = F.col("n_uses") / all_uses * F.col("n_context") * len(offsets)
-    return (
-        pieces.select("pieces", F.posexplode("pieces").alias("place", "term"))
-        .select("term", F.explode(around).alias("context"))
-        .where(F.col("term") != F.col("context"))
-        .join(terms.toDF("term", "n_uses"), "term")
-        .join(terms.toDF("context", "n_context"), "context")
-        .groupBy("term", "n_uses", "context", "n_context")
+    expected = F.col("n_item") / all_pieces * F.col("n_other") * 2 * reach
+    associated = (
+        pieces.select("pieces", F.posexplode("pieces").alias("place", "word"))
+        .select("word", F.explode(F.slice("pieces", F.col("place") + 2, reach)).alias("next"))
+        .groupBy(F.least("word", "next").alias("item"), F.greatest("word", "next").alias("other"))
         .count()
-        .where((F.col("count") > 1) & (F.col("count") > expected))
-        .select("term", "n_uses", "context", (F.sqrt("count") * F.ln(F.col("count") / expected)).alias("weight"))
+        .where(F.col("count") > 1)
+        .join(terms.toDF("item", "n_item"), "item")
+        .join(terms.toDF("other", "n_other"), "other")
+        .where(F.col("count") > expected)
+        .select("item", "other", (F.sqrt("count") * F.ln(F.col("count") / expected)).alias("weight"))
     )
+    return both_ways(associated).toDF("term", "context", "weight").join(terms.toDF("term", "n_texts"), "term")
 
 
-def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_for_stem: float = 0.15) -> DataFrame:
+def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_for_stem: float = 0.1) -> DataFrame:
     """``term, rank, synonym, similarity, same_stem``: up to ``k`` commoner terms that each can be counted under.
 
-    ``similarity`` is the cosine of the two terms' contexts. A synonym with the same stem ranks first and needs
-    less of it, because spelling is evidence too.
+    A synonym with the same stem ranks first and needs less similarity, because spelling is evidence too.
     """
-    profiles = materialize(_profiles(weights))
-    members = profiles.select("term", "n_uses", F.explode("buckets").alias("bucket"))
-    leaders = first_per(members, ["bucket"], [F.desc("n_uses"), "term"]).select("bucket", F.col("term").alias("synonym"))
+    members = materialize(_buckets(weights))
+    leaders = first_per(members, _BUCKET, [F.desc("n_texts"), "term"]).select(*_BUCKET, F.col("term").alias("synonym"))
     candidates = (
-        members.join(leaders, "bucket")
+        members.join(leaders, _BUCKET)
         .where(F.col("term") != F.col("synonym"))
         .groupBy("term", "synonym")
-        .agg(F.bool_or(F.col("bucket.hash") < 0).alias("same_stem"))
+        .agg(F.bool_or(F.col("hash") == _BY_STEM).alias("same_stem"))
     )
-    vectors = profiles.select("term", "vector")
+    vectors = materialize(_vectors(weights))
     alike = (
         candidates.join(vectors, "term")
         .join(vectors.toDF("synonym", "other"), "synonym")
-        .select("term", "synonym", F.round(_dot("vector", "other"), 6).alias("similarity"), "same_stem")
+        .select("term", "synonym", "same_stem", once(F.round(_similarity("vector", "other"), 6)).alias("similarity"))
         .where(F.col("similarity") >= F.when(F.col("same_stem"), min_for_stem).otherwise(min_similarity))
     )
     best = top_k(alike, ["term"], [F.desc("same_stem"), F.desc("similarity"), "synonym"], k)
     return best.select("term", "rank", "synonym", "similarity", "same_stem")
 
 
-def _profiles(weights: DataFrame) -> DataFrame:
-    """Each term's ``buckets``, and its contexts hashed into a unit ``vector`` of fixed length."""
+def _buckets(weights: DataFrame) -> DataFrame:
+    """``term, n_texts, key, hash``: a row for each context that a term draws and for each stem it may have."""
+
+    def bucket(key: Column, number: int) -> Column:
+        return F.struct(key.alias("key"), F.lit(number).alias("hash"))
 
     def draw(seed: int) -> Column:
         """Weighted MinHash: two terms draw the same context about as often as their contexts overlap."""
         uniform = (F.pmod(F.xxhash64("context", F.lit(seed)), F.lit(1 << 30)) + 1) / (1 << 30)
-        return F.struct(F.lit(seed).alias("hash"), F.max_by("context", F.ln(uniform) / F.col("weight")).alias("key"))
+        return bucket(F.max_by("context", F.ln(uniform) / F.col("weight")), seed)
+
+    def stem(ending: int) -> Column:
+        bare = bare_word("term")
+        return bucket(F.left(bare, F.greatest(F.length(bare) - ending, F.lit(_SHORTEST_STEM))), _BY_STEM)
 
-    bare = bare_word("term")
-    stems = (F.left(bare, F.greatest(F.length(bare) - cut, F.lit(_SHORTEST_STEM))) for cut in range(_LONGEST_ENDING + 1))
-    by_stem = (F.struct(F.lit(-1).alias("hash"), stem.alias("key")) for stem in stems)
-    buckets = F.array_distinct(F.array(*map(draw, range(_HASHES)), *by_stem))
+    buckets = F.array_distinct(F.array(*map(draw, range(_HASHES)), *map(stem, range(_LONGEST_ENDING + 1))))
+    return weights.groupBy("term", "n_texts").agg(buckets.alias("buckets")).select("term", "n_texts", F.inline("buckets"))
 
+
+def _vectors(weights: DataFrame) -> DataFrame:
+    """Each term's contexts, hashed with random signs into a sparse ``vector`` of at most ``DIMENSIONS`` entries."""
     spot = F.xxhash64("context")
-    axes = F.sequence(F.lit(0).cast("long"), F.lit(DIMENSIONS - 1))
-    vectors = (
-        weights.groupBy("term", F.pmod(spot, F.lit(DIMENSIONS)).alias("axis"))
-        .agg(F.sum(F.signum(spot) * F.col("weight")).alias("value"))
+    return (
+        weights.groupBy("term", F.pmod(spot, F.lit(DIMENSIONS)).cast("short").alias("axis"))
+        .agg(F.sum(F.signum(spot) * F.col("weight")).cast("float").alias("value"))
         .groupBy("term")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("axis", "value"))).alias("values"),
-            F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"),
-        )
-        .where(F.col("norm") > 0)
-        .select("term", F.transform(axes, lambda i: F.coalesce(F.col("values")[i] / F.col("norm"), F.lit(0.0))).alias("vector"))
+        .agg(F.collect_list(F.struct("axis", "value")).alias("entries"))
+        .select("term", F.struct(F.col("entries.axis").alias("axis"), F.col("entries.value").alias("value")).alias("vector"))
     )
-    return weights.groupBy("term", "n_uses").agg(buckets.alias("buckets")).join(vectors, "term")
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def _similarity(left: str, right: str) -> Column:
+    """The cosine of two vectors, less its largest part: a single shared context does not make a synonym."""
+
+    @F.pandas_udf("double")
+    def similarity(first: pd.DataFrame, second: pd.DataFrame) -> pd.Series:
+        products = np.ones((len(first), DIMENSIONS), np.float32)
+        for vectors in (first, second):
+            dense = np.zeros_like(products)
+            rows = np.repeat(np.arange(len(vectors)), vectors["axis"].map(len))
+            dense[rows, np.concatenate(vectors["axis"].to_numpy())] = np.concatenate(vectors["value"].to_numpy())
+            products *= dense / np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1e-9)
+        return pd.Series(products.sum(axis=1) - products.max(axis=1), dtype="float64")
+
+    return similarity(left, right)

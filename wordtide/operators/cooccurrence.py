@@ -23,20 +23,18 @@ def item_counts(members: DataFrame, min_count: int) -> DataFrame:
 def pair_counts(members: DataFrame, min_count: int = 2, narrow: int = NARROW) -> DataFrame:
     """``item < other`` with ``n_both, n_item, n_other`` for the pairs in at least ``min_count`` baskets.
 
-    Items too rare to be in such a pair go first. Baskets of up to ``narrow`` items are then merged with their
-    equals and expanded, which multiplies the rows by less than ``narrow / 2``. Wider baskets are never
-    expanded in full; see ``_add_wide``.
+    Baskets of up to ``narrow`` items are merged with their equals and then expanded, which multiplies the rows
+    by less than ``narrow / 2``. Wider baskets are never expanded in full; see ``_add_wide``.
     """
     if min_count < 2:
         raise ValueError("pairs seen only once cannot be counted without expanding every basket")
     counts = item_counts(members, min_count)
-    common = members.join(counts, "item", "left_semi")
     widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > narrow)
     if widths.isEmpty():
-        pairs = _narrow_pairs(common)
+        pairs = _narrow_pairs(members)
     else:
-        narrow_pairs = _narrow_pairs(common.join(widths, "basket", "left_anti"))
-        pairs = _add_wide(narrow_pairs, materialize(common.join(widths, "basket")), narrow)
+        wide = materialize(members.join(widths, "basket").join(counts, "item", "left_semi"))
+        pairs = _add_wide(_narrow_pairs(members.join(widths, "basket", "left_anti")), wide, narrow)
     return pairs.where(F.col("n_both") >= min_count).join(counts, "item").join(counts.toDF("other", "n_other"), "other")
 
 

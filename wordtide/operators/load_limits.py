@@ -17,6 +17,7 @@ from wordtide.session import shuffle_partitions
 LOAD_LIMIT = 1000
 
 _STRETCH = ["site", "block"]
+_ROW = ["site", *LINE_KEYS]
 
 
 def cap_per_batch(rows: DataFrame, batch: str, order: Sequence[Column | str], limit: int = LOAD_LIMIT) -> DataFrame:
@@ -26,7 +27,7 @@ def cap_per_batch(rows: DataFrame, batch: str, order: Sequence[Column | str], li
 
 
 def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
-    """The rows above the mark, with titles cut to each poll's first ``limit`` new tokens.
+    """Like ``admit``, but with the titles cut to each poll's first ``limit`` new tokens.
 
     Only tokens that were kept raise the mark, so every poll depends on the one before it. To stay parallel,
     a board's polls are cut into stretches that all start from a guessed mark: the one without any limit.
@@ -35,7 +36,7 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     """
     shown = sightings(listings)
     block = quantile_blocks(shown, F.col("poll_id"), shuffle_partitions(listings.sparkSession))
-    sized = shown.select("site", *LINE_KEYS, "post_id", F.array_size(tokens("title")).alias("n_tokens"))
+    sized = shown.select(*_ROW, "post_id", F.array_size(tokens("title")).alias("n_tokens"))
     rows = materialize(sized.where(F.col("n_tokens") > 0).distinct().withColumn("block", block))
 
     guessed = _starting_marks(rows)
@@ -48,8 +49,8 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
         kept = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(_run_stretches(rows, wrong, limit)))
         guessed = reached
 
-    cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_tokens")), " ")
-    return shown.join(kept.select(*LINE_KEYS, "n_tokens"), LINE_KEYS).withColumn("title", cut_title).drop("n_tokens")
+    cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
+    return shown.join(kept.drop("block", "post_id"), _ROW).withColumn("title", cut_title).drop("n_kept")
 
 
 def _starting_marks(rows: DataFrame) -> DataFrame:
@@ -60,13 +61,13 @@ def _starting_marks(rows: DataFrame) -> DataFrame:
 
 
 def _run_stretches(rows: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
-    """The rows that keep tokens, ``n_tokens`` of them, when each stretch starts from its given mark."""
+    """The rows that keep tokens, with ``n_kept`` and ``mark_before``, when each stretch starts from its mark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = poll = None
         mark = next_mark = room = 0
         for batch in batches:
-            kept = []
+            n_kept, mark_before = [], []
             names = ("site", "block", "mark", "poll_id", "post_id", "n_tokens")
             columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
             for site, block, start, poll_id, post_id, n_tokens in zip(*columns):
@@ -77,9 +78,11 @@ def _run_stretches(rows: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
                 taken = min(n_tokens, room) if post_id > mark else 0
                 if taken:
                     room, next_mark = room - taken, max(next_mark, post_id)
-                kept.append(taken)
-            yield batch.append_column("n_kept", pa.array(kept, pa.int32()))
+                n_kept.append(taken)
+                mark_before.append(mark)
+            batch = batch.append_column("n_kept", pa.array(n_kept, pa.int32()))
+            yield batch.append_column("mark_before", pa.array(mark_before, pa.int64()))
 
     ordered = rows.join(marks, _STRETCH).repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
-    counted = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int")
-    return counted.where(F.col("n_kept") > 0).withColumn("n_tokens", F.col("n_kept")).select(*rows.columns)
+    counted = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int, mark_before long")
+    return counted.where(F.col("n_kept") > 0).drop("mark", "n_tokens")

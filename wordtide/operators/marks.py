@@ -3,7 +3,7 @@
 This is more than removing repeats. It also passes over edits, and posts first seen after a higher id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.posts import POLL, sightings
@@ -28,6 +28,13 @@ def admit(listings: DataFrame) -> DataFrame:
     return rows.join(advances, POLL).where(F.col("post_id") > F.col("mark_before"))
 
 
+def admit_few(listings: DataFrame) -> DataFrame:
+    """``admit`` in a single shuffle, for rows that are known to be few enough for one task."""
+    by_poll = Window.partitionBy("site").orderBy("poll_id")
+    mark = F.max("post_id").over(by_poll.rangeBetween(Window.unboundedPreceding, -1))
+    return listings.withColumn("mark_before", F.greatest(mark, F.lit(0))).where(F.col("post_id") > F.col("mark_before"))
+
+
 def highest_marks(marks: DataFrame) -> DataFrame:
     """One ``mark`` per site out of any number: the highest, and at least 0."""
     return marks.groupBy("site").agg(F.greatest(F.max("mark"), F.lit(0)).alias("mark"))

@@ -12,7 +12,7 @@ from wordtide.functions.markup import (
     MARKUP,
     SUBJECT,
     Markup,
-    numbered_lines,
+    page_lines,
     post_number,
     subject_id,
     subject_title,
@@ -44,27 +44,26 @@ def decode_pages(raw_pages: DataFrame) -> DataFrame:
 
 
 def post_lines(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
-    """Replace ``html`` by one row per line that names a post, going by the page's ``layout``.
+    """Replace ``html`` by a row of ``line_no, line`` per line that names a post, going by the page's ``layout``.
 
-    ``id_line`` is that line. For a marker, ``title_line`` is the first title line after it and before the
-    next marker, if any. Once all other lines are gone, that can only be the marker's direct successor.
+    For a marker, ``title_no, title_line`` are the first title line after it and before the next marker, if any.
+    Among the lines that are one or the other, that can only be the marker's direct successor.
     """
     is_subject = F.col("layout") == SUBJECT
 
-    def matters(numbered: Column) -> Column:
-        line = numbered["line"]
-        return F.when(is_subject, markup.is_subject(line)).otherwise(markup.is_marker(line) | markup.is_title(line))
-
-    def with_successor(numbered: Column, i: Column) -> Column:
-        successor = F.get("lines", i + 1)
-        title = F.when(~is_subject & markup.is_title(successor["line"]), successor)
-        return F.struct(numbered.alias("id_line"), title.alias("title_line"))
+    def number_if_relevant(line: Column, number: Column) -> Column:
+        of_markers = markup.is_marker(line) | markup.is_title(line)
+        return F.when(F.when(is_subject, markup.is_subject(line)).otherwise(of_markers), number)
 
+    successor = F.get("lines", F.col("title_no"))
     return (
-        pages.withColumn("lines", F.filter(numbered_lines("html"), matters))
-        .select("*", F.inline(F.transform("lines", with_successor)))
-        .where(is_subject | markup.is_marker(F.col("id_line.line")))
-        .drop("html", "lines")
+        pages.withColumn("lines", page_lines("html"))
+        .withColumn("relevant", once(F.array_compact(F.transform("lines", number_if_relevant))))
+        .select("*", F.posexplode("relevant").alias("place", "line_no"))
+        .withColumns({"line": F.get("lines", F.col("line_no")), "title_no": F.get("relevant", F.col("place") + 1)})
+        .where(is_subject | markup.is_marker(F.col("line")))
+        .withColumn("title_line", F.when(~is_subject & markup.is_title(successor), successor))
+        .drop("html", "lines", "relevant", "place")
     )
 
 
@@ -76,22 +75,21 @@ def parse_pages(
     ``reason`` is null for a post, whose ``line`` is the one with its title. Copies of a poll repeat their rows.
     """
     is_subject = F.col("layout") == SUBJECT
-    line = F.col("id_line.line")
-    lines = post_lines(pages.where(is_fetched()).join(board_layouts(boards, layouts), "site"), markup)
-    cut = lines.withColumn("id_text", once(F.when(is_subject, subject_id(line)).otherwise(markup.marker_id(line))))
-    title = F.when(is_subject, subject_title(line)).otherwise(markup.strip(F.col("title_line.line")))
+    line = F.col("line")
+    id_text = F.when(is_subject, subject_id(line)).otherwise(markup.marker_id(line))
+    title = F.when(is_subject, subject_title(line)).otherwise(markup.strip(F.col("title_line")))
     incomplete = F.col("id_text").isNull() | (is_subject & F.col("title").isNull())
-    parsed = (
-        cut.withColumn("post_id", once(post_number(F.col("id_text"))))
+    stands_alone = is_subject | F.col("reason").isNotNull()
+    return (
+        post_lines(pages.where(is_fetched()).join(board_layouts(boards, layouts), "site"), markup)
+        .withColumn("id_text", once(id_text))
+        .withColumn("post_id", once(post_number(F.col("id_text"))))
         .withColumn("title", once(title))
         .withColumn("reason", reject_reason(incomplete, F.col("post_id")))
-    )
-    shows_id_line = is_subject | F.col("reason").isNotNull()
-    is_paired = (F.col("post_id") != 0) & F.col("title").isNotNull()
-    return (
-        parsed.where(shows_id_line | is_paired)
-        .withColumn("shown", F.when(shows_id_line, F.col("id_line")).otherwise(F.col("title_line")))
-        .select("poll_id", "site", "fetched_at", "layout", "shown.*", "post_id", "title", "reason")
+        .where(stands_alone | ((F.col("post_id") != 0) & F.col("title").isNotNull()))
+        .withColumn("line_no", F.when(stands_alone, F.col("line_no")).otherwise(F.col("title_no")))
+        .withColumn("line", F.when(stands_alone, line).otherwise(F.col("title_line")))
+        .select(*LINE_KEYS, "site", "fetched_at", "layout", "line", "post_id", "title", "reason")
     )
 
 

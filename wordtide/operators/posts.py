@@ -16,7 +16,7 @@ def sightings(listings: DataFrame) -> DataFrame:
 
 def first_sightings(listings: DataFrame) -> DataFrame:
     """One row per post: the topmost one in the first poll that shows it."""
-    return first_per(sightings(listings), POST, ["poll_id", "line_no"])
+    return first_per(sightings(listings), ["post_id", "site"], ["poll_id", "line_no"])
 
 
 def post_baskets(words: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ def count_nearby(probes: DataFrame, events: DataFrame, key: str, seconds: int) -
     micros = F.unix_micros("at")
     reach = seconds * 1_000_000
     ends = probes.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn("time", micros + F.col("side") * reach)
-    weights = events.join(probes, key, "left_semi").select(key, micros.alias("time"), F.lit(0).alias("side"), "n")
-    block = quantile_blocks(events.select(micros.alias("time")), F.col("time"))
+    weights = events.select(key, micros.alias("time"), F.lit(0).alias("side"), "n")
     timeline = ends.unionByName(weights, allowMissingColumns=True)
+    block = quantile_blocks(timeline, F.col("time"))
     totals = running_before(timeline, [key], F.struct("time", "side"), block, total=(F.sum, F.col("n")))
     difference = F.coalesce(F.sum(F.col("side") * F.col("total")), F.lit(0))
     return totals.where(F.col("side") != 0).groupBy(*probes.columns).agg(difference.alias("n"))

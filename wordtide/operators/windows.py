@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import step_of, step_time
 from wordtide.operators.ranking import top_k
 
-WINDOW = ["length_s", "step"]
+# Sorts compare a prefix of their first key before anything else, so the most varied key always comes first.
+WINDOW = ["step", "length_s"]
 
-_SPAN = ["length_s", "start", "stop"]
+_SPAN = ["start", "stop", "length_s"]
 _BLOCK_STEPS = 1800
 _CELL_STEPS = 6
 
@@ -34,6 +35,11 @@ class Sliding:
         if self.slide <= 0 or not self.lengths or any(length <= 0 or length % self.slide for length in self.lengths):
             raise ValueError("window lengths must be positive multiples of the slide")
 
+    @property
+    def depth(self) -> int:
+        """How many panes the longest window holds."""
+        return max(self.lengths) // self.slide
+
     def pane(self, time: Column | str) -> Column:
         return step_of(time, self.slide).alias("pane")
 
@@ -78,14 +84,14 @@ def overlay(spans: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("n",
 
 def count_spans(pane_counts: DataFrame, sliding: Sliding, key: str = "tag") -> DataFrame:
     """From ``pane, key, n`` to the spans of every window length."""
-    return overlay(sliding.reach(pane_counts), ["length_s", key])
+    return overlay(sliding.reach(pane_counts), [key, "length_s"])
 
 
 def distinct_spans(panes: DataFrame, sliding: Sliding, key: str, member: str) -> DataFrame:
     """From ``pane, key, member`` to spans whose ``n`` is the exact number of a key's distinct members."""
     seen = panes.select("pane", key, member).distinct().withColumn("n", F.lit(1))
-    present = overlay(sliding.reach(seen), ["length_s", key, member])
-    return overlay(present.groupBy(*_SPAN, key).agg(F.count("*").alias("n")), ["length_s", key])
+    present = overlay(sliding.reach(seen), [member, key, "length_s"])
+    return overlay(present.groupBy(*_SPAN, key).agg(F.count("*").alias("n")), [key, "length_s"])
 
 
 def unfold(spans: DataFrame) -> DataFrame:

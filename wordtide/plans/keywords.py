@@ -65,16 +65,18 @@ def phrases(listings: DataFrame, stop_words: DataFrame, min_posts: int = 2) -> D
     words = keywords(posts, stop_words)
     counts = words.groupBy("word").count()
     n_titled = words.select(F.count_distinct(*POST)).scalar()
-    neighbours = F.arrays_zip("pieces", F.slice("pieces", 2, F.size("pieces")))
+    # Pairs are joined into strings because array_distinct hashes those, but compares structs one by one.
+    neighbours = F.zip_with("pieces", F.slice("pieces", 2, F.size("pieces")), lambda a, b: F.concat(a, F.lit(" "), b))
+    halves = {"first_word": F.substring_index("phrase", " ", 1), "second_word": F.substring_index("phrase", " ", -1)}
     lift = F.col("n_posts").cast("double") * n_titled / (F.col("n_first").cast("double") * F.col("n_second"))
     # Joining the keyword counts also drops the pairs with a blank or a stop word.
     return (
         posts.withColumn("pieces", cleaned_pieces(F.col("title")))
-        .select(F.inline(F.array_distinct(neighbours)).alias("first_word", "second_word"))
-        .where(F.col("first_word") != F.col("second_word"))
-        .groupBy("first_word", "second_word")
+        .select(F.explode(F.array_distinct(neighbours)).alias("phrase"))
+        .groupBy("phrase")
         .agg(F.count("*").alias("n_posts"))
-        .where(F.col("n_posts") >= min_posts)
+        .withColumns(halves)
+        .where((F.col("n_posts") >= min_posts) & (F.col("first_word") != F.col("second_word")))
         .join(counts.toDF("first_word", "n_first"), "first_word")
         .join(counts.toDF("second_word", "n_second"), "second_word")
         .select("first_word", "second_word", "n_posts", lift.alias("lift"))

@@ -12,7 +12,7 @@ from wordtide.functions.strict_json import as_integer, as_string, parse_object
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_per_batch
 from wordtide.operators.ranking import first_per
 from wordtide.operators.running import quantile_blocks, running_before
-from wordtide.operators.tags import dated, hashtags, term_matches
+from wordtide.operators.tags import dated, term_matches
 
 HASHTAG_BATCH_SECONDS = 10
 MESSAGE_FIELDS = ["tweet_id", "ts", "user_id", "lang", "text"]
@@ -91,12 +91,10 @@ def tracked(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
     return matches.agg(terms.alias("terms"), F.min("received_at").alias("first_received"))
 
 
-def capped_batches(tweets: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
+def cap_occurrences(occurrences: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     """The first tag occurrences of each batch in order of arrival, with how many more were shed."""
-    batch = floor_time("received_at", HASHTAG_BATCH_SECONDS).alias("batch_start")
-    occurrences = hashtags(tweets, batch, "received_at", "tweet_id")
-    kept = cap_per_batch(occurrences, "batch_start", ["received_at", "tweet_id", "pos"], limit)
-    return kept.select("batch_start", "seq", "tweet_id", "pos", "tag", "n_dropped")
+    batched = occurrences.withColumn("batch_start", floor_time("received_at", HASHTAG_BATCH_SECONDS))
+    return cap_per_batch(batched, "batch_start", ["received_at", "tweet_id", "pos"], limit)
 
 
 def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60, 300, 1800)) -> DataFrame:

@@ -10,7 +10,7 @@ from wordtide.sinks.tables import AppendTable, KeyedTable
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
-_USE = ["load_day", "minute", "tag", "user_id"]
+_USE = ["load_day", "day", "minute", "tag", "user_id"]
 _PERIOD = ["grain", "period_start", "tag"]
 
 
@@ -18,41 +18,48 @@ class TagRollup:
     """The dashboard table ``counts``, and the table ``uses`` behind it.
 
     Distinct authors do not add up between loads, so ``uses`` remembers who used which tag in which minute.
+    Days are counted from the epoch: ``load_day`` is when a use arrived, and ``day`` when it was written.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        uses = "load_day long, minute timestamp, tag string, user_id long, n long"
+        uses = "load_day long, day long, minute timestamp, tag string, user_id long, n long"
         counts = "grain string, period_start timestamp, tag string, n long, n_authors long"
         self.uses = AppendTable(spark, f"{output}/uses", uses)
         self.counts = KeyedTable(spark, f"{output}/counts", counts, _PERIOD)
 
     def load_all(self, tweets: DataFrame) -> None:
         """Load every UTC day on which messages arrived, in order."""
-        for day in tweets.agg(F.sort_array(F.collect_set(step_of("received_at", DAY)))).first()[0]:
+        for day in _days(tweets, "received_at"):
             self.load(tweets, day)
 
     def load(self, tweets: DataFrame, day: int) -> None:
-        """Fold in the messages that arrived on a day, counted from the epoch.
+        """Fold in the messages that arrived on a day.
 
         Only what earlier loads of that day lacked is added, so a day can be loaded again as it fills up.
         """
-        start, end = step_time(F.lit(day).cast("long"), DAY), step_time(F.lit(day + 1).cast("long"), DAY)
+        start, end = (F.timestamp_seconds(F.lit(DAY * edge)) for edge in (day, day + 1))
         arrived = dated(tweets).where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        load_day = F.lit(day).cast("long").alias("load_day")
-        occurrences = hashtags(arrived, load_day, floor_time("ts", MINUTE).alias("minute"), "user_id")
-        with cached(occurrences.groupBy(*_USE).agg(F.count("*").alias("n"))) as uses:
-            loaded = self.uses.read().where(F.col("load_day") == day).withColumn("n", -F.col("n"))
-            self.uses.append(uses.union(loaded).groupBy(*_USE).agg(F.sum("n").alias("n")).where(F.col("n") > 0))
-            self.counts.upsert(self._recount(uses))
-
-    def _recount(self, touched: DataFrame) -> DataFrame:
-        """The counts, over all loads, of the periods and tags that the given uses fall in."""
-        periods = _in_periods(touched.select("minute", "tag")).select(*_PERIOD).distinct()
-        affected = _in_periods(self.uses.read()).join(periods, _PERIOD, "left_semi")
-        return affected.groupBy(*_PERIOD).agg(F.sum("n").alias("n"), F.count_distinct("user_id").alias("n_authors"))
-
-
-def _in_periods(uses: DataFrame) -> DataFrame:
-    """Each row once per grain, with the start of its period."""
+        times = step_of("received_at", DAY), step_of("ts", DAY), floor_time("ts", MINUTE)
+        uses = hashtags(arrived, *times, "user_id").drop("pos").toDF("load_day", "day", "minute", "user_id", "tag")
+        loaded = self.uses.read().where(F.col("load_day") == day).withColumn("n", -F.col("n"))
+        lacking = uses.withColumn("n", F.lit(1)).unionByName(loaded).groupBy(*_USE).agg(F.sum("n").alias("n"))
+        self.uses.append(lacking.where(F.col("n") > 0))
+        self.counts.upsert(_recount(self.uses.read().where(F.col("day").isin(_days(arrived, "ts"))), day))
+
+
+def _days(tweets: DataFrame, time: str) -> list[int]:
+    return tweets.agg(F.sort_array(F.collect_set(step_of(time, DAY)))).first()[0]
+
+
+def _recount(uses: DataFrame, load_day: int) -> DataFrame:
+    """The counts of the periods and tags that a load has touched. One shuffle by author serves all grains."""
     starts = (part for grain, seconds in GRAINS.items() for part in (F.lit(grain), floor_time("minute", seconds)))
-    return uses.select("*", F.explode(F.create_map(*starts)).alias("grain", "period_start"))
+    return (
+        uses.repartition("tag", "user_id")
+        .select("*", F.explode(F.create_map(*starts)).alias("grain", "period_start"))
+        .groupBy(*_PERIOD, "user_id")
+        .agg(F.sum("n").alias("n"), F.bool_or(F.col("load_day") == load_day).alias("touched"))
+        .groupBy(*_PERIOD)
+        .agg(F.sum("n").alias("n"), F.count("user_id").alias("n_authors"), F.bool_or("touched").alias("touched"))
+        .where("touched")
+    )

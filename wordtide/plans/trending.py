@@ -45,13 +45,16 @@ def window_totals(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
 
 
 def report(tweets: DataFrame, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
-    """The report lines for every step from the first arrival to the last. Empty windows get a heading too."""
+    """The report lines for every step from the first arrival to the last."""
     step = sliding.pane("received_at") + 1
-    first, last = tweets.agg(F.min(step), F.max(step)).first()
-    if first is None:
-        first, last = 0, -1
-    spans = windows.clip(windows.count_spans(tag_panes(tweets, "received_at", sliding), sliding), first, last)
-    steps = tweets.sparkSession.range(first, last + 1).toDF("step")
+    first, last = tweets.agg(F.coalesce(F.min(step), F.lit(0)), F.coalesce(F.max(step), F.lit(-1))).first()
+    return report_lines(tag_panes(tweets, "received_at", sliding), first, last, sliding, k)
+
+
+def report_lines(panes: DataFrame, first: int, last: int, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
+    """For each window of steps ``first`` to ``last``, also an empty one, a heading and a line per top tag."""
+    spans = windows.clip(windows.count_spans(panes, sliding), first, last)
+    steps = panes.sparkSession.range(first, last + 1).toDF("step")
     heading = F.format_string(HEADING, "length_s", F.coalesce("n_tags", F.lit(0)))
     headings = (
         steps.withColumn("length_s", sliding.each_length())
@@ -62,6 +65,11 @@ def report(tweets: DataFrame, sliding: Sliding = TRENDS, k: int = TOP) -> DataFr
     return headings.union(windows.leaders(spans, k).select("length_s", sliding.window_end(), "rank", entry))
 
 
+def report_text(lines: DataFrame) -> DataFrame:
+    """Report lines as they are read: in order of time, and the longer window first."""
+    return lines.orderBy("window_end", F.desc("length_s"), "line_no").select("line")
+
+
 def ranked_counts(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
     """Every tag of every window with its count and rank.
 

@@ -1,31 +1,52 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Micro-batches build and run the same plans over and over. These make building cheap, and keep the
+    # generated code compiled.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(name: str = "wordtide", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. The master and the sizing come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(conf or {})}).getOrCreate()
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 @contextmanager
-def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's back."""
-    previous = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
+def default_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those SQL settings on which the session has no choice of its own."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in conf if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, conf[key])
+            yield
+        finally:
+            for key in unset:
                 spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent Spark actions at the same time, so that a small one does not idle the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -25,7 +25,7 @@ class KeywordEchoes(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None, *, stop_words: DataFrame):
+    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
         super().__init__(spark, output, checkpoint)
         self.stop_words = stop_words
         self.keywords = self.append_table("keywords", "site string, post_id long, word string, at timestamp, minute long")

@@ -10,7 +10,8 @@ from wordtide.operators.documents import HASHTAG_DOCUMENTS, HASHTAG_KEYS, KEYWOR
 from wordtide.operators.keywords import keywords
 from wordtide.operators.posts import sightings
 from wordtide.operators.tags import hashtags
-from wordtide.plans.messages import HASHTAG_BATCH_SECONDS
+from wordtide.plans.messages import HASHTAG_BATCH_SECONDS, cap_occurrences
+from wordtide.scratch import materialize
 from wordtide.sinks.search_index import publish
 from wordtide.sinks.transports import Courier
 from wordtide.streaming.job import StreamJob
@@ -32,7 +33,7 @@ class FirstSeenWords(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None, *, stop_words: DataFrame):
+    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
         super().__init__(spark, output, checkpoint)
         self.stop_words = stop_words
         self.words = self.append_table("words", "site string, post_id long, word string, poll_id long")
@@ -48,22 +49,34 @@ class FirstSeenWords(StreamJob):
 
 
 class HashtagFeed(StreamJob):
-    """From messages to one document per message and tag position. A later delivery changes nothing."""
+    """From messages to one document per message and tag position. A later delivery changes nothing.
+
+    A ``limit`` sheds load: only that many new tags are taken from 10 seconds of arrivals in one micro-batch.
+    """
 
     interval_seconds = HASHTAG_BATCH_SECONDS
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None, *, courier: Courier | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        checkpoint: str | None = None,
+        *,
+        limit: int | None = None,
+        courier: Courier | None = None,
+    ):
         super().__init__(spark, output, checkpoint)
+        self.limit = limit
         self.courier = courier
         self.index = self.append_table(HASHTAGS.name, HASHTAG_DOCUMENTS)
 
     def plan(self, tweets: DataFrame) -> DataFrame:
-        occurrences = hashtags(tweets, "tweet_id", "received_at")
-        return hashtag_documents(first_arrivals(occurrences, HASHTAG_KEYS, ["received_at", "tag"]))
+        return first_arrivals(hashtags(tweets, "tweet_id", "received_at"), HASHTAG_KEYS, ["received_at", "tag"])
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.index.append(batch, number)
+        occurrences = batch if self.limit is None else cap_occurrences(materialize(batch), self.limit)
+        self.index.append(hashtag_documents(occurrences), number)
         publish(self.index.read(last=1), HASHTAGS, HASHTAG_KEYS, self.courier)
 
     def result(self) -> DataFrame:

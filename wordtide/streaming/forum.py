@@ -2,6 +2,8 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +15,22 @@ from wordtide.operators import documents, windows
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
-from wordtide.operators.marks import admit
+from wordtide.operators.load_limits import admit_capped
+from wordtide.operators.marks import above_marks, admit, admit_few
 from wordtide.operators.pages import accepted, parse_raw_pages
 from wordtide.operators.posts import POLL, POST, first_sightings
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
 from wordtide.scratch import cached
+from wordtide.session import together
 from wordtide.sinks.search_index import publish
 from wordtide.sinks.transports import Courier
-from wordtide.sources.schemas import SCHEMAS
 from wordtide.streaming.job import StreamJob
 
+ROWS_PER_TASK = 500_000
+
+_LAST_POLLS = "site string, poll_id long, fetched_at timestamp, post_id long, title string, mark_before long"
+
 
 class MarkedJob(StreamJob):
     """Admits the new posts of a stream of listings, whose polls must arrive in order on each board.
@@ -36,31 +43,52 @@ class MarkedJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
-        self.last_polls = self.keyed_table("last_polls", f"{SCHEMAS['listings']}, mark_before long", ["site"])
+        self.last_polls = self.keyed_table("last_polls", _LAST_POLLS, ["site"])
 
     @abstractmethod
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         """Write a batch's admitted rows. ``earlier`` has those that the same polls gave in earlier batches."""
 
-    def marks(self, before: int | None = None) -> DataFrame:
-        """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
-        last_polls = self.last_polls.read(before).groupBy("site", F.col("poll_id").alias("last_poll"))
-        return last_polls.agg(F.max("mark_before").alias("previous_mark"), F.max("post_id").alias("mark"))
+    def marks(self) -> DataFrame:
+        """Each board's current ``mark``."""
+        return _marks(self.last_polls.read()).select("site", "mark")
+
+    def admit(self, candidates: DataFrame) -> DataFrame:
+        """Apply the mark among the polls of one batch."""
+        return admit_few(candidates) if candidates.count() <= ROWS_PER_TASK else admit(candidates)
 
     def write(self, batch: DataFrame, number: int) -> None:
         floor = F.when(F.col("poll_id") == F.col("last_poll"), F.col("previous_mark")).otherwise(F.col("mark"))
-        candidates = (
-            batch.join(self.marks(before=number), "site", "left")
-            .select(*batch.columns, F.coalesce(floor, F.lit(0)).alias("floor"))
-            .where(F.col("post_id") > F.col("floor"))
-        )
-        with cached(candidates):
-            admitted = admit(candidates).withColumn("mark_before", F.greatest("mark_before", "floor")).drop("floor")
-            with cached(admitted):
-                earlier = self.last_polls.read(before=number).join(admitted, POLL, "left_semi")
-                self.write_admitted(admitted, earlier, number)
-                latest = admitted.groupBy("site").agg(F.max("poll_id").alias("poll_id"))
-                self.last_polls.upsert(admitted.unionByName(earlier).join(latest, POLL, "left_semi").distinct(), number)
+        with ExitStack() as caches:
+            last_polls = caches.enter_context(cached(self.last_polls.read(before=number)))
+            candidates = (
+                batch.join(_marks(last_polls), "site", "left")
+                .select(*batch.columns, F.coalesce(floor, F.lit(0)).alias("floor"))
+                .where(F.col("post_id") > F.col("floor"))
+            )
+            admitted = self.admit(caches.enter_context(cached(candidates)))
+            admitted = caches.enter_context(cached(admitted.withColumn("mark_before", F.greatest("mark_before", "floor"))))
+            earlier = last_polls.join(admitted.select(*POLL), POLL, "left_semi")
+            if earlier.isEmpty():
+                # The usual case. Saying so lets the optimizer drop every step that deals with split polls.
+                earlier = earlier.limit(0)
+            latest = admitted.groupBy("site").agg(F.max("poll_id").alias("poll_id"))
+            remembered = _with_earlier(admitted, earlier).join(latest, POLL, "left_semi").distinct()
+            together(
+                self.spark,
+                lambda: self.write_admitted(admitted, earlier, number),
+                lambda: self.last_polls.upsert(remembered, number),
+            )
+
+
+def _marks(last_polls: DataFrame) -> DataFrame:
+    """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
+    polls = last_polls.groupBy("site", F.col("poll_id").alias("last_poll"))
+    return polls.agg(F.max("mark_before").alias("previous_mark"), F.max("post_id").alias("mark"))
+
+
+def _with_earlier(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
+    return admitted.select(*earlier.columns).union(earlier)
 
 
 class NewPosts(MarkedJob):
@@ -83,7 +111,8 @@ class NewPosts(MarkedJob):
 class KeywordIndexer(MarkedJob):
     """Indexes the keywords of new posts, with an audit trail and a quarantine for the lines that give none.
 
-    The plan yields listings rows together with their ``line`` and, for a bad one, a ``reason``.
+    The plan yields listings rows together with their ``line`` and, for a bad one, a ``reason``. A ``limit``
+    sheds load: only that many new tokens are taken from a poll in one micro-batch.
     """
 
     quarantine_schema: str
@@ -91,28 +120,36 @@ class KeywordIndexer(MarkedJob):
     def __init__(
         self,
         spark: SparkSession,
-        output: str | None,
-        checkpoint: str | None,
+        output: str | None = None,
+        checkpoint: str | None = None,
         *,
         boards: DataFrame,
         stop_words: DataFrame,
         noise: Sequence[str] = NOISE,
+        limit: int | None = None,
         courier: Courier | None = None,
     ):
         super().__init__(spark, output, checkpoint)
         self.boards = boards
         self.stop_words = stop_words
         self.noise = noise
+        self.limit = limit
         self.courier = courier
         self.index = self.append_table(KEYWORDS.name, documents.KEYWORD_DOCUMENTS)
         self.audit = self.append_table("audit", documents.AUDIT_EVENTS)
         self.quarantine = self.append_table("quarantine", self.quarantine_schema)
 
+    def admit(self, candidates: DataFrame) -> DataFrame:
+        return super().admit(candidates) if self.limit is None else admit_capped(candidates, self.limit)
+
     def write(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             bad_lines = batch.where(F.col("reason").isNotNull()).select(*self.quarantine.schema.names)
-            self.quarantine.append(bad_lines.distinct(), number)
-            super().write(accepted(batch), number)
+            together(
+                self.spark,
+                partial(super().write, accepted(batch), number),
+                partial(self.quarantine.append, bad_lines.distinct(), number),
+            )
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         sent_before = keywords(earlier, self.stop_words, self.noise)
@@ -120,7 +157,7 @@ class KeywordIndexer(MarkedJob):
         self.index.append(found.join(sent_before, KEYWORD_KEYS, "left_anti"), number)
         sent = self.index.read(last=1)
         publish(sent, KEYWORDS, KEYWORD_KEYS, self.courier)
-        advances = documents.mark_events(admitted.unionByName(earlier)).subtract(documents.mark_events(earlier))
+        advances = documents.mark_events(above_marks(admitted, _marks(earlier).select("site", "mark")))
         self.audit.append(documents.keyword_events(sent).unionByName(advances), number)
 
     def result(self) -> DataFrame:
@@ -146,9 +183,8 @@ class FeedKeywords(KeywordIndexer):
 
     def plan(self, lines: DataFrame) -> DataFrame:
         interval = step_of("received_at", self.interval_seconds)
-        end = step_time(interval + 1, self.interval_seconds)
-        no_line = F.lit(None).cast("int")
-        return parse_feed(lines, self.boards).withColumns({"poll_id": interval, "fetched_at": end, "line_no": no_line})
+        as_poll = {"poll_id": interval, "fetched_at": step_time(interval + 1, self.interval_seconds)}
+        return parse_feed(lines, self.boards).withColumns({**as_poll, "line_no": F.col("line_id")})
 
 
 class LiveFeedKeywords(FeedKeywords):
@@ -157,6 +193,9 @@ class LiveFeedKeywords(FeedKeywords):
     def plan(self, lines: DataFrame) -> DataFrame:
         return super().plan(lines).withColumn("fetched_at", F.col("received_at"))
 
+    def write(self, batch: DataFrame, number: int) -> None:
+        super().write(batch.withColumn("line_no", F.monotonically_increasing_id()), number)
+
 
 class TrendingKeywords(MarkedJob):
     """The keywords in most new posts of the last ten minutes, every minute.
@@ -167,7 +206,7 @@ class TrendingKeywords(MarkedJob):
 
     sliding = Sliding(lengths=(10 * MINUTE,), slide=MINUTE)
 
-    def __init__(self, spark: SparkSession, output: str | None, checkpoint: str | None, *, stop_words: DataFrame):
+    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
         super().__init__(spark, output, checkpoint)
         self.stop_words = stop_words
         self.panes = self.append_table("panes", "pane long, word string, n long")
@@ -179,15 +218,14 @@ class TrendingKeywords(MarkedJob):
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         # The rest of a poll can add words to a post or move it to another minute, so such posts are counted anew.
-        uses = self._uses(admitted.unionByName(earlier), 1).union(self._uses(earlier, -1))
+        uses = self._uses(_with_earlier(admitted, earlier), 1).union(self._uses(earlier, -1))
         self.panes.append(uses.groupBy("pane", "word").agg(F.sum("n").alias("n")).where(F.col("n") != 0), number)
 
         touched = self.sliding.reach(self.panes.read(last=1).select("pane").distinct())
         start, stop = touched.agg(F.min("start"), F.max("stop")).first()
         if start is None:
             return
-        depth = max(self.sliding.lengths) // self.sliding.slide
-        nearby = self.panes.read().where(F.col("pane").between(start - depth, stop))
+        nearby = self.panes.read().where(F.col("pane").between(start - self.sliding.depth, stop))
         spans = windows.clip(windows.count_spans(nearby, self.sliding, "word"), start, stop - 1)
         entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "word", F.col("n").alias("n_posts")))
         boards = (

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.folders import Folder
 from wordtide.scratch import new_folder
-from wordtide.session import settings
+from wordtide.session import default_settings
 from wordtide.sinks.tables import AppendTable, KeyedTable, Table
 
 # Used where the session says nothing else: state on disk rather than on the heap, and the sessions of a
@@ -67,8 +67,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        unset = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with settings(self.spark, unset):
+        with default_settings(self.spark, STREAM_DEFAULTS):
             return writer.start()
 
     def append_table(self, name: str, schema: str) -> AppendTable:

@@ -1,18 +1,23 @@
 """Sliding windows and sessions over the message stream."""
 
 from abc import abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, seconds_between
+from wordtide.functions.hashtags import is_tag
 from wordtide.operators import windows
 from wordtide.operators.tags import hashtags
 from wordtide.plans import trending
-from wordtide.scratch import cached
+from wordtide.scratch import cached, materialize
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.streaming.job import WindowedJob
 
+# Counted like a tag for every message, so that time also passes while no hashtags arrive.
+_TICK = ""
+
 
 class SlidingJob(WindowedJob):
     """Counts tags per pane under a watermark, and reports each window once its last pane has closed.
@@ -25,17 +30,23 @@ class SlidingJob(WindowedJob):
     sliding = trending.TRENDS
     time = "received_at"
     delay_seconds = 0
+    steps_after_end = sliding.depth
 
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.panes = self.append_table("panes", "pane long, tag string, n long")
 
     @abstractmethod
-    def report(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         """The result rows for steps ``first`` to ``last``. The panes reach back to cover the step before."""
 
     def plan(self, tweets: DataFrame) -> DataFrame:
-        occurrences = hashtags(tweets, self.time).withWatermark(self.time, f"{self.delay_seconds} seconds")
+        pieces = F.explode(F.split(F.concat_ws(" ", F.lit(_TICK), "text"), " ")).alias("tag")
+        occurrences = (
+            tweets.select(self.time, pieces)
+            .where(is_tag(F.col("tag")) | (F.col("tag") == _TICK))
+            .withWatermark(self.time, f"{self.delay_seconds} seconds")
+        )
         counts = occurrences.groupBy(F.window(self.time, f"{self.sliding.slide} seconds"), "tag").count()
         return self._as_panes(counts)
 
@@ -44,31 +55,35 @@ class SlidingJob(WindowedJob):
             self._close(batch, number)
 
     def still_open(self, state: DataFrame) -> DataFrame:
-        return self._report_after(self.panes.next_number, self._as_panes(state.select("key.*", "value.*")), None)
+        panes = materialize(self._as_panes(state.select("key.*", "value.*")))
+        first, last = _step_range(panes)
+        if last is None:
+            return self.open.read().limit(0)
+        return self._report_until(last + self.steps_after_end, first, panes, self.panes.next_number)
 
     def _close(self, panes: DataFrame, number: int) -> None:
-        last = _last_step(panes)
+        first, last = _step_range(panes)
         if last is not None:
             self.panes.append(panes, number)
-            self.closed.append(self._report_after(number, self.panes.read(last=1), last), number)
-
-    def _report_after(self, number: int, new_panes: DataFrame, last: int | None) -> DataFrame:
-        """Report the steps up to ``last`` that the batches before ``number`` have not."""
-        reported = _last_step(self.panes.read(before=number, last=1))
-        if reported is None:
-            return self.report(new_panes, None, last)
-        # Every write holds at least one pane, so the last writes cover the longest window.
-        depth = max(self.sliding.lengths) // self.sliding.slide
-        history = self.panes.read(before=number, last=depth).where(F.col("pane") >= reported - depth)
-        return self.report(history.unionByName(new_panes), reported + 1, last)
+            self.closed.append(self._report_until(last, first, self.panes.read(last=1), number), number)
+
+    def _report_until(self, last: int, first: int, panes: DataFrame, number: int) -> DataFrame:
+        """Report up to step ``last``, from where the batches before ``number`` stopped or else from ``first``."""
+        # Every write holds at least one pane, so that many writes cover the longest window.
+        history = self.panes.read(before=number, last=self.sliding.depth)
+        _, reported = _step_range(history)
+        if reported is not None:
+            first = reported + 1
+            panes = history.where(F.col("pane") >= reported - self.sliding.depth).unionByName(panes)
+        return self.report(panes.where(F.col("tag") != _TICK), first, last)
 
     def _as_panes(self, counts: DataFrame) -> DataFrame:
         return counts.select(self.sliding.pane("window.start"), "tag", F.col("count").alias("n"))
 
 
-def _last_step(panes: DataFrame) -> int | None:
-    """The step at which the newest of the panes ends."""
-    return panes.agg(F.max("pane") + 1).first()[0]
+def _step_range(panes: DataFrame) -> Row:
+    """The steps at which the oldest and the newest of the panes end; None if there are no panes."""
+    return panes.agg(F.min("pane") + 1, F.max("pane") + 1).first()
 
 
 class Trending(SlidingJob):
@@ -76,16 +91,43 @@ class Trending(SlidingJob):
 
     schema = "length_s int, window_end timestamp, rank int, tag string, n long, n_tags long"
 
-    def report(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         return trending.leaderboard(panes, self.sliding, first=first, last=last)
 
 
+class TrendingReport(SlidingJob):
+    """The report lines of every step up to the last arrival. ``show`` is called with each finished line."""
+
+    schema = "length_s int, window_end timestamp, line_no int, line string"
+    steps_after_end = 0
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str | None = None,
+        checkpoint: str | None = None,
+        *,
+        show: Callable[[str], None] | None = None,
+    ):
+        super().__init__(spark, output, checkpoint)
+        self.show = show
+
+    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
+        return trending.report_lines(panes, first, last, self.sliding)
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        super().write(batch, number)
+        if self.show and self.closed.next_number > number:
+            for row in trending.report_text(self.closed.read(last=1)).toLocalIterator():
+                self.show(row.line)
+
+
 class BurstAlerts(SlidingJob):
     """An alert whenever a tag starts to burst."""
 
     schema = "tag string, window_end timestamp, n_10 long, n_60 long"
 
-    def report(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         return trending.burst_onsets(panes, first=first, last=last)
 
 
@@ -115,7 +157,7 @@ class TrendingByEventTime(SlidingJob):
             self.untimely.append(batch.where(F.col("pane").isNull()), number)
             self._close(batch.where(F.col("pane").isNotNull()), number)
 
-    def report(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         spans = windows.clip(windows.count_spans(panes, self.sliding), first, last)
         return windows.leaders(spans, trending.TOP).select(self.sliding.window_end(), "rank", "tag", "n")
 
