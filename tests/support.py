@@ -65,6 +65,16 @@ def make_tables(folder, **rows):
     return str(folder)
 
 
+def stored(folder, name):
+    """The rows of an input table."""
+    return rows_of(pq.read_table(Path(folder, f"{name}.parquet")))
+
+
+def text_lines(folder):
+    """The lines of the text files under a folder, in the order of the files."""
+    return [line for part in sorted(Path(folder).rglob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame or an Arrow table as tuples, with times as UTC instants."""
     table = _as_arrow(result)

@@ -2,7 +2,7 @@
 
 A term is described by the words around it, weighted by positive pointwise mutual information. Terms are not
 compared pairwise. They are hashed into buckets by their contexts and by their stems, and each is compared
-with the commonest term of its buckets only (Carey et al., "Stars: Tera-Scale Graph Building for Clustering
+with the commonest few of its buckets only (Carey et al., "Stars: Tera-Scale Graph Building for Clustering
 and Learning", 2022). The search is thus approximate and linear, and always points from rarer to commoner.
 """
 
@@ -16,14 +16,14 @@ from wordtide.functions.hashtags import bare_word
 from wordtide.functions.words import cleaned_pieces
 from wordtide.operators.cooccurrence import both_ways
 from wordtide.operators.keywords import drop_stop_words
-from wordtide.operators.ranking import first_per, top_k
+from wordtide.operators.ranking import top_k
 from wordtide.scratch import materialize
 
 DIMENSIONS = 512
 
 _BUCKET = ["key", "hash"]
 _BY_STEM = -1
-_HASHES = 12
+_BANDS = 16
 _LONGEST_ENDING = 2
 _SHORTEST_STEM = 2
 
@@ -59,12 +59,12 @@ def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_fo
 
     A synonym with the same stem ranks first and needs less similarity, because spelling is evidence too.
     """
-    members = materialize(_buckets(weights))
-    leaders = first_per(members, _BUCKET, [F.desc("n_texts"), "term"]).select(*_BUCKET, F.col("term").alias("synonym"))
+    members = materialize(_buckets(weights)).withColumn("standing", F.struct(-F.col("n_texts"), "term"))
+    leaders = top_k(members, _BUCKET, ["standing"], k).select(*_BUCKET, F.col("standing").alias("leader"))
     candidates = (
         members.join(leaders, _BUCKET)
-        .where(F.col("term") != F.col("synonym"))
-        .groupBy("term", "synonym")
+        .where(F.col("leader") < F.col("standing"))
+        .groupBy("term", F.col("leader.term").alias("synonym"))
         .agg(F.bool_or(F.col("hash") == _BY_STEM).alias("same_stem"))
     )
     vectors = materialize(_vectors(weights))
@@ -79,7 +79,7 @@ def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_fo
 
 
 def _buckets(weights: DataFrame) -> DataFrame:
-    """``term, n_texts, key, hash``: a row for each context that a term draws and for each stem it may have."""
+    """``term, n_texts, key, hash``: a row for each pair of contexts that a term draws, and for each of its stems."""
 
     def bucket(key: Column, number: int) -> Column:
         return F.struct(key.alias("key"), F.lit(number).alias("hash"))
@@ -87,14 +87,19 @@ def _buckets(weights: DataFrame) -> DataFrame:
     def draw(seed: int) -> Column:
         """Weighted MinHash: two terms draw the same context about as often as their contexts overlap."""
         uniform = (F.pmod(F.xxhash64("context", F.lit(seed)), F.lit(1 << 30)) + 1) / (1 << 30)
-        return bucket(F.max_by("context", F.ln(uniform) / F.col("weight")), seed)
+        return F.max_by(F.xxhash64("context"), F.ln(uniform) / F.col("weight")).alias(f"draw_{seed}")
+
+    def band(seed: int) -> Column:
+        """Agreeing on two draws sets terms with the same contexts apart from those that share only some."""
+        return bucket(F.concat_ws(" ", f"draw_{seed}", f"draw_{seed + 1}"), seed)
 
     def stem(ending: int) -> Column:
         bare = bare_word("term")
         return bucket(F.left(bare, F.greatest(F.length(bare) - ending, F.lit(_SHORTEST_STEM))), _BY_STEM)
 
-    buckets = F.array_distinct(F.array(*map(draw, range(_HASHES)), *map(stem, range(_LONGEST_ENDING + 1))))
-    return weights.groupBy("term", "n_texts").agg(buckets.alias("buckets")).select("term", "n_texts", F.inline("buckets"))
+    buckets = F.array_distinct(F.array(*map(band, range(_BANDS)), *map(stem, range(_LONGEST_ENDING + 1))))
+    draws = weights.groupBy("term", "n_texts").agg(*map(draw, range(_BANDS + 1)))
+    return draws.select("term", "n_texts", F.inline(buckets))
 
 
 def _vectors(weights: DataFrame) -> DataFrame:

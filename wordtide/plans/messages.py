@@ -71,15 +71,17 @@ def new_archive(tweets: DataFrame) -> DataFrame:
 
 
 def archive_changes(archive: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming deliveries that are later than the archive's; none once they have been merged."""
+    """The incoming deliveries that are later than the archive's; none once they have been merged.
+
+    ``action`` compares with the archive as it was first stored, so it does not depend on the number of merges.
+    """
     delivery = F.struct("received_at", "line_id")
-    held = archive.select("tweet_id", delivery.alias("held"))
-    is_new = F.col("held").isNull()
+    held = archive.select("tweet_id", "action", delivery.alias("held"))
     return (
         latest_deliveries(incoming)
         .join(held, "tweet_id", "left")
-        .where(is_new | (delivery > F.col("held")))
-        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+        .where(F.col("held").isNull() | (delivery > F.col("held")))
+        .withColumn("action", F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted"))
         .drop("held")
     )
 
