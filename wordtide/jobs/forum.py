@@ -10,7 +10,7 @@ from wordtide.functions.words import NOISE
 from wordtide.operators.documents import KEYWORD_KEYS, keyword_documents
 from wordtide.operators.keywords import judged_tokens
 from wordtide.operators.load_limits import LOAD_LIMIT, admit_capped
-from wordtide.operators.marks import above_marks, admit, highest_marks
+from wordtide.operators.marks import admit, raised_marks
 from wordtide.operators.pages import LINE_KEYS, accepted, parse_pages, rejected
 from wordtide.operators.posts import POST, first_sightings
 from wordtide.plans import forum as plans
@@ -43,7 +43,7 @@ def forum_keywords_from_pages(
         posts = accepted(parsed)
         admitted = admit(posts) if limit is None else admit_capped(posts, limit)
         found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise)
-        marks = highest_marks((posts if limit is None else admitted).withColumnRenamed("post_id", "mark"))
+        marks = raised_marks(posts if limit is None else admitted)
         index, _, _ = together(
             spark,
             lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
@@ -63,11 +63,10 @@ def forum_keywords_resume(spark: SparkSession, data_dir: str, output: str | None
     output = output or new_folder(spark)
     listings, saved, stop_words = read_tables(spark, data_dir, "listings", "saved_marks", "stop_words")
     marks = KeyedTable(spark, f"{output}/marks", "site string, mark long", ["site"])
-    with cached(highest_marks(saved.select("site", "mark").union(marks.read()))) as start:
-        unreached = above_marks(listings, start)
-        found = plans.admitted_keywords(admit(unreached), stop_words)
-        index = append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS)
-        marks.upsert(highest_marks(start.union(unreached.select("site", F.col("post_id").alias("mark")))))
+    start = saved.select("site", "mark").union(marks.read())
+    found = plans.admitted_keywords(admit(listings, start), stop_words)
+    index = append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS)
+    marks.upsert(raised_marks(listings, start))
     return index
 
 

@@ -24,6 +24,7 @@ DIMENSIONS = 512
 _BUCKET = ["key", "hash"]
 _BY_STEM = -1
 _BANDS = 16
+_NEARLY = 0.9
 _LONGEST_ENDING = 2
 _SHORTEST_STEM = 2
 
@@ -57,24 +58,27 @@ def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min
 def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_for_stem: float = 0.1) -> DataFrame:
     """``term, rank, synonym, similarity, same_stem``: up to ``k`` commoner terms that each can be counted under.
 
-    A synonym with the same stem ranks first and needs less similarity, because spelling is evidence too.
+    A synonym with the same stem ranks first and needs less similarity, because spelling is evidence too. Among
+    those that are nearly as similar as the best, the commonest leads, so that variants agree on one name.
     """
     members = materialize(_buckets(weights)).withColumn("standing", F.struct(-F.col("n_texts"), "term"))
     leaders = top_k(members, _BUCKET, ["standing"], k).select(*_BUCKET, F.col("standing").alias("leader"))
     candidates = (
         members.join(leaders, _BUCKET)
         .where(F.col("leader") < F.col("standing"))
-        .groupBy("term", F.col("leader.term").alias("synonym"))
+        .groupBy("term", "leader", F.col("leader.term").alias("synonym"))
         .agg(F.bool_or(F.col("hash") == _BY_STEM).alias("same_stem"))
     )
     vectors = materialize(_vectors(weights))
     alike = (
         candidates.join(vectors, "term")
         .join(vectors.toDF("synonym", "other"), "synonym")
-        .select("term", "synonym", "same_stem", once(F.round(_similarity("vector", "other"), 6)).alias("similarity"))
+        .withColumn("similarity", once(F.round(_similarity("vector", "other"), 6)))
         .where(F.col("similarity") >= F.when(F.col("same_stem"), min_for_stem).otherwise(min_similarity))
     )
-    best = top_k(alike, ["term"], [F.desc("same_stem"), F.desc("similarity"), "synonym"], k)
+    good_enough = _NEARLY * F.max("similarity").over(Window.partitionBy("term", "same_stem"))
+    judged = alike.withColumn("merit", F.least("similarity", good_enough))
+    best = top_k(judged, ["term"], [F.desc("same_stem"), F.desc("merit"), "leader"], k)
     return best.select("term", "rank", "synonym", "similarity", "same_stem")
 
 

@@ -7,39 +7,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.posts import POLL, sightings
+from wordtide.operators.ranking import first_per
 from wordtide.operators.running import quantile_blocks, running_before
 
 
-def marks_by_poll(listings: DataFrame) -> DataFrame:
-    """``site, poll_id, max_id, mark_before, mark_after`` for every poll. Marks start at 0."""
-    polls = listings.groupBy(*POLL).agg(F.max("post_id").alias("max_id"))
+def marks_by_poll(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """``site, poll_id, max_id, mark_before, mark_after`` for every poll.
+
+    A board's mark starts at the highest of 0 and its rows of ``site, mark`` in ``start``.
+    """
+    ids = listings.select(*POLL, "post_id")
+    if start is not None:
+        # Without a poll id, the starting marks sort ahead of every poll.
+        ids = ids.union(start.select("site", F.lit(None), "mark"))
+    polls = ids.groupBy(*POLL).agg(F.max("post_id").alias("max_id"))
     block = quantile_blocks(listings, F.col("poll_id"))
     return (
         running_before(polls, ["site"], "poll_id", block, mark_before=(F.max, F.col("max_id")))
+        .where(F.col("poll_id").isNotNull())
         .withColumn("mark_before", F.greatest("mark_before", F.lit(0)))
         .withColumn("mark_after", F.greatest("mark_before", "max_id"))
     )
 
 
-def admit(listings: DataFrame) -> DataFrame:
-    """The rows whose id is above the mark that earlier polls left, with that mark as ``mark_before``."""
-    rows = sightings(listings)
-    advances = marks_by_poll(rows).where(F.col("max_id") > F.col("mark_before")).select(*POLL, "mark_before")
+def above_poll_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """The rows whose id is above their poll's ``mark_before``, with that column. They should hold no copies."""
+    advances = marks.where(F.col("max_id") > F.col("mark_before")).select(*POLL, "mark_before")
     return rows.join(advances, POLL).where(F.col("post_id") > F.col("mark_before"))
 
 
-def admit_few(listings: DataFrame) -> DataFrame:
-    """``admit`` in a single shuffle, for rows that are known to be few enough for one task."""
-    by_poll = Window.partitionBy("site").orderBy("poll_id")
-    mark = F.max("post_id").over(by_poll.rangeBetween(Window.unboundedPreceding, -1))
-    return listings.withColumn("mark_before", F.greatest(mark, F.lit(0))).where(F.col("post_id") > F.col("mark_before"))
+def admit(listings: DataFrame, start: DataFrame | None = None, prefer: str = "fetched_at") -> DataFrame:
+    """The rows of the new posts, with the ``mark_before`` that they passed: one per post and title.
 
+    Only a title's first poll can admit it, so its other rows are dropped before anything is shuffled. Within
+    that poll, the row that is lowest in the column ``prefer`` stands for the others.
+    """
+    shown = sightings(listings)
+    titles = first_per(shown, ["post_id", "site", "title"], ["poll_id", prefer])
+    return above_poll_marks(titles, marks_by_poll(shown, start))
 
-def highest_marks(marks: DataFrame) -> DataFrame:
-    """One ``mark`` per site out of any number: the highest, and at least 0."""
-    return marks.groupBy("site").agg(F.greatest(F.max("mark"), F.lit(0)).alias("mark"))
+
+def admit_few(listings: DataFrame) -> DataFrame:
+    """``admit`` in one shuffle and with repeats left in, for rows known to be few enough for one task."""
+    earlier = Window.partitionBy("site").orderBy("poll_id").rangeBetween(Window.unboundedPreceding, -1)
+    marked = listings.withColumn("mark_before", F.greatest(F.max("post_id").over(earlier), F.lit(0)))
+    return marked.where(F.col("post_id") > F.col("mark_before"))
 
 
-def above_marks(listings: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows that a run which got as far as ``marks``, one per site, had not reached."""
-    return listings.join(marks, "site", "left").where(F.col("post_id") > F.coalesce("mark", F.lit(0))).drop("mark")
+def raised_marks(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """``site, mark`` once all the listings are taken, also for boards that are only in ``start``."""
+    marks = listings.select("site", F.col("post_id").alias("mark"))
+    if start is not None:
+        marks = marks.union(start.select("site", "mark"))
+    return marks.groupBy("site").agg(F.greatest(F.max("mark"), F.lit(0)).alias("mark"))

@@ -57,6 +57,12 @@ class Sliding:
         return lengths.withColumns({"start": start, "stop": stop}).drop("pane")
 
 
+def ending_steps(panes: DataFrame) -> range:
+    """The steps from the end of the oldest ``pane`` to the end of the newest, computed at once."""
+    oldest, newest = panes.agg(F.min("pane"), F.max("pane")).first()
+    return range(0) if oldest is None else range(oldest + 1, newest + 2)
+
+
 def overlay(spans: DataFrame, keys: Sequence[str], counts: Sequence[str] = ("n",)) -> DataFrame:
     """Sum a key's overlapping spans into disjoint ones, leaving out the stretches where nothing counts.
 
@@ -99,28 +105,31 @@ def unfold(spans: DataFrame) -> DataFrame:
     return spans.withColumn("step", F.explode(F.sequence("start", F.col("stop") - 1))).drop("start", "stop")
 
 
-def clip(spans: DataFrame, first: int | None, last: int | None) -> DataFrame:
-    """Keep only the steps from ``first`` through ``last``. Either end may be open."""
-    start = F.greatest("start", F.lit(first))
-    stop = F.least("stop", F.lit(None if last is None else last + 1))
-    return spans.withColumns({"start": start, "stop": stop}).where(F.col("start") < F.col("stop"))
-
-
-def leaders(spans: DataFrame, k: int, key: str = "tag") -> DataFrame:
-    """``length_s, step, rank, key, n`` for each window's top ``k``, ties going to the smaller key.
+def leaders(spans: DataFrame, k: int, key: str = "tag", steps: range | None = None) -> DataFrame:
+    """``step, length_s, rank, key, n`` for each window's top ``k``, ties going to the smaller key.
 
     A key that ``k`` others beat over the very same span leads in none of its windows. Applied to whole spans
     and again to short cells of them, this leaves a number of candidates that does not grow with the data.
+    A live stream asks for only a few ``steps`` at a time, and is spared those two stages.
     """
     order = [F.desc("n"), key]
-    contenders = top_k(spans, _SPAN, order, k)
-    finalists = top_k(_cut(contenders, _CELL_STEPS), _SPAN, order, k)
-    return top_k(unfold(finalists), WINDOW, order, k).select(*WINDOW, "rank", key, "n")
+    spans = _clip(spans, steps)
+    if steps is None or len(steps) > _CELL_STEPS:
+        spans = top_k(_cut(top_k(spans, _SPAN, order, k), _CELL_STEPS), _SPAN, order, k)
+    return top_k(unfold(spans), WINDOW, order, k).select(*WINDOW, "rank", key, "n")
+
+
+def distinct_keys(spans: DataFrame, steps: range | None = None) -> DataFrame:
+    """``step, length_s, n_tags``: the number of distinct keys in each window that has any."""
+    sizes = _clip(spans, steps).groupBy(*_SPAN).count()
+    return unfold(sizes).groupBy(*WINDOW).agg(F.sum("count").alias("n_tags"))
 
 
-def distinct_keys(spans: DataFrame, name: str = "n_tags") -> DataFrame:
-    """The number of distinct keys in each window that has any."""
-    return unfold(spans.groupBy(*_SPAN).count()).groupBy(*WINDOW).agg(F.sum("count").alias(name))
+def _clip(spans: DataFrame, steps: range | None) -> DataFrame:
+    if steps is None:
+        return spans
+    bounds = {"start": F.greatest("start", F.lit(steps.start)), "stop": F.least("stop", F.lit(steps.stop))}
+    return spans.withColumns(bounds).where(F.col("start") < F.col("stop"))
 
 
 def _cut(spans: DataFrame, steps: int) -> DataFrame:

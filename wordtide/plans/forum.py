@@ -10,10 +10,11 @@ from wordtide.functions.words import NOISE
 from wordtide.operators import documents
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.keywords import judged_tokens, keywords
-from wordtide.operators.marks import admit
+from wordtide.operators.marks import above_poll_marks, admit, marks_by_poll
 from wordtide.operators.pages import LINE_KEYS
 from wordtide.operators.posts import POST
 from wordtide.operators.tags import hashtags
+from wordtide.scratch import materialize
 
 
 def admitted_keywords(admitted: DataFrame, stop_words: DataFrame, noise: Sequence[str] = NOISE) -> DataFrame:
@@ -23,7 +24,7 @@ def admitted_keywords(admitted: DataFrame, stop_words: DataFrame, noise: Sequenc
 
 def audit_events(listings: DataFrame, tweets: DataFrame, stop_words: DataFrame) -> DataFrame:
     """An event for every keyword and hashtag sent to an index, and for every rise of a mark."""
-    admitted = admit(listings)
+    admitted = materialize(admit(listings).select(*POST, "poll_id", "title"))
     tags = documents.hashtag_documents(hashtags(tweets, "tweet_id", "received_at"))
     return (
         documents.keyword_events(admitted_keywords(admitted, stop_words))
@@ -38,7 +39,8 @@ def funnel(listings: DataFrame, stop_words: DataFrame) -> DataFrame:
     def tokens_where(verdict: str) -> Column:
         return F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0))
 
-    admitted = admit(listings).select(*POST, *LINE_KEYS, "title").distinct()
+    single = listings.select(*POST, *LINE_KEYS, "title").distinct()
+    admitted = materialize(above_poll_marks(single, marks_by_poll(listings)).select(*POST, "title"))
     n_keywords = F.count_if(F.col("verdict") == "kept")
     token_counts = (
         judged_tokens(admitted, stop_words)

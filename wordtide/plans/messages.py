@@ -104,19 +104,26 @@ def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60,
 
     A message is late by as much as it was written before the newest one that arrived ahead of it.
     """
-    rows = dated(tweets)
-    arrivals = rows.groupBy("received_at").agg(F.max("ts").alias("newest"))
-    block = quantile_blocks(rows, F.unix_micros("received_at"))
+    rows = (
+        dated(tweets)
+        .groupBy("received_at", "ts")
+        .agg(F.count("*").alias("n_rows"), F.sum(F.array_size(tags_of("text"))).alias("n_tags"))
+    )
+    arrivals = dated(tweets).groupBy("received_at").agg(F.max("ts").alias("newest"))
+    block = quantile_blocks(tweets, F.unix_micros("received_at"))
     watermarks = running_before(arrivals, [], "received_at", block, watermark=(F.max, F.col("newest")))
-    lags = rows.select("received_at", "ts", F.array_size(tags_of("text")).alias("n_tags")).join(watermarks, "received_at")
+    lags = rows.join(watermarks, "received_at")
+
+    def total(count: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
 
     def loss(allowance: int) -> Column:
         late = seconds_between("ts", "watermark") > allowance
         return F.struct(
             F.lit(allowance).alias("allowance_s"),
-            F.count("*").alias("n_rows"),
-            F.count_if(late).alias("n_late"),
-            F.coalesce(F.sum(F.when(late, F.col("n_tags"))), F.lit(0)).alias("n_late_tags"),
+            total("n_rows", F.lit(True)).alias("n_rows"),
+            total("n_rows", late).alias("n_late"),
+            total("n_tags", late).alias("n_late_tags"),
         )
 
     return lags.agg(F.array(*map(loss, allowances)).alias("losses")).select(F.inline("losses"))

@@ -11,8 +11,8 @@ from wordtide.operators.running import quantile_blocks, running_before
 def mark_trace(listings: DataFrame) -> DataFrame:
     """Every poll's largest id, the mark before and after it, and its number of new posts."""
     marks = marks_by_poll(listings)
-    new_id = F.when(F.col("post_id") > F.col("mark_before"), F.col("post_id"))
-    return listings.join(marks, POLL).groupBy(*marks.columns).agg(F.count_distinct(new_id).alias("n_new"))
+    n_new = F.count_if(F.col("post_id") > F.col("mark_before")).alias("n_new")
+    return marks.join(_first_polls(listings), POLL, "left").groupBy(*marks.columns).agg(n_new)
 
 
 def turnover(listings: DataFrame) -> DataFrame:
@@ -44,13 +44,14 @@ def turnover(listings: DataFrame) -> DataFrame:
 def skipped(listings: DataFrame) -> DataFrame:
     """The posts that first showed after a higher id had, with the mark then and the poll that set it too high."""
     shown = sightings(listings)
-    posts = shown.groupBy(*POST).agg(F.min("poll_id").alias("poll_id"))
+    posts = _first_polls(listings)
     downwards = -F.col("post_id")
     block = quantile_blocks(shown, downwards)
     blocked = running_before(posts, ["site"], downwards, block, blocked_since=(F.min, F.col("poll_id")))
     lost = blocked.where(F.col("blocked_since") < F.col("poll_id"))
     return (
-        first_sightings(shown.join(lost, [*POST, "poll_id"]))
+        first_sightings(listings)
+        .join(lost.drop("poll_id"), ["post_id", "site"])
         .join(marks_by_poll(shown), POLL)
         .select(*POST, "poll_id", "title", F.col("mark_before").alias("mark"), "blocked_since")
     )
@@ -96,6 +97,10 @@ def title_versions(listings: DataFrame) -> DataFrame:
     )
 
 
+def _first_polls(listings: DataFrame) -> DataFrame:
+    return sightings(listings).groupBy(*POST).agg(F.min("poll_id").alias("poll_id"))
+
+
 def _join_equal_titles(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Merge a key's consecutive runs with the same title, and number what remains as ``version``."""
     in_order = Window.partitionBy(*keys).orderBy("poll_id")

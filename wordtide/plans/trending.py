@@ -31,11 +31,11 @@ def tag_panes(tweets: DataFrame, time: str, sliding: Sliding = TRENDS) -> DataFr
 
 
 def leaderboard(
-    panes: DataFrame, sliding: Sliding = TRENDS, k: int = TOP, first: int | None = None, last: int | None = None
+    panes: DataFrame, sliding: Sliding = TRENDS, k: int = TOP, steps: range | None = None
 ) -> DataFrame:
-    """The top tags of every non-empty window, or of steps ``first`` to ``last``, with its distinct tags."""
-    spans = windows.clip(windows.count_spans(panes, sliding), first, last)
-    board = windows.leaders(spans, k).join(windows.distinct_keys(spans), WINDOW)
+    """The top tags of every non-empty window, or of those at the given steps, with its distinct tags."""
+    spans = windows.count_spans(panes, sliding)
+    board = windows.leaders(spans, k, steps=steps).join(windows.distinct_keys(spans, steps), WINDOW)
     return board.select("length_s", sliding.window_end(), "rank", "tag", "n", "n_tags")
 
 
@@ -46,23 +46,23 @@ def window_totals(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
 
 def report(tweets: DataFrame, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
     """The report lines for every step from the first arrival to the last."""
-    step = sliding.pane("received_at") + 1
-    first, last = tweets.agg(F.coalesce(F.min(step), F.lit(0)), F.coalesce(F.max(step), F.lit(-1))).first()
-    return report_lines(tag_panes(tweets, "received_at", sliding), first, last, sliding, k)
+    steps = windows.ending_steps(tweets.select(sliding.pane("received_at")))
+    return report_lines(tag_panes(tweets, "received_at", sliding), steps, sliding, k)
 
 
-def report_lines(panes: DataFrame, first: int, last: int, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
-    """For each window of steps ``first`` to ``last``, also an empty one, a heading and a line per top tag."""
-    spans = windows.clip(windows.count_spans(panes, sliding), first, last)
-    steps = panes.sparkSession.range(first, last + 1).toDF("step")
+def report_lines(panes: DataFrame, steps: range, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
+    """For each window at the given steps, also an empty one, a heading and a line per top tag."""
+    spans = windows.count_spans(panes, sliding)
+    window = "length_s", sliding.window_end()
     heading = F.format_string(HEADING, "length_s", F.coalesce("n_tags", F.lit(0)))
     headings = (
-        steps.withColumn("length_s", sliding.each_length())
-        .join(windows.distinct_keys(spans), WINDOW, "left")
-        .select("length_s", sliding.window_end(), F.lit(0).alias("line_no"), heading.alias("line"))
+        panes.sparkSession.range(steps.start, steps.stop)
+        .select(F.col("id").alias("step"), sliding.each_length().alias("length_s"))
+        .join(windows.distinct_keys(spans, steps), WINDOW, "left")
+        .select(*window, F.lit(0).alias("line_no"), heading.alias("line"))
     )
-    entry = F.format_string(ENTRY, "tag", "n")
-    return headings.union(windows.leaders(spans, k).select("length_s", sliding.window_end(), "rank", entry))
+    leaders = windows.leaders(spans, k, steps=steps)
+    return headings.union(leaders.select(*window, "rank", F.format_string(ENTRY, "tag", "n")))
 
 
 def report_text(lines: DataFrame) -> DataFrame:
@@ -130,14 +130,16 @@ def stints(panes: DataFrame, sliding: Sliding = LAST_MINUTE, k: int = TOP) -> Da
     )
 
 
-def burst_onsets(panes: DataFrame, min_uses: int = 5, first: int | None = None, last: int | None = None) -> DataFrame:
+def burst_onsets(panes: DataFrame, min_uses: int = 5, steps: range | None = None) -> DataFrame:
     """The steps at which a tag's last 10 seconds come to hold ``min_uses`` and half of its last 60 seconds."""
     counts = {f"n_{s}": F.when(F.col("length_s") == s, F.col("n")).otherwise(0) for s in TRENDS.lengths}
     spans = windows.overlay(TRENDS.reach(panes).withColumns(counts), ["tag"], list(counts))
     bursts = spans.where((F.col("n_10") >= min_uses) & (2 * F.col("n_10") >= F.col("n_60")))
     continues = F.lag("stop").over(Window.partitionBy("tag").orderBy("start")).eqNullSafe(F.col("start"))
-    onsets = bursts.withColumn("continues", continues).where(~F.col("continues")).withColumn("stop", F.col("start") + 1)
-    return windows.unfold(windows.clip(onsets, first, last)).select("tag", TRENDS.window_end(), *counts)
+    onsets = bursts.withColumns({"continues": continues, "step": F.col("start")}).where(~F.col("continues"))
+    if steps is not None:
+        onsets = onsets.where(F.col("step").between(steps.start, steps.stop - 1))
+    return onsets.select("tag", TRENDS.window_end(), *counts)
 
 
 def estimated_totals(tweets: DataFrame, sliding: Sliding = TRENDS, precision: int = 12) -> DataFrame:

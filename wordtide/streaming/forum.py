@@ -16,7 +16,7 @@ from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
 from wordtide.operators.load_limits import admit_capped
-from wordtide.operators.marks import above_marks, admit, admit_few
+from wordtide.operators.marks import admit, admit_few
 from wordtide.operators.pages import accepted, parse_raw_pages
 from wordtide.operators.posts import POLL, POST, first_sightings
 from wordtide.operators.windows import Sliding
@@ -41,6 +41,8 @@ class MarkedJob(StreamJob):
     the right mark, and what the first part produced is not produced again.
     """
 
+    prefer = "fetched_at"
+
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.last_polls = self.keyed_table("last_polls", _LAST_POLLS, ["site"])
@@ -55,17 +57,15 @@ class MarkedJob(StreamJob):
 
     def admit(self, candidates: DataFrame) -> DataFrame:
         """Apply the mark among the polls of one batch."""
-        return admit_few(candidates) if candidates.count() <= ROWS_PER_TASK else admit(candidates)
+        if candidates.count() <= ROWS_PER_TASK:
+            return admit_few(candidates)
+        return admit(candidates, prefer=self.prefer)
 
     def write(self, batch: DataFrame, number: int) -> None:
         floor = F.when(F.col("poll_id") == F.col("last_poll"), F.col("previous_mark")).otherwise(F.col("mark"))
         with ExitStack() as caches:
             last_polls = caches.enter_context(cached(self.last_polls.read(before=number)))
-            candidates = (
-                batch.join(_marks(last_polls), "site", "left")
-                .select(*batch.columns, F.coalesce(floor, F.lit(0)).alias("floor"))
-                .where(F.col("post_id") > F.col("floor"))
-            )
+            candidates = _above(batch, _marks(last_polls), floor)
             admitted = self.admit(caches.enter_context(cached(candidates)))
             admitted = caches.enter_context(cached(admitted.withColumn("mark_before", F.greatest("mark_before", "floor"))))
             earlier = last_polls.join(admitted.select(*POLL), POLL, "left_semi")
@@ -87,6 +87,12 @@ def _marks(last_polls: DataFrame) -> DataFrame:
     return polls.agg(F.max("mark_before").alias("previous_mark"), F.max("post_id").alias("mark"))
 
 
+def _above(rows: DataFrame, marks: DataFrame, floor: Column) -> DataFrame:
+    """The rows whose id exceeds a ``floor`` taken from their board's marks, or 0 if it has none."""
+    floored = rows.join(marks, "site", "left").withColumn("floor", F.coalesce(floor, F.lit(0)))
+    return floored.where(F.col("post_id") > F.col("floor")).drop("last_poll", "previous_mark", "mark")
+
+
 def _with_earlier(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
     return admitted.select(*earlier.columns).union(earlier)
 
@@ -94,6 +100,8 @@ def _with_earlier(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
 class NewPosts(MarkedJob):
     """From listings to one row per new post."""
 
+    prefer = "line_no"
+
     def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
         super().__init__(spark, output, checkpoint)
         self.posts = self.append_table("posts", "site string, post_id long, poll_id long, fetched_at timestamp, title string")
@@ -157,7 +165,7 @@ class KeywordIndexer(MarkedJob):
         self.index.append(found.join(sent_before, KEYWORD_KEYS, "left_anti"), number)
         sent = self.index.read(last=1)
         publish(sent, KEYWORDS, KEYWORD_KEYS, self.courier)
-        advances = documents.mark_events(above_marks(admitted, _marks(earlier).select("site", "mark")))
+        advances = documents.mark_events(_above(admitted, _marks(earlier), F.col("mark")))
         self.audit.append(documents.keyword_events(sent).unionByName(advances), number)
 
     def result(self) -> DataFrame:
@@ -221,15 +229,13 @@ class TrendingKeywords(MarkedJob):
         uses = self._uses(_with_earlier(admitted, earlier), 1).union(self._uses(earlier, -1))
         self.panes.append(uses.groupBy("pane", "word").agg(F.sum("n").alias("n")).where(F.col("n") != 0), number)
 
-        touched = self.sliding.reach(self.panes.read(last=1).select("pane").distinct())
-        start, stop = touched.agg(F.min("start"), F.max("stop")).first()
-        if start is None:
-            return
-        nearby = self.panes.read().where(F.col("pane").between(start - self.sliding.depth, stop))
-        spans = windows.clip(windows.count_spans(nearby, self.sliding, "word"), start, stop - 1)
+        touched = self.panes.read(last=1).select("pane")
+        steps, depth = windows.ending_steps(touched), self.sliding.depth
+        nearby = self.panes.read().where(F.col("pane").between(steps.start - depth, steps.stop + depth))
+        spans = windows.count_spans(nearby, self.sliding, "word")
         entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "word", F.col("n").alias("n_posts")))
         boards = (
-            windows.unfold(touched)
+            windows.unfold(self.sliding.reach(touched.distinct()))
             .distinct()
             .join(windows.leaders(spans, TOP, "word"), windows.WINDOW, "left")
             .groupBy(self.sliding.window_end())

@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, seconds_between
@@ -37,8 +37,8 @@ class SlidingJob(WindowedJob):
         self.panes = self.append_table("panes", "pane long, tag string, n long")
 
     @abstractmethod
-    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        """The result rows for steps ``first`` to ``last``. The panes reach back to cover the step before."""
+    def report(self, panes: DataFrame, steps: range) -> DataFrame:
+        """The result rows for the given steps. The panes reach back to cover the step before them."""
 
     def plan(self, tweets: DataFrame) -> DataFrame:
         pieces = F.explode(F.split(F.concat_ws(" ", F.lit(_TICK), "text"), " ")).alias("tag")
@@ -56,43 +56,37 @@ class SlidingJob(WindowedJob):
 
     def still_open(self, state: DataFrame) -> DataFrame:
         panes = materialize(self._as_panes(state.select("key.*", "value.*")))
-        first, last = _step_range(panes)
-        if last is None:
+        steps = windows.ending_steps(panes)
+        if not steps:
             return self.open.read().limit(0)
-        return self._report_until(last + self.steps_after_end, first, panes, self.panes.next_number)
+        return self._report_due(panes, range(steps.start, steps.stop + self.steps_after_end), self.panes.next_number)
 
     def _close(self, panes: DataFrame, number: int) -> None:
-        first, last = _step_range(panes)
-        if last is not None:
+        steps = windows.ending_steps(panes)
+        if steps:
             self.panes.append(panes, number)
-            self.closed.append(self._report_until(last, first, self.panes.read(last=1), number), number)
+            self.closed.append(self._report_due(self.panes.read(last=1), steps, number), number)
 
-    def _report_until(self, last: int, first: int, panes: DataFrame, number: int) -> DataFrame:
-        """Report up to step ``last``, from where the batches before ``number`` stopped or else from ``first``."""
+    def _report_due(self, panes: DataFrame, steps: range, number: int) -> DataFrame:
+        """Report the steps of some new panes, and any between them and those of the batches before ``number``."""
         # Every write holds at least one pane, so that many writes cover the longest window.
         history = self.panes.read(before=number, last=self.sliding.depth)
-        _, reported = _step_range(history)
-        if reported is not None:
-            first = reported + 1
-            panes = history.where(F.col("pane") >= reported - self.sliding.depth).unionByName(panes)
-        return self.report(panes.where(F.col("tag") != _TICK), first, last)
+        if reported := windows.ending_steps(self.panes.read(before=number, last=1)):
+            steps = range(reported.stop, steps.stop)
+            panes = history.where(F.col("pane") >= reported[-1] - self.sliding.depth).unionByName(panes)
+        return self.report(panes.where(F.col("tag") != _TICK), steps)
 
     def _as_panes(self, counts: DataFrame) -> DataFrame:
         return counts.select(self.sliding.pane("window.start"), "tag", F.col("count").alias("n"))
 
 
-def _step_range(panes: DataFrame) -> Row:
-    """The steps at which the oldest and the newest of the panes end; None if there are no panes."""
-    return panes.agg(F.min("pane") + 1, F.max("pane") + 1).first()
-
-
 class Trending(SlidingJob):
     """The leaderboards of the last 10 and 60 seconds, by time of arrival."""
 
     schema = "length_s int, window_end timestamp, rank int, tag string, n long, n_tags long"
 
-    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        return trending.leaderboard(panes, self.sliding, first=first, last=last)
+    def report(self, panes: DataFrame, steps: range) -> DataFrame:
+        return trending.leaderboard(panes, self.sliding, steps=steps)
 
 
 class TrendingReport(SlidingJob):
@@ -112,8 +106,8 @@ class TrendingReport(SlidingJob):
         super().__init__(spark, output, checkpoint)
         self.show = show
 
-    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        return trending.report_lines(panes, first, last, self.sliding)
+    def report(self, panes: DataFrame, steps: range) -> DataFrame:
+        return trending.report_lines(panes, steps, self.sliding)
 
     def write(self, batch: DataFrame, number: int) -> None:
         super().write(batch, number)
@@ -127,8 +121,8 @@ class BurstAlerts(SlidingJob):
 
     schema = "tag string, window_end timestamp, n_10 long, n_60 long"
 
-    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        return trending.burst_onsets(panes, first=first, last=last)
+    def report(self, panes: DataFrame, steps: range) -> DataFrame:
+        return trending.burst_onsets(panes, steps=steps)
 
 
 class TrendingByEventTime(SlidingJob):
@@ -157,9 +151,9 @@ class TrendingByEventTime(SlidingJob):
             self.untimely.append(batch.where(F.col("pane").isNull()), number)
             self._close(batch.where(F.col("pane").isNotNull()), number)
 
-    def report(self, panes: DataFrame, first: int, last: int) -> DataFrame:
-        spans = windows.clip(windows.count_spans(panes, self.sliding), first, last)
-        return windows.leaders(spans, trending.TOP).select(self.sliding.window_end(), "rank", "tag", "n")
+    def report(self, panes: DataFrame, steps: range) -> DataFrame:
+        leaders = windows.leaders(windows.count_spans(panes, self.sliding), trending.TOP, steps=steps)
+        return leaders.select(self.sliding.window_end(), "rank", "tag", "n")
 
     def _on_time(self) -> Column:
         return F.col("ts").isNotNull() & (F.abs(seconds_between("ts", "received_at")) <= self.tolerance_seconds)
