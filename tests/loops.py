@@ -51,14 +51,16 @@ def new_keywords(listings, stop_words, limit=None):
         polls[poll_id, site].append((line_no, post_id or 0, (title or "").rstrip(" "), fetched_at))
     for (poll_id, site), rows in sorted(polls.items()):
         new = [row for row in sorted(rows) if row[1] > marks[site]]
-        tokens = [(post_id, token, time) for _, post_id, title, time in new if title for token in title.split(" ")][:limit]
+        tokens = [(post_id, token, time) for _, post_id, title, time in new if title for token in title.split(" ")]
+        tokens = tokens[:limit]
         ids = [row[1] for row in new] if limit is None else [token[0] for token in tokens]
         marks[site] = max([marks[site], *ids])
         found |= {(site, post_id, clean(token), poll_id, time) for post_id, token, time in tokens}
     return {row for row in found if row[2] not in {"", ",", *stop_words}}
 
 
-def keyword_documents(listings, stop_words):
-    for site, post_id, word, poll_id, time in new_keywords(listings, stop_words):
+def keyword_documents(listings, stop_words, limit=None):
+    for site, post_id, word, poll_id, time in new_keywords(listings, stop_words, limit):
         stamp = f"{time:%Y-%m-%dT%H:%M:%S}.{time.microsecond // 1000:03d}+0000"
-        yield site, post_id, word, poll_id, stamp, json.dumps({"@timestamp": stamp, "word": word, "number": str(post_id)})
+        document = {"@timestamp": stamp, "word": word, "number": str(post_id)}
+        yield site, post_id, word, poll_id, stamp, json.dumps(document)

@@ -17,6 +17,7 @@ TAGS = [
     '#"q"', "#a\n#b", "\t#no", "＃no", "#vs", "#x_1",
 ]
 BAD_IDS = ["abc", "", "1 2", "１２", "1" * 19, "0", "-4", "+7", "007"]
+MARKS = [("l1", 9), ("l1", 3), ("l2", None), ("l3", -5), ("gone", 4)]
 BOARDS = [
     ("s1", "subject", "cameras"), ("s2", "subject", None), ("m1", "marker", "sport"), ("m2", "marker", "sport"),
     ("l1", "listing", "cameras"), ("l2", "listing", "sport"), ("idle", "subject", "money"),
@@ -43,7 +44,7 @@ def odd_tables(seed=7):
         "raw_pages": _with_copies(rng, [_encode(rng, page) for page in board_pages]),
         "feed_lines": _feed_lines(rng),
         "listings": _with_copies(rng, _listings(rng)),
-        "saved_marks": [(site, mark, at(0)) for site, mark in [("l1", 9), ("l1", 3), ("l2", None), ("l3", -5), ("gone", 4)]],
+        "saved_marks": [(site, mark, at(0)) for site, mark in MARKS],
         "index_docs": _index_docs(rng),
         "stop_words": [(word,) for word in ["오늘", "오늘", "vs", None, " 야구", "ㅋㅋ", "", "never"]],
         "track_terms": [("a", "LENS"), ("a", "#lens"), ("a", "야구"), ("b", "야구"), ("b", "x_1")]
@@ -112,7 +113,8 @@ def _listings(rng):
             for line_no, post_id in enumerate(_shown_ids(rng, turn)):
                 post_id = 2**40 if (site, turn, line_no) == ("l3", 30, 0) else _sometimes(rng, post_id, None, 0)
                 fetched_at = at(second - _sometimes(rng, 0, 60))
-                rows.append((3 * turn + number - 20, site, fetched_at, line_no, post_id, _sometimes(rng, _title(rng), None, "same")))
+                title = _sometimes(rng, _title(rng), None, "same")
+                rows.append((3 * turn + number - 20, site, fetched_at, line_no, post_id, title))
     return rows
 
 
@@ -122,7 +124,8 @@ def _post_markup(rng, site, post_id):
         line = subject_line(post_id, _sometimes(rng, "", "[공지] ") + _title(rng))
         return [_sometimes(rng, line, "  " + line, line[:30], line[:52]), '<td class="name">writer</td>']
     title = _sometimes(rng, "", "\t") + f"<strong>{_title(rng)}</strong>"
-    return [marker_line(post_id), '<a href="/u"><strong>writer</strong></a>', *_sometimes(rng, [title], [], [title, "<strong>[3]</strong>"])]
+    writer = '<a href="/u"><strong>writer</strong></a>'
+    return [marker_line(post_id), writer, *_sometimes(rng, [title], [], [title, "<strong>[3]</strong>"])]
 
 
 def _board_pages(rng):
@@ -152,7 +155,8 @@ def _feed_lines(rng):
         site = rng.choice(["s1", "s2", "m1", "m2", "stranger", "l1"])
         for post_id in _shown_ids(rng, turn // 2):
             post_id = _sometimes(rng, post_id, *BAD_IDS)
-            payload = subject_line(post_id, _title(rng)) if site[0] == "s" else f"{post_id}::: <strong>{_title(rng)}</strong>"
+            title = _title(rng)
+            payload = subject_line(post_id, title) if site[0] == "s" else f"{post_id}::: <strong>{title}</strong>"
             line = f"{site}:::{payload}"
             dirty = _sometimes(rng, line, None, "", site, " " + line, line.upper(), line[:7], line + line)
             rows.append((len(rows), at(len(rows) * 0.5 - 30), dirty))
@@ -169,11 +173,13 @@ def _index_docs(rng):
         number = f',"number":"{_sometimes(rng, rng.randint(1, 6), *BAD_IDS)}"' if index == "keywords" else ""
         word = _sometimes(rng, rng.choice(WORDS), "line\nbreak", 'x","number":"5')
         body = f'{{"@timestamp":"{stamp}","word":"{word}"{number}}}'
-        return doc_id, index, rng.choice(["l1", "l2", None]), _sometimes(rng, body, None, body[:-1], body + "\n", body + "}")
+        site = rng.choice(["l1", "l2", None])
+        return doc_id, index, site, _sometimes(rng, body, None, body[:-1], body + "\n", body + "}")
 
     return [document(doc_id) for doc_id in range(600)]
 
 
 def _web_pages(rng):
-    forms = ["<title>{}</title>", "</title><title>{}\nmore</title><title>second</title>", "<title>{}", "<TITLE>{}</TITLE>"]
-    return [(i, _sometimes(rng, "https://example.com/", None), _sometimes(rng, rng.choice(forms).format(_title(rng)), None)) for i in range(40)]
+    forms = ["<title>{}</title>", "</title><title>{}\nmore</title><title>2</title>", "<title>{}", "<TITLE>{}</TITLE>"]
+    pages = [_sometimes(rng, rng.choice(forms).format(_title(rng)), None) for _ in range(40)]
+    return [(i, _sometimes(rng, "https://example.com/", None), html) for i, html in enumerate(pages)]

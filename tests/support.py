@@ -1,10 +1,11 @@
 """Building small inputs, and comparing results."""
 
-import importlib
 import json
 import math
 from collections import Counter
 from datetime import datetime, timedelta, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -42,8 +43,8 @@ def poll(site, poll_id, *posts):
 
 def arrow_table(schema, rows):
     """An Arrow table with the schema of a named input table, or with one given as ``name type, ...``."""
-    columns = [column.split() for column in SCHEMAS.get(schema, schema).split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, SCHEMAS.get(schema, schema).split(", "))}
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
 
 
 def frame(spark, schema, rows):
@@ -72,7 +73,8 @@ def stored(folder, name):
 
 def text_lines(folder):
     """The lines of the text files under a folder, in the order of the files."""
-    return [line for part in sorted(Path(folder).rglob("part-*")) for line in part.read_bytes().decode().split("\n")[:-1]]
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
 def rows_of(result, *columns):
@@ -91,7 +93,7 @@ def assert_rows(result, expected):
 def sql_of(job_name):
     """The SQL that states a job's result, if there is any."""
     module = f"{JOBS[job_name].__module__}_sql"
-    return getattr(importlib.import_module(module), job_name.upper(), None) if importlib.util.find_spec(module) else None
+    return getattr(import_module(module), job_name.upper(), None) if find_spec(module) else None
 
 
 def run_sql(sql, folder):
@@ -116,6 +118,11 @@ def assert_same_table(result, expected):
             assert math.isclose(value, values[key], rel_tol=1e-9), (name, key)
 
 
+def assert_as_stated(result, job_name, folder):
+    """The result equals what a job's SQL gives on the tables in a folder."""
+    assert_same_table(result, run_sql(sql_of(job_name), folder))
+
+
 def _as_arrow(result):
     return result.toArrow() if isinstance(result, DataFrame) else result
 

@@ -6,10 +6,12 @@ from tests.support import assert_rows, make_tables, poll, text_lines, tweet
 from wordtide.cli import JOBS, build_parser, main
 
 
-@pytest.mark.parametrize("argv", [[], ["hashtag_feed"], ["trending_hashtags", "--input", "a"], ["socket_keywords", "--input", "a", "--output", "b"]])
-def test_missing_arguments_fail_with_the_usage(capsys, argv):
+@pytest.mark.parametrize(
+    "command", ["", "hashtag_feed", "trending_hashtags --input a", "socket_keywords --input a --output b"]
+)
+def test_missing_arguments_fail_with_the_usage(capsys, command):
     with pytest.raises(SystemExit) as failure:
-        main(argv)
+        main(command.split())
     assert failure.value.code != 0
     assert "usage: wordtide" in capsys.readouterr().err
 

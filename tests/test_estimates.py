@@ -17,10 +17,8 @@ CROWD = 30_000
 
 def crowd():
     """Enough distinct tags and authors to take every sketch beyond the size at which it is exact."""
-    just_in, just_out = " #in" * 300, " #out" * 230
-    return [tweet(i, i / 1000, f"#all #t{i}", i, i * 7919 % 5000 / 1000) for i in range(CROWD)] + [
-        tweet(-1, 20, "#in #in #in" + just_in + just_out, None)
-    ]
+    near_the_cut = tweet(-1, 20, "#in " * 303 + "#out " * 230, None)
+    return [tweet(i, i / 1000, f"#all #t{i}", i, i * 7919 % 5000 / 1000) for i in range(CROWD)] + [near_the_cut]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +33,12 @@ def folder(request):
 
 def uses(folder):
     """``(tag, ts, received_at, user_id)`` for every tag occurrence."""
-    return [(tag, *row[1:4]) for row in stored(folder, "tweets") for tag in (row[5] or "").split(" ") if tag.startswith("#")]
+    return [
+        (piece, ts, received_at, user_id)
+        for _, ts, received_at, user_id, _, text in stored(folder, "tweets")
+        for piece in (text or "").split(" ")
+        if piece.startswith("#")
+    ]
 
 
 def floor(time, seconds):
@@ -70,9 +73,14 @@ def test_tag_reach(spark, folder):
             authors[tag][floor(ts, 3600)].append(user_id)
     common = {tag: hours for tag, hours in authors.items() if sum(map(len, hours.values())) >= 20}
     result = rows_of(tags.approx_tag_reach(spark, folder))
-    assert sorted(row[:3] for row in result) == sorted((t, h, len(ids)) for t, hours in common.items() for h, ids in hours.items())
-    assert_close([(n, len(set(common[tag][hour]) - {None})) for tag, hour, _, n, _ in result])
-    assert_close([(n, len({i for h, ids in common[tag].items() if h <= hour for i in ids} - {None})) for tag, hour, _, _, n in result])
+    counts = [(tag, hour, len(ids)) for tag, hours in common.items() for hour, ids in hours.items()]
+    assert sorted(row[:3] for row in result) == sorted(counts)
+
+    def distinct(tag, hours):
+        return len({user_id for hour in hours for user_id in common[tag][hour]} - {None})
+
+    assert_close([(n, distinct(tag, [hour])) for tag, hour, _, n, _ in result])
+    assert_close([(n, distinct(tag, [h for h in common[tag] if h <= hour])) for tag, hour, _, _, n in result])
 
 
 def test_sketches_answer_a_range_of_hours(spark, tmp_path):

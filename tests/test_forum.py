@@ -4,7 +4,18 @@ import pytest
 
 from tests import loops
 from tests.odd_rows import BOARDS, subject_line
-from tests.support import arrow_table, assert_rows, assert_same_table, at, frame, land, make_tables, poll, run_sql, sql_of, stored
+from tests.support import (
+    arrow_table,
+    assert_as_stated,
+    assert_rows,
+    assert_same_table,
+    at,
+    frame,
+    land,
+    make_tables,
+    poll,
+    stored,
+)
 from wordtide.jobs import forum
 from wordtide.operators.documents import KEYWORD_DOCUMENTS
 from wordtide.operators.load_limits import admit_capped
@@ -49,11 +60,21 @@ def test_the_load_limit_is_exact_when_every_guessed_mark_is_wrong(spark):
     assert_rows(admit_capped(listings, 1).select("poll_id", "post_id"), [(turn, turn) for turn in range(1, 13)])
 
 
-def test_the_raw_stream_equals_a_loop(spark, any_dir):
-    lines = loops.raw_page_lines(stored(any_dir, "raw_pages"), stored(any_dir, "boards"))
+def raw_documents(folder, limit=None):
+    lines = loops.raw_page_lines(stored(folder, "raw_pages"), stored(folder, "boards"))
     listings = [(*row[:4], *row[5:]) for row in lines]
-    expected = list(loops.keyword_documents(listings, [word for (word,) in stored(any_dir, "stop_words")]))
-    assert_same_table(forum.forum_keywords_raw_stream(spark, any_dir), arrow_table(KEYWORD_DOCUMENTS, expected))
+    stop_words = [word for (word,) in stored(folder, "stop_words")]
+    return arrow_table(KEYWORD_DOCUMENTS, loops.keyword_documents(listings, stop_words, limit))
+
+
+def test_the_raw_stream_equals_a_loop(spark, any_dir):
+    assert_same_table(forum.forum_keywords_raw_stream(spark, any_dir), raw_documents(any_dir))
+
+
+@pytest.mark.parametrize("limit", [None, 3])
+def test_large_raw_batches_equal_a_loop(spark, odd_dir, monkeypatch, limit):
+    monkeypatch.setattr("wordtide.streaming.marks.ROWS_PER_TASK", 0)
+    assert_same_table(forum.forum_keywords_raw_stream(spark, odd_dir, limit=limit), raw_documents(odd_dir, limit))
 
 
 def test_a_backfill_takes_its_own_word_lists_and_can_be_rerun(spark, tmp_path, output):
@@ -63,8 +84,8 @@ def test_a_backfill_takes_its_own_word_lists_and_can_be_rerun(spark, tmp_path, o
     stop_list.write_text("meh\n")
     for _ in range(2):
         forum.forum_keywords_from_pages(spark, folder, output, noise=["!"], stop_list=str(stop_list))
-    documents = [f'{{"@timestamp":"2024-01-01T00:00:03.500+0000","word":"{word}","number":"7"}}' for word in ("wow", "ㅋ")]
-    assert_rows(spark.read.parquet(f"{output}/keywords").select("doc"), [(doc,) for doc in documents])
+    document = '{"@timestamp":"2024-01-01T00:00:03.500+0000","word":"%s","number":"7"}'
+    assert_rows(spark.read.parquet(f"{output}/keywords").select("doc"), [(document % "wow",), (document % "ㅋ",)])
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("line_no", "reason"), [(1, "bad_id")])
     assert_rows(stored_marks(spark, output), [("s1", 7)])
 
@@ -72,7 +93,8 @@ def test_a_backfill_takes_its_own_word_lists_and_can_be_rerun(spark, tmp_path, o
 def test_a_backfill_under_the_load_limit_with_the_built_in_stop_list(spark, tmp_path, output):
     html = "\n".join([subject_line(7, "오늘 카메라 추천??"), subject_line(8, "cut")])
     folder = make_tables(tmp_path / "input", boards=BOARDS, board_pages=[(1, "s1", at(0), 200, html)])
-    assert_rows(forum.forum_keywords_from_pages(spark, folder, output, stop_list="korean", limit=3).select("word"), [("카메라",)])
+    documents = forum.forum_keywords_from_pages(spark, folder, output, stop_list="korean", limit=3)
+    assert_rows(documents.select("word"), [("카메라",)])
     assert_rows(stored_marks(spark, output), [("s1", 7)])
 
 
@@ -85,10 +107,10 @@ def test_resuming_survives_a_stop_between_its_writes(spark, tmp_path, odd_rows,
         patch.setattr(KeyedTable, "upsert", lambda table, rows: 1 / 0)
         forum.forum_keywords_resume(spark, folder, output)
     for _ in range(2):
-        assert_same_table(forum.forum_keywords_resume(spark, folder, output), run_sql(sql_of("forum_keywords_resume"), odd_dir))
+        assert_as_stated(forum.forum_keywords_resume(spark, folder, output), "forum_keywords_resume", odd_dir)
     assert_rows(stored_marks(spark, output).where("site in ('gone', 'l3')"), [("gone", 4), ("l3", 2**40)])
 
 
 def test_a_rerun_adds_nothing_to_the_audit_trail(spark, odd_dir, output):
     forum.audit_log(spark, odd_dir, output)
-    assert_same_table(forum.audit_log(spark, odd_dir, output), run_sql(sql_of("audit_log"), odd_dir))
+    assert_as_stated(forum.audit_log(spark, odd_dir, output), "audit_log", odd_dir)

@@ -40,7 +40,8 @@ def test_noise_never_spans_two_tokens(check):
 @settings(max_examples=8, deadline=None, database=None)
 @given(titles=st.lists(st.lists(st.sampled_from([*"ㄷ有無ㅠ?ㅋ. jpg", "jpg", "pg"])).map("".join), min_size=20))
 def test_cleaning_a_title_equals_cleaning_its_tokens(spark, titles):
-    cleaned = frame(spark, "title string", [(title,) for title in titles]).withColumn("pieces", words.cleaned_pieces(F.col("title")))
+    inputs = frame(spark, "title string", [(title,) for title in titles])
+    cleaned = inputs.withColumn("pieces", words.cleaned_pieces(F.col("title")))
     assert dict(rows_of(cleaned)) == {title: [loops.clean(token) for token in title.split(" ")] for title in titles}
 
 
@@ -60,8 +61,8 @@ def test_spellings_fold_together(check):
 def test_subject_lines(check):
     ids = {subject_line(101, "t"): 101, subject_line("-07", "t"): -7, subject_line("abc", "t"): None, "<td>": None}
     check(lambda line: markup.post_number(markup.subject_id(line)), ids)
-    titles = {subject_line(1, " a &gt; b"): " a &gt; b", subject_line(1, "canon > nikon"): "can", "a>b>c": "", "a>b": None}
-    check(markup.subject_title, titles)
+    titles = {subject_line(1, " a &gt; b"): " a &gt; b", subject_line(1, "canon > nikon"): "can"}
+    check(markup.subject_title, {**titles, "a>b>c": "", "a>b": None})
 
 
 def test_marker_lines(check):
@@ -99,7 +100,8 @@ def test_steps_are_aligned_to_the_epoch_on_both_sides(check):
 
 
 def test_stamps_ignore_the_session_zone(check):
-    check(lambda t: clock.stamp(t, documents.KEYWORDS.time_pattern), {at(3.5009): "2024-01-01T00:00:03.500+0000"}, "timestamp")
+    in_utc = {at(3.5009): "2024-01-01T00:00:03.500+0000"}
+    check(lambda t: clock.stamp(t, documents.KEYWORDS.time_pattern), in_utc, "timestamp")
     in_seoul = {at(3.5): "20240101T090003.500+0900"}
     check(lambda t: clock.stamp(t, documents.HASHTAGS.time_pattern, "Asia/Seoul"), in_seoul, "timestamp")
 

@@ -7,10 +7,22 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from tests.support import assert_rows, assert_same_table, frame, make_tables, rows_of, run_sql, sql_of, stored, text_lines, tweet
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    assert_same_table,
+    frame,
+    make_tables,
+    rows_of,
+    run_sql,
+    sql_of,
+    stored,
+    tweet,
+)
 from wordtide.jobs import index
 from wordtide.plans.delivery import deliver
-from wordtide.sinks.search_index import FolderIndex
+from wordtide.sinks.search_index import RECEIPTS, FolderIndex
+from wordtide.sinks.tables import AppendTable
 from wordtide.sinks.transports import BulkRequest, Courier, HttpTransport
 from wordtide.sources.tables import stream_table
 from wordtide.streaming.first_seen import HashtagFeed
@@ -25,7 +37,10 @@ def outcome_of(body):
 
 def test_every_document_is_accounted_for_and_sent_once(spark, any_dir, tmp_path):
     documents = stored(any_dir, "index_docs")
-    expected = [(i, name, outcome_of(body), body if outcome_of(body) == "delivered" else None) for i, name, _, body in documents]
+    expected = [
+        (doc_id, index_name, outcome_of(body), body if outcome_of(body) == "delivered" else None)
+        for doc_id, index_name, _, body in documents
+    ]
     for _ in range(2):
         result = index.index_bulk_delivery(spark, any_dir, str(tmp_path))
     assert_rows(result.drop("request_id"), expected)
@@ -33,7 +48,8 @@ def test_every_document_is_accounted_for_and_sent_once(spark, any_dir, tmp_path)
     n_valid = sum(row[2] == "delivered" for row in expected)
     requests = Counter(rows_of(result.where("request_id is not null"), "request_id", "index_name"))
     assert sum(requests.values()) == n_valid and max(requests.values()) <= 500
-    assert len({request_id for request_id, _ in requests}) == len(requests) == len(list((tmp_path / "receiver").iterdir()))
+    assert len({request_id for request_id, _ in requests}) == len(requests)
+    assert len(list((tmp_path / "receiver").iterdir())) == len(requests)
     assert spark.read.parquet(str(tmp_path / "dead_letters")).count() == len(documents) - n_valid
 
 
@@ -56,7 +72,7 @@ def test_a_request_that_keeps_failing_fails_the_job(spark, output):
 
     with pytest.raises(Exception, match="service is down"):
         deliver(frame(spark, "index_docs", [(1, "a", None, "{}")]), Courier(down, first_pause=0), output)
-    assert not text_lines(f"{output}/receipts/commit=000000000000")
+    assert AppendTable(spark, f"{output}/receipts", RECEIPTS).is_new
 
 
 def test_http_requests_are_utf8_bulk_posts_with_a_timeout():
@@ -88,16 +104,17 @@ def test_a_stream_publishes_under_stable_ids(spark, tmp_path):
 
 def test_upserting_again_changes_nothing(spark, odd_dir, output):
     index.keyword_index_upsert(spark, odd_dir, output)
-    assert_same_table(index.keyword_index_upsert(spark, odd_dir, output), run_sql(sql_of("keyword_index_upsert"), odd_dir))
+    assert_as_stated(index.keyword_index_upsert(spark, odd_dir, output), "keyword_index_upsert", odd_dir)
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("reason").distinct(), [("unreadable",), ("no_site",)])
 
 
 def test_compacting_again_removes_nothing(spark, odd_dir, output):
     index.index_compaction(spark, odd_dir, output)
     survivors = index.index_compaction(spark, odd_dir, output)
-    assert_same_table(survivors, run_sql(sql_of("index_compaction"), odd_dir))
+    assert_as_stated(survivors, "index_compaction", odd_dir)
 
     removed = spark.read.parquet(f"{output}/removed")
-    readable = run_sql(f"SELECT doc_id FROM ({sql_of('index_document_repair')}) WHERE ok AND index_name = 'keywords'", odd_dir)
+    repaired = sql_of("index_document_repair")
+    readable = run_sql(f"SELECT doc_id FROM ({repaired}) WHERE ok AND index_name = 'keywords'", odd_dir)
     assert_same_table(survivors.select("doc_id").union(removed.select("doc_id")), readable)
     assert removed.where("reason = 'duplicate'").count() == sum(n - 1 for (n,) in rows_of(survivors, "copies"))

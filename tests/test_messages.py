@@ -2,7 +2,7 @@
 
 import json
 
-from tests.support import assert_rows, assert_same_table, at, frame, land, make_tables, rows_of, run_sql, sql_of, text_lines, tweet
+from tests.support import assert_as_stated, assert_rows, at, frame, land, make_tables, rows_of, text_lines, tweet
 from wordtide.jobs import messages, tags, trending
 from wordtide.operators.tags import track
 from wordtide.plans.messages import parse_lines
@@ -46,7 +46,7 @@ def test_merging_in_steps_or_again_equals_merging_once(spark, tmp_path, odd_rows
     messages.tweet_archive_merge(spark, folder, output)
     land(folder, "tweet_lines", lines[150:])
     for _ in range(2):
-        assert_same_table(messages.tweet_archive_merge(spark, folder, output), run_sql(sql_of("tweet_archive_merge"), odd_dir))
+        assert_as_stated(messages.tweet_archive_merge(spark, folder, output), "tweet_archive_merge", odd_dir)
 
 
 def test_the_hashtag_index_grows_only_by_new_occurrences(spark, tmp_path, output):
@@ -59,23 +59,26 @@ def test_the_hashtag_index_grows_only_by_new_occurrences(spark, tmp_path, output
 
 
 def test_a_trending_rerun_replaces_its_windows_and_keeps_the_others(spark, tmp_path, output):
-    trending.trending_hashtags(spark, make_tables(tmp_path / "a", tweets=[tweet(1, 0, "#a #b"), tweet(2, 600, "#c")]), output)
+    first = make_tables(tmp_path / "a", tweets=[tweet(1, 0, "#a #b"), tweet(2, 600, "#c")])
+    trending.trending_hashtags(spark, first, output)
     boards = trending.trending_hashtags(spark, make_tables(tmp_path / "b", tweets=[tweet(1, 0, "#d")]), output)
     assert_rows(boards.groupBy("tag").count(), [("#c", 35), ("#d", 35)])
 
 
 def test_the_report_is_written_in_reading_order(spark, tmp_path, output):
-    trending.trending_report(spark, make_tables(tmp_path / "input", tweets=[tweet(1, 0, None), tweet(2, 2, "#b #a")]), output)
+    folder = make_tables(tmp_path / "input", tweets=[tweet(1, 0, None), tweet(2, 2, "#b #a")])
+    trending.trending_report(spark, folder, output)
     heading = "Popular topics in last {} seconds ({} total):".format
     entries = ["#a (1 tweets)", "#b (1 tweets)"]
-    assert text_lines(f"{output}/report") == [heading(60, 0), heading(10, 0), heading(60, 2), *entries, heading(10, 2), *entries]
+    first_step, second_step = [heading(60, 0), heading(10, 0)], [heading(60, 2), *entries, heading(10, 2), *entries]
+    assert text_lines(f"{output}/report") == first_step + second_step
 
 
 def test_loading_days_in_parts_and_out_of_order_equals_one_load(spark, odd_dir, output):
     new_years_day = int(at(0).timestamp()) // 86400
     TagRollup(spark, output).load(read_table(spark, odd_dir, "tweets").where("tweet_id < 100"), new_years_day)
     for _ in range(2):
-        assert_same_table(tags.tag_count_rollup(spark, odd_dir, output), run_sql(sql_of("tag_count_rollup"), odd_dir))
+        assert_as_stated(tags.tag_count_rollup(spark, odd_dir, output), "tag_count_rollup", odd_dir)
 
 
 def test_tables_can_be_json(spark, tmp_path):

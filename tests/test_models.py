@@ -27,12 +27,14 @@ def test_topics_beat_the_commonest_one_and_a_saved_model_repeats_them(spark, dat
     tested = [row[1:] for row in labelled if row[0]]
     assert len(tested) >= 200
     assert sum(topic != guess for topic, guess in tested) <= 0.7 * sum(topic != commonest for topic, _ in tested)
-    assert_rows(learning.label_posts(spark, data_dir, f"{output}/model"), rows_of(result, "site", "post_id", "predicted"))
+    relabelled = learning.label_posts(spark, data_dir, f"{output}/models/1")
+    assert_rows(relabelled, rows_of(result, "site", "post_id", "predicted"))
 
 
 def test_every_odd_post_gets_a_topic(spark, odd_dir):
     result = learning.title_topic_classifier(spark, odd_dir)
-    posts = run_sql(f"WITH {FIRST_SIGHTINGS} SELECT site, post_id, topic, post_id % 5 = 0 FROM posts LEFT JOIN boards USING (site)", odd_dir)
+    labels = "SELECT site, post_id, topic, post_id % 5 = 0 FROM posts LEFT JOIN boards USING (site)"
+    posts = run_sql(f"WITH {FIRST_SIGHTINGS} {labels}", odd_dir)
     assert_rows(result.drop("predicted"), rows_of(posts))
     assert set(rows_of(result, "predicted")) <= {("cameras",), ("sport",)}
 
@@ -58,7 +60,8 @@ def test_suggestions_beat_the_most_popular_tags(spark, any_dir):
     tested = [tweet_id for tweet_id in suggested if own[tweet_id]]
     if len(tested) >= 1000:
         popular = {tag for tag, _ in training.most_common(3)}
-        assert sum(bool(own[i] & set(suggested[i])) for i in tested) >= 1.2 * sum(bool(own[i] & popular) for i in tested)
+        hits = sum(bool(own[i] & set(suggested[i])) for i in tested)
+        assert hits >= 1.2 * sum(bool(own[i] & popular) for i in tested)
 
 
 def test_suggestions_read_a_long_text_to_its_end(spark, tmp_path):
@@ -75,9 +78,11 @@ def test_forecasts_beat_repeating_the_last_minute(spark, data_dir):
     minutes = [max(minute for minute, _ in arrivals) - timedelta(minutes=back) for back in range(30, 0, -1)]
     earlier = Counter(tag for tag, minute in volumes.elements() if minute < minutes[0])
     result = learning.tag_volume_forecast(spark, data_dir)
-    assert_rows(result.drop("forecast"), [(t, m, volumes[t, m]) for t, n in earlier.items() if n >= 30 for m in minutes])
+    common = [tag for tag, n in earlier.items() if n >= 30]
+    assert_rows(result.drop("forecast"), [(tag, minute, volumes[tag, minute]) for tag in common for minute in minutes])
 
-    values = [(actual, guess, volumes[tag, minute - timedelta(minutes=1)]) for tag, minute, actual, guess in rows_of(result)]
+    step = timedelta(minutes=1)
+    values = [(actual, guess, volumes[tag, minute - step]) for tag, minute, actual, guess in rows_of(result)]
     actual, forecast, repeated = np.log1p(values).T
     assert forecast.min() >= 0
     assert np.linalg.norm(forecast - actual) <= 0.85 * np.linalg.norm(repeated - actual)
@@ -99,8 +104,9 @@ def test_planted_issues_are_discovered(spark, tmp_path):
     planted = [["quake", "coast", "alert"], ["final", "goal", "cup"], ["렌즈", "출시", "가격"]]
     chatter = [f"w{i}" for i in range(200)]
     titles = [" ".join([*planted[i % 3][: rng.choice([2, 3])], *rng.sample(chatter, 3), "common"]) for i in range(150)]
-    result = learning.title_issue_discovery(spark, make_tables(tmp_path, listings=as_listings([*titles, None, "ㅋㅋ w1"])))
-    found = {post_id: keywords and set(keywords.split()) for post_id, keywords in rows_of(result, "post_id", "keywords")}
+    folder = make_tables(tmp_path, listings=as_listings([*titles, None, "ㅋㅋ w1"]))
+    result = rows_of(learning.title_issue_discovery(spark, folder), "post_id", "keywords")
+    found = {post_id: keywords and set(keywords.split()) for post_id, keywords in result}
     assert found == {**{i + 1: set(planted[i % 3]) for i in range(150)}, 151: None, 152: None}
 
 
@@ -111,7 +117,8 @@ def test_discovered_issues_agree_with_the_hand_given_topics(spark, data_dir):
         if issue and site in topics:
             issues[issue][topics[site]] += 1
     assert len(issues) >= 20
-    assert sum(max(counts.values()) for counts in issues.values()) >= 0.8 * sum(counts.total() for counts in issues.values())
+    in_main_topic = sum(max(counts.values()) for counts in issues.values())
+    assert in_main_topic >= 0.8 * sum(counts.total() for counts in issues.values())
 
 
 def test_planted_slang_and_inflections_are_found(spark, tmp_path):

@@ -63,8 +63,13 @@ def test_leaders_and_totals_equal_direct_counts(spark, panes, lengths):
             for step in range(pane + 1, pane + length + 1):
                 counts[step, length][tag] += n
     spans = windows.count_spans(frame(spark, "pane long, tag string, n long", panes), Sliding(tuple(lengths), 1))
-    best = {window: sorted(tags.items(), key=lambda entry: (-entry[1], entry[0]))[:2] for window, tags in counts.items()}
-    assert_rows(windows.leaders(spans, 2), [(*w, rank, *entry) for w, top in best.items() for rank, entry in enumerate(top, 1)])
+    expected = [
+        (*window, rank, tag, tags[tag])
+        for window, tags in counts.items()
+        for rank, tag in enumerate(sorted(sorted(tags), key=tags.get, reverse=True)[:2], 1)
+    ]
+    assert_rows(windows.leaders(spans, 2), expected)
+    assert_rows(windows.leaders(spans, 2, steps=range(-1, 3)), [row for row in expected if -1 <= row[0] < 3])
     assert_rows(windows.distinct_keys(spans), [(*window, len(tags)) for window, tags in counts.items()])
 
 
@@ -77,11 +82,13 @@ def test_windows_must_be_whole_slides(lengths, slide):
 def test_nearby_counts_equal_a_range_join(spark, rng):
     probes = [(i, rng.choice("hhab"), at(rng.randint(0, 60))) for i in range(80)]
     events = [(rng.choice("hhhac"), at(rng.randint(0, 60)), rng.randint(1, 3)) for _ in range(200)]
-    counted = count_nearby(
-        frame(spark, "id long, key string, at timestamp", probes), frame(spark, "key string, at timestamp, n long", events), "key", 5
-    )
-    near = [sum(n for k, t, n in events if k == key and abs((t - time).total_seconds()) <= 5) for _, key, time in probes]
-    assert_rows(counted, [(*probe, n) for probe, n in zip(probes, near)])
+    left = frame(spark, "id long, key string, at timestamp", probes)
+    right = frame(spark, "key string, at timestamp, n long", events)
+    expected = [
+        (i, key, time, sum(n for k, t, n in events if k == key and abs((t - time).total_seconds()) <= 5))
+        for i, key, time in probes
+    ]
+    assert_rows(count_nearby(left, right, "key", 5), expected)
 
 
 @pytest.mark.parametrize("narrow", [1, 4, 32])
@@ -102,7 +109,7 @@ def test_a_giant_basket_is_counted_without_being_expanded(spark):
 def test_frequent_sets_equal_brute_force(spark, rng):
     baskets = random_baskets(rng)
     baskets.append(set().union(*baskets))
-    expected = Counter(items for basket in baskets for size in (2, 3, 4) for items in combinations(sorted(basket), size))
+    expected = Counter(items for basket in baskets for n in (2, 3, 4) for items in combinations(sorted(basket), n))
     found = frequent_sets(members_of(spark, baskets), 4, 4).select(F.array_join("items", " "), "n")
     assert_rows(found, [(" ".join(items), n) for items, n in expected.items() if n >= 4])
 

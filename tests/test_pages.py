@@ -96,5 +96,6 @@ def test_a_rerun_adds_no_post_and_no_rejected_line(spark, odd_dir, output):
 def test_every_feed_line_is_a_post_or_in_quarantine(spark, odd_dir, odd_rows, output):
     pages.feed_posts(spark, odd_dir, output)
     posts, quarantine = (spark.read.parquet(f"{output}/{name}") for name in ("posts", "quarantine"))
-    assert_rows(posts.select("line_id").union(quarantine.select("line_id")), [row[:1] for row in odd_rows["feed_lines"]])
+    accounted = posts.select("line_id").union(quarantine.select("line_id"))
+    assert_rows(accounted, [row[:1] for row in odd_rows["feed_lines"]])
     assert set(rows_of(quarantine, "line_id", "received_at", "line")) < set(odd_rows["feed_lines"])

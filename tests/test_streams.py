@@ -9,14 +9,26 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_rows import subject_line
-from tests.support import assert_rows, assert_same_table, at, land, make_tables, poll, rows_of, run_sql, sql_of, tweet
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    assert_same_table,
+    at,
+    land,
+    make_tables,
+    poll,
+    rows_of,
+    run_sql,
+    tweet,
+)
 from wordtide.jobs import forum, polls, trending, trending_sql
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, stream_table
-from wordtide.streaming import forum as marked
+from wordtide.streaming import marks
 from wordtide.streaming.echo import KeywordEchoes
 from wordtide.streaming.first_seen import FirstSeenWords, HashtagFeed
-from wordtide.streaming.forum import FeedKeywords, LiveFeedKeywords, NewPosts, RawPageKeywords, TrendingKeywords
+from wordtide.streaming.forum import FeedKeywords, LiveFeedKeywords, RawPageKeywords, TrendingKeywords
+from wordtide.streaming.marks import NewPosts
 from wordtide.streaming.totals import HeavyTags, PostCatalog, TagTotals
 from wordtide.streaming.trending import BurstAlerts, TagWaves, Trending, TrendingByEventTime, TrendingReport
 
@@ -134,8 +146,8 @@ def test_a_poll_that_spans_batches_is_judged_by_one_mark(spark, tmp_path):
 
 
 def test_a_large_batch_is_admitted_like_a_small_one(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(marked, "ROWS_PER_TASK", 0)
-    assert_same_table(polls.new_posts_stream(spark, odd_dir), run_sql(sql_of("new_posts_stream"), odd_dir))
+    monkeypatch.setattr(marks, "ROWS_PER_TASK", 0)
+    assert_as_stated(polls.new_posts_stream(spark, odd_dir), "new_posts_stream", odd_dir)
 
 
 def test_the_rest_of_a_poll_can_move_a_post_to_an_earlier_minute(spark, tmp_path, lookups):
@@ -146,7 +158,8 @@ def test_the_rest_of_a_poll_can_move_a_post_to_an_earlier_minute(spark, tmp_path
 
 
 def test_a_failure_between_writes_loses_and_repeats_nothing(spark, tmp_path, output, lookups):
-    lines = [feed_line(1, 0, 5, "a b"), feed_line(2, 1, "x", "bad"), feed_line(3, 3, 4, "lost"), feed_line(4, 3, 6, "c")]
+    lines = [feed_line(1, 0, 5, "a b"), feed_line(2, 1, "x", "bad")]
+    lines += [feed_line(3, 3, 4, "lost"), feed_line(4, 3, 6, "c")]
     source = feed_in_batches(spark, tmp_path, "feed_lines", lines)
     broken = FeedKeywords(spark, output, **lookups)
     broken.audit.append = lambda rows, number: 1 / 0

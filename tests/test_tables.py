@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame
 from wordtide.scratch import materialize, shared_folder
 from wordtide.session import default_settings
-from wordtide.sinks.tables import AppendTable, KeyedTable
+from wordtide.sinks.tables import AppendTable, KeyedTable, PaneTable
 
 SCHEMA = "key string, value long"
 
@@ -31,6 +31,18 @@ def test_missing_rows_are_counted_as_a_bag(spark, output):
     assert_rows(table.read(), [("a", None)] * 3)
 
 
+def test_reading_around_a_time_opens_only_the_writes_near_it(spark, output):
+    table = PaneTable(spark, output, "pane long")
+    for panes in ([1, 5], [], [40], [7, 9], [90]):
+        table.append(frame(spark, "pane long", [(pane,) for pane in panes]))
+    reopened = PaneTable(spark, output, "pane long")
+    assert reopened.extents == table.extents
+    assert reopened.last_extent(before=2) == range(1, 6)
+    nearby = reopened.around([range(6, 7), range(0)], 1)
+    assert_rows(nearby, [(5,), (7,)])
+    assert len({Path(file).parent for file in nearby.inputFiles()}) == 2
+
+
 def test_upserts_equal_a_dict_across_snapshots(spark, output):
     table = KeyedTable(spark, output, SCHEMA, ["key"], fold_every=3)
     history = [{}]

@@ -23,6 +23,12 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")
 
+    def create_temporary(self) -> None:
+        """Create the folder and have it removed at exit. A folder that already exists is left alone."""
+        if not self.exists():
+            self.create()
+            self._files.deleteOnExit(self._path)
+
     def children(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         if not self.exists():

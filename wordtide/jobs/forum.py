@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.functions.documents import KEYWORDS
 from wordtide.functions.words import NOISE
@@ -161,7 +160,12 @@ def audit_log(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def _indexing(
-    spark: SparkSession, data_dir: str, noise: Sequence[str], stop_list: str | None, limit: int | None, index_url: str | None
+    spark: SparkSession,
+    data_dir: str,
+    noise: Sequence[str],
+    stop_list: str | None,
+    limit: int | None,
+    index_url: str | None,
 ) -> dict:
     """The arguments that the streaming keyword indexers share."""
     return {

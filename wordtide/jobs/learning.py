@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.folders import Folder
 from wordtide.models import forecast, issues, suggestions, synonyms, topics
 from wordtide.operators.keywords import post_keywords
 from wordtide.operators.posts import POST, first_sightings, sightings
@@ -18,7 +19,7 @@ HOLD_OUT_EVERY = 5
 def title_topic_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn topics from hand-labelled boards and give every post one, from its keywords alone.
 
-    Writes the table ``topics`` and the folder ``model``, which must not exist yet.
+    Writes the table ``topics`` and a newly numbered folder in ``models``.
     """
     output = output or new_folder(spark)
     listings, boards, stop_words = read_tables(spark, data_dir, "listings", "boards", "stop_words")
@@ -26,7 +27,8 @@ def title_topic_classifier(spark: SparkSession, data_dir: str, output: str | Non
     posts = materialize(bags.withColumn("held_out", F.col("post_id") % HOLD_OUT_EVERY == 0))
     model = topics.train(posts.where(F.col("topic").isNotNull() & ~F.col("held_out")))
     if model is not None:
-        model.save(f"{output}/model")
+        models = Folder(spark, f"{output}/models")
+        model.save(f"{models.path}/{max(map(int, models.children()), default=0) + 1}")
     return upsert(topics.label(posts, model).drop("words"), f"{output}/topics", POST)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.documents import HASHTAGS
 from wordtide.operators.documents import HASHTAG_KEYS, hashtag_documents
-from wordtide.operators.load_limits import LOAD_LIMIT
+from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences
 from wordtide.operators.tags import hashtags, track
 from wordtide.plans import messages as plans
 from wordtide.scratch import materialize, new_folder
@@ -52,8 +52,7 @@ def hashtag_feed(
 ) -> DataFrame:
     """Backfill the hashtag index: a line of JSON per hashtag in the messages that have one of the terms."""
     tweets = track(read_table(spark, data_dir, "tweets"), terms)
-    occurrences = hashtags(tweets, "tweet_id", "received_at")
-    documents = hashtag_documents(occurrences if limit is None else plans.cap_occurrences(occurrences, limit))
+    documents = hashtag_documents(cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit))
     index = AppendTable(spark, f"{output or new_folder(spark)}/{HASHTAGS.name}", TEXT_LINES, "text")
     index.append_missing(documents.select(F.col("doc").alias("value")))
     publish(documents, HASHTAGS, HASHTAG_KEYS, http_courier(index_url))
@@ -78,8 +77,7 @@ def hashtag_feed_stream(
 
 def capped_hashtag_batches(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:
     """The hashtag job under its load limit: the first tags of each 10-second batch, and how many were shed."""
-    kept = plans.cap_occurrences(hashtags(read_table(spark, data_dir, "tweets"), "tweet_id", "received_at"), limit)
-    return kept.select("batch_start", "seq", *HASHTAG_KEYS, "tag", "n_dropped")
+    return plans.capped_batches(read_table(spark, data_dir, "tweets"), limit)
 
 
 def tracked_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from wordtide.plans import polls as plans
 from wordtide.scratch import new_folder
 from wordtide.sinks.tables import upsert
 from wordtide.sources.tables import read_table, stream_table
-from wordtide.streaming.forum import NewPosts
+from wordtide.streaming.marks import NewPosts
 from wordtide.streaming.totals import PostCatalog
 
 

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.operators.tags import track
 from wordtide.plans import trending as plans
@@ -63,7 +62,8 @@ def trending_report_stream(
 ) -> DataFrame:
     """Produce the report straight from raw JSON lines as they land. A live run also prints it."""
     messages = landed_messages(parse_lines(stream_table(spark, data_dir, "tweet_lines")))
-    return TrendingReport(spark, output, checkpoint, show=print if live else None).run(track(messages, terms), live=live)
+    job = TrendingReport(spark, output, checkpoint, show=print if live else None)
+    return job.run(track(messages, terms), live=live)
 
 
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

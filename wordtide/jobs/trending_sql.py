@@ -14,10 +14,12 @@ from wordtide.jobs.messages_sql import INGESTED_LINES
 def _ranked(source: str, time: str, measure: str = "count(*)") -> str:
     """``ranked``: every window's tags with their measure and rank, from a copy of each row per window."""
     return f"""
-offsets AS (SELECT length_s, unnest(range(2, length_s + 2, 2)) AS ahead FROM (VALUES (10), (60)) l(length_s)),
+copies AS (
+    SELECT *, unnest(range(2, length_s + 2, 2)) AS ahead
+    FROM (SELECT *, unnest([10, 60]) AS length_s FROM {source} WHERE {time} IS NOT NULL)),
 counts AS (
     SELECT length_s, {at_epoch(epoch_floor(time, 2) + " + ahead")} AS window_end, tag, {measure} AS n
-    FROM {source}, offsets WHERE {time} IS NOT NULL GROUP BY ALL HAVING n > 0),
+    FROM copies GROUP BY ALL HAVING n > 0),
 ranked AS (
     SELECT *, row_number() OVER (w ORDER BY n DESC, tag) AS rank, count(*) OVER w AS n_tags
     FROM counts WINDOW w AS (PARTITION BY length_s, window_end))"""

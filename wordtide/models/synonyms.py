@@ -114,7 +114,8 @@ def _vectors(weights: DataFrame) -> DataFrame:
         .agg(F.sum(F.signum(spot) * F.col("weight")).cast("float").alias("value"))
         .groupBy("term")
         .agg(F.collect_list(F.struct("axis", "value")).alias("entries"))
-        .select("term", F.struct(F.col("entries.axis").alias("axis"), F.col("entries.value").alias("value")).alias("vector"))
+        .select("term", "entries.axis", "entries.value")
+        .select("term", F.struct("axis", "value").alias("vector"))
     )
 
 

@@ -60,7 +60,8 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
 
     levels = [pairs.select(F.array(*_PAIR).alias("items"), F.col("n_both").alias("n"))]
     for size in range(1, max_size + 1):
-        grown = growing.withColumn("item", F.explode("rest")).withColumn("items", F.array_append("items", F.col("item")))
+        grown = growing.withColumn("item", F.explode("rest"))
+        grown = grown.withColumn("items", F.array_append("items", F.col("item")))
         if size > 2:
             levels.append(grown.groupBy("items").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
             grown = grown.join(levels[-1].select("items"), "items", "left_semi")

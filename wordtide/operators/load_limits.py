@@ -1,11 +1,12 @@
 """Optional load limits, which keep the first rows of a batch and shed the rest."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.clock import floor_time
 from wordtide.functions.words import tokens
 from wordtide.operators.pages import LINE_KEYS
 from wordtide.operators.posts import sightings
@@ -15,15 +16,22 @@ from wordtide.scratch import materialize
 from wordtide.session import shuffle_partitions
 
 LOAD_LIMIT = 1000
+HASHTAG_BATCH_SECONDS = 10
 
 _STRETCH = ["site", "block"]
 _ROW = ["site", *LINE_KEYS]
 
 
-def cap_per_batch(rows: DataFrame, batch: str, order: Sequence[Column | str], limit: int = LOAD_LIMIT) -> DataFrame:
-    """The first ``limit`` rows of each batch, numbered as ``seq``, with the batch's ``n_dropped``."""
-    shed = rows.groupBy(batch).agg(F.greatest(F.count("*") - limit, F.lit(0)).alias("n_dropped"))
-    return top_k(rows, [batch], order, limit, "seq").join(shed, batch)
+def in_batches(occurrences: DataFrame) -> DataFrame:
+    """Add the ``batch_start`` of the span of arrival time that each tag occurrence falls in."""
+    return occurrences.withColumn("batch_start", floor_time("received_at", HASHTAG_BATCH_SECONDS))
+
+
+def cap_occurrences(occurrences: DataFrame, limit: int | None) -> DataFrame:
+    """Each batch's first ``limit`` tag occurrences in order of arrival, numbered as ``seq``. None keeps all."""
+    if limit is None:
+        return occurrences
+    return top_k(in_batches(occurrences), ["batch_start"], ["received_at", "tweet_id", "pos"], limit, "seq")
 
 
 def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:

@@ -9,12 +9,11 @@ from wordtide.functions.clock import MINUTE, floor_time, parse_time, seconds_bet
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import tags_of
 from wordtide.functions.strict_json import as_integer, as_string, parse_object
-from wordtide.operators.load_limits import LOAD_LIMIT, cap_per_batch
+from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences, in_batches
 from wordtide.operators.ranking import first_per
 from wordtide.operators.running import quantile_blocks, running_before
-from wordtide.operators.tags import dated, term_matches
+from wordtide.operators.tags import dated, hashtags, term_matches
 
-HASHTAG_BATCH_SECONDS = 10
 MESSAGE_FIELDS = ["tweet_id", "ts", "user_id", "lang", "text"]
 
 _CREATED_SHAPE = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"
@@ -93,10 +92,13 @@ def tracked(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
     return matches.agg(terms.alias("terms"), F.min("received_at").alias("first_received"))
 
 
-def cap_occurrences(occurrences: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
-    """The first tag occurrences of each batch in order of arrival, with how many more were shed."""
-    batched = occurrences.withColumn("batch_start", floor_time("received_at", HASHTAG_BATCH_SECONDS))
-    return cap_per_batch(batched, "batch_start", ["received_at", "tweet_id", "pos"], limit)
+def capped_batches(tweets: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
+    """The tag occurrences that each batch keeps under a load limit, with how many more it sheds."""
+    occurrences = hashtags(tweets, "tweet_id", "received_at")
+    excess = F.greatest(F.count("*") - limit, F.lit(0)).alias("n_dropped")
+    shed = in_batches(occurrences).groupBy("batch_start").agg(excess)
+    kept = cap_occurrences(occurrences, limit).join(shed, "batch_start")
+    return kept.select("batch_start", "seq", "tweet_id", "pos", "tag", "n_dropped")
 
 
 def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60, 300, 1800)) -> DataFrame:

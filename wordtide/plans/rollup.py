@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import DAY, HOUR, MINUTE, floor_time, step_of, step_time
+from wordtide.functions.clock import DAY, HOUR, MINUTE, floor_time, step_of
 from wordtide.operators.tags import dated, hashtags
-from wordtide.scratch import cached
 from wordtide.sinks.tables import AppendTable, KeyedTable
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}

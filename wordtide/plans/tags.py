@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import HOUR, MINUTE, floor_time, seconds_between
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import fold_tag
+from wordtide.operators.load_limits import HASHTAG_BATCH_SECONDS
 from wordtide.operators.tags import dated, hashtags
-from wordtide.plans.messages import HASHTAG_BATCH_SECONDS
 from wordtide.scratch import materialize
 
 _NEGLIGIBLE = 1e-300

@@ -160,9 +160,9 @@ def list_leaderboards(tweets: DataFrame, track_terms: DataFrame, k: int = TOP) -
     Rows with the same text match the same terms, so their number under any one term is their number in the list.
     """
     minute = ["list_name", "minute_start"]
-    texts = dated(tweets).where(F.col("text").contains("#")).select(floor_time("ts", MINUTE).alias("minute_start"), "text")
+    texts = dated(tweets).select(floor_time("ts", MINUTE).alias("minute_start"), "text")
     counts = (
-        term_matches(texts, track_terms)
+        term_matches(texts.where(F.col("text").contains("#")), track_terms)
         .groupBy(*minute, "text", "term")
         .count()
         .drop("term")

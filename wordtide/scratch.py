@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They live under the shared folder named by ``spark.checkpoint.dir``. Nothing here is ever deleted,
-because a returned DataFrame may still read it; give that folder a retention policy.
+They live in one folder that the application makes under ``spark.checkpoint.dir``. A returned DataFrame may
+still read them, so that folder is removed only when the application exits.
 """
 
 import tempfile
@@ -11,6 +11,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.folders import Folder
+
+_OWN_FOLDER = f"wordtide-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -25,8 +29,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/wordtide-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is written there lasts until the application exits."""
+    own = Folder(spark, f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}")
+    own.create_temporary()
+    return f"{own.path}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

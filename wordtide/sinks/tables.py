@@ -8,6 +8,7 @@ this takes a file system with atomic renames and one writer per table.
 import re
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ _SNAPSHOT = "snapshot"
 
 
 class Table:
-    """What the two kinds of table share. An instance sees the writes made before it, and its own."""
+    """What all kinds of table share. An instance sees the writes made before it, and its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
         self.spark = spark
@@ -42,6 +43,11 @@ class Table:
     def is_new(self) -> bool:
         return self.next_number == 0
 
+    def no_rows(self) -> DataFrame:
+        """A DataFrame with the table's columns that the optimizer knows to be empty."""
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+        return self.spark.range(1).select(*nulls).limit(0)
+
     def _commit(self, rows: DataFrame, number: int | None) -> None:
         """Write under the next number, or under the given one unless the table is already past it."""
         if number is None or number >= self.next_number:
@@ -61,7 +67,7 @@ class Table:
 
     def _load(self, kind: str, numbers: Sequence[int], *extra: str) -> DataFrame:
         if not numbers:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return self.no_rows()
         reader = self.spark.read.schema(self.schema).format(self.file_format).option("basePath", self.path)
         return reader.load([self._folder(kind, number) for number in numbers]).select(*self.schema.names, *extra)
 
@@ -91,6 +97,43 @@ class AppendTable(Table):
         return self._load(_COMMIT, numbers if last is None else numbers[-last:])
 
 
+class PaneTable(AppendTable):
+    """A growing table whose rows have a ``pane``, the number of a stretch of time.
+
+    It knows which panes each write holds, so reading around some time costs the same however long it gets.
+    """
+
+    @cached_property
+    def extents(self) -> dict[int, range]:
+        """The range of panes of each write, by its number. An empty write has an empty range."""
+        return self._measure(self._before(_COMMIT, None))
+
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        known = self.extents
+        super().append(rows, number)
+        known.update(self._measure([self.next_number - 1]))
+
+    def last_extent(self, before: int) -> range:
+        """The panes of the last write numbered below ``before`` that has any."""
+        return next((panes for number, panes in reversed(self.extents.items()) if panes and number < before), range(0))
+
+    def around(self, ranges: Sequence[range], margin: int, before: int | None = None) -> DataFrame:
+        """The rows that are at most ``margin`` panes from one of the ranges."""
+        numbers, near = set(), F.lit(False)
+        for wanted in filter(None, ranges):
+            low, high = wanted[0] - margin, wanted[-1] + margin
+            numbers |= {n for n, panes in self.extents.items() if panes and panes[0] <= high and low <= panes[-1]}
+            near |= F.col("pane").between(low, high)
+        return self._load(_COMMIT, [n for n in self._before(_COMMIT, before) if n in numbers]).where(near)
+
+    def _measure(self, numbers: Sequence[int]) -> dict[int, range]:
+        extents = dict.fromkeys(numbers, range(0))
+        if numbers:
+            writes = self._load(_COMMIT, numbers, _COMMIT).groupBy(_COMMIT).agg(F.min("pane"), F.max("pane"))
+            extents.update((int(number), range(low, high + 1)) for number, low, high in writes.collect())
+        return extents
+
+
 class KeyedTable(Table):
     """A table in which the latest write of a key replaces all earlier rows of that key.
 

@@ -21,7 +21,10 @@ def stream_table(
     """A table as a stream of the files that land in it. Options go to Spark's file source.
 
     By default a micro-batch takes all waiting files, so that their order among themselves does not matter.
+    Where files landed in order of arrival, the setting ``spark.wordtide.maxBytesPerTrigger`` splits a backlog.
     """
+    if batch_bytes := spark.conf.get("spark.wordtide.maxBytesPerTrigger", None):
+        options = {"maxBytesPerTrigger": batch_bytes, **options}
     # The file source takes a single file only through a glob; the braces make one that matches just the table.
     path = f"{data_dir}/{{{name}.{file_format}}}"
     return spark.readStream.schema(SCHEMAS[name]).format(file_format).options(**options).load(path)

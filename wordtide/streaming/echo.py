@@ -1,6 +1,8 @@
 """Forum keywords that are echoed as hashtags."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, step_of
@@ -11,54 +13,46 @@ from wordtide.operators.posts import POST, sightings
 from wordtide.operators.ranges import count_nearby
 from wordtide.operators.tags import hashtags
 from wordtide.scratch import cached
+from wordtide.sinks.tables import KeyedTable, PaneTable
 from wordtide.streaming.first_seen import first_arrivals
 from wordtide.streaming.job import StreamJob
 
 
+@dataclass(kw_only=True)
 class KeywordEchoes(StreamJob):
     """For each keyword of a newly seen post, its uses as a hashtag within a minute either way.
 
-    Either stream may lag the other by any amount, so both sides are kept in tables. Each batch recounts its
-    new keywords, and the older ones that its new hashtags are near. Both tables are read by ranges of
-    ``minute``, which lets Parquet skip the rest.
+    Either stream may lag the other by any amount, so both sides are kept in tables, in panes of a minute.
+    Each batch counts for its new keywords, and again for the older ones that its new hashtags are near.
     """
 
+    stop_words: DataFrame
+
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
-        super().__init__(spark, output, checkpoint)
-        self.stop_words = stop_words
-        self.keywords = self.append_table("keywords", "site string, post_id long, word string, at timestamp, minute long")
-        self.uses = self.append_table("uses", "word string, at timestamp, minute long, n long")
-        self.echoes = self.keyed_table("echoes", "site string, post_id long, word string, n long", KEYWORD_KEYS)
+    def open_tables(self) -> None:
+        keyword = "site string, post_id long, word string"
+        self.keywords = self.table(PaneTable, "keywords", f"{keyword}, at timestamp, pane long")
+        self.uses = self.table(PaneTable, "uses", "word string, at timestamp, pane long, n long")
+        self.echoes = self.table(KeyedTable, "echoes", f"{keyword}, n long", keys=KEYWORD_KEYS)
 
     def plan(self, listings: DataFrame, tweets: DataFrame) -> DataFrame:
         posts = first_arrivals(sightings(listings), POST, ["poll_id", "line_no", "fetched_at", "title"])
         in_posts = keywords(posts, self.stop_words).select(*KEYWORD_KEYS, F.col("fetched_at").alias("at"))
         in_tags = hashtags(tweets, F.col("received_at").alias("at")).select(tag_word("tag").alias("word"), "at")
-        return in_posts.unionByName(in_tags, allowMissingColumns=True).withColumn("minute", step_of("at", MINUTE))
+        return in_posts.unionByName(in_tags, allowMissingColumns=True).withColumn("pane", step_of("at", MINUTE))
 
     def write(self, batch: DataFrame, number: int) -> None:
         is_tag = F.col("site").isNull()
         with cached(batch):
             self.keywords.append(batch.where(~is_tag), number)
-            self.uses.append(batch.where(is_tag).groupBy("word", "at", "minute").agg(F.count("*").alias("n")), number)
-        new_keywords, new_uses = self.keywords.read(last=1), self.uses.read(last=1)
-        keyword_minutes, use_minutes = _minutes(new_keywords), _minutes(new_uses)
+            self.uses.append(batch.where(is_tag).groupBy("word", "at", "pane").agg(F.count("*").alias("n")), number)
+        posted, tagged = self.keywords.extents[number], self.uses.extents[number]
 
-        stirred = self.keywords.read(before=number).where(_near(use_minutes, 1)).join(new_uses, "word", "left_semi")
-        in_reach = self.uses.read().where(_near(keyword_minutes, 1) | _near(use_minutes, 2))
-        counts = count_nearby(new_keywords.unionByName(stirred), in_reach, "word", MINUTE)
+        nearby = self.keywords.around([tagged], 1, before=number)
+        due = self.keywords.read(last=1).unionByName(nearby.join(self.uses.read(last=1), "word", "left_semi"))
+        counts = count_nearby(due, self.uses.around([posted, tagged], 2), "word", MINUTE)
         self.echoes.upsert(counts.where(F.col("n") > 0), number)
 
     def result(self) -> DataFrame:
         return self.echoes.read()
-
-
-def _minutes(rows: DataFrame) -> tuple[int, int] | None:
-    first, last = rows.agg(F.min("minute"), F.max("minute")).first()
-    return None if first is None else (first, last)
-
-
-def _near(minutes: tuple[int, int] | None, margin: int) -> Column:
-    return F.lit(False) if minutes is None else F.col("minute").between(minutes[0] - margin, minutes[1] + margin)

@@ -1,18 +1,19 @@
 """Streams that pass each key once, however long it was absent."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.documents import HASHTAGS
 from wordtide.operators.documents import HASHTAG_DOCUMENTS, HASHTAG_KEYS, KEYWORD_KEYS, hashtag_documents
 from wordtide.operators.keywords import keywords
+from wordtide.operators.load_limits import HASHTAG_BATCH_SECONDS, cap_occurrences
 from wordtide.operators.posts import sightings
 from wordtide.operators.tags import hashtags
-from wordtide.plans.messages import HASHTAG_BATCH_SECONDS, cap_occurrences
-from wordtide.scratch import materialize
 from wordtide.sinks.search_index import publish
+from wordtide.sinks.tables import AppendTable
 from wordtide.sinks.transports import Courier
 from wordtide.streaming.job import StreamJob
 
@@ -21,22 +22,28 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str]
     """Each key once, in the first micro-batch that has it, with its smallest ``values`` there. For update mode.
 
     ``dropDuplicates`` would keep an arbitrary row of that batch, and shuffle every copy of a frequent key.
-    An aggregation does neither. It tells new keys by the batch's start time, which a replay keeps.
+    An aggregation does neither. A key is new while all its rows carry the start time of a single batch.
     """
-    first = F.min(F.struct("batch_time", *values)).alias("first")
-    firsts = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*keys).agg(first)
-    return firsts.where(F.col("first.batch_time") == F.current_timestamp()).select(*keys, "first.*").drop("batch_time")
+    only_batch = F.min("batch_time") == F.max("batch_time")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min(F.struct(*values)).alias("first"), only_batch.alias("is_new"))
+        .where("is_new")
+        .select(*keys, "first.*")
+    )
 
 
+@dataclass(kw_only=True)
 class FirstSeenWords(StreamJob):
     """From listings to each post's keywords, including those that edits bring and those of late posts."""
 
+    stop_words: DataFrame
+
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
-        super().__init__(spark, output, checkpoint)
-        self.stop_words = stop_words
-        self.words = self.append_table("words", "site string, post_id long, word string, poll_id long")
+    def open_tables(self) -> None:
+        self.words = self.table(AppendTable, "words", "site string, post_id long, word string, poll_id long")
 
     def plan(self, listings: DataFrame) -> DataFrame:
         return first_arrivals(keywords(sightings(listings), self.stop_words), KEYWORD_KEYS, ["poll_id"])
@@ -48,35 +55,27 @@ class FirstSeenWords(StreamJob):
         return self.words.read()
 
 
+@dataclass(kw_only=True)
 class HashtagFeed(StreamJob):
     """From messages to one document per message and tag position. A later delivery changes nothing.
 
     A ``limit`` sheds load: only that many new tags are taken from 10 seconds of arrivals in one micro-batch.
     """
 
+    limit: int | None = None
+    courier: Courier | None = None
+
     interval_seconds = HASHTAG_BATCH_SECONDS
     output_mode = "update"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        checkpoint: str | None = None,
-        *,
-        limit: int | None = None,
-        courier: Courier | None = None,
-    ):
-        super().__init__(spark, output, checkpoint)
-        self.limit = limit
-        self.courier = courier
-        self.index = self.append_table(HASHTAGS.name, HASHTAG_DOCUMENTS)
+    def open_tables(self) -> None:
+        self.index = self.table(AppendTable, HASHTAGS.name, HASHTAG_DOCUMENTS)
 
     def plan(self, tweets: DataFrame) -> DataFrame:
         return first_arrivals(hashtags(tweets, "tweet_id", "received_at"), HASHTAG_KEYS, ["received_at", "tag"])
 
     def write(self, batch: DataFrame, number: int) -> None:
-        occurrences = batch if self.limit is None else cap_occurrences(materialize(batch), self.limit)
-        self.index.append(hashtag_documents(occurrences), number)
+        self.index.append(hashtag_documents(cap_occurrences(batch, self.limit)), number)
         publish(self.index.read(last=1), HASHTAGS, HASHTAG_KEYS, self.courier)
 
     def result(self) -> DataFrame:

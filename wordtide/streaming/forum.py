@@ -1,11 +1,11 @@
-"""Streams that admit new posts by each board's high-water mark."""
+"""The keywords of new posts, on a stream."""
 
-from abc import abstractmethod
 from collections.abc import Sequence
-from contextlib import ExitStack
+from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, step_of, step_time
@@ -16,106 +16,19 @@ from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
 from wordtide.operators.load_limits import admit_capped
-from wordtide.operators.marks import admit, admit_few
 from wordtide.operators.pages import accepted, parse_raw_pages
-from wordtide.operators.posts import POLL, POST, first_sightings
+from wordtide.operators.posts import POST
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
 from wordtide.scratch import cached
 from wordtide.session import together
 from wordtide.sinks.search_index import publish
+from wordtide.sinks.tables import AppendTable, KeyedTable, PaneTable
 from wordtide.sinks.transports import Courier
-from wordtide.streaming.job import StreamJob
-
-ROWS_PER_TASK = 500_000
-
-_LAST_POLLS = "site string, poll_id long, fetched_at timestamp, post_id long, title string, mark_before long"
-
-
-class MarkedJob(StreamJob):
-    """Admits the new posts of a stream of listings, whose polls must arrive in order on each board.
-
-    The marks are kept in a table rather than in per-key state, which would pass all of a board's rows through
-    one Python task. For each board the table holds the rows of the poll that last raised its mark, and the
-    mark before that poll. If a micro-batch ends in the middle of a poll, the rest is thus still judged by
-    the right mark, and what the first part produced is not produced again.
-    """
-
-    prefer = "fetched_at"
-
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.last_polls = self.keyed_table("last_polls", _LAST_POLLS, ["site"])
-
-    @abstractmethod
-    def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
-        """Write a batch's admitted rows. ``earlier`` has those that the same polls gave in earlier batches."""
-
-    def marks(self) -> DataFrame:
-        """Each board's current ``mark``."""
-        return _marks(self.last_polls.read()).select("site", "mark")
-
-    def admit(self, candidates: DataFrame) -> DataFrame:
-        """Apply the mark among the polls of one batch."""
-        if candidates.count() <= ROWS_PER_TASK:
-            return admit_few(candidates)
-        return admit(candidates, prefer=self.prefer)
-
-    def write(self, batch: DataFrame, number: int) -> None:
-        floor = F.when(F.col("poll_id") == F.col("last_poll"), F.col("previous_mark")).otherwise(F.col("mark"))
-        with ExitStack() as caches:
-            last_polls = caches.enter_context(cached(self.last_polls.read(before=number)))
-            candidates = _above(batch, _marks(last_polls), floor)
-            admitted = self.admit(caches.enter_context(cached(candidates)))
-            admitted = caches.enter_context(cached(admitted.withColumn("mark_before", F.greatest("mark_before", "floor"))))
-            earlier = last_polls.join(admitted.select(*POLL), POLL, "left_semi")
-            if earlier.isEmpty():
-                # The usual case. Saying so lets the optimizer drop every step that deals with split polls.
-                earlier = earlier.limit(0)
-            latest = admitted.groupBy("site").agg(F.max("poll_id").alias("poll_id"))
-            remembered = _with_earlier(admitted, earlier).join(latest, POLL, "left_semi").distinct()
-            together(
-                self.spark,
-                lambda: self.write_admitted(admitted, earlier, number),
-                lambda: self.last_polls.upsert(remembered, number),
-            )
-
-
-def _marks(last_polls: DataFrame) -> DataFrame:
-    """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
-    polls = last_polls.groupBy("site", F.col("poll_id").alias("last_poll"))
-    return polls.agg(F.max("mark_before").alias("previous_mark"), F.max("post_id").alias("mark"))
-
-
-def _above(rows: DataFrame, marks: DataFrame, floor: Column) -> DataFrame:
-    """The rows whose id exceeds a ``floor`` taken from their board's marks, or 0 if it has none."""
-    floored = rows.join(marks, "site", "left").withColumn("floor", F.coalesce(floor, F.lit(0)))
-    return floored.where(F.col("post_id") > F.col("floor")).drop("last_poll", "previous_mark", "mark")
-
-
-def _with_earlier(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
-    return admitted.select(*earlier.columns).union(earlier)
-
-
-class NewPosts(MarkedJob):
-    """From listings to one row per new post."""
-
-    prefer = "line_no"
-
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.posts = self.append_table("posts", "site string, post_id long, poll_id long, fetched_at timestamp, title string")
-
-    def plan(self, listings: DataFrame) -> DataFrame:
-        return listings
-
-    def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
-        self.posts.append(first_sightings(admitted).join(earlier, POST, "left_anti"), number)
-
-    def result(self) -> DataFrame:
-        return self.posts.read()
+from wordtide.streaming.marks import MarkedJob, above, whole_polls
 
 
+@dataclass(kw_only=True)
 class KeywordIndexer(MarkedJob):
     """Indexes the keywords of new posts, with an audit trail and a quarantine for the lines that give none.
 
@@ -123,29 +36,19 @@ class KeywordIndexer(MarkedJob):
     sheds load: only that many new tokens are taken from a poll in one micro-batch.
     """
 
-    quarantine_schema: str
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        checkpoint: str | None = None,
-        *,
-        boards: DataFrame,
-        stop_words: DataFrame,
-        noise: Sequence[str] = NOISE,
-        limit: int | None = None,
-        courier: Courier | None = None,
-    ):
-        super().__init__(spark, output, checkpoint)
-        self.boards = boards
-        self.stop_words = stop_words
-        self.noise = noise
-        self.limit = limit
-        self.courier = courier
-        self.index = self.append_table(KEYWORDS.name, documents.KEYWORD_DOCUMENTS)
-        self.audit = self.append_table("audit", documents.AUDIT_EVENTS)
-        self.quarantine = self.append_table("quarantine", self.quarantine_schema)
+    boards: DataFrame
+    stop_words: DataFrame
+    noise: Sequence[str] = NOISE
+    limit: int | None = None
+    courier: Courier | None = None
+
+    quarantine_schema: ClassVar[str]
+
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.index = self.table(AppendTable, KEYWORDS.name, documents.KEYWORD_DOCUMENTS)
+        self.audit = self.table(AppendTable, "audit", documents.AUDIT_EVENTS)
+        self.quarantine = self.table(AppendTable, "quarantine", self.quarantine_schema)
 
     def admit(self, candidates: DataFrame) -> DataFrame:
         return super().admit(candidates) if self.limit is None else admit_capped(candidates, self.limit)
@@ -165,7 +68,7 @@ class KeywordIndexer(MarkedJob):
         self.index.append(found.join(sent_before, KEYWORD_KEYS, "left_anti"), number)
         sent = self.index.read(last=1)
         publish(sent, KEYWORDS, KEYWORD_KEYS, self.courier)
-        advances = documents.mark_events(_above(admitted, _marks(earlier), F.col("mark")))
+        advances = documents.mark_events(above(admitted, earlier, F.col("mark")))
         self.audit.append(documents.keyword_events(sent).unionByName(advances), number)
 
     def result(self) -> DataFrame:
@@ -205,6 +108,7 @@ class LiveFeedKeywords(FeedKeywords):
         super().write(batch.withColumn("line_no", F.monotonically_increasing_id()), number)
 
 
+@dataclass(kw_only=True)
 class TrendingKeywords(MarkedJob):
     """The keywords in most new posts of the last ten minutes, every minute.
 
@@ -212,36 +116,27 @@ class TrendingKeywords(MarkedJob):
     counts per minute and ranks the windows that it touched again.
     """
 
-    sliding = Sliding(lengths=(10 * MINUTE,), slide=MINUTE)
+    stop_words: DataFrame
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None, *, stop_words: DataFrame):
-        super().__init__(spark, output, checkpoint)
-        self.stop_words = stop_words
-        self.panes = self.append_table("panes", "pane long, word string, n long")
-        leaders = "window_end timestamp, leaders array<struct<rank: int, word: string, n_posts: long>>"
-        self.leaderboard = self.keyed_table("leaderboard", leaders, ["window_end"])
+    sliding = Sliding(lengths=(10 * MINUTE,), slide=MINUTE)
 
-    def plan(self, listings: DataFrame) -> DataFrame:
-        return listings
+    def open_tables(self) -> None:
+        super().open_tables()
+        boards = "window_end timestamp, leaders array<struct<rank: int, word: string, n_posts: long>>"
+        self.panes = self.table(PaneTable, "panes", "pane long, word string, n long")
+        self.leaderboard = self.table(KeyedTable, "leaderboard", boards, keys=["window_end"])
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         # The rest of a poll can add words to a post or move it to another minute, so such posts are counted anew.
-        uses = self._uses(_with_earlier(admitted, earlier), 1).union(self._uses(earlier, -1))
+        uses = self._uses(whole_polls(admitted, earlier), 1).union(self._uses(earlier, -1))
         self.panes.append(uses.groupBy("pane", "word").agg(F.sum("n").alias("n")).where(F.col("n") != 0), number)
 
-        touched = self.panes.read(last=1).select("pane")
-        steps, depth = windows.ending_steps(touched), self.sliding.depth
-        nearby = self.panes.read().where(F.col("pane").between(steps.start - depth, steps.stop + depth))
-        spans = windows.count_spans(nearby, self.sliding, "word")
+        touched = windows.unfold(self.sliding.reach(self.panes.read(last=1).select("pane").distinct())).distinct()
+        nearby = self.panes.around([self.panes.extents[number]], self.sliding.depth)
+        leaders = windows.leaders(windows.count_spans(nearby, self.sliding, "word"), TOP, "word")
         entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "word", F.col("n").alias("n_posts")))
-        boards = (
-            windows.unfold(self.sliding.reach(touched.distinct()))
-            .distinct()
-            .join(windows.leaders(spans, TOP, "word"), windows.WINDOW, "left")
-            .groupBy(self.sliding.window_end())
-            .agg(F.sort_array(F.collect_list(entry)).alias("leaders"))
-        )
-        self.leaderboard.upsert(boards, number)
+        boards = touched.join(leaders, windows.WINDOW, "left").groupBy(self.sliding.window_end())
+        self.leaderboard.upsert(boards.agg(F.sort_array(F.collect_list(entry)).alias("leaders")), number)
 
     def result(self) -> DataFrame:
         return self.leaderboard.read().select("window_end", F.inline("leaders"))
@@ -249,5 +144,5 @@ class TrendingKeywords(MarkedJob):
     def _uses(self, rows: DataFrame, weight: int) -> DataFrame:
         """A row of ``pane, word, n`` for each distinct keyword of each post."""
         times = rows.groupBy(*POST).agg(self.sliding.pane(F.min("fetched_at")))
-        words = keywords(rows, self.stop_words).select(*KEYWORD_KEYS).distinct()
-        return words.join(times, POST).select("pane", "word", F.lit(weight).alias("n"))
+        words = keywords(rows.join(times, POST), self.stop_words).select(*KEYWORD_KEYS, "pane").distinct()
+        return words.select("pane", "word", F.lit(weight).alias("n"))

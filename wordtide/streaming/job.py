@@ -1,7 +1,8 @@
 """What every streaming job shares: a checkpoint, output tables, and batches that take effect once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any, ClassVar, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,10 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+AnyTable = TypeVar("AnyTable", bound=Table)
 
+
+@dataclass
 class StreamJob(ABC):
     """A streaming query whose micro-batches are written to tables under ``output``.
 
@@ -31,14 +35,22 @@ class StreamJob(ABC):
     is given the same output and checkpoint; the latter defaults to a folder inside the former.
     """
 
+    spark: SparkSession
+    output: str | None = None
+    checkpoint: str | None = None
+
     interval_seconds = 3
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        self.spark = spark
-        self.output = output or new_folder(spark)
-        self.checkpoint = checkpoint or f"{self.output}/checkpoint"
+    def __post_init__(self) -> None:
+        self.output = self.output or new_folder(self.spark)
+        self.checkpoint = self.checkpoint or f"{self.output}/checkpoint"
         self._tables: list[Table] = []
+        self.open_tables()
+
+    @abstractmethod
+    def open_tables(self) -> None:
+        """Open, with ``table``, every table that batches are written to."""
 
     @abstractmethod
     def plan(self, *sources: DataFrame) -> DataFrame:
@@ -52,12 +64,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
+    def table(self, kind: type[AnyTable], name: str, schema: str, **options: Any) -> AnyTable:
+        table = kind(self.spark, f"{self.output}/{name}", schema, **options)
+        self._tables.append(table)
+        return table
+
     def run(self, *sources: DataFrame, live: bool = False) -> DataFrame:
         """Process all input that is there and return the result, or if ``live`` go on until stopped."""
         self.start(*sources, live=live).awaitTermination()
         return self.result()
 
     def start(self, *sources: DataFrame, live: bool = False) -> StreamingQuery:
+        """Like ``run``, but return at once."""
         first_number = self._first_number()
         trigger = {"processingTime": f"{self.interval_seconds} seconds"} if live else {"availableNow": True}
         writer = (
@@ -70,28 +88,22 @@ class StreamJob(ABC):
         with default_settings(self.spark, STREAM_DEFAULTS):
             return writer.start()
 
-    def append_table(self, name: str, schema: str) -> AppendTable:
-        table = AppendTable(self.spark, f"{self.output}/{name}", schema)
-        self._tables.append(table)
-        return table
-
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
-        self._tables.append(table)
-        return table
-
     def _write_once(self, batch: DataFrame, number: int) -> None:
-        if any(table.next_number > number for table in self._tables):
+        if self._next_number() > number + 1:
+            raise RuntimeError(f"{self.output} is ahead of {self.checkpoint}: another checkpoint has written to it")
+        if self._next_number() > number:
             # A replay may skip every write, but Spark commits operator state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         self.write(batch, number)
 
+    def _next_number(self) -> int:
+        return max(table.next_number for table in self._tables)
+
     def _first_number(self) -> int:
         """The number of the checkpoint's batch 0. A new checkpoint continues after what the tables hold."""
         record = Folder(self.spark, f"{self.checkpoint}/first-number")
         if not record.children():
-            number = max(table.next_number for table in self._tables)
-            Folder(self.spark, f"{record.path}/{number}").create()
+            Folder(self.spark, f"{record.path}/{self._next_number()}").create()
         return int(record.children()[0])
 
 
@@ -103,12 +115,11 @@ class WindowedJob(StreamJob):
     The state is left intact: if more input arrives, the next run withdraws them and carries on.
     """
 
-    schema: str
+    schema: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.closed = self.append_table("closed", self.schema)
-        self.open = KeyedTable(spark, f"{self.output}/open", self.schema)
+    def open_tables(self) -> None:
+        self.closed = self.table(AppendTable, "closed", self.schema)
+        self.open = KeyedTable(self.spark, f"{self.output}/open", self.schema)
 
     @abstractmethod
     def still_open(self, state: DataFrame) -> DataFrame:
@@ -116,7 +127,7 @@ class WindowedJob(StreamJob):
 
     def start(self, *sources: DataFrame, live: bool = False) -> StreamingQuery:
         if not self.open.is_new:
-            self.open.replace(self.open.read().limit(0))
+            self.open.replace(self.open.no_rows())
         return super().start(*sources, live=live)
 
     def run(self, *sources: DataFrame, live: bool = False) -> DataFrame:

@@ -1,11 +1,14 @@
 """Tables that a running aggregation keeps current. Their input may arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import ClassVar
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import HOUR, floor_time
 from wordtide.operators.posts import POST, sightings
 from wordtide.operators.tags import hashtags
+from wordtide.sinks.tables import KeyedTable
 from wordtide.streaming.job import StreamJob
 
 
@@ -13,19 +16,18 @@ class RunningAggregate(StreamJob):
     """Upserts the keys that each micro-batch changed. The totals themselves are in Spark's state."""
 
     output_mode = "update"
-    name: str
-    schema: str
-    keys: list[str]
+    name: ClassVar[str]
+    schema: ClassVar[str]
+    keys: ClassVar[list[str]]
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.table = self.keyed_table(self.name, self.schema, self.keys)
+    def open_tables(self) -> None:
+        self.current = self.table(KeyedTable, self.name, self.schema, keys=self.keys)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.table.upsert(batch, number)
+        self.current.upsert(batch, number)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.current.read()
 
 
 class TagTotals(RunningAggregate):
@@ -83,4 +85,4 @@ class HeavyTags(RunningAggregate):
         return hours.withColumn("tags", F.filter("tags", lambda tag: tag["count"] >= F.col("total") * self.min_share))
 
     def result(self) -> DataFrame:
-        return self.table.read().select("hour_start", F.inline("tags").alias("tag", "n"), "total")
+        return self.current.read().select("hour_start", F.inline("tags").alias("tag", "n"), "total")

@@ -2,8 +2,9 @@
 
 from abc import abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, seconds_between
@@ -12,6 +13,7 @@ from wordtide.operators import windows
 from wordtide.operators.tags import hashtags
 from wordtide.plans import trending
 from wordtide.scratch import cached, materialize
+from wordtide.sinks.tables import AppendTable, PaneTable
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.streaming.job import WindowedJob
 
@@ -32,9 +34,9 @@ class SlidingJob(WindowedJob):
     delay_seconds = 0
     steps_after_end = sliding.depth
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.panes = self.append_table("panes", "pane long, tag string, n long")
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.panes = self.table(PaneTable, "panes", "pane long, tag string, n long")
 
     @abstractmethod
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
@@ -51,29 +53,23 @@ class SlidingJob(WindowedJob):
         return self._as_panes(counts)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self._close(batch, number)
+        self.panes.append(batch, number)
+        if closed := self.panes.extents[number]:
+            steps = range(closed.start + 1, closed.stop + 1)
+            self.closed.append(self._report_due(self.panes.read(last=1), steps, number), number)
 
     def still_open(self, state: DataFrame) -> DataFrame:
         panes = materialize(self._as_panes(state.select("key.*", "value.*")))
         steps = windows.ending_steps(panes)
         if not steps:
-            return self.open.read().limit(0)
+            return self.open.no_rows()
         return self._report_due(panes, range(steps.start, steps.stop + self.steps_after_end), self.panes.next_number)
 
-    def _close(self, panes: DataFrame, number: int) -> None:
-        steps = windows.ending_steps(panes)
-        if steps:
-            self.panes.append(panes, number)
-            self.closed.append(self._report_due(self.panes.read(last=1), steps, number), number)
-
     def _report_due(self, panes: DataFrame, steps: range, number: int) -> DataFrame:
         """Report the steps of some new panes, and any between them and those of the batches before ``number``."""
-        # Every write holds at least one pane, so that many writes cover the longest window.
-        history = self.panes.read(before=number, last=self.sliding.depth)
-        if reported := windows.ending_steps(self.panes.read(before=number, last=1)):
-            steps = range(reported.stop, steps.stop)
-            panes = history.where(F.col("pane") >= reported[-1] - self.sliding.depth).unionByName(panes)
+        if reported := self.panes.last_extent(before=number):
+            steps = range(reported.stop + 1, steps.stop)
+            panes = self.panes.around([reported[-1:]], self.sliding.depth, before=number).unionByName(panes)
         return self.report(panes.where(F.col("tag") != _TICK), steps)
 
     def _as_panes(self, counts: DataFrame) -> DataFrame:
@@ -89,23 +85,15 @@ class Trending(SlidingJob):
         return trending.leaderboard(panes, self.sliding, steps=steps)
 
 
+@dataclass(kw_only=True)
 class TrendingReport(SlidingJob):
     """The report lines of every step up to the last arrival. ``show`` is called with each finished line."""
 
+    show: Callable[[str], None] | None = None
+
     schema = "length_s int, window_end timestamp, line_no int, line string"
     steps_after_end = 0
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str | None = None,
-        checkpoint: str | None = None,
-        *,
-        show: Callable[[str], None] | None = None,
-    ):
-        super().__init__(spark, output, checkpoint)
-        self.show = show
-
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
         return trending.report_lines(panes, steps, self.sliding)
 
@@ -138,9 +126,9 @@ class TrendingByEventTime(SlidingJob):
     tolerance_seconds = MINUTE
     delay_seconds = 2 * tolerance_seconds
 
-    def __init__(self, spark: SparkSession, output: str | None = None, checkpoint: str | None = None):
-        super().__init__(spark, output, checkpoint)
-        self.untimely = self.append_table("untimely", SCHEMAS["tweets"])
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.untimely = self.table(AppendTable, "untimely", SCHEMAS["tweets"])
 
     def plan(self, tweets: DataFrame) -> DataFrame:
         panes = super().plan(tweets.where(self._on_time()))
@@ -149,7 +137,7 @@ class TrendingByEventTime(SlidingJob):
     def write(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.untimely.append(batch.where(F.col("pane").isNull()), number)
-            self._close(batch.where(F.col("pane").isNotNull()), number)
+            super().write(batch.where(F.col("pane").isNotNull()), number)
 
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
         leaders = windows.leaders(windows.count_spans(panes, self.sliding), trending.TOP, steps=steps)
@@ -168,8 +156,9 @@ class TagWaves(WindowedJob):
     def plan(self, tweets: DataFrame) -> DataFrame:
         # A use exactly one gap after the last continues the wave, so the watermark must stay behind it.
         occurrences = hashtags(tweets, "received_at").withWatermark("received_at", "1 second")
-        waves = occurrences.groupBy("tag", F.session_window("received_at", f"{self.gap_seconds} seconds"))
-        return waves.agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("n"))
+        return occurrences.groupBy("tag", F.session_window("received_at", f"{self.gap_seconds} seconds")).agg(
+            F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("n")
+        )
 
     def write(self, batch: DataFrame, number: int) -> None:
         self.closed.append(batch, number)
