@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.operators.cooccurrence import both_ways
 from wordtide.scratch import cached, materialize
+from wordtide.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 
@@ -58,7 +59,8 @@ def basket_rank(
     """
     basket = Window.partitionBy("basket")
     degree = F.count("*").over(basket) - 1
-    with cached(members.withColumn("degree", degree).where(F.col("degree") > 0)) as linked:
+    by_basket = members.repartition(shuffle_partitions(members.sparkSession), "basket")
+    with cached(by_basket.withColumn("degree", degree).where(F.col("degree") > 0)) as linked:
         strength = F.sum("degree").alias("strength")
         scores = materialize(linked.groupBy("item").agg(strength, F.lit(1.0).alias("score")))
         size = scores.agg(F.sum(F.octet_length("item") + _ROW_OVERHEAD_BYTES)).first()[0] or 0

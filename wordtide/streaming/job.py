@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.folders import Folder
 from wordtide.scratch import new_folder
-from wordtide.session import default_settings
+from wordtide.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from wordtide.sinks.tables import AppendTable, KeyedTable, Table
 
 # Used where the session says nothing else: state on disk rather than on the heap, and the sessions of a
@@ -85,7 +85,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STREAM_DEFAULTS):
+        with default_settings(self.spark, {**STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             return writer.start()
 
     def _write_once(self, batch: DataFrame, number: int) -> None:
