@@ -5,6 +5,7 @@ import pytest
 from tests.odd_rows import odd_tables
 from tests.support import make_tables
 from wordtide.session import build_session
+from wordtide.settings import ROWS_PER_TASK
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session in which a handful of rows is too much for one task, so that jobs take their paths for heavy keys."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "8")
+    return session
+
+
+@pytest.fixture(params=["spark", "splitting_spark"])
+def any_spark(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

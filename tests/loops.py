@@ -35,6 +35,20 @@ def selected_lines(html, layout):
             pending = None
 
 
+def feed_post(line, layout):
+    """A routed feed line's ``(post_id, title, reason)``."""
+    try:
+        if layout == "subject":
+            pieces = line.partition(":::")[2].split(">")
+            number, title = pieces[1].split(";")[1][3:-1], pieces[2][:-3]
+        else:
+            pieces = line.split(":::")
+            number, title = pieces[1], pieces[2].replace("<strong>", "").replace("</strong>", "")
+    except IndexError:
+        return None, None, "missing_piece"
+    return (int(number), title, None) if re.fullmatch("[+-]?[0-9]{1,18}", number) else (None, None, "bad_id")
+
+
 def raw_page_lines(raw_pages, boards):
     """``(poll_id, site, fetched_at, line_no, line, post_id, title)`` for the post lines of undecoded pages."""
     layouts = {site: layout for site, layout, _ in boards}

@@ -2,12 +2,20 @@
 
 import pytest
 
-from tests.support import assert_rows, make_tables, poll, text_lines, tweet
+from tests.odd_rows import BOARDS, subject_line
+from tests.support import assert_rows, at, make_tables, poll, text_lines, tweet
 from wordtide.cli import JOBS, build_parser, main
 
 
 @pytest.mark.parametrize(
-    "command", ["", "hashtag_feed", "trending_hashtags --input a", "socket_keywords --input a --output b"]
+    "command",
+    [
+        "",
+        "hashtag_feed",
+        "trending_hashtags --input a",
+        "socket_keywords --input a --output b",
+        "poll_marks --input a --output b --table lists parquet c",
+    ],
 )
 def test_missing_arguments_fail_with_the_usage(capsys, command):
     with pytest.raises(SystemExit) as failure:
@@ -30,3 +38,11 @@ def test_the_result_of_an_analysis_is_written(spark, tmp_path, output):
     folder = make_tables(tmp_path / "input", listings=poll("a", 1, (1, "x"), (5, "y")))
     main(["post_id_gaps", "--input", folder, "--output", output])
     assert_rows(spark.read.parquet(output), [("a", 2, 4, 3)])
+
+
+def test_one_job_reads_what_another_wrote(spark, tmp_path, output):
+    page = (1, "s1", at(0), 200, "\n".join([subject_line(9, "x"), subject_line(6, "y")]))
+    folder, parsed = make_tables(tmp_path / "input", boards=BOARDS, board_pages=[page]), str(tmp_path / "parsed")
+    main(["board_posts", "--input", folder, "--output", parsed])
+    main(["post_id_gaps", "--input", folder, "--output", output, "--table", "listings", "parquet", f"{parsed}/posts"])
+    assert_rows(spark.read.parquet(output), [("s1", 7, 8, 2)])

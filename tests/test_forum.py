@@ -19,7 +19,7 @@ from tests.support import (
 from wordtide.jobs import forum
 from wordtide.operators.documents import KEYWORD_DOCUMENTS
 from wordtide.operators.load_limits import admit_capped
-from wordtide.operators.marks import admit, admit_few
+from wordtide.operators.marks import admit, admit_few, admit_sifted
 from wordtide.plans.forum import admitted_keywords
 from wordtide.sinks.tables import KeyedTable
 
@@ -41,22 +41,22 @@ def stored_marks(spark, output):
     return KeyedTable(spark, f"{output}/marks", "site string, mark long", ["site"]).read()
 
 
-@pytest.mark.parametrize("gate", [admit, admit_few])
-def test_the_mark_passes_over_edits_and_late_posts(spark, stop_words, gate):
-    found = admitted_keywords(gate(frame(spark, "listings", POLLS)), stop_words)
+@pytest.mark.parametrize("gate", [admit, admit_sifted, admit_few])
+def test_the_mark_passes_over_edits_and_late_posts(any_spark, stop_words, gate):
+    found = admitted_keywords(gate(frame(any_spark, "listings", POLLS)), stop_words)
     assert_rows(found, [("A", 5, "x", 0), ("A", 5, "y", 0), ("A", 3, "x", 0), ("A", 6, "z", 1), ("B", 5, "x", 4)])
 
 
 @pytest.mark.parametrize("limit", [1, 4])
-def test_the_load_limit_equals_a_loop(spark, odd_rows, stop_words, limit):
+def test_the_load_limit_equals_a_loop(any_spark, odd_rows, stop_words, limit):
     listings = odd_rows["listings"]
-    found = admitted_keywords(admit_capped(frame(spark, "listings", listings), limit), stop_words)
+    found = admitted_keywords(admit_capped(frame(any_spark, "listings", listings), limit), stop_words)
     assert_rows(found, {row[:4] for row in loops.new_keywords(listings, ["오늘"], limit)})
 
 
-def test_the_load_limit_is_exact_when_every_guessed_mark_is_wrong(spark):
+def test_the_load_limit_is_exact_when_every_guessed_mark_is_wrong(splitting_spark):
     page = [(post_id, "word") for post_id in range(1, 30)]
-    listings = frame(spark, "listings", [row for turn in range(1, 13) for row in poll("A", turn, *page)])
+    listings = frame(splitting_spark, "listings", [row for turn in range(1, 13) for row in poll("A", turn, *page)])
     assert_rows(admit_capped(listings, 1).select("poll_id", "post_id"), [(turn, turn) for turn in range(1, 13)])
 
 
@@ -72,9 +72,9 @@ def test_the_raw_stream_equals_a_loop(spark, any_dir):
 
 
 @pytest.mark.parametrize("limit", [None, 3])
-def test_large_raw_batches_equal_a_loop(spark, odd_dir, monkeypatch, limit):
-    monkeypatch.setattr("wordtide.streaming.marks.ROWS_PER_TASK", 0)
-    assert_same_table(forum.forum_keywords_raw_stream(spark, odd_dir, limit=limit), raw_documents(odd_dir, limit))
+def test_large_raw_batches_equal_a_loop(splitting_spark, odd_dir, limit):
+    documents = forum.forum_keywords_raw_stream(splitting_spark, odd_dir, limit=limit)
+    assert_same_table(documents, raw_documents(odd_dir, limit))
 
 
 def test_a_backfill_takes_its_own_word_lists_and_can_be_rerun(spark, tmp_path, output):

@@ -106,6 +106,11 @@ def test_stamps_ignore_the_session_zone(check):
     check(lambda t: clock.stamp(t, documents.HASHTAGS.time_pattern, "Asia/Seoul"), in_seoul, "timestamp")
 
 
+def test_stamps_in_the_zone_of_the_session(check):
+    local = {at(3.5009): "20240101T054503.500+0545"}
+    check(lambda t: clock.stamp(t, documents.HASHTAGS.time_pattern, "Asia/Kathmandu"), local, "timestamp")
+
+
 def test_documents_are_escaped(check):
     word = '"야구"\\\n'
     document = json.dumps({"@timestamp": "t", "word": word, "number": "7"}, ensure_ascii=False, separators=",:")

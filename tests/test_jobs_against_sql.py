@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, against that SQL: on the sample tables, on odd rows and on no rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -9,19 +10,40 @@ from wordtide.cli import JOBS, required_options
 
 STATED = [name for name in JOBS if sql_of(name)]
 UNSTATED = [name for name, job in JOBS.items() if name not in STATED and not required_options(job)]
+# The jobs that take another path when a key is too heavy for one task.
+SPLITTING = [
+    "forum_keywords_from_pages",
+    "forum_keywords_resume",
+    "forum_keywords_feed_stream",
+    "capped_forum_keywords",
+    "keyword_funnel",
+    "new_posts_stream",
+    "trending_keywords_stream",
+    "cross_source_echo_stream",
+    "poll_marks",
+    "poll_turnover",
+    "poll_outages",
+    "skipped_posts",
+    "mark_blockers",
+    "post_id_gaps",
+    "title_history",
+    "lateness_loss",
+    "stream_silences",
+    "sliding_tag_counts",
+]
 
 
 @pytest.fixture(scope="module")
 def folders(data_dir, odd_dir, empty_dir):
-    return {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
+    return {"sample": data_dir, "odd": odd_dir, "empty": empty_dir, "split": odd_dir}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, splitting_spark, folders):
     """The results for the selected tests. Small jobs mostly wait, so several are run at a time."""
 
     def run(name, tables):
-        return JOBS[name](spark, folders[tables]).toArrow()
+        return JOBS[name](splitting_spark if tables == "split" else spark, folders[tables]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
@@ -29,8 +51,9 @@ def results(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    ("name", "tables"), [*product(STATED, ["sample", "odd", "empty"]), *product(SPLITTING, ["split"])]
+)
 def test_job_equals_its_sql(results, folders, name, tables):
     expected = run_sql(sql_of(name), folders[tables])
     assert expected.num_rows > 0 or tables == "empty"

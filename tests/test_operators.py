@@ -13,9 +13,10 @@ from tests.support import assert_rows, at, frame, rows_of
 from wordtide.operators import windows
 from wordtide.operators.cooccurrence import frequent_sets, pair_counts
 from wordtide.operators.graphs import basket_rank, connected_components
-from wordtide.operators.ranges import count_nearby
+from wordtide.operators.ranges import count_nearby, maybe_nearby
 from wordtide.operators.running import quantile_blocks, running_before
 from wordtide.operators.windows import Sliding
+from wordtide.settings import ROWS_PER_TASK
 
 
 @pytest.fixture
@@ -23,6 +24,12 @@ def rng():
     return random.Random(11)
 
 
+def session_with_share(spark, rows):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, str(rows))
+    return session
+
+
 def members_of(spark, baskets):
     return frame(spark, "basket long, item string", [(i, item) for i, items in enumerate(baskets) for item in items])
 
@@ -34,20 +41,29 @@ def random_baskets(rng):
 
 def test_blocks_keep_the_order_and_split_evenly_despite_outliers(spark):
     positions = [-(2**63), *range(3200), 2**62, 2**62 + 1, 2**63 - 1]
-    rows = frame(spark, "x long", [(x,) for x in positions])
-    blocks = [block for _, block in sorted(rows_of(rows.withColumn("block", quantile_blocks(rows, F.col("x")))))]
+    rows = frame(session_with_share(spark, 160), "x long", [(x,) for x in positions])
+    blocks = [block for _, block in sorted(rows_of(rows.withColumn("block", quantile_blocks(rows, [], "x"))))]
     assert blocks == sorted(blocks)
     assert max(Counter(blocks).values()) <= 160
 
 
-def test_running_aggregates_equal_a_loop(spark, rng):
+def test_blocks_cut_heavy_keys_and_leave_light_ones_whole(spark):
+    keyed = [("hot" if i % 3 == 0 else f"key{i % 200}", f"#same_long_start_{i}") for i in range(6000)]
+    rows = frame(session_with_share(spark, 160), "key string, tag string", keyed)
+    sizes = Counter(rows_of(rows.select("key", quantile_blocks(rows, ["key"], "tag").alias("block"))))
+    assert max(sizes.values()) <= 160
+    assert {key for key, n in Counter(key for key, _ in sizes).items() if n > 1} == {"hot"}
+    assert quantile_blocks(rows.where("key != 'hot'"), ["key"], "tag") is None
+
+
+def test_running_aggregates_equal_a_loop(any_spark, rng):
     rows = [(rng.choice("hhhab"), i, rng.choice([None, rng.randint(-9, 99)])) for i in range(400)]
     expected, seen = [], defaultdict(list)
     for key, i, value in rows:
         expected.append((key, i, value, sum(seen[key]) if seen[key] else None, max(seen[key], default=None)))
         seen[key] += [value] * (value is not None)
-    table = frame(spark, "key string, i long, value long", rows)
-    block, value = quantile_blocks(table, F.col("i")), F.col("value")
+    table = frame(any_spark, "key string, i long, value long", rows)
+    block, value = quantile_blocks(table, ["key"], "i"), F.col("value")
     assert_rows(running_before(table, ["key"], "i", block, total=(F.sum, value), top=(F.max, value)), expected)
 
 
@@ -79,16 +95,17 @@ def test_windows_must_be_whole_slides(lengths, slide):
         Sliding(lengths, slide)
 
 
-def test_nearby_counts_equal_a_range_join(spark, rng):
+def test_nearby_counts_equal_a_range_join(any_spark, rng):
     probes = [(i, rng.choice("hhab"), at(rng.randint(0, 60))) for i in range(80)]
     events = [(rng.choice("hhhac"), at(rng.randint(0, 60)), rng.randint(1, 3)) for _ in range(200)]
-    left = frame(spark, "id long, key string, at timestamp", probes)
-    right = frame(spark, "key string, at timestamp, n long", events)
+    left = frame(any_spark, "id long, key string, at timestamp", probes)
+    right = frame(any_spark, "key string, at timestamp, n long", events)
     expected = [
         (i, key, time, sum(n for k, t, n in events if k == key and abs((t - time).total_seconds()) <= 5))
         for i, key, time in probes
     ]
     assert_rows(count_nearby(left, right, "key", 5), expected)
+    assert {row[:3] for row in expected if row[3]} <= set(rows_of(maybe_nearby(left, right, "key", 5))) < set(probes)
 
 
 @pytest.mark.parametrize("narrow", [1, 4, 32])

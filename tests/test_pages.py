@@ -1,5 +1,7 @@
 """Page parsing, decoding and the line feed."""
 
+import random
+
 from tests import loops
 from tests.odd_rows import BOARDS, marker_line, subject_line
 from tests.support import assert_rows, at, frame, rows_of, stored, text_lines
@@ -69,6 +71,23 @@ def test_feed_lines_are_routed_by_their_prefix(spark):
     assert_rows(parsed.select("line", "site", "outcome", "post_id", "title"), [(k, *v) for k, v in cases.items()])
 
 
+def test_scrambled_feed_lines_are_parsed_like_plain_splits(spark):
+    # Made-up lines: good ones with random characters put in and taken out.
+    rng = random.Random(2)
+
+    def scrambled(line):
+        for _ in range(rng.randint(1, 3)):
+            start, inserted = rng.randrange(len(line) + 1), rng.choice(["", ">", ";", ":", "7", "😀", "\n"])
+            line = line[:start] + inserted + line[start + rng.choice([0, 1, 9]) :]
+        return line
+
+    payloads = {"s1": subject_line(12, "a 😀"), "m1": "12::: <strong>a</strong>:::b"}
+    lines = [f"{site}:::{scrambled(payload)}" for site, payload in payloads.items() for _ in range(1500)]
+    parsed = parse_feed(frame(spark, "line string", zip(lines)), frame(spark, "boards", BOARDS))
+    expected = [(line, *loops.feed_post(line, "subject" if line[0] == "s" else "marker")) for line in lines]
+    assert_rows(parsed.select("line", "post_id", "title", "reason"), expected)
+
+
 def test_decoded_pages_equal_pythons(spark, any_dir):
     expected = {(row[0], row[1], *loops.decode(*row[4:])) for row in stored(any_dir, "raw_pages")}
     assert {row[2] for row in expected} == {"clean", "damaged", "no_body", "unknown_charset"}

@@ -21,10 +21,9 @@ from tests.support import (
     run_sql,
     tweet,
 )
-from wordtide.jobs import forum, polls, trending, trending_sql
+from wordtide.jobs import forum, trending, trending_sql
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, stream_table
-from wordtide.streaming import marks
 from wordtide.streaming.echo import KeywordEchoes
 from wordtide.streaming.first_seen import FirstSeenWords, HashtagFeed
 from wordtide.streaming.forum import FeedKeywords, LiveFeedKeywords, RawPageKeywords, TrendingKeywords
@@ -145,9 +144,9 @@ def test_a_poll_that_spans_batches_is_judged_by_one_mark(spark, tmp_path):
     assert_rows(posts.select("post_id", "title"), [(9, "nine"), (7, "seven"), (8, "eight"), (10, "ten")])
 
 
-def test_a_large_batch_is_admitted_like_a_small_one(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(marks, "ROWS_PER_TASK", 0)
-    assert_as_stated(polls.new_posts_stream(spark, odd_dir), "new_posts_stream", odd_dir)
+def test_large_batches_are_admitted_like_small_ones(splitting_spark, odd_rows, odd_dir, tmp_path):
+    posts = run_in_pieces(splitting_spark, Case(NewPosts, ("listings",)), odd_rows, tmp_path)
+    assert_as_stated(posts, "new_posts_stream", odd_dir)
 
 
 def test_the_rest_of_a_poll_can_move_a_post_to_an_earlier_minute(spark, tmp_path, lookups):
@@ -168,7 +167,7 @@ def test_a_failure_between_writes_loses_and_repeats_nothing(spark, tmp_path, out
 
     job = FeedKeywords(spark, output, **lookups)
     assert_rows(job.run(source).select("post_id", "word"), [(5, "a"), (5, "b"), (6, "c")])
-    assert_rows(job.marks(), [("s1", 6)])
+    assert_rows(job.marks().select("site", "mark"), [("s1", 6)])
     assert_rows(job.quarantine.read().select("line_id", "reason"), [(2, "bad_id")])
     sent = [f"Data transfer - word: {word}, num: {post}" for post, word in [(5, "a"), (5, "b"), (6, "c")]]
     raised = ["-- Setting Max Number: 5", "-- Setting Max Number: 6"]
@@ -246,6 +245,16 @@ def test_the_report_is_shown_in_order_as_windows_close(spark, tmp_path):
     assert_same_table(report, run_sql(trending_sql.TRENDING_REPORT, folder))
 
 
+def test_a_stream_and_a_backfill_agree_on_other_windows(spark, tmp_path):
+    folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a #b #b"), tweet(2, 7, "#a #a"), tweet(3, 40, "#c")])
+    options = {"lengths": [15], "slide": 5, "top": 1}
+    leaders = {5: ("#b", 2, 2), 10: ("#a", 3, 2), 15: ("#a", 3, 2), 20: ("#a", 2, 1)}
+    leaders |= dict.fromkeys([45, 50, 55], ("#c", 1, 1))
+    expected = [(15, at(second), 1, *leader) for second, leader in leaders.items()]
+    assert_rows(trending.trending_hashtags(spark, folder, **options), expected)
+    assert_rows(trending.trending_hashtags_stream(spark, folder, **options), expected)
+
+
 def test_an_echo_is_found_whichever_side_comes_first(spark, tmp_path, output, lookups):
     def run():
         job = KeywordEchoes(spark, output, stop_words=lookups["stop_words"])

@@ -5,12 +5,15 @@ Every public function of the job modules is a command, and its parameters are th
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from wordtide.jobs import forum, index, keywords, learning, messages, pages, polls, tags, trending
 from wordtide.session import build_session
+from wordtide.settings import TABLE_FORMAT, TABLE_PATH
+from wordtide.sources.schemas import SCHEMAS
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -27,6 +30,9 @@ _OPTIONS = {
     "stop_list": {"metavar": "FILE", "help": "stop words, one per line, or 'korean' (default: the input's table)"},
     "index_url": {"metavar": "URL", "help": "the search service to post documents to"},
     "limit": {"type": int, "help": "shed all tokens or tags of a batch beyond this many (default: %(default)s)"},
+    "lengths": {"nargs": "+", "type": int, "metavar": "SECONDS", "help": "the window lengths (default: %(default)s)"},
+    "slide": {"type": int, "metavar": "SECONDS", "help": "the step from window to window (default: %(default)s)"},
+    "top": {"type": int, "metavar": "N", "help": "how many tags a leaderboard shows (default: %(default)s)"},
     "model": {"metavar": "FOLDER", "help": "a saved topic model"},
     "host": {"help": "the host that serves feed lines"},
     "port": {"type": int, "help": "its port"},
@@ -48,9 +54,22 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder of input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="the folder to write to")
+        command.add_argument(
+            "--table",
+            nargs=3,
+            action="append",
+            default=[],
+            metavar=("NAME", "FORMAT", "PATH"),
+            help="read an input table from elsewhere, as parquet, orc, json or files",
+        )
         for option in options_of(job):
             need = {"required": True} if option in required_options(job) else {"default": option.default}
             command.add_argument(f"--{option.name.replace('_', '-')}", **need, **_OPTIONS[option.name])
@@ -59,10 +78,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. The result of a job that keeps no tables of its own is written to a new Parquet folder."""
-    options = vars(build_parser().parse_args(argv))
-    name, data_dir, output = options.pop("job"), options.pop("input"), options.pop("output")
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    name, data_dir, output, tables = (options.pop(key) for key in ("job", "input", "output", "table"))
+    if unknown := {table for table, _, _ in tables} - set(SCHEMAS):
+        parser.error(f"no such input table: {', '.join(sorted(unknown))}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wordtide").setLevel(logging.INFO)
+
+    spark = build_session(f"wordtide {name}").newSession()
+    for table, file_format, path in tables:
+        spark.conf.set(TABLE_FORMAT.format(table), file_format)
+        spark.conf.set(TABLE_PATH.format(table), path)
     job = JOBS[name]
-    spark = build_session(f"wordtide {name}")
     if "output" in inspect.signature(job).parameters:
         job(spark, data_dir, output=output, **options)
     else:

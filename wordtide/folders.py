@@ -19,6 +19,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def create(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")

@@ -29,8 +29,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def stamp(time: Column | str, pattern: str, zone: str = "UTC") -> Column:
-    """Format a time in a given zone, which ``date_format`` cannot do: it always uses the session's."""
-    return F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": zone})
+    """Format a time in a given zone. ``date_format`` is twice as fast, but knows only the session's."""
+    in_any_zone = F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": zone})
+    return F.when(F.current_timezone().isin(zone, f"Etc/{zone}"), F.date_format(time, pattern)).otherwise(in_any_zone)
 
 
 def parse_time(text: Column, shape: str, pattern: str) -> Column:

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_WORD = r"[^\p{L}\p{Nd}_]+"
+_WORD_CHARACTERS = r"\p{L}\p{Nd}_"
 
 
 def is_tag(piece: Column) -> Column:
@@ -23,7 +23,7 @@ def tag_word(tag: Column | str) -> Column:
 
 def search_tokens(text: Column | str) -> Column:
     """The lower-cased runs of letters, digits and underscores that track terms are compared with."""
-    return F.split(F.lower(text), _NOT_WORD)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
 
 
 def search_term(term: Column | str) -> Column:
@@ -33,7 +33,7 @@ def search_term(term: Column | str) -> Column:
 
 def bare_word(text: Column | str) -> Column:
     """A text in lower case, with only its letters, digits and underscores."""
-    return F.regexp_replace(F.lower(text), _NOT_WORD, "")
+    return F.regexp_replace(F.lower(text), f"[^{_WORD_CHARACTERS}]+", "")
 
 
 def fold_tag(tag: Column | str) -> Column:

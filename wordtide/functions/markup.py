@@ -19,6 +19,9 @@ SUBJECT = "subject"
 MARKER = "marker"
 LAYOUTS = (SUBJECT, MARKER)
 
+# The cell's opening tag, and the link's up to the end of its "&amp;".
+_BEFORE_SUBJECT_ID = r"\A[^>]*+>[^>;]*+;"
+
 
 @dataclass(frozen=True)
 class Markup:
@@ -44,7 +47,7 @@ class Markup:
 
     def marker_id(self, line: Column) -> Column:
         """The id of a marker line, as text."""
-        return F.replace(_piece(line, "&", 1), F.lit(self.id_parameter))
+        return F.replace(F.regexp_extract(line, "&([^&]*)", 1), F.lit(self.id_parameter))
 
     def strip(self, line: Column) -> Column:
         """A title line without its bold tags. Indentation, entities and other tags stay."""
@@ -54,21 +57,25 @@ class Markup:
 MARKUP = Markup()
 
 
-def page_lines(html: Column | str) -> Column:
+def page_lines(html: Column) -> Column:
     """A page's lines, split at LF or CRLF. Splitting at a single character spares the regex engine."""
-    return F.split(F.replace(html, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(F.when(html.contains("\r"), F.replace(html, F.lit("\r\n"), F.lit("\n"))).otherwise(html), "\n")
+
+
+def is_whole_subject(line: Column) -> Column:
+    """Whether a subject line has a place for an id, and a title after it."""
+    return line.rlike(rf"{_BEFORE_SUBJECT_ID}[^>]*+>")
 
 
 def subject_id(line: Column) -> Column:
-    """The id of a subject line, as text: what stands between ``;no=`` and the link's closing quote."""
-    parameter = _piece(_piece(line, ">", 1), ";", 1)
-    return F.substring(parameter, len("no=") + 1, F.length(parameter) - len('no="'))
+    """The id of a whole subject line, as text: what stands between ``;no=`` and the link's closing quote."""
+    return F.regexp_extract(line, rf"{_BEFORE_SUBJECT_ID}[^>;]{{3}}([^>;]*)[^>;](?:;[^>]*+)?>", 1)
 
 
 def subject_title(line: Column) -> Column:
-    """The link text of a subject line. A raw ``>`` in a title cuts it short."""
-    text = _piece(line, ">", 2)
-    return F.left(text, F.length(text) - len("</a"))
+    """The link text of a subject line, or null if the line ends before it. A raw ``>`` cuts a title short."""
+    text = F.substring_index(F.substring_index(line, ">", 3), ">", -1)
+    return F.when(F.substring_index(line, ">", 2) != line, F.left(text, F.length(text) - len("</a")))
 
 
 def post_number(text: Column) -> Column:
@@ -79,7 +86,3 @@ def post_number(text: Column) -> Column:
 def page_title(html: Column | str) -> Column:
     """The text of a web page's first title element; empty if there is none."""
     return F.regexp_extract(html, r"(?s)\A(?>.*?<title>)(.*?)</title>", 1)
-
-
-def _piece(text: Column, separator: str, index: int) -> Column:
-    return F.get(F.split(text, separator, index + 2), index)

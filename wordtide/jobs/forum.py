@@ -9,11 +9,11 @@ from wordtide.functions.words import NOISE
 from wordtide.operators.documents import KEYWORD_KEYS, keyword_documents
 from wordtide.operators.keywords import judged_tokens
 from wordtide.operators.load_limits import LOAD_LIMIT, admit_capped
-from wordtide.operators.marks import admit, raised_marks
-from wordtide.operators.pages import LINE_KEYS, accepted, parse_pages, rejected
+from wordtide.operators.marks import admit, admit_sifted, raised_marks
+from wordtide.operators.pages import LINE_KEYS, accepted, distinct_lines, first_lines, parse_pages, rejected
 from wordtide.operators.posts import POST, first_sightings
 from wordtide.plans import forum as plans
-from wordtide.scratch import cached, new_folder
+from wordtide.scratch import materialize, new_folder
 from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
 from wordtide.sinks.tables import KeyedTable, append_missing, upsert
@@ -35,20 +35,23 @@ def forum_keywords_from_pages(
 ) -> DataFrame:
     """Backfill the keyword index from stored page snapshots.
 
-    Writes the documents to ``keywords``, each board's final mark to ``marks`` and bad lines to ``quarantine``.
+    Returns ``site, post_id, word, poll_id, stamp, doc``: a JSON document for each keyword of each new post, stamped
+    with the time of the poll that admitted it. Writes these to ``keywords``, each board's final mark to ``marks`` and
+    bad lines to ``quarantine``.
     """
     output = output or new_folder(spark)
-    with cached(parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"))) as parsed:
-        posts = accepted(parsed)
-        admitted = admit(posts) if limit is None else admit_capped(posts, limit)
-        found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise)
-        marks = raised_marks(posts if limit is None else admitted)
-        index, _, _ = together(
-            spark,
-            lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
-            lambda: append_missing(rejected(parsed), f"{output}/quarantine", LINE_KEYS),
-            lambda: upsert(marks, f"{output}/marks", ["site"]),
-        )
+    parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"))
+    lines = materialize(first_lines(parsed) if limit is None else distinct_lines(parsed))
+    posts = accepted(lines)
+    admitted = admit_sifted(posts) if limit is None else admit_capped(posts, limit)
+    found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise)
+    marks = raised_marks(posts if limit is None else admitted)
+    index, _, _ = together(
+        spark,
+        lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
+        lambda: append_missing(rejected(lines), f"{output}/quarantine", LINE_KEYS),
+        lambda: upsert(marks, f"{output}/marks", ["site"]),
+    )
     publish(index, KEYWORDS, KEYWORD_KEYS, http_courier(index_url))
     return index
 
@@ -56,8 +59,8 @@ def forum_keywords_from_pages(
 def forum_keywords_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the listed posts that lie beyond the marks saved by an earlier run, or by this job.
 
-    Keywords are written before marks. After a failure in between, the next run finds the same keywords,
-    adds none of them twice, and raises the marks.
+    Returns the table ``keywords``: ``site, post_id, word, poll_id``. It is written before the table ``marks``, so
+    after a failure in between the next run finds the same keywords, adds none of them twice, and raises the marks.
     """
     output = output or new_folder(spark)
     listings, saved, stop_words = read_tables(spark, data_dir, "listings", "saved_marks", "stop_words")
@@ -70,11 +73,24 @@ def forum_keywords_resume(spark: SparkSession, data_dir: str, output: str | None
 
 
 def capped_forum_keywords(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:
-    """The forum job under its load limit: only a poll's first new tokens are indexed and raise the mark."""
+    """The forum job under its load limit: only a poll's first new tokens are indexed and raise the mark.
+
+    Returns ``site, post_id, word, poll_id``. Blanks, stop words and repeats use up the limit too. A post that was cut
+    off gets another chance in later polls for as long as its id is above the mark.
+    """
     listings, stop_words = read_tables(spark, data_dir, "listings", "stop_words")
     return plans.admitted_keywords(admit_capped(listings, limit), stop_words)
 
 
+def load_limit_loss(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:
+    """Show what the load limit costs each board, to decide whether to run with it.
+
+    Returns per ``site`` with any keyword the ``n_keywords`` indexed without a limit, the ``n_lost`` of them under it,
+    and the ``n_gained`` that come only with it, from late posts that a lagging mark lets in.
+    """
+    return plans.limit_losses(*read_tables(spark, data_dir, "listings", "stop_words"), limit)
+
+
 def forum_keywords_raw_stream(
     spark: SparkSession,
     data_dir: str,
@@ -86,7 +102,11 @@ def forum_keywords_raw_stream(
     limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
-    """Index the keywords of new posts from a stream of undecoded page snapshots."""
+    """Index the keywords of new posts from a stream of undecoded page snapshots.
+
+    Returns the table ``keywords``, as for ``forum_keywords_from_pages``. Bad lines and pages of unknown charset go to
+    ``quarantine``, and every word sent and mark raised to ``audit``.
+    """
     indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
     job = RawPageKeywords(spark, output, checkpoint, **indexing)
     return job.run(stream_table(spark, data_dir, "raw_pages"), live=live)
@@ -103,7 +123,12 @@ def forum_keywords_feed_stream(
     limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
-    """Index the keywords of new posts from the stored line feed, in 3-second spans of arrival time."""
+    """Index the keywords of new posts from the stored line feed, in 3-second spans of arrival time.
+
+    Returns ``site, post_id, word, stamp, doc`` from the table ``keywords``, stamped with the end of the span. Each
+    span counts as a poll, so a page whose lines fall into two spans can lose posts. Bad lines go to ``quarantine``,
+    and every word sent and mark raised to ``audit``.
+    """
     indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
     job = FeedKeywords(spark, output, checkpoint, **indexing)
     return job.run(stream_table(spark, data_dir, "feed_lines"), live=live).drop("poll_id")
@@ -122,7 +147,8 @@ def socket_keywords(
 ) -> DataFrame:
     """Index the keywords of new posts from feed lines on a socket, every 3 seconds until stopped.
 
-    A socket cannot be read again, so every start takes a new checkpoint. The marks carry over in ``output``.
+    Writes the same tables as ``forum_keywords_feed_stream``, stamped by the clock. A socket cannot be read again, so
+    every start takes a new checkpoint. The marks carry over in ``output``.
     """
     indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
     job = LiveFeedKeywords(spark, output, new_folder(spark), **indexing)
@@ -132,29 +158,47 @@ def socket_keywords(
 def first_seen_words_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Emit each keyword of each post once, without the mark, so that edits and late posts count too."""
+    """Emit each keyword of each post once, without the mark, so that edits and late posts count too.
+
+    Returns the table ``words``: ``site, post_id, word``, and the first ``poll_id`` that gave the post this word.
+    """
     job = FirstSeenWords(spark, output, checkpoint, stop_words=read_table(spark, data_dir, "stop_words"))
     return job.run(stream_table(spark, data_dir, "listings"), live=live)
 
 
 def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what cleaning makes of every token of every post: a keyword, a blank or a stop word."""
+    """Show what cleaning makes of every token of every post: a keyword, a blank or a stop word.
+
+    Returns ``site, post_id, pos, token, word, verdict`` for each post's first title. ``word`` is the token without
+    its noise, and ``verdict`` is kept, blank or stop.
+    """
     listings, stop_words = read_tables(spark, data_dir, "listings", "stop_words")
     return judged_tokens(first_sightings(listings).select(*POST, "title"), stop_words)
 
 
 def keyword_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the forum job per board, from listed rows down to keywords."""
+    """Reconcile the forum job per board, from listed rows down to keywords.
+
+    Returns per ``site`` its ``n_rows``, the ``n_admitted`` of them, and their ``n_tokens``, which is the sum of
+    ``n_blank``, ``n_stop``, ``n_repeats`` and ``n_keywords``. Copies of a row count once.
+    """
     return plans.funnel(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
 def web_page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract keywords from the titles of ordinary web pages."""
+    """Extract keywords from the titles of ordinary web pages.
+
+    Returns ``page_id, word, url``, and as ``n`` how often the page's title element has the word.
+    """
     return plans.page_title_keywords(*read_tables(spark, data_dir, "pages", "stop_words"))
 
 
 def audit_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Record in the table ``audit`` every word sent to either index and every rise of a board's mark."""
+    """Record in the table ``audit`` every word sent to either index and every rise of a board's mark.
+
+    Returns ``kind, site, source_id, line``. The kind is keyword, mark or hashtag, and the source is the admitting
+    poll or the message. A rerun adds nothing.
+    """
     events = plans.audit_events(*read_tables(spark, data_dir, "listings", "tweets", "stop_words"))
     return append_missing(events, f"{output or new_folder(spark)}/audit")
 

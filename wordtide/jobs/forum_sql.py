@@ -47,6 +47,13 @@ run AS (
 SELECT DISTINCT site, t.post_id AS post_id, t.word AS word, poll_id
 FROM (SELECT site, poll_id, unnest(taken) AS t FROM run) WHERE t.verdict = 'kept'"""
 
+LOAD_LIMIT_LOSS = f"""
+WITH {admitted_from("listings")}, {keywords_from("admitted")},
+free AS (SELECT DISTINCT site, post_id, word, poll_id FROM keywords)
+SELECT site, count(free.poll_id) AS n_keywords, count(*) - count(capped.poll_id) AS n_lost,
+       count(*) - count(free.poll_id) AS n_gained
+FROM free FULL JOIN ({CAPPED_FORUM_KEYWORDS}) capped USING (site, post_id, word) GROUP BY site"""
+
 FIRST_SEEN_WORDS_STREAM = f"""
 WITH {keywords_from("listings")}
 SELECT site, post_id, word, min(poll_id) AS poll_id FROM keywords WHERE post_id > 0 GROUP BY ALL"""

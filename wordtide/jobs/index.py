@@ -19,7 +19,10 @@ _WORKING_COPY = "doc_id long, site string, post_id long, word string, sent_at ti
 
 
 def index_document_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite unescaped documents as valid JSON, one folder per index. Unreadable ones go to ``quarantine``."""
+    """Rewrite unescaped documents as valid JSON, one folder per index. Unreadable ones go to ``quarantine``.
+
+    Returns ``doc_id, index_name, site, ok`` for every document, and if it is ok ``sent_at, word, post_id, doc``.
+    """
     output = output or new_folder(spark)
     index_docs = read_table(spark, data_dir, "index_docs")
     repaired = materialize(plans.repair(index_docs))
@@ -33,7 +36,9 @@ def index_document_repair(spark: SparkSession, data_dir: str, output: str | None
 def keyword_index_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the keywords of all listed posts into the table ``index``, without doubling what it holds.
 
-    The first run loads that table from the stored documents, setting aside those that it cannot use.
+    Returns ``site, post_id, word``, the earliest time as ``indexed_at``, and an ``action``: inserted, matched or
+    kept. The first run loads the table from the stored documents, and puts those that it cannot use in
+    ``quarantine``.
     """
     output = output or new_folder(spark)
     index_docs, listings, stop_words = read_tables(spark, data_dir, "index_docs", "listings", "stop_words")
@@ -49,7 +54,11 @@ def keyword_index_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def index_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rid a working copy of the keyword index of stop words and repeats, noting each in ``removed``."""
+    """Rid a working copy of the keyword index of stop words and repeats, noting each in ``removed``.
+
+    Returns the table ``index``: ``doc_id, site, post_id, word, sent_at`` of each earliest document, and the
+    ``copies`` that it stands for. A failure leaves the old or the new table whole.
+    """
     output = output or new_folder(spark)
     index_docs, stop_words = read_tables(spark, data_dir, "index_docs", "stop_words")
     index = KeyedTable(spark, f"{output}/index", _WORKING_COPY)
@@ -63,7 +72,11 @@ def index_compaction(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def index_bulk_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Deliver the stored documents in bulk to a stand-in receiver, and account for each by what it holds."""
+    """Deliver the stored documents in bulk to a stand-in receiver, and account for each by what it holds.
+
+    Returns ``doc_id, index_name, outcome, received_body, request_id``. A document is delivered, or else invalid or
+    missing and kept in ``dead_letters``. Requests hold up to 500 documents, and are retried or fail the job.
+    """
     output = output or new_folder(spark)
     receiver = FolderIndex(spark, f"{output}/receiver")
     outcomes = deliver(read_table(spark, data_dir, "index_docs"), Courier(receiver.transport), output)
@@ -74,11 +87,17 @@ def index_bulk_delivery(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def http_index_delivery(spark: SparkSession, data_dir: str, index_url: str, output: str | None = None) -> DataFrame:
-    """Post the stored documents in bulk to a running search service."""
+    """Post the stored documents in bulk to a running search service.
+
+    Returns ``doc_id, index_name, outcome``, as for ``index_bulk_delivery``. A rerun sends only what has no receipt.
+    """
     courier = Courier(HttpTransport(index_url))
     return deliver(read_table(spark, data_dir, "index_docs"), courier, output or new_folder(spark))
 
 
 def index_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most indexed words per index and five minutes."""
+    """The ten most indexed words per index and five minutes.
+
+    Returns ``index_name, bucket_start, rank, word, n``, and as ``bucket_n`` all documents of those five minutes.
+    """
     return plans.top_words(read_table(spark, data_dir, "index_docs"))

@@ -1,7 +1,10 @@
 """The issues that forum keywords point to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.functions.words import NOISE
 from wordtide.plans import keywords as plans
 from wordtide.sources.tables import read_table, read_tables, stream_table
 from wordtide.streaming.echo import KeywordEchoes
@@ -11,49 +14,91 @@ from wordtide.streaming.forum import TrendingKeywords
 def trending_keywords_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep the current issues in view: the ten keywords in most new posts of the last ten minutes."""
+    """Keep the current issues in view: the ten keywords in most new posts of the last ten minutes.
+
+    Returns ``window_end, rank, word, n_posts`` for every minute, from the table ``leaderboard``. A poll that is
+    stored late updates the windows that it belongs to.
+    """
     job = TrendingKeywords(spark, output, checkpoint, stop_words=read_table(spark, data_dir, "stop_words"))
     return job.run(stream_table(spark, data_dir, "listings"), live=live)
 
 
 def emerging_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot keywords whose share of posts in ten minutes is twice their share in the hour before."""
+    """Spot keywords whose share of posts in ten minutes is twice their share in the hour before.
+
+    Returns ``bucket_start, word``, its ``n`` posts (at least three) of the bucket's ``total``, and the same for the
+    hour before as ``base_n, base_total``.
+    """
     return plans.emerging(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
 def board_distinctive_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten keywords that best set each board apart from the others."""
+    """The ten keywords that best set each board apart from the others.
+
+    Returns ``site, rank, word``, the board's ``n_posts`` with it, the ``n_sites`` that have it, and its TF-IDF
+    ``score``.
+    """
     return plans.distinctive(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
 def keyword_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the two-word phrases, such as names, that splitting at spaces tears apart."""
+    """Find the two-word phrases, such as names, that splitting at spaces tears apart.
+
+    Returns ``first_word, second_word``, the ``n_posts`` (at least two) in which they stand side by side, and as
+    ``lift`` how many times more that is than by chance.
+    """
     return plans.phrases(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
 def keyword_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank keywords by how central they are among the words that they share titles with."""
+    """Rank keywords by how central they are among the words that they share titles with.
+
+    Returns each ``word``, the ``strength`` of its links, and its ``score`` after 20 steps of PageRank. Scores average
+    1.
+    """
     return plans.centrality(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
 def stop_list_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stop list against real titles: what works, what never matches and what is worth adding."""
+    """Check the stop list against real titles: what works, what never matches and what is worth adding.
+
+    Returns ``word, verdict, n_posts, n_sites``. A listed word is active or unused. Another is a candidate if it is in
+    one post of a hundred and on half of the boards.
+    """
     return plans.stop_list_verdicts(*read_tables(spark, data_dir, "listings", "stop_words"))
 
 
+def noise_review(spark: SparkSession, data_dir: str, noise: Sequence[str] = NOISE) -> DataFrame:
+    """Check the noise list against real titles: how much each mark cleans, and which words it damages.
+
+    Returns each ``mark`` that occurs, the ``n_altered`` tokens, the ``n_spliced`` in which deleting it joins two
+    parts of a word, as ``3.5`` becomes ``35``, and the commonest five of those as ``examples``.
+    """
+    return plans.noise_effects(read_table(spark, data_dir, "listings"), noise)
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the posts with every watch list at once, for each list's twenty best."""
+    """Search the posts with every watch list at once, for each list's twenty best.
+
+    Returns ``list_name, rank, site, post_id, n_terms, seen_at``: most terms first, and among those the newest.
+    """
     return plans.search(*read_tables(spark, data_dir, "listings", "stop_words", "track_terms"))
 
 
 def cross_source_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the issues that live both on the forums and as hashtags, and which side had them first."""
+    """Find the issues that live both on the forums and as hashtags, and which side had them first.
+
+    Returns ``word, n_posts, n_tags, first_post_at, first_tag_at``, and the ``leader``: forum, hashtag or tie.
+    """
     return plans.shared_with_hashtags(*read_tables(spark, data_dir, "listings", "tweets", "stop_words"))
 
 
 def cross_source_echo_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Count how often each keyword of a new post is used as a hashtag within a minute either way."""
+    """Count how often each keyword of a new post is used as a hashtag within a minute either way.
+
+    Returns the table ``echoes``: ``site, post_id, word, n``, whichever of the two streams runs ahead.
+    """
     job = KeywordEchoes(spark, output, checkpoint, stop_words=read_table(spark, data_dir, "stop_words"))
     return job.run(stream_table(spark, data_dir, "listings"), stream_table(spark, data_dir, "tweets"), live=live)

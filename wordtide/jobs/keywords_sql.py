@@ -1,6 +1,7 @@
 """The results of the keyword analyses in SQL."""
 
 from wordtide.jobs.common_sql import (
+    FIRST_SIGHTINGS,
     POST_KEYWORDS,
     TAG_OCCURRENCES,
     WATCH_LISTS,
@@ -81,6 +82,22 @@ WHERE verdict = 'active' OR (100 * n_posts >= (SELECT count(*) FROM posts)
 UNION ALL
 SELECT DISTINCT word, 'unused', 0, 0 FROM stop_words ANTI JOIN usage USING (word) WHERE word IS NOT NULL"""
 
+NOISE_REVIEW = rf"""
+WITH {FIRST_SIGHTINGS},
+noise AS (SELECT ['ㄷ', '有', '無', 'ㅠ', 'jpg', '?', 'ㅋ', '.'] AS marks),
+counts AS (SELECT token, count(*) AS n FROM (SELECT unnest(string_split(title, ' ')) AS token FROM posts) GROUP BY ALL),
+met AS (
+    SELECT token, n, marks[i] AS mark, marks[i:] AS later,
+           string_split(list_reduce([token] || marks[:i - 1], lambda t, m: replace(t, m, '')), marks[i]) AS parts
+    FROM counts, noise, range(1, 9) places(i)),
+altered AS (
+    SELECT *, list_bool_and([regexp_matches(list_reduce([part] || later, lambda t, m: replace(t, m, '')),
+                                            '[\p{{L}}\p{{Nd}}_]') FOR part IN [parts[1], parts[-1]]]) AS splices
+    FROM met WHERE len(parts) > 1)
+SELECT mark, sum(n)::BIGINT AS n_altered, sum(if(splices, n, 0))::BIGINT AS n_spliced,
+       array_to_string((list(token ORDER BY n DESC, token) FILTER (splices))[:5], ' ') AS examples
+FROM altered GROUP BY mark"""
+
 KEYWORD_SEARCH = f"""
 WITH {POST_KEYWORDS}, {WATCH_LISTS},
 hits AS (

@@ -19,7 +19,8 @@ HOLD_OUT_EVERY = 5
 def title_topic_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn topics from hand-labelled boards and give every post one, from its keywords alone.
 
-    Writes the table ``topics`` and a newly numbered folder in ``models``.
+    Returns the table ``topics``: ``site, post_id``, the board's ``topic``, whether the post was ``held_out`` of
+    training, and the topic ``predicted``. The model is saved as a newly numbered folder in ``models``.
     """
     output = output or new_folder(spark)
     listings, boards, stop_words = read_tables(spark, data_dir, "listings", "boards", "stop_words")
@@ -33,13 +34,19 @@ def title_topic_classifier(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def label_posts(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    """Give every post a topic with a saved model, without training again."""
+    """Give every post a topic with a saved model, without training again.
+
+    Returns ``site, post_id, predicted``.
+    """
     bags = topics.keyword_bags(*read_tables(spark, data_dir, "listings", "stop_words"))
     return topics.label(bags, PipelineModel.load(model)).drop("words")
 
 
 def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest three hashtags for every untagged or held-out message, so that it can be tied to trends."""
+    """Suggest three hashtags for every untagged or held-out message, so that it can be tied to trends.
+
+    Returns ``tweet_id, rank, held_out, tag``. Suggestions come from a message's words, never from its own tags.
+    """
     texts = suggestions.first_texts(read_table(spark, data_dir, "tweets"))
     held_out = F.col("tweet_id") % HOLD_OUT_EVERY == 0
     is_tagged = F.concat(F.lit(" "), "text").contains(" #")
@@ -50,12 +57,18 @@ def hashtag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each common hashtag one minute ahead through the last half hour, next to what happened."""
+    """Forecast each common hashtag one minute ahead through the last half hour, next to what happened.
+
+    Returns ``tag, minute_start, actual, forecast`` in deliveries per minute, for the tags that had 30 before then.
+    """
     return forecast.backtest(read_table(spark, data_dir, "tweets"))
 
 
 def title_issue_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the issues under discussion, and give each post its issue and that issue's keywords, if any."""
+    """Discover the issues under discussion, and give each post its issue and that issue's keywords, if any.
+
+    Returns ``site, post_id, issue, keywords``, and as ``evidence`` the weight of the issue's words in the title.
+    """
     listings, stop_words = read_tables(spark, data_dir, "listings", "stop_words")
     words = materialize(post_keywords(listings, stop_words))
     found = materialize(issues.discover(words))
@@ -65,7 +78,11 @@ def title_issue_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from their contexts which keywords and hashtags can be counted under a commoner one."""
+    """Learn from their contexts which keywords and hashtags can be counted under a commoner one.
+
+    Returns ``term, rank, synonym, similarity, same_stem`` for the terms in at least ten texts. The search is
+    approximate, and gives up to three synonyms per term.
+    """
     listings, tweets, stop_words = read_tables(spark, data_dir, "listings", "tweets", "stop_words")
     texts = suggestions.first_texts(tweets).select("text").union(first_sightings(listings).select("title"))
-    return synonyms.synonyms(materialize(synonyms.context_weights(materialize(texts), stop_words)))
+    return synonyms.synonyms(materialize(synonyms.context_weights(texts, stop_words)))

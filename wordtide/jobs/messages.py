@@ -22,7 +22,11 @@ _ARCHIVE = f"{SCHEMAS['tweets']}, action string, line_id long"
 
 
 def tweet_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land raw JSON lines in the table ``messages``, passing over notices and quarantining bad lines."""
+    """Land raw JSON lines in the table ``messages``, passing over notices and quarantining bad lines.
+
+    Returns every ``line_id`` with its ``outcome`` (message, notice or rejected), and for a message its ``tweet_id,
+    ts, user_id, lang, text``. The table ``quarantine`` has each rejected line's text and reason.
+    """
     output = output or new_folder(spark)
     lines = read_table(spark, data_dir, "tweet_lines")
     parsed = materialize(plans.parse_lines(lines))
@@ -33,7 +37,11 @@ def tweet_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def tweet_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert landed lines into the table ``archive``, which holds the latest delivery of every message."""
+    """Upsert landed lines into the table ``archive``, which holds the latest delivery of every message.
+
+    Returns the archive: the columns of ``tweets``, from which the first run loads it, and an ``action`` that says
+    whether the lines have since inserted, updated or kept the message.
+    """
     tweets, lines = read_tables(spark, data_dir, "tweets", "tweet_lines")
     archive = KeyedTable(spark, f"{output or new_folder(spark)}/archive", _ARCHIVE, ["tweet_id"])
     if archive.is_new:
@@ -50,7 +58,11 @@ def hashtag_feed(
     limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
-    """Backfill the hashtag index: a line of JSON per hashtag in the messages that have one of the terms."""
+    """Backfill the hashtag index: a line of JSON per hashtag in the messages that have one of the terms.
+
+    Returns ``tweet_id, pos, word, stamp, doc``, stamped with the message's arrival; a message that was delivered
+    twice counts twice. The documents go to the text table ``hashtags``, to which a rerun adds nothing.
+    """
     tweets = track(read_table(spark, data_dir, "tweets"), terms)
     documents = hashtag_documents(cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit))
     index = AppendTable(spark, f"{output or new_folder(spark)}/{HASHTAGS.name}", TEXT_LINES, "text")
@@ -69,27 +81,64 @@ def hashtag_feed_stream(
     limit: int | None = None,
     index_url: str | None = None,
 ) -> DataFrame:
-    """Index the hashtags of tracked messages as they arrive. The terms default to those of all watch lists."""
+    """Index the hashtags of tracked messages as they arrive. The terms default to those of all watch lists.
+
+    Returns the table ``hashtags``: ``tweet_id, pos, word, stamp, doc``. Each position of a message is indexed once,
+    from its first delivery, so that redeliveries and restarts are harmless.
+    """
     tweets = track(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
     job = HashtagFeed(spark, output, checkpoint, limit=limit, courier=http_courier(index_url))
     return job.run(tweets, live=live)
 
 
 def capped_hashtag_batches(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:
-    """The hashtag job under its load limit: the first tags of each 10-second batch, and how many were shed."""
+    """The hashtag job under its load limit: the first tags of each 10-second batch, and how many were shed.
+
+    Returns ``batch_start, seq, tweet_id, pos, tag, n_dropped``, numbered in order of arrival.
+    """
     return plans.capped_batches(read_table(spark, data_dir, "tweets"), limit)
 
 
 def tracked_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the messages that mention each watch list's terms."""
+    """Find the messages that mention each watch list's terms.
+
+    Returns ``list_name, tweet_id``, the matching ``terms`` joined by spaces, and the message's ``first_received``
+    with a match.
+    """
     return plans.tracked(*read_tables(spark, data_dir, "tweets", "track_terms"))
 
 
+def track_term_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the watch lists against real messages: which terms work, add nothing or can never match.
+
+    Returns ``list_name, term, verdict``, the ``n_messages`` that the term matches, and the ``n_only`` that no other
+    term of its list does. A term is active, redundant if that number is 0, unused if it matches nothing, or unusable
+    if it is not a single word.
+    """
+    return plans.term_verdicts(*read_tables(spark, data_dir, "tweets", "track_terms"))
+
+
+def stream_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the times when no message arrived for over a minute, and tell stalled delivery from real quiet.
+
+    Returns the arrivals around each gap as ``gap_start, gap_end``, and the ``n_written`` deliveries whose time of
+    writing lies inside it. Many of those mean that messages were held up.
+    """
+    return plans.silences(read_table(spark, data_dir, "tweets"))
+
+
 def lateness_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each allowed lateness would lose, to choose how long windows stay open."""
+    """Show what each allowed lateness would lose, to choose how long windows stay open.
+
+    Returns for each ``allowance_s`` the ``n_rows`` with a time of writing, the ``n_late`` that were written longer
+    than that before the newest message to arrive ahead of them, and their ``n_late_tags``.
+    """
     return plans.loss_by_allowance(read_table(spark, data_dir, "tweets"))
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the delivery delay per ten minutes, to see how far the stream runs behind."""
+    """Estimate percentiles of the delivery delay per ten minutes, to see how far the stream runs behind.
+
+    Returns ``bucket_start, n, p50, p95, p99, max_delay`` by time of arrival, with delays in seconds.
+    """
     return plans.delay_percentiles(read_table(spark, data_dir, "tweets"))

@@ -67,6 +67,23 @@ SELECT list_name, tweet_id, string_agg(DISTINCT term, ' ' ORDER BY term) AS term
        {utc("min(received_at)")} AS first_received
 FROM tweets JOIN matching_texts USING (text) GROUP BY list_name, tweet_id"""
 
+TRACK_TERM_REVIEW = rf"""
+WITH {MATCHING_TEXTS},
+hits AS (
+    SELECT *, count(*) OVER (PARTITION BY list_name, tweet_id) = 1 AS alone
+    FROM (SELECT DISTINCT list_name, term, tweet_id FROM tweets JOIN matching_texts USING (text)))
+SELECT list_name, term,
+       CASE WHEN NOT regexp_full_match(term, '[\p{{L}}\p{{Nd}}_]+') THEN 'unusable'
+            WHEN count(tweet_id) = 0 THEN 'unused' WHEN bool_or(alone) THEN 'active' ELSE 'redundant' END AS verdict,
+       count(tweet_id) AS n_messages, count(*) FILTER (alone) AS n_only
+FROM watch_lists LEFT JOIN hits USING (list_name, term) WHERE term IS NOT NULL GROUP BY list_name, term"""
+
+STREAM_SILENCES = f"""
+WITH gaps AS (SELECT received_at AS since, lead(received_at) OVER (ORDER BY received_at) AS until FROM tweets)
+SELECT {utc("since")} AS gap_start, {utc("until")} AS gap_end,
+       (SELECT count(*) FROM tweets WHERE since < ts AND ts < until) AS n_written
+FROM gaps WHERE epoch_us(until) - epoch_us(since) > 60000000"""
+
 LATENESS_LOSS = """
 WITH lags AS (
     SELECT max(epoch_us(ts)) OVER (

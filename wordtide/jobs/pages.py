@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.markup import LAYOUTS, MARKER, SUBJECT
 from wordtide.operators.feed import parse_feed, to_feed
-from wordtide.operators.pages import LINE_KEYS, accepted, decode_pages, parse_pages, rejected
+from wordtide.operators.pages import LINE_KEYS, accepted, decode_pages, distinct_lines, parse_pages, rejected
 from wordtide.plans import pages as plans
 from wordtide.scratch import cached, materialize, new_folder
 from wordtide.sinks.tables import append_missing, replace_lines
@@ -15,29 +15,48 @@ from wordtide.sources.tables import read_table, read_tables
 
 
 def page_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode stored page bytes into the table ``pages``, flagging those that are damaged or unreadable."""
+    """Decode stored page bytes into the table ``pages``, flagging those that are damaged or unreadable.
+
+    Returns ``poll_id, site, outcome, html``. The outcome is clean, damaged, unknown_charset or no_body. Bad bytes
+    become U+FFFD.
+    """
     pages = decode_pages(read_table(spark, data_dir, "raw_pages").dropDuplicates(["poll_id"]))
     decoded = pages.select("poll_id", "site", "outcome", "html")
     return append_missing(decoded, f"{output or new_folder(spark)}/pages", ["poll_id"])
 
 
 def subject_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the posts of boards that list each on one line, leaving out notices."""
+    """Extract the posts of boards that list each on one line, leaving out notices.
+
+    Returns and writes the same as ``board_posts``, for the subject layout.
+    """
     return _extract_posts(spark, data_dir, output, [SUBJECT])
 
 
 def paired_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the posts of boards that put a post's id and its title on different lines."""
+    """Extract the posts of boards that put a post's id and its title on different lines.
+
+    Returns and writes the same as ``board_posts``, for the marker layout. A marker takes the first title line before
+    the next marker, and ``line_no`` is that line's.
+    """
     return _extract_posts(spark, data_dir, output, [MARKER])
 
 
 def board_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract the posts of both layouts in one pass, as rows that every job on listings can take."""
+    """Extract the posts of both layouts in one pass, as rows that every job on listings can take.
+
+    Returns the table ``posts``: ``poll_id, line_no, site, fetched_at, post_id, title``. Copies of a poll count once.
+    Lines without a readable id go to ``quarantine`` with a reason.
+    """
     return _extract_posts(spark, data_dir, output, LAYOUTS)
 
 
 def pages_to_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn undecoded pages into one text feed of post lines, each tagged with its board."""
+    """Turn undecoded pages into one text feed of post lines, each tagged with its board.
+
+    Returns ``poll_id, line_no, site, line``. The lines are written in that order as the newest snapshot in the folder
+    ``feed``.
+    """
     raw_pages, boards = read_tables(spark, data_dir, "raw_pages", "boards")
     feed = materialize(to_feed(parse_pages(decode_pages(raw_pages), boards)).distinct())
     in_order = feed.repartitionByRange("poll_id").sortWithinPartitions(*LINE_KEYS)
@@ -46,7 +65,11 @@ def pages_to_feed(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def feed_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recover the post of every feed line. Posts go to the table ``posts``, other lines to ``quarantine``."""
+    """Recover the post of every feed line. Posts go to the table ``posts``, other lines to ``quarantine``.
+
+    Returns ``line_id, received_at, site, outcome, post_id, title`` for every line. The outcome is ok, rejected, or
+    unrouted if the line's tag names no board.
+    """
     output = output or new_folder(spark)
     parsed = materialize(parse_feed(*read_tables(spark, data_dir, "feed_lines", "boards")))
     is_post = F.col("reason").isNull()
@@ -56,17 +79,26 @@ def feed_posts(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def page_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per board and hour how polls and parsing fared, to catch outages and redesigns."""
+    """Show per board and hour how polls and parsing fared, to catch outages and redesigns.
+
+    Returns ``site, hour_start, n_polls``, of which ``n_failed`` got no answer, ``n_errors`` an error status and
+    ``n_empty`` an answer without posts, and the ``n_posts`` and ``n_rejected`` lines in them.
+    """
     return plans.parse_health(*read_tables(spark, data_dir, "board_pages", "boards"))
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a board went unseen for more than two polling periods."""
+    """Find the stretches in which a board went unseen for more than two polling periods.
+
+    Returns ``site, last_poll_id, gap_start, gap_end`` for the gaps between good polls, those with a 2xx status and a
+    page, and the ``n_bad`` polls inside each.
+    """
     return plans.outages(read_table(spark, data_dir, "board_pages"))
 
 
 def _extract_posts(spark: SparkSession, data_dir: str, output: str | None, layouts: Sequence[str]) -> DataFrame:
     output = output or new_folder(spark)
-    with cached(parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"), layouts)) as parsed:
-        append_missing(rejected(parsed), f"{output}/quarantine", LINE_KEYS)
-        return append_missing(accepted(parsed).distinct(), f"{output}/posts", LINE_KEYS)
+    parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"), layouts)
+    with cached(distinct_lines(parsed)) as lines:
+        append_missing(rejected(lines), f"{output}/quarantine", LINE_KEYS)
+        return append_missing(accepted(lines), f"{output}/posts", LINE_KEYS)

@@ -12,27 +12,55 @@ from wordtide.streaming.totals import PostCatalog
 
 
 def poll_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each board's high-water mark from poll to poll."""
+    """Trace each board's high-water mark from poll to poll.
+
+    Returns ``site, poll_id``, the poll's ``max_id``, the ``mark_before`` and ``mark_after`` it, and its ``n_new``
+    posts.
+    """
     return plans.mark_trace(read_table(spark, data_dir, "listings"))
 
 
 def poll_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each poll with the one before, to see whether a board is polled too often or too rarely."""
+    """Compare each poll with the one before, to see whether a board is polled too often or too rarely.
+
+    Returns ``site, poll_id, previous_poll_id, n_posts, n_entered, n_left, overflow``. Overflow means that the two
+    polls share no post, so that some may have passed unseen.
+    """
     return plans.turnover(read_table(spark, data_dir, "listings"))
 
 
 def skipped_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the posts that the high-water mark passed over, so that they can be backfilled."""
+    """List the posts that the high-water mark passed over, so that they can be backfilled.
+
+    Returns ``site, post_id``, the ``poll_id`` and ``title`` of the first sighting, the ``mark`` at that time, and as
+    ``blocked_since`` the first poll with a higher id.
+    """
     return plans.skipped(read_table(spark, data_dir, "listings"))
 
 
+def mark_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the posts that set a mark too far ahead, such as a pinned advert that silences its board.
+
+    Returns ``site, post_id``, the ``poll_id`` and ``title`` of the first sighting, the ``n_skipped`` posts that first
+    showed while this one was the mark, the ``highest_skipped`` id, and whether it still ``holds_mark``.
+    """
+    return plans.blockers(read_table(spark, data_dir, "listings"))
+
+
 def post_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of post ids that no poll showed."""
+    """Find the ranges of post ids that no poll showed.
+
+    Returns ``site, first_missing, last_missing, n_missing``, between each board's lowest and highest id.
+    """
     return plans.id_gaps(read_table(spark, data_dir, "listings"))
 
 
 def title_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every version of every post's title to the table ``history``."""
+    """Write every version of every post's title to the table ``history``.
+
+    Returns ``site, post_id, version, title, from_poll_id, until_poll_id, n_polls``. The current version has no end,
+    and a title that changes back is a new version.
+    """
     versions = plans.title_versions(read_table(spark, data_dir, "listings"))
     return upsert(versions, f"{output or new_folder(spark)}/history", POST)
 
@@ -40,12 +68,18 @@ def title_history(spark: SparkSession, data_dir: str, output: str | None = None)
 def new_posts_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Turn a stream of repeated polls into a table of new posts."""
+    """Turn a stream of repeated polls into a table of new posts.
+
+    Returns the table ``posts``: ``site, post_id, poll_id, fetched_at, title`` of each post that passed the mark.
+    """
     return NewPosts(spark, output, checkpoint).run(stream_table(spark, data_dir, "listings"), live=live)
 
 
 def post_catalog_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep a catalogue of all posts current from polls that may come late or twice."""
+    """Keep a catalogue of all posts current from polls that may come late or twice.
+
+    Returns the table ``catalog``: ``site, post_id, first_seen, last_seen, last_poll_id`` and the latest ``title``.
+    """
     return PostCatalog(spark, output, checkpoint).run(stream_table(spark, data_dir, "listings"), live=live)

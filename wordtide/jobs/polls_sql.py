@@ -28,6 +28,13 @@ SELECT p.site, p.post_id, p.poll_id, p.title, max(max_id) AS mark, min(e.poll_id
 FROM posts p JOIN polls e ON e.site = p.site AND e.poll_id < p.poll_id AND e.max_id > p.post_id
 GROUP BY ALL"""
 
+MARK_BLOCKERS = f"""
+WITH {FIRST_SIGHTINGS}
+SELECT p.site, p.post_id, p.poll_id, p.title, count(*) AS n_skipped, max(s.post_id) AS highest_skipped,
+       p.post_id = (SELECT max(post_id) FROM listings WHERE site = p.site) AS holds_mark
+FROM posts p JOIN ({SKIPPED_POSTS}) s ON s.site = p.site AND s.mark = p.post_id
+GROUP BY p.site, p.post_id, p.poll_id, p.title"""
+
 POST_ID_GAPS = """
 WITH ids AS (
     SELECT site, post_id, lead(post_id) OVER (PARTITION BY site ORDER BY post_id) AS next_id

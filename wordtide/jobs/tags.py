@@ -13,67 +13,110 @@ from wordtide.streaming.trending import TagWaves
 
 
 def running_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag's growth curve: its count per 10-second batch and its total so far."""
+    """Each hashtag's growth curve: its count per 10-second batch and its total so far.
+
+    Returns ``tag, batch_start, n, total`` by time of arrival, for the batches in which the tag occurs.
+    """
     return plans.growth_curves(read_table(spark, data_dir, "tweets"))
 
 
 def running_tag_totals_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep an all-time total per hashtag current."""
+    """Keep an all-time total per hashtag current.
+
+    Returns the table ``totals``: ``tag, total, last_received``. A batch that is replayed is not added twice.
+    """
     return TagTotals(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def tag_sessions_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Cut each hashtag's use into waves that are separated by more than a minute of silence."""
+    """Cut each hashtag's use into waves that are separated by more than a minute of silence.
+
+    Returns ``tag, first_at, last_at, n`` by time of arrival, from the tables ``closed`` and ``open``.
+    """
     return TagWaves(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def tag_count_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Maintain hashtag counts by minute, hour and day, loading one day of deliveries at a time."""
+    """Maintain hashtag counts by minute, hour and day, loading one day of deliveries at a time.
+
+    Returns the table ``counts``: ``grain, period_start, tag, n`` and the exact ``n_authors``. A late message is
+    folded into the periods of its writing, and repeating a load changes nothing.
+    """
     rollup = TagRollup(spark, output or new_folder(spark))
     rollup.load_all(read_table(spark, data_dir, "tweets"))
     return rollup.counts.read()
 
 
 def tag_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the spellings of a hashtag that differ only in case, punctuation or Unicode form."""
+    """Group the spellings of a hashtag that differ only in case, punctuation or Unicode form.
+
+    Returns each ``tag``, its ``folded`` form and its uses ``n``, with its group's uses ``group_n`` and commonest
+    spelling ``main_tag``.
+    """
     return plans.variants(read_table(spark, data_dir, "tweets"))
 
 
 def tag_decay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how hot each hashtag is now, with old uses fading instead of dropping out of a window."""
+    """Score how hot each hashtag is now, with old uses fading instead of dropping out of a window.
+
+    Returns ``tag, n, score``. A use counts half for every ten minutes between it and the latest arrival.
+    """
     return plans.decay_scores(read_table(spark, data_dir, "tweets"))
 
 
 def tag_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every hashtag: who used it first, when it peaked and when it was last seen."""
+    """Profile every hashtag: who used it first, when it peaked and when it was last seen.
+
+    Returns ``tag, n, first_ts, last_ts, first_tweet_id, first_user_id``, the ``n_minutes`` with a use, and the
+    busiest of them as ``peak_minute, peak_n``.
+    """
     return plans.lifecycles(read_table(spark, data_dir, "tweets"))
 
 
 def tag_flooders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find authors who push a hashtag on their own, so that manufactured trends can be discounted."""
+    """Find authors who push a hashtag on their own, so that manufactured trends can be discounted.
+
+    Returns ``minute_start, tag, user_id`` where the author's ``n`` uses are at least ten and more than half of the
+    minute's ``tag_n``, and the ``n_messages`` that they came in.
+    """
     return plans.flooders(read_table(spark, data_dir, "tweets"))
 
 
 def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate how many authors used each common hashtag. The hourly summaries stay in the table ``sketches``."""
+    """Estimate how many authors used each common hashtag. The hourly summaries stay in the table ``sketches``.
+
+    Returns ``tag, hour_start, n``, that hour's ``hour_authors`` and the ``total_authors`` until then, for the tags
+    with at least 20 uses. ``plans.tags.reach_between`` answers any other range of hours from the summaries.
+    """
     sketches = plans.author_sketches(read_table(spark, data_dir, "tweets"))
     return plans.reach(upsert(sketches, f"{output or new_folder(spark)}/sketches", ["tag", "hour_start"]))
 
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hashtag, the ten that are most often used with it."""
+    """For each hashtag, the ten that are most often used with it.
+
+    Returns ``tag, rank, other_tag``, the ``n_both`` messages that they share, which are at least two, and as ``lift``
+    how many times more that is than by chance.
+    """
     return tag_graph.related(read_table(spark, data_dir, "tweets"))
 
 
 def tag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group hashtags into stories: sets that are connected by frequent use together."""
+    """Group hashtags into stories: sets that are connected by frequent use together.
+
+    Two tags are linked if they share two messages and a tenth of those that have either. Returns each linked ``tag``,
+    its cluster's first tag as ``cluster_tag``, the ``cluster_size`` and its own ``n_links``.
+    """
     return tag_graph.clusters(read_table(spark, data_dir, "tweets"))
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bundles of two to four hashtags that keep appearing together, as in campaigns and spam."""
+    """Find bundles of two to four hashtags that keep appearing together, as in campaigns and spam.
+
+    Returns ``tags, set_size, n_messages`` for the sets in at least three messages and in one of 2,000 tagged ones.
+    """
     return tag_graph.bundles(read_table(spark, data_dir, "tweets"))

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.operators.tags import track
+from wordtide.operators.windows import Sliding
 from wordtide.plans import trending as plans
 from wordtide.plans.messages import landed_messages, parse_lines
+from wordtide.plans.trending import TOP, TRENDS
 from wordtide.scratch import materialize, new_folder
 from wordtide.sinks.tables import replace_lines, upsert
 from wordtide.sources.tables import read_table, read_tables, stream_table
@@ -16,10 +18,22 @@ from wordtide.streaming.trending import BurstAlerts, Trending, TrendingByEventTi
 
 
 def trending_hashtags(
-    spark: SparkSession, data_dir: str, output: str | None = None, terms: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    terms: Sequence[str] = (),
+    lengths: Sequence[int] = TRENDS.lengths,
+    slide: int = TRENDS.slide,
+    top: int = TOP,
 ) -> DataFrame:
-    """Backfill both top tens by time of writing into the table ``leaderboards``. A rerun replaces its windows."""
-    boards = plans.leaderboard(plans.tag_panes(track(read_table(spark, data_dir, "tweets"), terms), "ts"))
+    """Backfill both top tens by time of writing into the table ``leaderboards``. A rerun replaces its windows.
+
+    Returns ``length_s, window_end, rank, tag, n``, and as ``n_tags`` the distinct tags of the whole window. Every use
+    of a tag counts, and an empty window has no row.
+    """
+    sliding = Sliding(tuple(lengths), slide)
+    panes = plans.tag_panes(track(read_table(spark, data_dir, "tweets"), terms), "ts", sliding)
+    boards = plans.leaderboard(panes, sliding, top)
     return upsert(boards, f"{output or new_folder(spark)}/leaderboards", ["length_s", "window_end"])
 
 
@@ -30,24 +44,47 @@ def trending_hashtags_stream(
     checkpoint: str | None = None,
     live: bool = False,
     terms: Sequence[str] | None = None,
+    lengths: Sequence[int] = TRENDS.lengths,
+    slide: int = TRENDS.slide,
+    top: int = TOP,
 ) -> DataFrame:
-    """Both top tens of tracked messages as they arrive. The terms default to those of all watch lists."""
+    """Both top tens of tracked messages as they arrive. The terms default to those of all watch lists.
+
+    Returns the columns of ``trending_hashtags``, by time of arrival. A finished window is appended to the table
+    ``closed``; those that the end of the input leaves unfinished are in ``open``.
+    """
     tweets = track(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
-    return Trending(spark, output, checkpoint).run(tweets, live=live)
+    return Trending(spark, output, checkpoint, sliding=Sliding(tuple(lengths), slide), top=top).run(tweets, live=live)
 
 
 def trending_event_time_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Stream the 60-second top ten by time of writing, setting aside messages more than a minute off."""
-    return TrendingByEventTime(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
+    """Stream the 60-second top ten by time of writing, setting aside messages more than a minute off.
+
+    Returns ``window_end, rank, tag, n`` from the tables ``closed`` and ``open``. The messages that were set aside,
+    also those without a time of writing, are in ``untimely``.
+    """
+    job = TrendingByEventTime(spark, output, checkpoint)
+    return job.run(stream_table(spark, data_dir, "tweets"), live=live).drop("length_s")
 
 
 def trending_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, terms: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    terms: Sequence[str] = (),
+    lengths: Sequence[int] = TRENDS.lengths,
+    slide: int = TRENDS.slide,
+    top: int = TOP,
 ) -> DataFrame:
-    """Write the leaderboards of every step as a text report, in order of time and the longer window first."""
-    lines = materialize(plans.report(track(read_table(spark, data_dir, "tweets"), terms)))
+    """Write the leaderboards of every step as a text report, in order of time and the longer window first.
+
+    Returns ``length_s, window_end, line_no, line`` by time of arrival. Line 0 is a window's heading, which an empty
+    one has too. The text is the newest snapshot in the folder ``report``.
+    """
+    tweets = track(read_table(spark, data_dir, "tweets"), terms)
+    lines = materialize(plans.report(tweets, Sliding(tuple(lengths), slide), top))
     replace_lines(plans.report_text(lines), f"{output or new_folder(spark)}/report")
     return lines
 
@@ -59,59 +96,97 @@ def trending_report_stream(
     checkpoint: str | None = None,
     live: bool = False,
     terms: Sequence[str] = (),
+    lengths: Sequence[int] = TRENDS.lengths,
+    slide: int = TRENDS.slide,
+    top: int = TOP,
 ) -> DataFrame:
-    """Produce the report straight from raw JSON lines as they land. A live run also prints it."""
+    """Produce the report straight from raw JSON lines as they land. A live run also prints it.
+
+    Returns the columns of ``trending_report``, from the tables ``closed`` and ``open``.
+    """
     messages = landed_messages(parse_lines(stream_table(spark, data_dir, "tweet_lines")))
-    job = TrendingReport(spark, output, checkpoint, show=print if live else None)
+    sliding = Sliding(tuple(lengths), slide)
+    job = TrendingReport(spark, output, checkpoint, sliding=sliding, top=top, show=print if live else None)
     return job.run(track(messages, terms), live=live)
 
 
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank every hashtag in every window, beyond the top ten."""
+    """Count and rank every hashtag in every window, beyond the top ten.
+
+    Returns ``length_s, window_end, tag, n, rank`` by time of writing.
+    """
     return plans.ranked_counts(_panes(spark, data_dir))
 
 
 def window_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct hashtags of every window exactly."""
+    """Count the distinct hashtags of every window exactly.
+
+    Returns ``length_s, window_end, n_tags`` by time of writing.
+    """
     return plans.window_totals(_panes(spark, data_dir))
 
 
 def approx_window_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct hashtags of every window, without shuffling a row per tag."""
+    """Estimate the distinct hashtags of every window, without shuffling a row per tag.
+
+    Returns ``length_s, window_end``, the exact uses ``n``, and ``n_tags`` with a standard error under 2 percent.
+    """
     return plans.estimated_totals(read_table(spark, data_dir, "tweets"))
 
 
 def trending_by_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 60-second top ten that one account cannot flood, because it counts distinct authors."""
+    """A 60-second top ten that one account cannot flood, because it counts distinct authors.
+
+    Returns ``window_end, rank, tag, n_authors`` by time of writing. The counts are exact.
+    """
     return plans.author_leaderboard(read_table(spark, data_dir, "tweets")).drop("length_s")
 
 
 def watchlist_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A top ten per minute for every watch list."""
+    """A top ten per minute for every watch list.
+
+    Returns ``list_name, minute_start, rank, tag, n`` by time of writing, over all the tags of the messages that match
+    the list.
+    """
     return plans.list_leaderboards(*read_tables(spark, data_dir, "tweets", "track_terms"))
 
 
 def leaderboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only what changes on the 60-second leaderboard from step to step: entries, exits and moves."""
+    """Only what changes on the 60-second leaderboard from step to step: entries, exits and moves.
+
+    Returns ``window_end, tag, old_rank, new_rank``, and the ``movement``: entered, left, up or down.
+    """
     return plans.rank_changes(_panes(spark, data_dir)).drop("length_s")
 
 
 def leaderboard_stints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each hashtag stayed on the 60-second leaderboard at a stretch, and how high it got."""
+    """How long each hashtag stayed on the 60-second leaderboard at a stretch, and how high it got.
+
+    Returns the ``tag``, the ``first_end`` and ``last_end`` of its ``n_windows`` in a row, and its ``best_rank`` and
+    ``peak_n`` in them.
+    """
     return plans.stints(_panes(spark, data_dir)).drop("length_s")
 
 
 def tag_burst_alerts_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Alert when a hashtag takes off: its last 10 seconds hold half of the uses of its last 60."""
+    """Alert when a hashtag takes off: its last 10 seconds hold half of the uses of its last 60.
+
+    Returns ``tag, window_end, n_10, n_60`` for the first step of each burst, from the tables ``closed`` and ``open``.
+    A burst takes at least five uses in 10 seconds of arrival time.
+    """
     return BurstAlerts(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def approx_heavy_tags_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Track each hour's dominant hashtags in a fixed amount of state per hour."""
+    """Track each hour's dominant hashtags in a fixed amount of state per hour.
+
+    Returns ``hour_start, tag, n, total`` from the table ``hours``, for the tags with about half a percent or more of
+    the hour's total. The estimate ``n`` is off by less than a thousandth of that total.
+    """
     return HeavyTags(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
 
 

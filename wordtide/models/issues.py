@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.cooccurrence import both_ways, item_counts, pair_counts
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.posts import POST, post_baskets
-from wordtide.operators.ranking import first_per, top_k
+from wordtide.operators.ranking import first_per, top_names
 from wordtide.scratch import materialize
 
 
@@ -38,9 +38,7 @@ def discover(words: DataFrame, min_posts: int = 3, min_lift: float = 2, min_surp
 
 def describe(issues: DataFrame, k: int = 8) -> DataFrame:
     """``issue, keywords``: each issue's ``k`` commonest keywords, commonest first."""
-    commonest = top_k(issues, ["issue"], [F.desc("n_posts"), "word"], k)
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return commonest.groupBy("issue").agg(F.array_join(in_order, " ").alias("keywords"))
+    return top_names(issues, "issue", "n_posts", "word", k).toDF("issue", "keywords")
 
 
 def assign(words: DataFrame, issues: DataFrame) -> DataFrame:

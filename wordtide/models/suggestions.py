@@ -4,15 +4,16 @@ A tag scores the confidence of the best rule that leads to it. A word's ``k`` be
 that its message's top ``k`` can ever need, and the model loses nothing by keeping only those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import is_tag
 from wordtide.operators.ranking import first_per, top_k
 
 SUGGESTIONS = 3
 
-# Stands for "any message" in the rules. No real word is empty.
+# Stands for "any word" and for "any tag". No real one is empty.
 _ANY = ""
 
 
@@ -32,18 +33,19 @@ def learn_rules(messages: DataFrame, k: int = SUGGESTIONS, doubt: int = 30, pass
     passages = (
         messages.select(F.split("text", " ").alias("pieces"))
         .select(F.explode(F.transform(starts, lambda start: F.slice("pieces", start, passage))).alias("pieces"))
-        .select(_words("pieces").alias("words"), F.array_distinct(F.filter("pieces", is_tag)).alias("tags"))
+        .select(_words("pieces").alias("words"), once(F.array_distinct(F.filter("pieces", is_tag))).alias("tags"))
     )
     meetings = (
-        passages.select("words", F.posexplode("tags").alias("place", "tag"))
-        .select(F.explode(F.array_append("words", _ANY)).alias("word"), "tag", "place")
+        passages.where(F.size("tags") > 0)
+        .select("words", F.explode(F.array_append("tags", _ANY)).alias("tag"))
+        .select(F.explode(F.array_append("words", _ANY)).alias("word"), "tag")
         .groupBy("word", "tag")
-        .agg(F.count("*").alias("n_both"), F.count_if(F.col("place") == 0).alias("n_first"))
+        .agg(F.count("*").alias("n_both"))
     )
-    # Every tagged passage has exactly one first tag.
-    sightings = meetings.groupBy("word").agg(F.sum("n_first").alias("n_word"))
-    best = top_k(meetings, ["word"], [F.desc("n_both"), "tag"], k).join(sightings, "word")
-    return best.select("word", "tag", (F.col("n_both") / (F.col("n_word") + doubt)).alias("confidence"))
+    # No tag meets a word more often than any tag does, so that row always ranks first.
+    best = top_k(meetings, ["word"], [F.desc("n_both"), "tag"], k + 1)
+    confidence = F.col("n_both") / (F.max("n_both").over(Window.partitionBy("word")) + doubt)
+    return best.select("word", "tag", confidence.alias("confidence")).where(F.col("tag") != _ANY)
 
 
 def suggest(messages: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
@@ -54,7 +56,7 @@ def suggest(messages: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> Data
     by_default = messages.withColumn("defaults", defaults).select("tweet_id", F.inline("defaults"))
     words = messages.select("tweet_id", F.explode(_words(F.split("text", " "))).alias("word"))
     candidates = words.join(rules.where(F.col("confidence") >= bar), "word").drop("word").unionByName(by_default)
-    scores = candidates.groupBy("tweet_id", "tag").agg(F.max("confidence").alias("score"))
+    scores = candidates.repartition("tweet_id").groupBy("tweet_id", "tag").agg(F.max("confidence").alias("score"))
     return top_k(scores, ["tweet_id"], [F.desc("score"), "tag"], k).select("tweet_id", "rank", "tag")
 
 

@@ -34,11 +34,11 @@ def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min
 
     A term must be in ``min_texts`` texts, and a text counts once however often it repeats itself.
     """
-    pieces = texts.select(F.array_distinct(cleaned_pieces(F.col("text"))).alias("pieces"))
-    counts = pieces.select(F.explode("pieces").alias("word")).groupBy("word").count()
+    pieces = materialize(texts.select(F.array_distinct(cleaned_pieces(F.col("text"))).alias("pieces")))
+    counts = materialize(pieces.select(F.explode("pieces").alias("word")).groupBy("word").count())
     common = counts.where((F.col("count") >= min_texts) & (bare_word("word") != ""))
-    terms = materialize(drop_stop_words(common, stop_words))
-    all_pieces = pieces.select(F.sum(F.array_size("pieces"))).scalar()
+    terms = drop_stop_words(common, stop_words)
+    all_pieces = counts.select(F.sum("count")).scalar()
 
     expected = F.col("n_item") / all_pieces * F.col("n_other") * 2 * reach
     associated = (

@@ -3,11 +3,20 @@
 A line is ``SITE:::LINE`` for the subject layout and ``SITE:::ID::: LINE`` for the marker layout.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.evaluation import once
-from wordtide.functions.markup import MARKER, MARKUP, SUBJECT, Markup, post_number, subject_id, subject_title
+from wordtide.functions.markup import (
+    MARKER,
+    MARKUP,
+    SUBJECT,
+    Markup,
+    is_whole_subject,
+    post_number,
+    subject_id,
+    subject_title,
+)
 from wordtide.operators.pages import LINE_KEYS, board_layouts, reject_reason
 
 SEPARATOR = ":::"
@@ -25,12 +34,11 @@ def to_feed(parsed: DataFrame) -> DataFrame:
 
 def route(lines: DataFrame, boards: DataFrame) -> DataFrame:
     """Add the ``site`` and ``layout`` that a line's prefix names, null if none, and the ``payload`` after it."""
-    prefix = F.when(F.col("line").contains(SEPARATOR), F.substring_index("line", SEPARATOR, 1))
     return (
-        lines.withColumn("site", prefix)
+        lines.withColumn("site", _head(F.col("line")))
         .join(board_layouts(boards), "site", "left")
         .withColumn("site", F.when(F.col("layout").isNotNull(), F.col("site")))
-        .withColumn("payload", F.substr("line", F.length("site") + len(SEPARATOR) + 1))
+        .withColumn("payload", once(_after(F.col("line"), F.col("site"))))
     )
 
 
@@ -41,10 +49,11 @@ def parse_feed(lines: DataFrame, boards: DataFrame, markup: Markup = MARKUP) ->
     """
     is_marker = F.col("layout") == MARKER
     payload = F.col("payload")
-    pieces = F.split(payload, SEPARATOR, 3)
-    id_text = F.when(is_marker, F.get(pieces, 0)).otherwise(subject_id(payload))
-    title = F.when(is_marker, markup.strip(F.get(pieces, 1))).otherwise(subject_title(payload))
-    fault = reject_reason(F.col("id_text").isNull() | F.col("title").isNull(), F.col("post_id"))
+    id_text = F.when(is_marker, _head(payload)).otherwise(subject_id(payload))
+    marker_title = markup.strip(F.substring_index(_after(payload, F.col("id_text")), SEPARATOR, 1))
+    title = F.when(is_marker, marker_title).otherwise(subject_title(payload))
+    is_whole = F.when(is_marker, F.col("id_text").isNotNull()).otherwise(is_whole_subject(payload))
+    fault = reject_reason(F.col("post_id"), is_whole)
     parsed = (
         route(lines, boards)
         .withColumn("id_text", once(id_text))
@@ -57,7 +66,16 @@ def parse_feed(lines: DataFrame, boards: DataFrame, markup: Markup = MARKUP) ->
         *lines.columns,
         "site",
         F.when(is_ok, "ok").when(F.col("site").isNull(), UNROUTED).otherwise("rejected").alias("outcome"),
-        F.when(is_ok, F.col("post_id")).alias("post_id"),
+        "post_id",
         F.when(is_ok, F.col("title")).alias("title"),
         "reason",
     )
+
+
+def _head(text: Column) -> Column:
+    """What stands before the first separator; null if there is none."""
+    return F.when(text.contains(SEPARATOR), F.substring_index(text, SEPARATOR, 1))
+
+
+def _after(text: Column, head: Column) -> Column:
+    return F.substr(text, F.length(head) + len(SEPARATOR) + 1)

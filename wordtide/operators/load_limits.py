@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import floor_time
+from wordtide.functions.evaluation import once
 from wordtide.functions.words import tokens
 from wordtide.operators.pages import LINE_KEYS
-from wordtide.operators.posts import sightings
+from wordtide.operators.posts import poll_blocks, sightings
 from wordtide.operators.ranking import top_k
-from wordtide.operators.running import quantile_blocks
 from wordtide.scratch import materialize
-from wordtide.session import shuffle_partitions
 
 LOAD_LIMIT = 1000
 HASHTAG_BATCH_SECONDS = 10
@@ -38,27 +37,33 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     """Like ``admit``, but with the titles cut to each poll's first ``limit`` new tokens.
 
     Only tokens that were kept raise the mark, so every poll depends on the one before it. To stay parallel,
-    a board's polls are cut into stretches that all start from a guessed mark: the one without any limit.
+    a large board's polls are cut into stretches that all start from a guessed mark: the one without any limit.
     Stretches whose guess proves wrong are run again. The earliest wrong one is put right in every pass, so
     this ends with the exact result, and almost always within two passes.
     """
     shown = sightings(listings)
-    block = quantile_blocks(shown, F.col("poll_id"), shuffle_partitions(listings.sparkSession))
-    sized = shown.select(*_ROW, "post_id", F.array_size(tokens("title")).alias("n_tokens"))
-    rows = materialize(sized.where(F.col("n_tokens") > 0).distinct().withColumn("block", block))
+    sized = shown.select(*_ROW, "post_id", once(F.array_size(tokens("title"))).alias("n_tokens"))
+    rows = sized.where(F.col("n_tokens") > 0).distinct()
+    block = poll_blocks(listings)
+    if block is None:
+        kept = _run_stretches(rows.withColumns({"block": F.lit(0), "mark": F.lit(0)}), limit)
+    else:
+        kept = _run_until_settled(materialize(rows.withColumn("block", block)), limit)
+    cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
+    return shown.join(kept.drop("block", "post_id"), _ROW).withColumn("title", cut_title).drop("n_kept")
+
 
+def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
+    """Run all stretches from guessed marks, and those whose guess was wrong again, until none is."""
     guessed = _starting_marks(rows)
-    kept = materialize(_run_stretches(rows, guessed, limit))
+    kept = materialize(_run_stretches(rows.join(guessed, _STRETCH), limit))
     while True:
         reached = materialize(_starting_marks(kept.unionByName(guessed.select(*_STRETCH), allowMissingColumns=True)))
         wrong = reached.join(guessed, [*_STRETCH, "mark"], "left_anti")
         if wrong.isEmpty():
-            break
-        kept = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(_run_stretches(rows, wrong, limit)))
-        guessed = reached
-
-    cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
-    return shown.join(kept.drop("block", "post_id"), _ROW).withColumn("title", cut_title).drop("n_kept")
+            return kept
+        redone = _run_stretches(rows.join(wrong, _STRETCH), limit)
+        kept, guessed = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(redone)), reached
 
 
 def _starting_marks(rows: DataFrame) -> DataFrame:
@@ -68,8 +73,8 @@ def _starting_marks(rows: DataFrame) -> DataFrame:
     return tops.select(*_STRETCH, F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("mark"))
 
 
-def _run_stretches(rows: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
-    """The rows that keep tokens, with ``n_kept`` and ``mark_before``, when each stretch starts from its mark."""
+def _run_stretches(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows that keep tokens, with ``n_kept`` and ``mark_before``, when each stretch starts from ``mark``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretch = poll = None
@@ -91,6 +96,6 @@ def _run_stretches(rows: DataFrame, marks: DataFrame, limit: int) -> DataFrame:
             batch = batch.append_column("n_kept", pa.array(n_kept, pa.int32()))
             yield batch.append_column("mark_before", pa.array(mark_before, pa.int64()))
 
-    ordered = rows.join(marks, _STRETCH).repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
+    ordered = rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
     counted = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int, mark_before long")
     return counted.where(F.col("n_kept") > 0).drop("mark", "n_tokens")

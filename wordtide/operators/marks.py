@@ -3,12 +3,12 @@
 This is more than removing repeats. It also passes over edits, and posts first seen after a higher id.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.posts import POLL, sightings
+from wordtide.operators.posts import POLL, poll_blocks, sightings
 from wordtide.operators.ranking import first_per
-from wordtide.operators.running import quantile_blocks, running_before
+from wordtide.operators.running import running_before
 
 
 def marks_by_poll(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -16,18 +16,7 @@ def marks_by_poll(listings: DataFrame, start: DataFrame | None = None) -> DataFr
 
     A board's mark starts at the highest of 0 and its rows of ``site, mark`` in ``start``.
     """
-    ids = listings.select(*POLL, "post_id")
-    if start is not None:
-        # Without a poll id, the starting marks sort ahead of every poll.
-        ids = ids.union(start.select("site", F.lit(None), "mark"))
-    polls = ids.groupBy(*POLL).agg(F.max("post_id").alias("max_id"))
-    block = quantile_blocks(listings, F.col("poll_id"))
-    return (
-        running_before(polls, ["site"], "poll_id", block, mark_before=(F.max, F.col("max_id")))
-        .where(F.col("poll_id").isNotNull())
-        .withColumn("mark_before", F.greatest("mark_before", F.lit(0)))
-        .withColumn("mark_after", F.greatest("mark_before", "max_id"))
-    )
+    return _marks_in_blocks(listings, start, poll_blocks(listings))
 
 
 def above_poll_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
@@ -36,21 +25,29 @@ def above_poll_marks(rows: DataFrame, marks: DataFrame) -> DataFrame:
     return rows.join(advances, POLL).where(F.col("post_id") > F.col("mark_before"))
 
 
-def admit(listings: DataFrame, start: DataFrame | None = None, prefer: str = "fetched_at") -> DataFrame:
-    """The rows of the new posts, with the ``mark_before`` that they passed: one per post and title.
+def first_titles(listings: DataFrame, prefer: str = "fetched_at") -> DataFrame:
+    """One row per post and title, from the first poll that shows it. No other row can be new or raise a mark.
 
-    Only a title's first poll can admit it, so its other rows are dropped before anything is shuffled. Within
-    that poll, the row that is lowest in the column ``prefer`` stands for the others.
+    Within that poll, the row that is lowest in the column ``prefer`` stands for the others.
     """
-    shown = sightings(listings)
-    titles = first_per(shown, ["post_id", "site", "title"], ["poll_id", prefer])
-    return above_poll_marks(titles, marks_by_poll(shown, start))
+    return first_per(sightings(listings), ["post_id", "site", "title"], ["poll_id", prefer])
+
+
+def admit(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """The rows of the new posts, with the ``mark_before`` that they passed: one per post and title."""
+    return above_poll_marks(first_titles(listings), marks_by_poll(listings, start))
+
 
+def admit_sifted(rows: DataFrame) -> DataFrame:
+    """``admit`` for rows that are already rid of repeats, and cheap to read again."""
+    block = poll_blocks(rows)
+    return admit_few(rows) if block is None else above_poll_marks(rows, _marks_in_blocks(rows, None, block))
 
-def admit_few(listings: DataFrame) -> DataFrame:
-    """``admit`` in one shuffle and with repeats left in, for rows known to be few enough for one task."""
+
+def admit_few(rows: DataFrame) -> DataFrame:
+    """``admit`` in one shuffle and with repeats left in, where each board's rows are known to fit in one task."""
     earlier = Window.partitionBy("site").orderBy("poll_id").rangeBetween(Window.unboundedPreceding, -1)
-    marked = listings.withColumn("mark_before", F.greatest(F.max("post_id").over(earlier), F.lit(0)))
+    marked = rows.withColumn("mark_before", F.greatest(F.max("post_id").over(earlier), F.lit(0)))
     return marked.where(F.col("post_id") > F.col("mark_before"))
 
 
@@ -60,3 +57,17 @@ def raised_marks(listings: DataFrame, start: DataFrame | None = None) -> DataFra
     if start is not None:
         marks = marks.union(start.select("site", "mark"))
     return marks.groupBy("site").agg(F.greatest(F.max("mark"), F.lit(0)).alias("mark"))
+
+
+def _marks_in_blocks(listings: DataFrame, start: DataFrame | None, block: Column | None) -> DataFrame:
+    ids = listings.select(*POLL, "post_id")
+    if start is not None:
+        # Without a poll id, the starting marks sort ahead of every poll.
+        ids = ids.union(start.select("site", F.lit(None), "mark"))
+    polls = ids.groupBy(*POLL).agg(F.max("post_id").alias("max_id"))
+    return (
+        running_before(polls, ["site"], "poll_id", block, mark_before=(F.max, F.col("max_id")))
+        .where(F.col("poll_id").isNotNull())
+        .withColumn("mark_before", F.greatest("mark_before", F.lit(0)))
+        .withColumn("mark_after", F.greatest("mark_before", "max_id"))
+    )

@@ -12,11 +12,13 @@ from wordtide.functions.markup import (
     MARKUP,
     SUBJECT,
     Markup,
+    is_whole_subject,
     page_lines,
     post_number,
     subject_id,
     subject_title,
 )
+from wordtide.operators.ranking import first_per
 
 LINE_KEYS = ["poll_id", "line_no"]
 
@@ -57,12 +59,12 @@ def post_lines(pages: DataFrame, markup: Markup = MARKUP) -> DataFrame:
 
     successor = F.get("lines", F.col("title_no"))
     return (
-        pages.withColumn("lines", page_lines("html"))
+        pages.withColumn("lines", page_lines(F.col("html")))
         .withColumn("relevant", once(F.array_compact(F.transform("lines", number_if_relevant))))
         .select("*", F.posexplode("relevant").alias("place", "line_no"))
         .withColumns({"line": F.get("lines", F.col("line_no")), "title_no": F.get("relevant", F.col("place") + 1)})
         .where(is_subject | markup.is_marker(F.col("line")))
-        .withColumn("title_line", F.when(~is_subject & markup.is_title(successor), successor))
+        .withColumn("title_line", F.when(~is_subject & ~markup.is_marker(successor), successor))
         .drop("html", "lines", "relevant", "place")
     )
 
@@ -78,14 +80,13 @@ def parse_pages(
     line = F.col("line")
     id_text = F.when(is_subject, subject_id(line)).otherwise(markup.marker_id(line))
     title = F.when(is_subject, subject_title(line)).otherwise(markup.strip(F.col("title_line")))
-    incomplete = F.col("id_text").isNull() | (is_subject & F.col("title").isNull())
-    stands_alone = is_subject | F.col("reason").isNotNull()
+    stands_alone = is_subject | F.col("post_id").isNull()
     return (
         post_lines(pages.where(is_fetched()).join(board_layouts(boards, layouts), "site"), markup)
         .withColumn("id_text", once(id_text))
         .withColumn("post_id", once(post_number(F.col("id_text"))))
         .withColumn("title", once(title))
-        .withColumn("reason", reject_reason(incomplete, F.col("post_id")))
+        .withColumn("reason", reject_reason(F.col("post_id"), ~is_subject | is_whole_subject(line)))
         .where(stands_alone | ((F.col("post_id") != 0) & F.col("title").isNotNull()))
         .withColumn("line_no", F.when(stands_alone, F.col("line_no")).otherwise(F.col("title_no")))
         .withColumn("line", F.when(stands_alone, line).otherwise(F.col("title_line")))
@@ -103,9 +104,23 @@ def parse_raw_pages(raw_pages: DataFrame, boards: DataFrame, markup: Markup = MA
     return parsed.unionByName(whole_pages, allowMissingColumns=True)
 
 
-def reject_reason(incomplete: Column, post_id: Column) -> Column:
-    """Why a line gives no post; null if it does."""
-    return F.when(incomplete, "missing_piece").when(post_id.isNull(), "bad_id")
+def reject_reason(post_id: Column, is_whole: Column) -> Column:
+    """Why a line gave no post id; null if it did."""
+    return F.when(post_id.isNull(), F.when(is_whole, "bad_id").otherwise("missing_piece"))
+
+
+def distinct_lines(parsed: DataFrame) -> DataFrame:
+    """Each parsed line once, however many copies its poll has. Only rejected lines keep their raw text."""
+    return _without_good_lines(parsed).distinct()
+
+
+def first_lines(parsed: DataFrame) -> DataFrame:
+    """Like ``distinct_lines``, but a post's title is also kept only from the first poll that shows it.
+
+    That is all the high-water mark needs, and a small part of what the pages repeat from poll to poll.
+    """
+    if_rejected = (F.when(F.col("reason").isNotNull(), F.col(key)) for key in LINE_KEYS)
+    return first_per(_without_good_lines(parsed), ["post_id", "site", "title", *if_rejected], ["poll_id"])
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -114,5 +129,9 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    """The rejected lines with their page and reason, each once."""
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "site", "line", "reason").distinct()
+    """The rejected lines with their page and reason."""
+    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "site", "line", "reason")
+
+
+def _without_good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("layout")

@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.clock import step_of
 from wordtide.operators.running import quantile_blocks, running_before
 
 
+def maybe_nearby(rows: DataFrame, others: DataFrame, key: str, seconds: int) -> DataFrame:
+    """The rows that may have one of the others within ``seconds``, going by their key and their time ``at``.
+
+    This is a coarse filter that spares ``count_nearby`` most rows. It never drops one that has a partner.
+    """
+    stretch = step_of("at", seconds)
+    occupied = others.select(key, stretch.alias("stretch")).distinct()
+    reached = occupied.withColumn("stretch", F.explode(F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)))
+    return rows.withColumn("stretch", stretch).join(reached, [key, "stretch"], "left_semi").select(*rows.columns)
+
+
 def count_nearby(probes: DataFrame, events: DataFrame, key: str, seconds: int) -> DataFrame:
     """Add to each distinct probe the sum ``n`` over its key's events at most ``seconds`` from it, either way.
 
@@ -18,7 +30,7 @@ def count_nearby(probes: DataFrame, events: DataFrame, key: str, seconds: int) -
     ends = probes.withColumn("side", F.explode(F.lit([-1, 1]))).withColumn("time", micros + F.col("side") * reach)
     weights = events.select(key, micros.alias("time"), F.lit(0).alias("side"), "n")
     timeline = ends.unionByName(weights, allowMissingColumns=True)
-    block = quantile_blocks(timeline, F.col("time"))
-    totals = running_before(timeline, [key], F.struct("time", "side"), block, total=(F.sum, F.col("n")))
+    order = F.struct("time", "side")
+    totals = running_before(timeline, [key], order, quantile_blocks(timeline, [key], order), total=(F.sum, F.col("n")))
     difference = F.coalesce(F.sum(F.col("side") * F.col("total")), F.lit(0))
     return totals.where(F.col("side") != 0).groupBy(*probes.columns).agg(difference.alias("n"))

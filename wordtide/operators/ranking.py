@@ -21,3 +21,9 @@ def top_k(
 def first_per(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each group."""
     return top_k(rows, groups, order, 1, "_place").drop("_place")
+
+
+def top_names(rows: DataFrame, group: str, count: str, name: str, k: int) -> DataFrame:
+    """``group, names``: the names of each group's ``k`` rows with the highest count, in order and joined by spaces."""
+    in_order = F.sort_array(F.collect_list(F.struct("rank", name)))[name]
+    return top_k(rows, [group], [F.desc(count), name], k).groupBy(group).agg(F.array_join(in_order, " ").alias("names"))

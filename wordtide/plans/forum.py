@@ -10,6 +10,7 @@ from wordtide.functions.words import NOISE
 from wordtide.operators import documents
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.keywords import judged_tokens, keywords
+from wordtide.operators.load_limits import LOAD_LIMIT, admit_capped
 from wordtide.operators.marks import above_poll_marks, admit, marks_by_poll
 from wordtide.operators.pages import LINE_KEYS
 from wordtide.operators.posts import POST
@@ -61,6 +62,30 @@ def funnel(listings: DataFrame, stop_words: DataFrame) -> DataFrame:
     return rows.join(admissions, "site", "left").join(token_counts, "site", "left").fillna(0)
 
 
+def limit_losses(listings: DataFrame, stop_words: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
+    """Per board, the keywords without a load limit, and how many the limit loses and gains.
+
+    It can gain some, because a mark that it holds back lets late posts in.
+    """
+
+    def indexed(admitted: DataFrame, capped: bool) -> DataFrame:
+        return admitted.select(*POST, "title", F.lit(capped).alias("capped"))
+
+    titles = indexed(admit(listings), False).union(indexed(admit_capped(listings, limit), True))
+    free, capped = F.col("free"), F.col("capped")
+    return (
+        keywords(titles, stop_words)
+        .groupBy(*KEYWORD_KEYS)
+        .agg(F.bool_or(~capped).alias("free"), F.bool_or(capped).alias("capped"))
+        .groupBy("site")
+        .agg(
+            F.count_if(free).alias("n_keywords"),
+            F.count_if(~capped).alias("n_lost"),
+            F.count_if(~free).alias("n_gained"),
+        )
+    )
+
+
 def page_title_keywords(pages: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The keywords of each web page's title element, with how often the title has them."""
     titles = pages.select("page_id", "url", page_title("html").alias("title"))

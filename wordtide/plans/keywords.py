@@ -1,15 +1,17 @@
 """Analyses of forum keywords. Every post counts once, with the title and time of its first sighting."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, step_of, step_time
-from wordtide.functions.hashtags import tag_word
-from wordtide.functions.words import cleaned_pieces
+from wordtide.functions.hashtags import bare_word, tag_word
+from wordtide.functions.words import NOISE, cleaned_pieces, strip_noise, tokens
 from wordtide.operators.graphs import basket_rank
 from wordtide.operators.keywords import keywords, post_keywords, title_words
 from wordtide.operators.posts import POST, first_sightings, post_baskets
-from wordtide.operators.ranking import top_k
+from wordtide.operators.ranking import top_k, top_names
 from wordtide.operators.tags import dated, hashtags, watch_lists
 from wordtide.scratch import materialize
 
@@ -108,6 +110,31 @@ def stop_list_verdicts(
     )
 
 
+def noise_effects(listings: DataFrame, noise: Sequence[str] = NOISE, k: int = 5) -> DataFrame:
+    """For each noise mark, how many tokens it alters, and the commonest of those that it splices.
+
+    A mark splices a token if it stands between two letters or digits that survive, as in ``3.5``.
+    """
+    if not noise:
+        raise ValueError("there are no noise marks to review")
+
+    def effect(place: int, mark: str) -> Column:
+        met = strip_noise(F.col("token"), noise[:place])
+        head, tail = (strip_noise(F.substring_index(met, mark, end), noise[place:]) for end in (1, -1))
+        splices = (bare_word(head) != "") & (bare_word(tail) != "")
+        return F.when(met.contains(mark), F.struct(F.lit(mark).alias("mark"), splices.alias("splices")))
+
+    counts = first_sightings(listings).select(F.explode(tokens("title")).alias("token")).groupBy("token").count()
+    effects = counts.select("*", F.inline(F.array(*(effect(place, mark) for place, mark in enumerate(noise)))))
+    altered = materialize(effects.where(F.col("mark").isNotNull()))
+    totals = altered.groupBy("mark").agg(
+        F.sum("count").alias("n_altered"),
+        F.sum(F.when(F.col("splices"), F.col("count")).otherwise(0)).alias("n_spliced"),
+    )
+    examples = top_names(altered.where("splices"), "mark", "count", "token", k).toDF("mark", "examples")
+    return totals.join(examples, "mark", "left")
+
+
 def search(listings: DataFrame, stop_words: DataFrame, track_terms: DataFrame, k: int = 20) -> DataFrame:
     """Each watch list's best posts: those with most of its terms, and among them the newest."""
     hits = (

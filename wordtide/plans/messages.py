@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE, floor_time, parse_time, seconds_between
+from wordtide.functions.clock import MINUTE, floor_time, parse_time, seconds_between, step_of
 from wordtide.functions.evaluation import once
-from wordtide.functions.hashtags import tags_of
+from wordtide.functions.hashtags import search_term, search_tokens, tags_of
 from wordtide.functions.strict_json import as_integer, as_string, parse_object
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences, in_batches
 from wordtide.operators.ranking import first_per
 from wordtide.operators.running import quantile_blocks, running_before
 from wordtide.operators.tags import dated, hashtags, term_matches
+from wordtide.scratch import materialize
 
 MESSAGE_FIELDS = ["tweet_id", "ts", "user_id", "lang", "text"]
 
@@ -92,6 +93,44 @@ def tracked(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
     return matches.agg(terms.alias("terms"), F.min("received_at").alias("first_received"))
 
 
+def term_verdicts(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
+    """Each term of each watch list, with the messages that it matches and those that only it brings to the list."""
+    matched = tracked(tweets, track_terms).select("list_name", "terms", F.explode(F.split("terms", " ")).alias("term"))
+    n_only = F.count_if(F.col("terms") == F.col("term"))
+    usage = matched.groupBy("list_name", "term").agg(F.count("*").alias("n_messages"), n_only.alias("n_only"))
+    verdict = (
+        F.when(F.col("n_only") > 0, "active")
+        .when(F.col("n_messages") > 0, "redundant")
+        .when(search_tokens("term") == F.array("term"), "unused")
+        .otherwise("unusable")
+    )
+    terms = track_terms.select("list_name", search_term("term").alias("term")).dropna().distinct()
+    judged = terms.join(usage, ["list_name", "term"], "left").fillna(0)
+    return judged.select("list_name", "term", verdict.alias("verdict"), "n_messages", "n_only")
+
+
+def silences(tweets: DataFrame, longer_than: int = MINUTE) -> DataFrame:
+    """The long gaps between consecutive arrivals, with the number of deliveries that were written inside each.
+
+    Such a gap fits in no stretch of ``longer_than`` seconds, so only each stretch's first and last arrival matter.
+    """
+    written = dated(tweets).select(step_of("ts", longer_than).alias("stretch"), "ts")
+    arrived = tweets.select(step_of("received_at", longer_than).alias("stretch"), "received_at")
+    ends = F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    stretches = materialize(arrived.unionByName(written, allowMissingColumns=True).groupBy("stretch").agg(*ends))
+    block = quantile_blocks(stretches, [], "stretch")
+    stretches = running_before(stretches, [], "stretch", block, before=(F.max, F.col("last")))
+
+    gap_start = (
+        F.when(F.col("first").isNull() | (F.col("ts") < F.col("first")), F.col("before"))
+        .when(F.col("ts") > F.col("last"), F.col("last"))
+        .alias("gap_start")
+    )
+    inside = written.join(stretches, "stretch").groupBy(gap_start).agg(F.count("*").alias("n_written"))
+    gaps = stretches.where(seconds_between("before", "first") > longer_than).select("before", "first")
+    return gaps.toDF("gap_start", "gap_end").join(inside, "gap_start", "left").fillna(0)
+
+
 def capped_batches(tweets: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     """The tag occurrences that each batch keeps under a load limit, with how many more it sheds."""
     occurrences = hashtags(tweets, "tweet_id", "received_at")
@@ -112,7 +151,7 @@ def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60,
         .agg(F.count("*").alias("n_rows"), F.sum(F.array_size(tags_of("text"))).alias("n_tags"))
     )
     arrivals = dated(tweets).groupBy("received_at").agg(F.max("ts").alias("newest"))
-    block = quantile_blocks(tweets, F.unix_micros("received_at"))
+    block = quantile_blocks(tweets, [], "received_at")
     watermarks = running_before(arrivals, [], "received_at", block, watermark=(F.max, F.col("newest")))
     lags = rows.join(watermarks, "received_at")
 

@@ -50,7 +50,7 @@ def outages(pages: DataFrame, longer_than: int = 2 * POLL_SECONDS) -> DataFrame:
     )
     seen = F.col("good_poll").isNotNull()
     sighting = F.when(seen, F.struct("fetched_at", "good_poll"))
-    block = quantile_blocks(pages, F.unix_micros("fetched_at"))
+    block = quantile_blocks(pages, ["site"], "fetched_at")
     return (
         running_before(instants, ["site"], "fetched_at", block, last=(F.max, sighting))
         .groupBy("site", F.col("last.good_poll").alias("last_poll_id"), F.col("last.fetched_at").alias("gap_start"))

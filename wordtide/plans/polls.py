@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.marks import marks_by_poll
-from wordtide.operators.posts import POLL, POST, first_sightings, sightings
+from wordtide.operators.marks import marks_by_poll, raised_marks
+from wordtide.operators.posts import POLL, POST, first_sightings, poll_blocks, sightings
 from wordtide.operators.running import quantile_blocks, running_before
 
 
@@ -19,7 +19,7 @@ def turnover(listings: DataFrame) -> DataFrame:
     """How many posts entered and left each poll since the one before. ``overflow`` says that none stayed."""
     shown = listings.select(*POLL, F.when(F.col("post_id") > 0, F.col("post_id")).alias("post_id")).distinct()
     sizes = shown.groupBy(*POLL).agg(F.count("post_id").alias("n_posts"))
-    block = quantile_blocks(listings, F.col("poll_id"))
+    block = poll_blocks(listings)
     polls = running_before(sizes, ["site"], "poll_id", block, previous=(F.max, F.struct("poll_id", "n_posts"))).select(
         *POLL,
         F.col("previous.poll_id").alias("previous_poll_id"),
@@ -46,7 +46,7 @@ def skipped(listings: DataFrame) -> DataFrame:
     shown = sightings(listings)
     posts = _first_polls(listings)
     downwards = -F.col("post_id")
-    block = quantile_blocks(shown, downwards)
+    block = quantile_blocks(shown, ["site"], downwards)
     blocked = running_before(posts, ["site"], downwards, block, blocked_since=(F.min, F.col("poll_id")))
     lost = blocked.where(F.col("blocked_since") < F.col("poll_id"))
     return (
@@ -60,7 +60,7 @@ def skipped(listings: DataFrame) -> DataFrame:
 def id_gaps(listings: DataFrame) -> DataFrame:
     """The ranges of ids between a board's lowest and highest that no poll showed."""
     shown = sightings(listings)
-    block = quantile_blocks(shown, F.col("post_id"))
+    block = quantile_blocks(shown, ["site"], "post_id")
     ids = running_before(shown.select(*POST).distinct(), ["site"], "post_id", block, below=(F.max, F.col("post_id")))
     return ids.where(F.col("post_id") - F.col("below") > 1).select(
         "site",
@@ -70,23 +70,35 @@ def id_gaps(listings: DataFrame) -> DataFrame:
     )
 
 
+def blockers(listings: DataFrame) -> DataFrame:
+    """The posts whose id, while it was the mark, kept later posts out, with how many and which."""
+    marks = marks_by_poll(listings)
+    losses = (
+        _first_polls(listings)
+        .join(marks, POLL)
+        .where(F.col("post_id") < F.col("mark_before"))
+        .groupBy("site", "mark_before")
+        .agg(F.count("*").alias("n_skipped"), F.max("post_id").alias("highest_skipped"))
+        .withColumnRenamed("mark_before", "post_id")
+    )
+    holds_mark = (F.col("post_id") == F.col("mark")).alias("holds_mark")
+    culprits = first_sightings(listings).join(losses, ["post_id", "site"]).join(raised_marks(listings), "site")
+    return culprits.select(*POST, "poll_id", "title", "n_skipped", "highest_skipped", holds_mark)
+
+
 def title_versions(listings: DataFrame) -> DataFrame:
     """Each post's runs of sightings under one title, numbered as versions.
 
-    Runs are found within blocks of polls and joined up afterwards, so the sightings of a post that stays
-    pinned for years never meet in one task; only its runs do.
+    If a post stays pinned for too long, runs are first found within blocks of polls and joined up afterwards.
+    Its sightings thus never meet in one task; only its runs do.
     """
-    titled = sightings(listings).where(F.col("title").isNotNull())
-    in_block = Window.partitionBy(*POST, "block").orderBy("poll_id", "line_no")
-    once_per_poll = (
-        titled.select(*POST, "poll_id", "line_no", "title")
-        .distinct()
-        .withColumn("block", quantile_blocks(listings, F.col("poll_id")))
-        .withColumn("repeat", F.lag("poll_id").over(in_block).eqNullSafe(F.col("poll_id")))
-        .where(~F.col("repeat"))
-        .withColumn("n_polls", F.lit(1))
-    )
-    runs = _join_equal_titles(_join_equal_titles(once_per_poll, [*POST, "block"]), POST)
+    titled = sightings(listings).where(F.col("title").isNotNull()).select(*POST, "poll_id", "line_no", "title")
+    block = quantile_blocks(sightings(listings), POST, "poll_id")
+    if block is None:
+        runs = _runs_of_sightings(titled, POST)
+    else:
+        in_blocks = _runs_of_sightings(titled.distinct().withColumn("block", block), [*POST, "block"])
+        runs = _join_equal_titles(in_blocks, POST)
     return runs.select(
         *POST,
         F.col("version").cast("int"),
@@ -101,6 +113,13 @@ def _first_polls(listings: DataFrame) -> DataFrame:
     return sightings(listings).groupBy(*POST).agg(F.min("poll_id").alias("poll_id"))
 
 
+def _runs_of_sightings(titled: DataFrame, keys: list[str]) -> DataFrame:
+    """A key's runs of equal titles, going by its topmost row in each poll."""
+    previous_poll = F.lag("poll_id").over(Window.partitionBy(*keys).orderBy("poll_id", "line_no"))
+    topmost = titled.withColumn("repeat", previous_poll.eqNullSafe(F.col("poll_id"))).where(~F.col("repeat"))
+    return _join_equal_titles(topmost.withColumn("n_polls", F.lit(1)), keys)
+
+
 def _join_equal_titles(runs: DataFrame, keys: list[str]) -> DataFrame:
     """Merge a key's consecutive runs with the same title, and number what remains as ``version``."""
     in_order = Window.partitionBy(*keys).orderBy("poll_id")

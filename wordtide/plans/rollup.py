@@ -1,6 +1,6 @@
 """Hashtag counts by minute, hour and day, kept current one day of deliveries at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import DAY, HOUR, MINUTE, floor_time, step_of
@@ -51,14 +51,27 @@ def _days(tweets: DataFrame, time: str) -> list[int]:
 
 
 def _recount(uses: DataFrame, load_day: int) -> DataFrame:
-    """The counts of the periods and tags that a load has touched. One shuffle by author serves all grains."""
-    starts = (part for grain, seconds in GRAINS.items() for part in (F.lit(grain), floor_time("minute", seconds)))
+    """The counts of the periods and tags that a load has touched.
+
+    An author is counted in the minute of their first use within each period, and those counts do add up. So one
+    shuffle by author serves all grains.
+    """
+    previous = F.lag("minute").over(Window.partitionBy("user_id", "tag", "day").orderBy("minute"))
+
+    def first_uses(grain: str) -> Column:
+        is_repeat = step_of("previous", GRAINS[grain]).eqNullSafe(step_of("minute", GRAINS[grain]))
+        return F.count_if(F.col("user_id").isNotNull() & ~is_repeat).alias(grain)
+
+    def period(grain: str) -> Column:
+        start = floor_time("minute_start", GRAINS[grain])
+        return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), F.col(grain).alias("n_authors"))
+
     return (
-        uses.repartition("tag", "user_id")
-        .select("*", F.explode(F.create_map(*starts)).alias("grain", "period_start"))
-        .groupBy(*_PERIOD, "user_id")
-        .agg(F.sum("n").alias("n"), F.bool_or(F.col("load_day") == load_day).alias("touched"))
+        uses.withColumns({"previous": previous, "touched": F.col("load_day") == load_day})
+        .groupBy("tag", F.col("minute").alias("minute_start"))
+        .agg(F.sum("n").alias("n"), F.bool_or("touched").alias("touched"), *map(first_uses, GRAINS))
+        .select("tag", "n", "touched", F.inline(F.array(*map(period, GRAINS))))
         .groupBy(*_PERIOD)
-        .agg(F.sum("n").alias("n"), F.count("user_id").alias("n_authors"), F.bool_or("touched").alias("touched"))
+        .agg(F.sum("n").alias("n"), F.sum("n_authors").alias("n_authors"), F.bool_or("touched").alias("touched"))
         .where("touched")
     )

@@ -3,7 +3,7 @@
 Most functions start from *panes*: rows of ``pane, tag, n``, as counted by ``tag_panes`` or by a stream.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, floor_time, step_time
@@ -71,23 +71,16 @@ def report_text(lines: DataFrame) -> DataFrame:
 
 
 def ranked_counts(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
-    """Every tag of every window with its count and rank.
-
-    A window is ranked in blocks: one per count, and one per range of the alphabet for the long tail of tags
-    that were used only once.
-    """
-    spans = materialize(windows.count_spans(panes, sliding))
-    alphabet = quantile_blocks(spans.where(F.col("n") == 1), _alphabet_position(F.col("tag")))
-    blocked = spans.withColumn("block", F.when(F.col("n") == 1, alphabet).otherwise(-F.col("n")))
+    """Every tag of every window with its count and rank. A window too large for one task is ranked in blocks."""
+    counts = windows.unfold(materialize(windows.count_spans(panes, sliding)))
     order = F.struct(-F.col("n"), "tag")
-    counts = running_before(windows.unfold(blocked), WINDOW, order, F.col("block"), ahead=(F.sum, F.lit(1)))
-    rank = F.coalesce("ahead", F.lit(0)) + 1
-    return counts.select("length_s", sliding.window_end(), "tag", "n", rank.alias("rank"))
-
-
-def _alphabet_position(tag: Column) -> Column:
-    """A number that never falls in code point order: the first six bytes after the ``#``."""
-    return F.conv(F.rpad(F.hex(F.substring(tag.cast("binary"), 2, 6)), 12, "0"), 16, 10).cast("long")
+    block = quantile_blocks(counts, WINDOW, order)
+    if block is None:
+        ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*WINDOW).orderBy(F.desc("n"), "tag")))
+    else:
+        ranked = running_before(counts, WINDOW, order, block, rank=(F.sum, F.lit(1)))
+        ranked = ranked.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1)
+    return ranked.select("length_s", sliding.window_end(), "tag", "n", F.col("rank").cast("long"))
 
 
 def author_leaderboard(tweets: DataFrame, sliding: Sliding = LAST_MINUTE, k: int = TOP) -> DataFrame:

@@ -5,10 +5,11 @@ appears whole or not at all, and nothing is ever overwritten or deleted. As with
 this takes a file system with atomic renames and one writer per table.
 """
 
+import logging
 import re
+import time
 import uuid
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ TEXT_LINES = "value string"
 _COMMIT = "commit"
 _SNAPSHOT = "snapshot"
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """What all kinds of table share. An instance sees the writes made before it, and its own."""
@@ -30,14 +33,14 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
-        self._numbers: dict[str, list[int]] = {_COMMIT: [], _SNAPSHOT: []}
+        self._names: dict[str, dict[int, str]] = {_COMMIT: {}, _SNAPSHOT: {}}
         for name in Folder(spark, path).children():
-            if found := re.fullmatch(rf"({_COMMIT}|{_SNAPSHOT})=(\d+)", name):
-                self._numbers[found[1]].append(int(found[2]))
+            if found := re.match(rf"({_COMMIT}|{_SNAPSHOT})=(\d+)", name):
+                self._record(found[1], int(found[2]), name)
 
     @property
     def next_number(self) -> int:
-        return max((numbers[-1] + 1 for numbers in self._numbers.values() if numbers), default=0)
+        return max(next(reversed(names), -1) for names in self._names.values()) + 1
 
     @property
     def is_new(self) -> bool:
@@ -54,16 +57,26 @@ class Table:
             self._publish(rows, _COMMIT, self.next_number if number is None else number)
 
     def _publish(self, rows: DataFrame, kind: str, number: int) -> None:
+        started = time.monotonic()
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.format(self.file_format).save(staging)
-        Folder(self.spark, staging).rename(Folder(self.spark, self._folder(kind, number)))
-        self._numbers[kind].append(number)
+        name = f"{kind}={number:012d}{self._suffix(staging)}"
+        Folder(self.spark, staging).rename(Folder(self.spark, f"{self.path}/{name}"))
+        self._record(kind, number, name)
+        _log.info("wrote %s/%s in %.1f s", self.path, name, time.monotonic() - started)
+
+    def _suffix(self, staging: str) -> str:
+        """What a write's name says about its rows."""
+        return ""
+
+    def _record(self, kind: str, number: int, name: str) -> None:
+        self._names[kind][number] = name
 
     def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}={number:012d}"
+        return f"{self.path}/{self._names[kind][number]}"
 
     def _before(self, kind: str, before: int | None) -> list[int]:
-        return [number for number in self._numbers[kind] if before is None or number < before]
+        return [number for number in self._names[kind] if before is None or number < before]
 
     def _load(self, kind: str, numbers: Sequence[int], *extra: str) -> DataFrame:
         if not numbers:
@@ -100,18 +113,14 @@ class AppendTable(Table):
 class PaneTable(AppendTable):
     """A growing table whose rows have a ``pane``, the number of a stretch of time.
 
-    It knows which panes each write holds, so reading around some time costs the same however long it gets.
+    The name of each write ends in its first and last pane. However long the table gets, opening it reads no
+    rows, and reading around some time opens only the writes near it.
     """
 
-    @cached_property
-    def extents(self) -> dict[int, range]:
-        """The range of panes of each write, by its number. An empty write has an empty range."""
-        return self._measure(self._before(_COMMIT, None))
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        known = self.extents
-        super().append(rows, number)
-        known.update(self._measure([self.next_number - 1]))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        # The range of panes of each write, by its number. An empty write has an empty range.
+        self.extents: dict[int, range] = {}
+        super().__init__(spark, path, schema)
 
     def last_extent(self, before: int) -> range:
         """The panes of the last write numbered below ``before`` that has any."""
@@ -124,14 +133,16 @@ class PaneTable(AppendTable):
             low, high = wanted[0] - margin, wanted[-1] + margin
             numbers |= {n for n, panes in self.extents.items() if panes and panes[0] <= high and low <= panes[-1]}
             near |= F.col("pane").between(low, high)
-        return self._load(_COMMIT, [n for n in self._before(_COMMIT, before) if n in numbers]).where(near)
+        return self._load(_COMMIT, sorted(n for n in numbers if before is None or n < before)).where(near)
+
+    def _suffix(self, staging: str) -> str:
+        first, last = self.spark.read.schema(self.schema).parquet(staging).agg(F.min("pane"), F.max("pane")).first()
+        return "" if first is None else f"_{first}_{last}"
 
-    def _measure(self, numbers: Sequence[int]) -> dict[int, range]:
-        extents = dict.fromkeys(numbers, range(0))
-        if numbers:
-            writes = self._load(_COMMIT, numbers, _COMMIT).groupBy(_COMMIT).agg(F.min("pane"), F.max("pane"))
-            extents.update((int(number), range(low, high + 1)) for number, low, high in writes.collect())
-        return extents
+    def _record(self, kind: str, number: int, name: str) -> None:
+        super()._record(kind, number, name)
+        ends = [int(pane) for pane in name.split("_")[1:]]
+        self.extents[number] = range(ends[0], ends[1] + 1) if ends else range(0)
 
 
 class KeyedTable(Table):
@@ -183,6 +194,11 @@ class KeyedTable(Table):
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return changes.select(*self.schema.names).unionByName(unchanged)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` and some that they replaced. This takes no shuffle, and serves values that only rise."""
+        snapshot, commits = self._current(before)
+        return self._load(_SNAPSHOT, snapshot).unionByName(self._load(_COMMIT, commits))
+
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs, for a retention job."""
         snapshot, _ = self._current(self.next_number - 1)

@@ -1,13 +1,22 @@
-"""Input tables. Each is a file or folder called ``<name>.<format>`` in a data folder."""
+"""Input tables, each with exactly its declared columns.
 
-from pyspark.sql import DataFrame, SparkSession
+A table is the Parquet file or folder ``<name>.parquet`` in a data folder. The settings can give it another path
+and any other file format of Spark's, or the format ``files`` for what a collector stored as it came.
+"""
 
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from wordtide.folders import Folder
+from wordtide.settings import max_bytes_per_trigger, table_location
+from wordtide.sources import files
 from wordtide.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """A whole table, for a backfill."""
-    return spark.read.schema(SCHEMAS[name]).format(file_format).load(f"{data_dir}/{name}.{file_format}")
+    return _load(spark.read, name, *table_location(spark, data_dir, name, file_format))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -23,8 +32,18 @@ def stream_table(
     By default a micro-batch takes all waiting files, so that their order among themselves does not matter.
     Where files landed in order of arrival, the setting ``spark.wordtide.maxBytesPerTrigger`` splits a backlog.
     """
-    if batch_bytes := spark.conf.get("spark.wordtide.maxBytesPerTrigger", None):
+    if batch_bytes := max_bytes_per_trigger(spark):
         options = {"maxBytesPerTrigger": batch_bytes, **options}
-    # The file source takes a single file only through a glob; the braces make one that matches just the table.
-    path = f"{data_dir}/{{{name}.{file_format}}}"
-    return spark.readStream.schema(SCHEMAS[name]).format(file_format).options(**options).load(path)
+    file_format, path = table_location(spark, data_dir, name, file_format)
+    if Folder(spark, path).is_file():
+        # The file source takes a single file only through a glob; the braces make one that matches just that file.
+        parent, slash, file_name = path.rpartition("/")
+        path = f"{parent}{slash}{{{file_name}}}"
+    return _load(spark.readStream.options(**options), name, file_format, path)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, name: str, file_format: str, path: str) -> DataFrame:
+    if file_format == files.FORMAT:
+        return files.load(reader, name, path)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return reader.schema(schema).format(file_format).load(path).select(*schema.names)

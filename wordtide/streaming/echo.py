@@ -10,7 +10,7 @@ from wordtide.functions.hashtags import tag_word
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.keywords import keywords
 from wordtide.operators.posts import POST, sightings
-from wordtide.operators.ranges import count_nearby
+from wordtide.operators.ranges import count_nearby, maybe_nearby
 from wordtide.operators.tags import hashtags
 from wordtide.scratch import cached
 from wordtide.sinks.tables import KeyedTable, PaneTable
@@ -49,10 +49,14 @@ class KeywordEchoes(StreamJob):
             self.uses.append(batch.where(is_tag).groupBy("word", "at", "pane").agg(F.count("*").alias("n")), number)
         posted, tagged = self.keywords.extents[number], self.uses.extents[number]
 
-        nearby = self.keywords.around([tagged], 1, before=number)
-        due = self.keywords.read(last=1).unionByName(nearby.join(self.uses.read(last=1), "word", "left_semi"))
-        counts = count_nearby(due, self.uses.around([posted, tagged], 2), "word", MINUTE)
-        self.echoes.upsert(counts.where(F.col("n") > 0), number)
+        echoed = maybe_nearby(self.keywords.around([tagged], 1, before=number), self.uses.read(last=1), "word", MINUTE)
+        due = self.keywords.read(last=1).unionByName(echoed)
+        uses = self.uses.around([posted, tagged], 2)
+        with (
+            cached(maybe_nearby(due, uses, "word", MINUTE)) as probes,
+            cached(maybe_nearby(uses, probes, "word", MINUTE)) as events,
+        ):
+            self.echoes.upsert(count_nearby(probes, events, "word", MINUTE).where(F.col("n") > 0), number)
 
     def result(self) -> DataFrame:
         return self.echoes.read()

@@ -24,11 +24,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str]
     ``dropDuplicates`` would keep an arbitrary row of that batch, and shuffle every copy of a frequent key.
     An aggregation does neither. A key is new while all its rows carry the start time of a single batch.
     """
+    # A lone value is not wrapped in a struct, which would make Spark sort the rows instead of hashing them.
+    smallest = F.min(F.struct(*values)) if len(values) > 1 else F.struct(F.min(*values).alias(*values))
     only_batch = F.min("batch_time") == F.max("batch_time")
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(F.min(F.struct(*values)).alias("first"), only_batch.alias("is_new"))
+        .agg(smallest.alias("first"), only_batch.alias("is_new"))
         .where("is_new")
         .select(*keys, "first.*")
     )

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -16,16 +15,14 @@ from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
 from wordtide.operators.load_limits import admit_capped
-from wordtide.operators.pages import accepted, parse_raw_pages
+from wordtide.operators.pages import distinct_lines, first_lines, parse_raw_pages
 from wordtide.operators.posts import POST
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
-from wordtide.scratch import cached
-from wordtide.session import together
 from wordtide.sinks.search_index import publish
 from wordtide.sinks.tables import AppendTable, KeyedTable, PaneTable
 from wordtide.sinks.transports import Courier
-from wordtide.streaming.marks import MarkedJob, above, whole_polls
+from wordtide.streaming.marks import MarkedJob, is_above_floor, raises_mark, whole_polls
 
 
 @dataclass(kw_only=True)
@@ -50,17 +47,15 @@ class KeywordIndexer(MarkedJob):
         self.audit = self.table(AppendTable, "audit", documents.AUDIT_EVENTS)
         self.quarantine = self.table(AppendTable, "quarantine", self.quarantine_schema)
 
-    def admit(self, candidates: DataFrame) -> DataFrame:
-        return super().admit(candidates) if self.limit is None else admit_capped(candidates, self.limit)
+    def sift(self, rows: DataFrame) -> DataFrame:
+        wanted = rows.where(F.col("reason").isNotNull() | is_above_floor())
+        return first_lines(wanted) if self.limit is None else distinct_lines(wanted)
 
-    def write(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            bad_lines = batch.where(F.col("reason").isNotNull()).select(*self.quarantine.schema.names)
-            together(
-                self.spark,
-                partial(super().write, accepted(batch), number),
-                partial(self.quarantine.append, bad_lines.distinct(), number),
-            )
+    def admit(self, candidates: DataFrame, count: int) -> DataFrame:
+        return super().admit(candidates, count) if self.limit is None else admit_capped(candidates, self.limit)
+
+    def write_rejected(self, sifted: DataFrame, number: int) -> None:
+        self.quarantine.append(sifted.where(F.col("reason").isNotNull()).hint("rebalance"), number)
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         sent_before = keywords(earlier, self.stop_words, self.noise)
@@ -68,7 +63,7 @@ class KeywordIndexer(MarkedJob):
         self.index.append(found.join(sent_before, KEYWORD_KEYS, "left_anti"), number)
         sent = self.index.read(last=1)
         publish(sent, KEYWORDS, KEYWORD_KEYS, self.courier)
-        advances = documents.mark_events(above(admitted, earlier, F.col("mark")))
+        advances = documents.mark_events(admitted.where(raises_mark()))
         self.audit.append(documents.keyword_events(sent).unionByName(advances), number)
 
     def result(self) -> DataFrame:

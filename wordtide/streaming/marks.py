@@ -1,21 +1,19 @@
 """The high-water mark on a stream."""
 
 from abc import abstractmethod
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.marks import admit, admit_few
+from wordtide.operators.marks import admit_few, admit_sifted, first_titles
 from wordtide.operators.posts import POLL, POST, first_sightings
 from wordtide.scratch import cached
 from wordtide.session import together
+from wordtide.settings import rows_per_task
 from wordtide.sinks.tables import AppendTable, KeyedTable
 from wordtide.streaming.job import StreamJob
 
-ROWS_PER_TASK = 500_000
-
 _POSTS = "site string, post_id long, poll_id long, fetched_at timestamp, title string"
 
 
@@ -37,38 +35,50 @@ class MarkedJob(StreamJob):
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         """Write a batch's admitted rows. ``earlier`` has those that the same polls gave in earlier batches."""
 
-    def marks(self) -> DataFrame:
-        """Each board's current ``mark``."""
-        return _marks(self.last_polls.read()).select("site", "mark")
+    def write_rejected(self, sifted: DataFrame, number: int) -> None:
+        """Write the rows that ``sift`` kept although they are no posts. Listings have none."""
+
+    def marks(self, before: int | None = None) -> DataFrame:
+        """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
+        rise = F.struct(
+            F.col("post_id").alias("mark"),
+            F.col("poll_id").alias("last_poll"),
+            F.col("mark_before").alias("previous_mark"),
+        )
+        return self.last_polls.versions(before).groupBy("site").agg(F.max(rise).alias("last")).select("site", "last.*")
 
     def plan(self, listings: DataFrame) -> DataFrame:
         return listings
 
-    def admit(self, candidates: DataFrame) -> DataFrame:
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Reduce a batch, in the only pass over it, to the rows that can matter."""
+        return first_titles(rows.where(is_above_floor()), self.prefer)
+
+    def admit(self, candidates: DataFrame, count: int) -> DataFrame:
         """Apply the mark among the polls of one batch."""
-        if candidates.count() <= ROWS_PER_TASK:
-            return admit_few(candidates)
-        return admit(candidates, prefer=self.prefer)
+        return admit_few(candidates) if count <= rows_per_task(self.spark) else admit_sifted(candidates)
 
     def write(self, batch: DataFrame, number: int) -> None:
-        floor = F.when(F.col("poll_id") == F.col("last_poll"), F.col("previous_mark")).otherwise(F.col("mark"))
-        with ExitStack() as stack:
-            last_polls = stack.enter_context(cached(self.last_polls.read(before=number)))
-            candidates = stack.enter_context(cached(above(batch, last_polls, floor)))
-            passed = self.admit(candidates).withColumn("mark_before", F.greatest("mark_before", "floor"))
-            admitted = stack.enter_context(cached(passed))
-
-            earlier = last_polls.join(admitted.select(*POLL), POLL, "left_semi")
-            if earlier.isEmpty():
-                # The usual case. Saying so lets the optimizer drop every step that deals with split polls.
+        continues_poll = F.col("poll_id") == F.col("last_poll")
+        with cached(self.sift(batch.join(self.marks(before=number), "site", "left"))) as sifted:
+            candidates = sifted.where(is_above_floor())
+            count, has_split_poll = candidates.agg(F.count("*"), F.bool_or(continues_poll)).first()
+            passed = self.admit(candidates, count).withColumn("mark_before", F.greatest("mark_before", _floor()))
+            with cached(passed) as admitted:
+                # Polls are rarely split. Saying that none is lets the optimizer drop every step that deals with it.
                 earlier = self.last_polls.no_rows()
-            latest = admitted.groupBy("site").agg(F.max("poll_id").alias("poll_id"))
-            remembered = whole_polls(admitted, earlier).join(latest, POLL, "left_semi").distinct()
-            together(
-                self.spark,
-                partial(self.write_admitted, admitted, earlier, number),
-                partial(self.last_polls.upsert, remembered, number),
-            )
+                if has_split_poll:
+                    earlier = self.last_polls.read(before=number).join(admitted.select(*POLL), POLL, "left_semi")
+                together(
+                    self.spark,
+                    partial(self.write_admitted, admitted, earlier, number),
+                    partial(self.write_rejected, sifted, number),
+                    partial(self._remember, admitted, earlier, number),
+                )
+
+    def _remember(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
+        latest = admitted.groupBy("site").agg(F.max("poll_id").alias("poll_id"))
+        self.last_polls.upsert(whole_polls(admitted, earlier).join(latest, POLL, "left_semi").distinct(), number)
 
 
 class NewPosts(MarkedJob):
@@ -87,10 +97,14 @@ class NewPosts(MarkedJob):
         return self.posts.read()
 
 
-def above(rows: DataFrame, last_polls: DataFrame, floor: Column) -> DataFrame:
-    """The rows whose id exceeds a ``floor`` computed from their board's marks, or 0 if it has none."""
-    floored = rows.join(_marks(last_polls), "site", "left").withColumn("floor", F.coalesce(floor, F.lit(0)))
-    return floored.where(F.col("post_id") > F.col("floor")).drop("last_poll", "previous_mark", "mark")
+def is_above_floor() -> Column:
+    """Whether a row's id passes what the earlier batches have made of its board's mark."""
+    return F.col("post_id") > _floor()
+
+
+def raises_mark() -> Column:
+    """Whether an admitted row's id is above all those of the earlier batches, its own poll's included."""
+    return F.col("post_id") > F.coalesce("mark", F.lit(0))
 
 
 def whole_polls(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -98,7 +112,5 @@ def whole_polls(admitted: DataFrame, earlier: DataFrame) -> DataFrame:
     return admitted.select(*earlier.columns).union(earlier)
 
 
-def _marks(last_polls: DataFrame) -> DataFrame:
-    """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
-    polls = last_polls.groupBy("site", F.col("poll_id").alias("last_poll"))
-    return polls.agg(F.max("mark_before").alias("previous_mark"), F.max("post_id").alias("mark"))
+def _floor() -> Column:
+    return F.coalesce(F.when(F.col("poll_id") == F.col("last_poll"), F.col("previous_mark")), "mark", F.lit(0))

@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from wordtide.functions.clock import MINUTE, seconds_between
 from wordtide.functions.hashtags import is_tag
 from wordtide.operators import windows
 from wordtide.operators.tags import hashtags
+from wordtide.operators.windows import Sliding
 from wordtide.plans import trending
 from wordtide.scratch import cached, materialize
 from wordtide.sinks.tables import AppendTable, PaneTable
@@ -21,6 +22,7 @@ from wordtide.streaming.job import WindowedJob
 _TICK = ""
 
 
+@dataclass(kw_only=True)
 class SlidingJob(WindowedJob):
     """Counts tags per pane under a watermark, and reports each window once its last pane has closed.
 
@@ -28,11 +30,17 @@ class SlidingJob(WindowedJob):
     minute. Here the state holds only the open panes, and windows are summed from a table of the closed ones.
     """
 
-    interval_seconds = 2
-    sliding = trending.TRENDS
+    sliding: Sliding = trending.TRENDS
+    top: int = trending.TOP
+
     time = "received_at"
     delay_seconds = 0
-    steps_after_end = sliding.depth
+    # Whether the windows that reach past the end of the input are reported too.
+    fades_out = True
+
+    @property
+    def interval_seconds(self) -> int:
+        return self.sliding.slide
 
     def open_tables(self) -> None:
         super().open_tables()
@@ -63,7 +71,8 @@ class SlidingJob(WindowedJob):
         steps = windows.ending_steps(panes)
         if not steps:
             return self.open.no_rows()
-        return self._report_due(panes, range(steps.start, steps.stop + self.steps_after_end), self.panes.next_number)
+        stop = steps.stop + self.sliding.depth if self.fades_out else steps.stop
+        return self._report_due(panes, range(steps.start, stop), self.panes.next_number)
 
     def _report_due(self, panes: DataFrame, steps: range, number: int) -> DataFrame:
         """Report the steps of some new panes, and any between them and those of the batches before ``number``."""
@@ -77,12 +86,12 @@ class SlidingJob(WindowedJob):
 
 
 class Trending(SlidingJob):
-    """The leaderboards of the last 10 and 60 seconds, by time of arrival."""
+    """The leaderboard of every window length, by time of arrival."""
 
     schema = "length_s int, window_end timestamp, rank int, tag string, n long, n_tags long"
 
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
-        return trending.leaderboard(panes, self.sliding, steps=steps)
+        return trending.leaderboard(panes, self.sliding, self.top, steps)
 
 
 @dataclass(kw_only=True)
@@ -92,10 +101,10 @@ class TrendingReport(SlidingJob):
     show: Callable[[str], None] | None = None
 
     schema = "length_s int, window_end timestamp, line_no int, line string"
-    steps_after_end = 0
+    fades_out = False
 
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
-        return trending.report_lines(panes, steps, self.sliding)
+        return trending.report_lines(panes, steps, self.sliding, self.top)
 
     def write(self, batch: DataFrame, number: int) -> None:
         super().write(batch, number)
@@ -104,8 +113,11 @@ class TrendingReport(SlidingJob):
                 self.show(row.line)
 
 
+@dataclass(kw_only=True)
 class BurstAlerts(SlidingJob):
-    """An alert whenever a tag starts to burst."""
+    """An alert whenever a tag starts to burst, which is defined on the last 10 and 60 seconds."""
+
+    sliding: Sliding = field(default=trending.TRENDS, init=False)
 
     schema = "tag string, window_end timestamp, n_10 long, n_60 long"
 
@@ -113,6 +125,7 @@ class BurstAlerts(SlidingJob):
         return trending.burst_onsets(panes, steps=steps)
 
 
+@dataclass(kw_only=True)
 class TrendingByEventTime(SlidingJob):
     """The 60-second leaderboard by time of writing. Messages that are not on time go to the table ``untimely``.
 
@@ -120,8 +133,9 @@ class TrendingByEventTime(SlidingJob):
     tolerance early and the next a full tolerance late, so the watermark trails by twice the tolerance.
     """
 
-    schema = "window_end timestamp, rank int, tag string, n long"
-    sliding = trending.LAST_MINUTE
+    sliding: Sliding = trending.LAST_MINUTE
+
+    schema = "length_s int, window_end timestamp, rank int, tag string, n long"
     time = "ts"
     tolerance_seconds = MINUTE
     delay_seconds = 2 * tolerance_seconds
@@ -140,8 +154,8 @@ class TrendingByEventTime(SlidingJob):
             super().write(batch.where(F.col("pane").isNotNull()), number)
 
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
-        leaders = windows.leaders(windows.count_spans(panes, self.sliding), trending.TOP, steps=steps)
-        return leaders.select(self.sliding.window_end(), "rank", "tag", "n")
+        leaders = windows.leaders(windows.count_spans(panes, self.sliding), self.top, steps=steps)
+        return leaders.select("length_s", self.sliding.window_end(), "rank", "tag", "n")
 
     def _on_time(self) -> Column:
         return F.col("ts").isNotNull() & (F.abs(seconds_between("ts", "received_at")) <= self.tolerance_seconds)
