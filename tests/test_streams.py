@@ -22,6 +22,7 @@ from tests.support import (
     tweet,
 )
 from wordtide.jobs import forum, trending, trending_sql
+from wordtide.operators.tags import track_tags
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, stream_table
 from wordtide.streaming.echo import KeywordEchoes
@@ -255,6 +256,19 @@ def test_a_stream_and_a_backfill_agree_on_other_windows(spark, tmp_path):
     assert_rows(trending.trending_hashtags_stream(spark, folder, **options), expected)
 
 
+def test_untracked_messages_close_windows_too(spark, tmp_path):
+    folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a"), tweet(2, 100, "#untracked")])
+    job = Trending(spark)
+    job.run(track_tags(stream_table(spark, folder, "tweets"), ["a"]))
+    assert_rows(job.closed.read().groupBy("tag").count(), [("#a", 35)])
+
+
+def test_input_that_lands_after_its_windows_closed_is_warned_of(spark, tmp_path, caplog):
+    batches = [tweet(1, 100, "#a")], [tweet(2, 101, "#a")], [tweet(3, 0, "#old")]
+    Trending(spark).run(feed_in_batches(spark, tmp_path, "tweets", *batches))
+    assert [message[:7] for message in caplog.messages if "out of order" in message] == ["batch 2"]
+
+
 def test_an_echo_is_found_whichever_side_comes_first(spark, tmp_path, output, lookups):
     def run():
         job = KeywordEchoes(spark, output, stop_words=lookups["stop_words"])

@@ -13,7 +13,7 @@ def is_tag(piece: Column) -> Column:
 
 def tags_of(text: Column | str) -> Column:
     """The space-separated pieces that start with ``#``, verbatim and with repeats."""
-    return F.filter(F.split(text, " "), is_tag)
+    return F.regexp_extract_all(text, F.lit("#(?<![^ ]#)[^ ]*"), 0)
 
 
 def tag_word(tag: Column | str) -> Column:

@@ -74,8 +74,8 @@ def subject_id(line: Column) -> Column:
 
 def subject_title(line: Column) -> Column:
     """The link text of a subject line, or null if the line ends before it. A raw ``>`` cuts a title short."""
-    text = F.substring_index(F.substring_index(line, ">", 3), ">", -1)
-    return F.when(F.substring_index(line, ">", 2) != line, F.left(text, F.length(text) - len("</a")))
+    without_closing_tag = r"\A[^>]*+>[^>]*+>(?:([^>]*)[^>]{3})?"
+    return F.get(F.regexp_extract_all(line, F.lit(without_closing_tag), 1), 0)
 
 
 def post_number(text: Column) -> Column:

@@ -16,7 +16,7 @@ from wordtide.plans import forum as plans
 from wordtide.scratch import materialize, new_folder
 from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
-from wordtide.sinks.tables import KeyedTable, append_missing, upsert
+from wordtide.sinks.tables import KeyedTable, append_missing, quarantine, upsert
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, read_tables, stream_table
 from wordtide.sources.word_lists import read_stop_words
@@ -49,7 +49,7 @@ def forum_keywords_from_pages(
     index, _, _ = together(
         spark,
         lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
-        lambda: append_missing(rejected(lines), f"{output}/quarantine", LINE_KEYS),
+        lambda: quarantine(rejected(lines), output, LINE_KEYS),
         lambda: upsert(marks, f"{output}/marks", ["site"]),
     )
     publish(index, KEYWORDS, KEYWORD_KEYS, http_courier(index_url))

@@ -1,16 +1,20 @@
 """Upkeep and delivery of the search index."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.documents import INDEXES
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.keywords import post_keywords
+from wordtide.operators.rejects import is_rejected, raw_if_rejected
 from wordtide.plans import index as plans
 from wordtide.plans.delivery import deliver
 from wordtide.scratch import cached, materialize, new_folder
+from wordtide.session import together
 from wordtide.sinks.search_index import FolderIndex
-from wordtide.sinks.tables import KeyedTable, append_missing
+from wordtide.sinks.tables import KeyedTable, append_missing, quarantine
 from wordtide.sinks.transports import Courier, HttpTransport
 from wordtide.sources.tables import read_table, read_tables
 
@@ -25,11 +29,17 @@ def index_document_repair(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_folder(spark)
     index_docs = read_table(spark, data_dir, "index_docs")
-    repaired = materialize(plans.repair(index_docs))
-    for index in INDEXES:
-        documents = repaired.where(F.col("ok") & (F.col("index_name") == index.name))
-        append_missing(documents.select("doc_id", "site", "doc"), f"{output}/{index.name}", ["doc_id"])
-    append_missing(repaired.where(~F.col("ok")).select(*index_docs.columns), f"{output}/quarantine", ["doc_id"])
+    repaired = materialize(plans.repair(index_docs).withColumn("body", F.when(~F.col("ok"), F.col("body"))))
+
+    def write_index(name: str) -> None:
+        documents = repaired.where(F.col("ok") & (F.col("index_name") == name))
+        append_missing(documents.select("doc_id", "site", "doc"), f"{output}/{name}", ["doc_id"])
+
+    together(
+        spark,
+        *(partial(write_index, index.name) for index in INDEXES),
+        partial(quarantine, repaired.where(~F.col("ok")).select(*index_docs.columns), output, ["doc_id"]),
+    )
     return repaired.select("doc_id", "index_name", "site", "ok", "sent_at", "word", "post_id", "doc")
 
 
@@ -45,10 +55,10 @@ def keyword_index_upsert(spark: SparkSession, data_dir: str, output: str | None
     index = KeyedTable(spark, f"{output}/index", _ENTRIES, KEYWORD_KEYS)
     if index.is_new:
         fault = F.when(~F.col("ok"), "unreadable").when(F.col("site").isNull(), "no_site")
-        with cached(plans.stored_keywords(index_docs).drop("doc").withColumn("reason", fault)) as stored:
-            unusable = stored.where(F.col("reason").isNotNull()).select(*index_docs.columns, "reason")
-            append_missing(unusable, f"{output}/quarantine", ["doc_id"])
-            index.replace(plans.index_entries(stored.where(F.col("reason").isNull())))
+        judged = plans.stored_keywords(index_docs).drop("doc").withColumn("reason", fault)
+        with cached(raw_if_rejected(judged, "body")) as stored:
+            quarantine(stored.where(is_rejected()).select(*index_docs.columns, "reason"), output, ["doc_id"])
+            index.replace(plans.index_entries(stored.where(~is_rejected())))
     index.upsert(plans.entry_changes(index.read(), post_keywords(listings, stop_words)))
     return index.read()
 

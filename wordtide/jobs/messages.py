@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from wordtide.functions.documents import HASHTAGS
 from wordtide.operators.documents import HASHTAG_KEYS, hashtag_documents
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences
-from wordtide.operators.tags import hashtags, track
+from wordtide.operators.rejects import is_rejected, raw_if_rejected
+from wordtide.operators.tags import hashtags, tagged, track
 from wordtide.plans import messages as plans
 from wordtide.scratch import materialize, new_folder
+from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
-from wordtide.sinks.tables import TEXT_LINES, AppendTable, KeyedTable, append_missing
+from wordtide.sinks.tables import TEXT_LINES, AppendTable, KeyedTable, append_missing, quarantine
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.sources.tables import read_table, read_tables, stream_table
 from wordtide.sources.word_lists import read_terms
@@ -29,10 +31,13 @@ def tweet_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     output = output or new_folder(spark)
     lines = read_table(spark, data_dir, "tweet_lines")
-    parsed = materialize(plans.parse_lines(lines))
-    bad_lines = parsed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
-    append_missing(plans.landed_messages(parsed), f"{output}/messages", ["line_id"])
-    append_missing(bad_lines, f"{output}/quarantine", ["line_id"])
+    parsed = materialize(raw_if_rejected(plans.parse_lines(lines)))
+    bad_lines = parsed.where(is_rejected()).select(*lines.columns, "reason")
+    together(
+        spark,
+        lambda: append_missing(plans.landed_messages(parsed), f"{output}/messages", ["line_id"]),
+        lambda: quarantine(bad_lines, output, ["line_id"]),
+    )
     return parsed.select("line_id", "outcome", *plans.MESSAGE_FIELDS)
 
 
@@ -63,7 +68,7 @@ def hashtag_feed(
     Returns ``tweet_id, pos, word, stamp, doc``, stamped with the message's arrival; a message that was delivered
     twice counts twice. The documents go to the text table ``hashtags``, to which a rerun adds nothing.
     """
-    tweets = track(read_table(spark, data_dir, "tweets"), terms)
+    tweets = track(tagged(read_table(spark, data_dir, "tweets")), terms)
     documents = hashtag_documents(cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit))
     index = AppendTable(spark, f"{output or new_folder(spark)}/{HASHTAGS.name}", TEXT_LINES, "text")
     index.append_missing(documents.select(F.col("doc").alias("value")))
@@ -86,7 +91,7 @@ def hashtag_feed_stream(
     Returns the table ``hashtags``: ``tweet_id, pos, word, stamp, doc``. Each position of a message is indexed once,
     from its first delivery, so that redeliveries and restarts are harmless.
     """
-    tweets = track(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
+    tweets = track(tagged(stream_table(spark, data_dir, "tweets")), read_terms(spark, data_dir, terms))
     job = HashtagFeed(spark, output, checkpoint, limit=limit, courier=http_courier(index_url))
     return job.run(tweets, live=live)
 

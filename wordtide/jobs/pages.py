@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtide.functions.markup import LAYOUTS, MARKER, SUBJECT
 from wordtide.operators.feed import parse_feed, to_feed
 from wordtide.operators.pages import LINE_KEYS, accepted, decode_pages, distinct_lines, parse_pages, rejected
+from wordtide.operators.rejects import is_rejected, raw_if_rejected
 from wordtide.plans import pages as plans
 from wordtide.scratch import cached, materialize, new_folder
-from wordtide.sinks.tables import append_missing, replace_lines
+from wordtide.session import together
+from wordtide.sinks.tables import append_missing, quarantine, replace_lines
 from wordtide.sources.tables import read_table, read_tables
 
 
@@ -71,10 +72,13 @@ def feed_posts(spark: SparkSession, data_dir: str, output: str | None = None) ->
     unrouted if the line's tag names no board.
     """
     output = output or new_folder(spark)
-    parsed = materialize(parse_feed(*read_tables(spark, data_dir, "feed_lines", "boards")))
-    is_post = F.col("reason").isNull()
-    append_missing(parsed.where(is_post).drop("line", "outcome", "reason"), f"{output}/posts", ["line_id"])
-    append_missing(parsed.where(~is_post).drop("post_id", "title"), f"{output}/quarantine", ["line_id"])
+    parsed = materialize(raw_if_rejected(parse_feed(*read_tables(spark, data_dir, "feed_lines", "boards"))))
+    posts = parsed.where(~is_rejected()).drop("line", "outcome", "reason")
+    together(
+        spark,
+        lambda: append_missing(posts, f"{output}/posts", ["line_id"]),
+        lambda: quarantine(parsed.where(is_rejected()).drop("post_id", "title"), output, ["line_id"]),
+    )
     return parsed.drop("line", "reason")
 
 
@@ -100,5 +104,5 @@ def _extract_posts(spark: SparkSession, data_dir: str, output: str | None, layou
     output = output or new_folder(spark)
     parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"), layouts)
     with cached(distinct_lines(parsed)) as lines:
-        append_missing(rejected(lines), f"{output}/quarantine", LINE_KEYS)
+        quarantine(rejected(lines), output, LINE_KEYS)
         return append_missing(accepted(lines), f"{output}/posts", LINE_KEYS)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.operators.tags import track
+from wordtide.operators.tags import tagged, track, track_tags
 from wordtide.operators.windows import Sliding
 from wordtide.plans import trending as plans
 from wordtide.plans.messages import landed_messages, parse_lines
@@ -32,7 +32,7 @@ def trending_hashtags(
     of a tag counts, and an empty window has no row.
     """
     sliding = Sliding(tuple(lengths), slide)
-    panes = plans.tag_panes(track(read_table(spark, data_dir, "tweets"), terms), "ts", sliding)
+    panes = plans.tag_panes(track(tagged(read_table(spark, data_dir, "tweets")), terms), "ts", sliding)
     boards = plans.leaderboard(panes, sliding, top)
     return upsert(boards, f"{output or new_folder(spark)}/leaderboards", ["length_s", "window_end"])
 
@@ -53,7 +53,7 @@ def trending_hashtags_stream(
     Returns the columns of ``trending_hashtags``, by time of arrival. A finished window is appended to the table
     ``closed``; those that the end of the input leaves unfinished are in ``open``.
     """
-    tweets = track(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
+    tweets = track_tags(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
     return Trending(spark, output, checkpoint, sliding=Sliding(tuple(lengths), slide), top=top).run(tweets, live=live)
 
 
@@ -83,7 +83,7 @@ def trending_report(
     Returns ``length_s, window_end, line_no, line`` by time of arrival. Line 0 is a window's heading, which an empty
     one has too. The text is the newest snapshot in the folder ``report``.
     """
-    tweets = track(read_table(spark, data_dir, "tweets"), terms)
+    tweets = track_tags(read_table(spark, data_dir, "tweets"), terms)
     lines = materialize(plans.report(tweets, Sliding(tuple(lengths), slide), top))
     replace_lines(plans.report_text(lines), f"{output or new_folder(spark)}/report")
     return lines
@@ -107,7 +107,7 @@ def trending_report_stream(
     messages = landed_messages(parse_lines(stream_table(spark, data_dir, "tweet_lines")))
     sliding = Sliding(tuple(lengths), slide)
     job = TrendingReport(spark, output, checkpoint, sliding=sliding, top=top, show=print if live else None)
-    return job.run(track(messages, terms), live=live)
+    return job.run(track_tags(messages, terms), live=live)
 
 
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,19 @@ def learn_rules(messages: DataFrame, k: int = SUGGESTIONS, doubt: int = 30, pass
 def suggest(messages: DataFrame, rules: DataFrame, k: int = SUGGESTIONS) -> DataFrame:
     """``tweet_id, rank, tag``: each message's best tags. The most popular ones compete for every message."""
     popular = rules.where(F.col("word") == _ANY)
-    defaults = popular.select(F.collect_list(F.struct("tag", "confidence"))).scalar()
     bar = popular.select(F.when(F.count("*") >= k, F.min("confidence")).otherwise(0)).scalar()
-    by_default = messages.withColumn("defaults", defaults).select("tweet_id", F.inline("defaults"))
-    words = messages.select("tweet_id", F.explode(_words(F.split("text", " "))).alias("word"))
-    candidates = words.join(rules.where(F.col("confidence") >= bar), "word").drop("word").unionByName(by_default)
-    scores = candidates.repartition("tweet_id").groupBy("tweet_id", "tag").agg(F.max("confidence").alias("score"))
-    return top_k(scores, ["tweet_id"], [F.desc("score"), "tag"], k).select("tweet_id", "rank", "tag")
+    offers = F.collect_list(F.struct((-F.col("confidence")).alias("cost"), "tag")).alias("offers")
+    by_word = rules.where(F.col("confidence") >= bar).groupBy("word").agg(offers)
+    # A message collects at most k offers for each of its own words.
+    offered = (
+        messages.select("tweet_id", F.explode_outer(_words(F.split("text", " "))).alias("word"))
+        .join(by_word, "word", "left")
+        .groupBy("tweet_id")
+        .agg(F.flatten(F.collect_list("offers")).alias("offers"))
+    )
+    ranked = offered.withColumn("offers", F.sort_array(F.concat("offers", popular.select(offers).scalar())))
+    best = ranked.select("tweet_id", F.posexplode(F.slice(F.array_distinct("offers.tag"), 1, k)).alias("place", "tag"))
+    return best.select("tweet_id", (F.col("place") + 1).alias("rank"), "tag")
 
 
 def _words(pieces: Column | str) -> Column:

@@ -44,11 +44,11 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     shown = sightings(listings)
     sized = shown.select(*_ROW, "post_id", once(F.array_size(tokens("title"))).alias("n_tokens"))
     rows = sized.where(F.col("n_tokens") > 0).distinct()
-    block = poll_blocks(listings)
-    if block is None:
+    blocks = poll_blocks(listings)
+    if blocks is None:
         kept = _run_stretches(rows.withColumns({"block": F.lit(0), "mark": F.lit(0)}), limit)
     else:
-        kept = _run_until_settled(materialize(rows.withColumn("block", block)), limit)
+        kept = _run_until_settled(materialize(blocks.number(rows)), limit)
     cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
     return shown.join(kept.drop("block", "post_id"), _ROW).withColumn("title", cut_title).drop("n_kept")
 

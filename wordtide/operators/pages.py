@@ -19,6 +19,7 @@ from wordtide.functions.markup import (
     subject_title,
 )
 from wordtide.operators.ranking import first_per
+from wordtide.operators.rejects import is_rejected, raw_if_rejected
 
 LINE_KEYS = ["poll_id", "line_no"]
 
@@ -111,7 +112,7 @@ def reject_reason(post_id: Column, is_whole: Column) -> Column:
 
 def distinct_lines(parsed: DataFrame) -> DataFrame:
     """Each parsed line once, however many copies its poll has. Only rejected lines keep their raw text."""
-    return _without_good_lines(parsed).distinct()
+    return raw_if_rejected(parsed).drop("layout").distinct()
 
 
 def first_lines(parsed: DataFrame) -> DataFrame:
@@ -119,19 +120,15 @@ def first_lines(parsed: DataFrame) -> DataFrame:
 
     That is all the high-water mark needs, and a small part of what the pages repeat from poll to poll.
     """
-    if_rejected = (F.when(F.col("reason").isNotNull(), F.col(key)) for key in LINE_KEYS)
-    return first_per(_without_good_lines(parsed), ["post_id", "site", "title", *if_rejected], ["poll_id"])
+    if_rejected = (F.when(is_rejected(), F.col(key)) for key in LINE_KEYS)
+    return first_per(raw_if_rejected(parsed).drop("layout"), ["post_id", "site", "title", *if_rejected], ["poll_id"])
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The posts among parsed lines, in the shape of the ``listings`` table."""
-    return parsed.where(F.col("reason").isNull()).select(*LINE_KEYS, "site", "fetched_at", "post_id", "title")
+    return parsed.where(~is_rejected()).select(*LINE_KEYS, "site", "fetched_at", "post_id", "title")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rejected lines with their page and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "site", "line", "reason")
-
-
-def _without_good_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).drop("layout")
+    return parsed.where(is_rejected()).select(*LINE_KEYS, "site", "line", "reason")

@@ -1,10 +1,10 @@
 """Posts among the rows of repeated polls."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.blocks import Blocks, measure_blocks
 from wordtide.operators.ranking import first_per
-from wordtide.operators.running import quantile_blocks
 
 POST = ["site", "post_id"]
 POLL = ["site", "poll_id"]
@@ -20,9 +20,9 @@ def first_sightings(listings: DataFrame) -> DataFrame:
     return first_per(sightings(listings), ["post_id", "site"], ["poll_id", "line_no"])
 
 
-def poll_blocks(listings: DataFrame) -> Column | None:
+def poll_blocks(listings: DataFrame) -> Blocks | None:
     """Blocks of consecutive polls for the boards that are too large for one task; None if no board is."""
-    return quantile_blocks(listings, ["site"], "poll_id")
+    return measure_blocks(listings, ["site"], "poll_id")
 
 
 def post_baskets(words: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import step_of
-from wordtide.operators.running import quantile_blocks, running_before
+from wordtide.operators.blocks import measure_blocks
+from wordtide.operators.running import running_before
 
 
 def maybe_nearby(rows: DataFrame, others: DataFrame, key: str, seconds: int) -> DataFrame:
@@ -31,6 +32,6 @@ def count_nearby(probes: DataFrame, events: DataFrame, key: str, seconds: int) -
     weights = events.select(key, micros.alias("time"), F.lit(0).alias("side"), "n")
     timeline = ends.unionByName(weights, allowMissingColumns=True)
     order = F.struct("time", "side")
-    totals = running_before(timeline, [key], order, quantile_blocks(timeline, [key], order), total=(F.sum, F.col("n")))
+    totals = running_before(timeline, [key], order, measure_blocks(timeline, [key], order), total=(F.sum, F.col("n")))
     difference = F.coalesce(F.sum(F.col("side") * F.col("total")), F.lit(0))
     return totals.where(F.col("side") != 0).groupBy(*probes.columns).agg(difference.alias("n"))

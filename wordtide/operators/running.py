@@ -8,48 +8,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from wordtide.scratch import cached
-from wordtide.settings import rows_per_task
+from wordtide.operators.blocks import Blocks
 
 Aggregate = Callable[[Column | str], Column]
 
-_MAX_BLOCKS = 16384
-_DRAWS_PER_BLOCK = 20
-_DRAWS_PER_TASK = 4 * _DRAWS_PER_BLOCK
-
-
-def quantile_blocks(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Column | None:
-    """A block number that never falls along a key's order, and cuts the keys that are too heavy for one task.
-
-    It is None if no key is. As in a range partitioning, weights and edges are estimated from a draw; they decide
-    how work is spread and never what comes out. The edges are measured at once and become literals, so a
-    recomputed task sees the same blocks, as does any other DataFrame with the same keys and order.
-    """
-    position = F.named_struct(F.lit("key"), F.xxhash64(F.lit(0), *keys), F.lit("order"), order)
-    share = rows_per_task(rows.sparkSession)
-    fraction = min(_DRAWS_PER_TASK / share, 1.0)
-    with cached(rows.select(position.alias("position")).sample(fraction, seed=0)) as drawn:
-        heavy = drawn.groupBy("position.key").count().where(F.col("count") > share * fraction)
-        n_heavy = heavy.agg(F.sum("count")).first()[0]
-        if not n_heavy:
-            return None
-        of_heavy = drawn.withColumn("key", F.col("position.key")).join(heavy, "key", "left_semi")
-        bounded = of_heavy.sample(min(_MAX_BLOCKS * _DRAWS_PER_BLOCK / n_heavy, 1.0), seed=0)
-        return _edges_passed(position, bounded, every=min(_DRAWS_PER_BLOCK, share))
-
 
 def running_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Column | str,
-    block: Column | None,
+    blocks: Blocks | None,
     **aggregates: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add one column per ``name=(aggregate, value)``: the aggregate over the key's earlier rows, or null.
 
-    ``order`` must be unique within a key, and ``block`` must never fall along it; None leaves each key whole.
+    ``order`` must be unique within a key, and ``blocks`` measured along it; None leaves each key whole.
     The aggregate must apply to its own results, as ``F.sum``, ``F.min`` and ``F.max`` do. To get the previous
     row, take the maximum of a struct that starts with the order.
     """
@@ -59,10 +33,10 @@ def running_before(
         return {name: aggregate(name).over(window) for name, (aggregate, _) in aggregates.items()}
 
     values = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-    if block is None:
+    if blocks is None:
         return values.withColumns(over_earlier(keys, order))
 
-    values = values.withColumn("_block", block)
+    values = blocks.number(values, "_block")
     carried = (
         values.groupBy(*keys, "_block")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items()))
@@ -75,16 +49,3 @@ def running_before(
         .where("_own")
         .drop("_block", "_own")
     )
-
-
-def _edges_passed(position: Column, drawn: DataFrame, every: int) -> Column:
-    """With an edge at ``every`` so many drawn positions, how many edges a position has reached."""
-    edges = F.filter(F.sort_array(F.collect_list("position")), lambda _, place: place % every == 0)
-    text, count = drawn.agg(F.to_json(edges), F.size(edges)).first()
-    table = F.from_json(F.lit(text), ArrayType(drawn.schema["position"].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(position >= F.get(table, passed + stride - 1), passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), bisect)

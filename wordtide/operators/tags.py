@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import is_tag, search_term, search_tokens
 
 
 def hashtags(tweets: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per tag occurrence: the kept columns, ``pos`` among the text's pieces, and ``tag``."""
     pieces = F.posexplode(F.split("text", " ")).alias("pos", "tag")
-    return tweets.where(F.col("text").contains("#")).select(*keep, pieces).where(is_tag(F.col("tag")))
+    return tagged(tweets).select(*keep, pieces).where(is_tag(F.col("tag")))
 
 
 def dated(tweets: DataFrame) -> DataFrame:
@@ -19,12 +20,21 @@ def dated(tweets: DataFrame) -> DataFrame:
     return tweets.where(F.col("ts").isNotNull())
 
 
+def tagged(tweets: DataFrame) -> DataFrame:
+    """The messages that may have a hashtag. This cheap test spares the others all further work."""
+    return tweets.where(_may_have_tag())
+
+
 def track(tweets: DataFrame, terms: Sequence[str]) -> DataFrame:
     """The messages, static or streaming, that have any of the terms as a word. No terms keep everything."""
+    return tweets.where(_has_term(terms)) if terms else tweets
+
+
+def track_tags(tweets: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Leave hashtags only in the messages that ``track`` keeps. The others stay, to show that time passes."""
     if not terms:
         return tweets
-    wanted = sorted({term.lower().removeprefix("#") for term in terms} - {""})
-    return tweets.where(F.exists(search_tokens("text"), lambda token: token.isin(wanted)))
+    return tweets.withColumn("text", once(F.when(_may_have_tag() & _has_term(terms), F.col("text"))))
 
 
 def watch_lists(track_terms: DataFrame) -> DataFrame:
@@ -36,3 +46,12 @@ def term_matches(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
     """Each message row once for every ``list_name`` and ``term`` that it matches, for lists of any size."""
     words = tweets.withColumn("term", F.explode(F.array_distinct(search_tokens("text"))))
     return words.join(watch_lists(track_terms), "term")
+
+
+def _may_have_tag() -> Column:
+    return F.col("text").contains("#")
+
+
+def _has_term(terms: Sequence[str]) -> Column:
+    wanted = sorted({term.lower().removeprefix("#") for term in terms})
+    return F.exists(search_tokens("text"), lambda token: token.isin(wanted))

@@ -93,10 +93,16 @@ def count_spans(pane_counts: DataFrame, sliding: Sliding, key: str = "tag") -> D
     return overlay(sliding.reach(pane_counts), [key, "length_s"])
 
 
+def presence_spans(panes: DataFrame, sliding: Sliding, keys: Sequence[str]) -> DataFrame:
+    """From ``pane`` and keys to disjoint spans of the windows that hold each key, at half the cost of counting."""
+    next_start = F.lead("start").over(Window.partitionBy(*keys, "length_s", "cell").orderBy("start", "stop"))
+    spans = _cut(sliding.reach(panes), _BLOCK_STEPS).withColumn("stop", F.least("stop", next_start))
+    return spans.where(F.col("start") < F.col("stop")).select(*_SPAN, *keys)
+
+
 def distinct_spans(panes: DataFrame, sliding: Sliding, key: str, member: str) -> DataFrame:
     """From ``pane, key, member`` to spans whose ``n`` is the exact number of a key's distinct members."""
-    seen = panes.select("pane", key, member).distinct().withColumn("n", F.lit(1))
-    present = overlay(sliding.reach(seen), [member, key, "length_s"])
+    present = presence_spans(panes.select("pane", key, member).distinct(), sliding, [member, key])
     return overlay(present.groupBy(*_SPAN, key).agg(F.count("*").alias("n")), [key, "length_s"])
 
 

@@ -9,9 +9,10 @@ from wordtide.functions.clock import MINUTE, floor_time, parse_time, seconds_bet
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import search_term, search_tokens, tags_of
 from wordtide.functions.strict_json import as_integer, as_string, parse_object
+from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences, in_batches
 from wordtide.operators.ranking import first_per
-from wordtide.operators.running import quantile_blocks, running_before
+from wordtide.operators.running import running_before
 from wordtide.operators.tags import dated, hashtags, term_matches
 from wordtide.scratch import materialize
 
@@ -118,8 +119,8 @@ def silences(tweets: DataFrame, longer_than: int = MINUTE) -> DataFrame:
     arrived = tweets.select(step_of("received_at", longer_than).alias("stretch"), "received_at")
     ends = F.min("received_at").alias("first"), F.max("received_at").alias("last")
     stretches = materialize(arrived.unionByName(written, allowMissingColumns=True).groupBy("stretch").agg(*ends))
-    block = quantile_blocks(stretches, [], "stretch")
-    stretches = running_before(stretches, [], "stretch", block, before=(F.max, F.col("last")))
+    blocks = measure_blocks(stretches, [], "stretch")
+    stretches = running_before(stretches, [], "stretch", blocks, before=(F.max, F.col("last")))
 
     gap_start = (
         F.when(F.col("first").isNull() | (F.col("ts") < F.col("first")), F.col("before"))
@@ -147,13 +148,13 @@ def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60,
     """
     rows = (
         dated(tweets)
+        .select("received_at", "ts", F.array_size(tags_of("text")).alias("n_tags"))
         .groupBy("received_at", "ts")
-        .agg(F.count("*").alias("n_rows"), F.sum(F.array_size(tags_of("text"))).alias("n_tags"))
+        .agg(F.count("*").alias("n_rows"), F.sum("n_tags").alias("n_tags"))
     )
-    arrivals = dated(tweets).groupBy("received_at").agg(F.max("ts").alias("newest"))
-    block = quantile_blocks(tweets, [], "received_at")
-    watermarks = running_before(arrivals, [], "received_at", block, watermark=(F.max, F.col("newest")))
-    lags = rows.join(watermarks, "received_at")
+    # Messages that arrive together are taken oldest first, so that none of them makes another late.
+    order = F.struct("received_at", "ts")
+    lags = running_before(rows, [], order, measure_blocks(tweets, [], order), watermark=(F.max, F.col("ts")))
 
     def total(count: str, where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.marks import marks_by_poll, raised_marks
 from wordtide.operators.posts import POLL, POST, first_sightings, poll_blocks, sightings
-from wordtide.operators.running import quantile_blocks, running_before
+from wordtide.operators.running import running_before
 
 
 def mark_trace(listings: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def turnover(listings: DataFrame) -> DataFrame:
     """How many posts entered and left each poll since the one before. ``overflow`` says that none stayed."""
     shown = listings.select(*POLL, F.when(F.col("post_id") > 0, F.col("post_id")).alias("post_id")).distinct()
     sizes = shown.groupBy(*POLL).agg(F.count("post_id").alias("n_posts"))
-    block = poll_blocks(listings)
-    polls = running_before(sizes, ["site"], "poll_id", block, previous=(F.max, F.struct("poll_id", "n_posts"))).select(
+    blocks = poll_blocks(listings)
+    polls = running_before(sizes, ["site"], "poll_id", blocks, previous=(F.max, F.struct("poll_id", "n_posts"))).select(
         *POLL,
         F.col("previous.poll_id").alias("previous_poll_id"),
         "n_posts",
@@ -46,8 +47,8 @@ def skipped(listings: DataFrame) -> DataFrame:
     shown = sightings(listings)
     posts = _first_polls(listings)
     downwards = -F.col("post_id")
-    block = quantile_blocks(shown, ["site"], downwards)
-    blocked = running_before(posts, ["site"], downwards, block, blocked_since=(F.min, F.col("poll_id")))
+    blocks = measure_blocks(shown, ["site"], downwards)
+    blocked = running_before(posts, ["site"], downwards, blocks, blocked_since=(F.min, F.col("poll_id")))
     lost = blocked.where(F.col("blocked_since") < F.col("poll_id"))
     return (
         first_sightings(listings)
@@ -60,8 +61,8 @@ def skipped(listings: DataFrame) -> DataFrame:
 def id_gaps(listings: DataFrame) -> DataFrame:
     """The ranges of ids between a board's lowest and highest that no poll showed."""
     shown = sightings(listings)
-    block = quantile_blocks(shown, ["site"], "post_id")
-    ids = running_before(shown.select(*POST).distinct(), ["site"], "post_id", block, below=(F.max, F.col("post_id")))
+    blocks = measure_blocks(shown, ["site"], "post_id")
+    ids = running_before(shown.select(*POST).distinct(), ["site"], "post_id", blocks, below=(F.max, F.col("post_id")))
     return ids.where(F.col("post_id") - F.col("below") > 1).select(
         "site",
         (F.col("below") + 1).alias("first_missing"),
@@ -93,11 +94,11 @@ def title_versions(listings: DataFrame) -> DataFrame:
     Its sightings thus never meet in one task; only its runs do.
     """
     titled = sightings(listings).where(F.col("title").isNotNull()).select(*POST, "poll_id", "line_no", "title")
-    block = quantile_blocks(sightings(listings), POST, "poll_id")
-    if block is None:
+    blocks = measure_blocks(sightings(listings), POST, "poll_id")
+    if blocks is None:
         runs = _runs_of_sightings(titled, POST)
     else:
-        in_blocks = _runs_of_sightings(titled.distinct().withColumn("block", block), [*POST, "block"])
+        in_blocks = _runs_of_sightings(blocks.number(titled.distinct()), [*POST, "block"])
         runs = _join_equal_titles(in_blocks, POST)
     return runs.select(
         *POST,

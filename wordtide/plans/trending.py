@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE, floor_time, step_time
 from wordtide.functions.hashtags import tags_of
 from wordtide.operators import windows
+from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.ranking import top_k
-from wordtide.operators.running import quantile_blocks, running_before
-from wordtide.operators.tags import dated, hashtags, term_matches
+from wordtide.operators.running import running_before
+from wordtide.operators.tags import dated, hashtags, tagged, term_matches
 from wordtide.operators.windows import WINDOW, Sliding
 from wordtide.scratch import materialize
 
@@ -41,7 +42,8 @@ def leaderboard(
 
 def window_totals(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
     """The exact number of distinct tags in every non-empty window."""
-    return windows.distinct_keys(windows.count_spans(panes, sliding)).select("length_s", sliding.window_end(), "n_tags")
+    totals = windows.distinct_keys(windows.presence_spans(panes, sliding, ["tag"]))
+    return totals.select("length_s", sliding.window_end(), "n_tags")
 
 
 def report(tweets: DataFrame, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
@@ -74,11 +76,11 @@ def ranked_counts(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
     """Every tag of every window with its count and rank. A window too large for one task is ranked in blocks."""
     counts = windows.unfold(materialize(windows.count_spans(panes, sliding)))
     order = F.struct(-F.col("n"), "tag")
-    block = quantile_blocks(counts, WINDOW, order)
-    if block is None:
+    blocks = measure_blocks(counts, WINDOW, order)
+    if blocks is None:
         ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*WINDOW).orderBy(F.desc("n"), "tag")))
     else:
-        ranked = running_before(counts, WINDOW, order, block, rank=(F.sum, F.lit(1)))
+        ranked = running_before(counts, WINDOW, order, blocks, rank=(F.sum, F.lit(1)))
         ranked = ranked.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1)
     return ranked.select("length_s", sliding.window_end(), "tag", "n", F.col("rank").cast("long"))
 
@@ -155,7 +157,7 @@ def list_leaderboards(tweets: DataFrame, track_terms: DataFrame, k: int = TOP) -
     minute = ["list_name", "minute_start"]
     texts = dated(tweets).select(floor_time("ts", MINUTE).alias("minute_start"), "text")
     counts = (
-        term_matches(texts.where(F.col("text").contains("#")), track_terms)
+        term_matches(tagged(texts), track_terms)
         .groupBy(*minute, "text", "term")
         .count()
         .drop("term")

@@ -222,6 +222,11 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str] | None = None
     return table.read()
 
 
+def quarantine(rows: DataFrame, output: str, keys: Sequence[str]) -> None:
+    """Add bad rows to a job's table ``quarantine``. They are few in every task, so they are gathered in full files."""
+    append_missing(rows.hint("rebalance"), f"{output}/quarantine", keys)
+
+
 def upsert(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Replace the given keys' rows in the table at a path, and return the whole table."""
     table = KeyedTable(rows.sparkSession, path, rows.schema, keys)

@@ -17,6 +17,7 @@ from wordtide.operators.keywords import keywords
 from wordtide.operators.load_limits import admit_capped
 from wordtide.operators.pages import distinct_lines, first_lines, parse_raw_pages
 from wordtide.operators.posts import POST
+from wordtide.operators.rejects import is_rejected
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
 from wordtide.sinks.search_index import publish
@@ -48,14 +49,14 @@ class KeywordIndexer(MarkedJob):
         self.quarantine = self.table(AppendTable, "quarantine", self.quarantine_schema)
 
     def sift(self, rows: DataFrame) -> DataFrame:
-        wanted = rows.where(F.col("reason").isNotNull() | is_above_floor())
+        wanted = rows.where(is_rejected() | is_above_floor())
         return first_lines(wanted) if self.limit is None else distinct_lines(wanted)
 
     def admit(self, candidates: DataFrame, count: int) -> DataFrame:
         return super().admit(candidates, count) if self.limit is None else admit_capped(candidates, self.limit)
 
     def write_rejected(self, sifted: DataFrame, number: int) -> None:
-        self.quarantine.append(sifted.where(F.col("reason").isNotNull()).hint("rebalance"), number)
+        self.quarantine.append(sifted.where(is_rejected()).hint("rebalance"), number)
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         sent_before = keywords(earlier, self.stop_words, self.noise)

@@ -11,6 +11,7 @@ from wordtide.folders import Folder
 from wordtide.scratch import new_folder
 from wordtide.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from wordtide.sinks.tables import AppendTable, KeyedTable, Table
+from wordtide.streaming.progress import follow
 
 # Used where the session says nothing else: state on disk rather than on the heap, and the sessions of a
 # popular key merged before they are shuffled.
@@ -71,7 +72,7 @@ class StreamJob(ABC):
 
     def run(self, *sources: DataFrame, live: bool = False) -> DataFrame:
         """Process all input that is there and return the result, or if ``live`` go on until stopped."""
-        self.start(*sources, live=live).awaitTermination()
+        follow(self.start(*sources, live=live))
         return self.result()
 
     def start(self, *sources: DataFrame, live: bool = False) -> StreamingQuery:
@@ -131,7 +132,7 @@ class WindowedJob(StreamJob):
         return super().start(*sources, live=live)
 
     def run(self, *sources: DataFrame, live: bool = False) -> DataFrame:
-        self.start(*sources, live=live).awaitTermination()
+        follow(self.start(*sources, live=live))
         if Folder(self.spark, f"{self.checkpoint}/commits").children():
             self.open.replace(self.still_open(self.spark.read.format("statestore").load(self.checkpoint)))
         return self.result()
