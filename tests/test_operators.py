@@ -112,6 +112,7 @@ def test_nearby_counts_equal_a_range_join(any_spark, rng):
 @pytest.mark.parametrize("narrow", [1, 4, 32])
 def test_pair_counts_do_not_depend_on_which_baskets_are_wide(spark, rng, narrow):
     baskets = random_baskets(rng)
+    baskets += [*rng.choices(baskets, k=30), *({*basket, f"own{i}"} for i, basket in enumerate(baskets[:20]))]
     expected = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     pairs = pair_counts(members_of(spark, baskets), narrow=narrow).select("item", "other", "n_both")
     assert_rows(pairs, [(*pair, n) for pair, n in expected.items() if n >= 2])
@@ -124,6 +125,11 @@ def test_a_giant_basket_is_counted_without_being_expanded(spark):
     assert_rows(pairs.select("item", "other", "n_both"), [(*pair, 2) for pair in small])
 
 
+def test_a_campaign_of_wide_baskets_is_expanded_once(spark):
+    members = spark.range(2000 * 500).select((F.col("id") % 2000).alias("basket"), F.expr("id div 2000 AS item"))
+    assert_rows(pair_counts(members).groupBy("n_both").count(), [(2000, 500 * 499 // 2)])
+
+
 def test_frequent_sets_equal_brute_force(spark, rng):
     baskets = random_baskets(rng)
     baskets.append(set().union(*baskets))

@@ -257,7 +257,7 @@ def test_a_stream_and_a_backfill_agree_on_other_windows(spark, tmp_path):
 
 
 def test_untracked_messages_close_windows_too(spark, tmp_path):
-    folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a"), tweet(2, 100, "#untracked")])
+    folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a"), tweet(2, 100, "#untracked"), tweet(3, 102, "other")])
     job = Trending(spark)
     job.run(track_tags(stream_table(spark, folder, "tweets"), ["a"]))
     assert_rows(job.closed.read().groupBy("tag").count(), [("#a", 35)])

@@ -38,3 +38,10 @@ def to_document(stamp: Column, word: Column, number: Column | None = None) -> Co
 def document_id(*keys: str) -> Column:
     """An id that depends only on a document's keys, so that sending it again replaces it."""
     return F.sha2(F.to_json(F.struct(*keys)), 256)
+
+
+def fill(template: str, *values: Column | str) -> Column:
+    """A template with a value in place of each ``%s``. Unlike ``format_string``, this parses it only once."""
+    first, *rest = template.split("%s")
+    parts = (part for value, text in zip(values, rest, strict=True) for part in (value, F.lit(text)))
+    return F.concat(F.lit(first), *parts)

@@ -6,7 +6,7 @@ from wordtide.operators.posts import POST
 from wordtide.plans import polls as plans
 from wordtide.scratch import new_folder
 from wordtide.sinks.tables import upsert
-from wordtide.sources.tables import read_table, stream_table
+from wordtide.sources.tables import read_table, stream_table, stream_unordered
 from wordtide.streaming.marks import NewPosts
 from wordtide.streaming.totals import PostCatalog
 
@@ -82,4 +82,4 @@ def post_catalog_stream(
 
     Returns the table ``catalog``: ``site, post_id, first_seen, last_seen, last_poll_id`` and the latest ``title``.
     """
-    return PostCatalog(spark, output, checkpoint).run(stream_table(spark, data_dir, "listings"), live=live)
+    return PostCatalog(spark, output, checkpoint).run(stream_unordered(spark, data_dir, "listings"), live=live)

@@ -7,7 +7,7 @@ from wordtide.plans import tags as plans
 from wordtide.plans.rollup import TagRollup
 from wordtide.scratch import new_folder
 from wordtide.sinks.tables import upsert
-from wordtide.sources.tables import read_table, stream_table
+from wordtide.sources.tables import read_table, stream_table, stream_unordered
 from wordtide.streaming.totals import TagTotals
 from wordtide.streaming.trending import TagWaves
 
@@ -27,7 +27,7 @@ def running_tag_totals_stream(
 
     Returns the table ``totals``: ``tag, total, last_received``. A batch that is replayed is not added twice.
     """
-    return TagTotals(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
+    return TagTotals(spark, output, checkpoint).run(stream_unordered(spark, data_dir, "tweets"), live=live)
 
 
 def tag_sessions_stream(

@@ -11,7 +11,7 @@ from wordtide.plans.messages import landed_messages, parse_lines
 from wordtide.plans.trending import TOP, TRENDS
 from wordtide.scratch import materialize, new_folder
 from wordtide.sinks.tables import replace_lines, upsert
-from wordtide.sources.tables import read_table, read_tables, stream_table
+from wordtide.sources.tables import read_table, read_tables, stream_table, stream_unordered
 from wordtide.sources.word_lists import read_terms
 from wordtide.streaming.totals import HeavyTags
 from wordtide.streaming.trending import BurstAlerts, Trending, TrendingByEventTime, TrendingReport
@@ -187,7 +187,7 @@ def approx_heavy_tags_stream(
     Returns ``hour_start, tag, n, total`` from the table ``hours``, for the tags with about half a percent or more of
     the hour's total. The estimate ``n`` is off by less than a thousandth of that total.
     """
-    return HeavyTags(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
+    return HeavyTags(spark, output, checkpoint).run(stream_unordered(spark, data_dir, "tweets"), live=live)
 
 
 def _panes(spark: SparkSession, data_dir: str) -> DataFrame:

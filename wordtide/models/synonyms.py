@@ -37,22 +37,24 @@ def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min
     pieces = materialize(texts.select(F.array_distinct(cleaned_pieces(F.col("text"))).alias("pieces")))
     counts = materialize(pieces.select(F.explode("pieces").alias("word")).groupBy("word").count())
     common = counts.where((F.col("count") >= min_texts) & (bare_word("word") != ""))
-    terms = drop_stop_words(common, stop_words)
+    terms = drop_stop_words(common, stop_words).select(F.xxhash64("word"), "word", "count")
     all_pieces = counts.select(F.sum("count")).scalar()
 
+    # Neighbours are by far the most rows, so they are counted by their hashes and named afterwards.
     expected = F.col("n_item") / all_pieces * F.col("n_other") * 2 * reach
     associated = (
-        pieces.select("pieces", F.posexplode("pieces").alias("place", "word"))
-        .select("word", F.explode(F.slice("pieces", F.col("place") + 2, reach)).alias("next"))
-        .groupBy(F.least("word", "next").alias("item"), F.greatest("word", "next").alias("other"))
+        pieces.select(once(F.transform("pieces", lambda piece: F.xxhash64(piece))).alias("ids"))
+        .select("ids", F.posexplode("ids").alias("place", "id"))
+        .select("id", F.explode(F.slice("ids", F.col("place") + 2, reach)).alias("next"))
+        .groupBy(F.least("id", "next").alias("low"), F.greatest("id", "next").alias("high"))
         .count()
         .where(F.col("count") > 1)
-        .join(terms.toDF("item", "n_item"), "item")
-        .join(terms.toDF("other", "n_other"), "other")
+        .join(terms.toDF("low", "item", "n_item"), "low")
+        .join(terms.toDF("high", "other", "n_other"), "high")
         .where(F.col("count") > expected)
         .select("item", "other", (F.sqrt("count") * F.ln(F.col("count") / expected)).alias("weight"))
     )
-    return both_ways(associated).toDF("term", "context", "weight").join(terms.toDF("term", "n_texts"), "term")
+    return both_ways(associated).toDF("term", "context", "weight").join(common.toDF("term", "n_texts"), "term")
 
 
 def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_for_stem: float = 0.1) -> DataFrame:

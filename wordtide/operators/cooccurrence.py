@@ -23,18 +23,19 @@ def item_counts(members: DataFrame, min_count: int) -> DataFrame:
 def pair_counts(members: DataFrame, min_count: int = 2, narrow: int = NARROW) -> DataFrame:
     """``item < other`` with ``n_both, n_item, n_other`` for the pairs in at least ``min_count`` baskets.
 
-    Baskets of up to ``narrow`` items are merged with their equals and then expanded, which multiplies the rows
-    by less than ``narrow / 2``. Wider baskets are never expanded in full; see ``_add_wide``.
+    Equal baskets are merged first, so a campaign costs no more than one of its messages. Those of up to ``narrow``
+    items are then expanded, which multiplies the rows by less than ``narrow / 2``. For wider ones see ``_add_wide``.
     """
     if min_count < 2:
         raise ValueError("pairs seen only once cannot be counted without expanding every basket")
-    counts = item_counts(members, min_count)
-    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > narrow)
-    if widths.isEmpty():
+    counts = materialize(item_counts(members, min_count))
+    wide_baskets = materialize(members.groupBy("basket").count().where(F.col("count") > narrow))
+    if wide_baskets.isEmpty():
         pairs = _narrow_pairs(members)
     else:
-        wide = materialize(members.join(widths, "basket").join(counts, "item", "left_semi"))
-        pairs = _add_wide(_narrow_pairs(members.join(widths, "basket", "left_anti")), wide, narrow)
+        wide = members.join(wide_baskets, "basket", "left_semi").join(counts, "item", "left_semi")
+        pairs = _narrow_pairs(members.join(wide_baskets, "basket", "left_anti"))
+        pairs = _add_wide(pairs, materialize(wide.join(_representatives(wide), "basket")), narrow)
     return pairs.where(F.col("n_both") >= min_count).join(counts, "item").join(counts.toDF("other", "n_other"), "other")
 
 
@@ -86,6 +87,19 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     )
 
 
+def _representatives(members: DataFrame) -> DataFrame:
+    """``basket, width, n``: of each set of equal baskets, the last for itself and the first for the other ``n``.
+
+    Baskets are compared by a 128-bit fingerprint, so that none has to be collected into a row.
+    """
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"print_{seed}") for seed in range(2))
+    baskets = members.groupBy("basket").agg(F.count("*").alias("width"), *fingerprint)
+    last = F.struct(F.max("basket").alias("basket"), F.lit(1).cast("long").alias("n"))
+    first = F.struct(F.min("basket").alias("basket"), (F.count("*") - 1).alias("n"))
+    kinds = baskets.groupBy(*baskets.drop("basket").columns).agg(F.array(last, first).alias("ends"))
+    return kinds.select("width", F.inline("ends")).where(F.col("n") > 0)
+
+
 def _add_wide(pairs: DataFrame, wide: DataFrame, tile_width: int) -> DataFrame:
     """Add what wide baskets contribute to the pairs that are in two or more baskets overall.
 
@@ -97,7 +111,7 @@ def _add_wide(pairs: DataFrame, wide: DataFrame, tile_width: int) -> DataFrame:
     widest = wide.groupBy("item").agg(F.max(F.struct("width", "basket")).alias("widest"))
     rest = wide.join(widest, "item").where(F.col("basket") != F.col("widest.basket"))
     tiles = F.ceil(F.col("width") / tile_width)
-    left = rest.select("basket", "item", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    left = rest.select("basket", "item", "n", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
     right = rest.select("basket", F.col("item").alias("other"), F.pmod(F.xxhash64("item"), tiles).alias("tile"))
     found = left.repartition("basket", "tile").join(right, ["basket", "tile"]).where(F.col("item") < F.col("other"))
 
@@ -105,7 +119,7 @@ def _add_wide(pairs: DataFrame, wide: DataFrame, tile_width: int) -> DataFrame:
     in_doubt = F.when(F.col("widest") < F.col("other_widest"), F.col("other")).otherwise(F.col("item"))
     holdings = wide.select(F.col("basket").alias("missed"), F.col("item").alias("in_doubt"), F.lit(1).alias("held"))
     return (
-        pairs.unionByName(found.select(*_PAIR, F.lit(1).alias("n_both")))
+        pairs.unionByName(found.select(*_PAIR, F.col("n").alias("n_both")))
         .groupBy(*_PAIR)
         .agg(F.sum("n_both").alias("n_both"))
         .join(widest, "item")

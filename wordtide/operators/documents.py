@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import stamp
-from wordtide.functions.documents import HASHTAGS, KEYWORDS, to_document
+from wordtide.functions.documents import HASHTAGS, KEYWORDS, fill, to_document
 from wordtide.functions.hashtags import tag_word
 from wordtide.functions.words import NOISE
 from wordtide.operators.keywords import keywords
@@ -45,19 +45,19 @@ def hashtag_documents(occurrences: DataFrame) -> DataFrame:
 
 def keyword_events(documents: DataFrame) -> DataFrame:
     """An audit event for every keyword document."""
-    return _events(documents, "keyword", F.col("site"), "poll_id", F.format_string(WORD_SENT, "word", "post_id"))
+    return _events(documents, "keyword", F.col("site"), "poll_id", fill(WORD_SENT, "word", "post_id"))
 
 
 def hashtag_events(documents: DataFrame) -> DataFrame:
     """An audit event for every hashtag document. These have no board, and 0 for a post number."""
     no_site = F.lit(None).cast("string")
-    return _events(documents, "hashtag", no_site, "tweet_id", F.format_string(WORD_SENT, "word", F.lit(0)))
+    return _events(documents, "hashtag", no_site, "tweet_id", fill(WORD_SENT, "word", F.lit(0)))
 
 
 def mark_events(admitted: DataFrame) -> DataFrame:
     """An audit event for every poll that raised its board's mark."""
     marks = admitted.groupBy(*POLL).agg(F.max("post_id").alias("mark"))
-    return _events(marks, "mark", F.col("site"), "poll_id", F.format_string(MARK_RAISED, "mark"))
+    return _events(marks, "mark", F.col("site"), "poll_id", fill(MARK_RAISED, "mark"))
 
 
 def _events(rows: DataFrame, kind: str, site: Column, source: str, line: Column) -> DataFrame:

@@ -18,7 +18,6 @@ LOAD_LIMIT = 1000
 HASHTAG_BATCH_SECONDS = 10
 
 _STRETCH = ["site", "block"]
-_ROW = ["site", *LINE_KEYS]
 
 
 def in_batches(occurrences: DataFrame) -> DataFrame:
@@ -41,16 +40,15 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     Stretches whose guess proves wrong are run again. The earliest wrong one is put right in every pass, so
     this ends with the exact result, and almost always within two passes.
     """
-    shown = sightings(listings)
-    sized = shown.select(*_ROW, "post_id", once(F.array_size(tokens("title"))).alias("n_tokens"))
-    rows = sized.where(F.col("n_tokens") > 0).distinct()
+    sized = sightings(listings).withColumn("n_tokens", once(F.array_size(tokens("title"))))
+    rows = sized.where(F.col("n_tokens") > 0)
     blocks = poll_blocks(listings)
     if blocks is None:
-        kept = _run_stretches(rows.withColumns({"block": F.lit(0), "mark": F.lit(0)}), limit)
+        kept = _run_stretches(rows.withColumns({"block": F.lit(0), "first_mark": F.lit(0)}), limit)
     else:
-        kept = _run_until_settled(materialize(blocks.number(rows)), limit)
+        kept = _run_until_settled(materialize(blocks.number(rows.distinct())), limit)
     cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
-    return shown.join(kept.drop("block", "post_id"), _ROW).withColumn("title", cut_title).drop("n_kept")
+    return kept.withColumn("title", cut_title).drop("block", "n_kept")
 
 
 def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
@@ -59,7 +57,7 @@ def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
     kept = materialize(_run_stretches(rows.join(guessed, _STRETCH), limit))
     while True:
         reached = materialize(_starting_marks(kept.unionByName(guessed.select(*_STRETCH), allowMissingColumns=True)))
-        wrong = reached.join(guessed, [*_STRETCH, "mark"], "left_anti")
+        wrong = reached.join(guessed, [*_STRETCH, "first_mark"], "left_anti")
         if wrong.isEmpty():
             return kept
         redone = _run_stretches(rows.join(wrong, _STRETCH), limit)
@@ -67,35 +65,36 @@ def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def _starting_marks(rows: DataFrame) -> DataFrame:
-    """For each stretch, the highest id among its board's rows in earlier stretches."""
+    """Each stretch's ``first_mark``: the highest id among its board's rows in earlier stretches."""
     earlier = Window.partitionBy("site").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     tops = rows.groupBy(*_STRETCH).agg(F.max("post_id").alias("top"))
-    return tops.select(*_STRETCH, F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("mark"))
+    return tops.select(*_STRETCH, F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("first_mark"))
 
 
 def _run_stretches(rows: DataFrame, limit: int) -> DataFrame:
-    """The rows that keep tokens, with ``n_kept`` and ``mark_before``, when each stretch starts from ``mark``."""
+    """The rows that keep tokens, each once and with ``n_kept, mark_before``, given their stretch's ``first_mark``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch = poll = None
+        stretch = poll = line = None
         mark = next_mark = room = 0
         for batch in batches:
             n_kept, mark_before = [], []
-            names = ("site", "block", "mark", "poll_id", "post_id", "n_tokens")
+            names = ("site", "block", "first_mark", "poll_id", "line_no", "post_id", "n_tokens")
             columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            for site, block, start, poll_id, post_id, n_tokens in zip(*columns):
+            for site, block, first_mark, poll_id, line_no, post_id, n_tokens in zip(*columns):
                 if (site, block) != stretch:
-                    stretch, poll, next_mark = (site, block), None, start
+                    stretch, poll, next_mark = (site, block), None, first_mark
                 if poll_id != poll:
-                    poll, mark, room = poll_id, next_mark, limit
-                taken = min(n_tokens, room) if post_id > mark else 0
+                    poll, line, mark, room = poll_id, None, next_mark, limit
+                taken = min(n_tokens, room) if post_id > mark and line_no != line else 0
                 if taken:
-                    room, next_mark = room - taken, max(next_mark, post_id)
+                    line, room, next_mark = line_no, room - taken, max(next_mark, post_id)
                 n_kept.append(taken)
                 mark_before.append(mark)
             batch = batch.append_column("n_kept", pa.array(n_kept, pa.int32()))
-            yield batch.append_column("mark_before", pa.array(mark_before, pa.int64()))
+            batch = batch.append_column("mark_before", pa.array(mark_before, pa.int64()))
+            yield batch.filter(batch["n_kept"].cast(pa.bool_()))
 
     ordered = rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
-    counted = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int, mark_before long")
-    return counted.where(F.col("n_kept") > 0).drop("mark", "n_tokens")
+    kept = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int, mark_before long")
+    return kept.drop("first_mark", "n_tokens")

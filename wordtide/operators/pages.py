@@ -97,7 +97,8 @@ def parse_pages(
 
 def parse_raw_pages(raw_pages: DataFrame, boards: DataFrame, markup: Markup = MARKUP) -> DataFrame:
     """``parse_pages`` for undecoded pages. A page of unknown charset is rejected whole, with no ``line_no``."""
-    unreadable = raw_pages.where(F.col("body").isNotNull() & ~charsets.is_known_charset(F.col("charset")))
+    # This second pass does not touch the bodies, so it reads next to nothing.
+    unreadable = raw_pages.where(~charsets.is_known_charset(F.col("charset")))
     whole_pages = unreadable.select(
         "poll_id", "site", "fetched_at", F.col("charset").alias("line"), F.lit("unknown_charset").alias("reason")
     )

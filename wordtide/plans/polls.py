@@ -1,11 +1,14 @@
 """What repeated polls show about a board's posts, and what the high-water mark makes of them."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.marks import marks_by_poll, raised_marks
 from wordtide.operators.posts import POLL, POST, first_sightings, poll_blocks, sightings
+from wordtide.operators.ranking import first_per
 from wordtide.operators.running import running_before
 
 
@@ -90,43 +93,28 @@ def blockers(listings: DataFrame) -> DataFrame:
 def title_versions(listings: DataFrame) -> DataFrame:
     """Each post's runs of sightings under one title, numbered as versions.
 
-    If a post stays pinned for too long, runs are first found within blocks of polls and joined up afterwards.
-    Its sightings thus never meet in one task; only its runs do.
+    Every change of title closes the run before it. A row without a title after the last sighting closes the last.
     """
-    titled = sightings(listings).where(F.col("title").isNotNull()).select(*POST, "poll_id", "line_no", "title")
+    titled = sightings(listings).where(F.col("title").isNotNull())
+    seen = first_per(titled, ["poll_id", *POST], ["line_no"]).select(*POST, "poll_id", "title")
+    ends = sightings(listings).groupBy(*POST).agg(F.max("poll_id").alias("poll_id"))
     blocks = measure_blocks(sightings(listings), POST, "poll_id")
-    if blocks is None:
-        runs = _runs_of_sightings(titled, POST)
-    else:
-        in_blocks = _runs_of_sightings(blocks.number(titled.distinct()), [*POST, "block"])
-        runs = _join_equal_titles(in_blocks, POST)
-    return runs.select(
+    is_end, one = F.col("title").isNull(), F.lit(1)
+    along_post = partial(running_before, keys=["post_id", "site"], order=F.struct("poll_id", is_end), blocks=blocks)
+
+    rows = seen.unionByName(ends, allowMissingColumns=True)
+    compared = along_post(rows, previous=(F.max, F.struct("poll_id", "title")), n_earlier=(F.sum, one))
+    changes = compared.where(~F.col("title").eqNullSafe(F.col("previous.title"))).fillna(0, "n_earlier")
+    closing = along_post(changes, run=(F.max, F.struct("poll_id", "title", "n_earlier")), version=(F.sum, one))
+    return closing.where(F.col("run").isNotNull()).select(
         *POST,
         F.col("version").cast("int"),
-        "title",
-        F.col("poll_id").alias("from_poll_id"),
-        F.lead("poll_id").over(Window.partitionBy(*POST).orderBy("version")).alias("until_poll_id"),
-        "n_polls",
+        "run.title",
+        F.col("run.poll_id").alias("from_poll_id"),
+        F.when(~is_end, F.col("poll_id")).alias("until_poll_id"),
+        (F.col("n_earlier") - F.col("run.n_earlier")).alias("n_polls"),
     )
 
 
 def _first_polls(listings: DataFrame) -> DataFrame:
     return sightings(listings).groupBy(*POST).agg(F.min("poll_id").alias("poll_id"))
-
-
-def _runs_of_sightings(titled: DataFrame, keys: list[str]) -> DataFrame:
-    """A key's runs of equal titles, going by its topmost row in each poll."""
-    previous_poll = F.lag("poll_id").over(Window.partitionBy(*keys).orderBy("poll_id", "line_no"))
-    topmost = titled.withColumn("repeat", previous_poll.eqNullSafe(F.col("poll_id"))).where(~F.col("repeat"))
-    return _join_equal_titles(topmost.withColumn("n_polls", F.lit(1)), keys)
-
-
-def _join_equal_titles(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge a key's consecutive runs with the same title, and number what remains as ``version``."""
-    in_order = Window.partitionBy(*keys).orderBy("poll_id")
-    return (
-        runs.withColumn("edited", ~F.lag("title").over(in_order).eqNullSafe(F.col("title")))
-        .withColumn("version", F.count_if("edited").over(in_order))
-        .groupBy(*keys, "version", "title")
-        .agg(F.min("poll_id").alias("poll_id"), F.sum("n_polls").alias("n_polls"))
-    )

@@ -14,7 +14,7 @@ _NEGLIGIBLE = 1e-300
 
 
 def growth_curves(tweets: DataFrame, seconds: int = HASHTAG_BATCH_SECONDS) -> DataFrame:
-    """Each tag's count per batch of arrival, and its running total."""
+    """Each tag's count per batch of arrival, and its running total. A tag has at most one row per batch to sort."""
     occurrences = hashtags(tweets, floor_time("received_at", seconds).alias("batch_start"))
     counts = occurrences.groupBy("tag", "batch_start").agg(F.count("*").alias("n"))
     return counts.withColumn("total", F.sum("n").over(Window.partitionBy("tag").orderBy("batch_start")))

@@ -13,6 +13,8 @@ from wordtide.settings import max_bytes_per_trigger, table_location
 from wordtide.sources import files
 from wordtide.sources.schemas import SCHEMAS
 
+_BACKLOG_BATCH = "512g"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
     """A whole table, for a backfill."""
@@ -42,6 +44,11 @@ def stream_table(
     return _load(spark.readStream.options(**options), name, file_format, path)
 
 
+def stream_unordered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``stream_table`` for a job that takes rows in any order. A backlog is always split, to keep progress."""
+    return stream_table(spark, data_dir, name, maxBytesPerTrigger=max_bytes_per_trigger(spark) or _BACKLOG_BATCH)
+
+
 def _load(reader: DataFrameReader | DataStreamReader, name: str, file_format: str, path: str) -> DataFrame:
     if file_format == files.FORMAT:
         return files.load(reader, name, path)

@@ -28,6 +28,7 @@ class SlidingJob(WindowedJob):
 
     Spark's own sliding windows would hold every tag in the state once per open window, thirty times for a
     minute. Here the state holds only the open panes, and windows are summed from a table of the closed ones.
+    The windows that end during a silence are reported together with the first pane after it.
     """
 
     sliding: Sliding = trending.TRENDS
