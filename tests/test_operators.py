@@ -43,7 +43,7 @@ def random_baskets(rng):
 def test_blocks_keep_the_order_and_split_evenly_despite_outliers(spark):
     positions = [-(2**63), *range(3200), 2**62, 2**62 + 1, 2**63 - 1]
     rows = frame(session_with_share(spark, 160), "x long", [(x,) for x in positions])
-    blocks = [block for _, block in sorted(rows_of(measure_blocks(rows, [], "x").number(rows)))]
+    blocks = [block for _, block in sorted(rows_of(rows.withColumn("block", measure_blocks(rows, [], "x"))))]
     assert blocks == sorted(blocks)
     assert max(Counter(blocks).values()) <= 160
 
@@ -51,7 +51,7 @@ def test_blocks_keep_the_order_and_split_evenly_despite_outliers(spark):
 def test_blocks_cut_heavy_keys_and_leave_light_ones_whole(spark):
     keyed = [("hot" if i % 3 == 0 else f"key{i % 200}", f"#same_long_start_{i}") for i in range(6000)]
     rows = frame(session_with_share(spark, 160), "key string, tag string", keyed)
-    sizes = Counter(rows_of(measure_blocks(rows, ["key"], "tag").number(rows), "key", "block"))
+    sizes = Counter(rows_of(rows.select("key", measure_blocks(rows, ["key"], "tag").alias("block"))))
     assert max(sizes.values()) <= 160
     assert {key for key, n in Counter(key for key, _ in sizes).items() if n > 1} == {"hot"}
     assert measure_blocks(rows.where("key != 'hot'"), ["key"], "tag") is None
@@ -64,8 +64,8 @@ def test_running_aggregates_equal_a_loop(any_spark, rng):
         expected.append((key, i, value, sum(seen[key]) if seen[key] else None, max(seen[key], default=None)))
         seen[key] += [value] * (value is not None)
     table = frame(any_spark, "key string, i long, value long", rows)
-    blocks, value = measure_blocks(table, ["key"], "i"), F.col("value")
-    assert_rows(running_before(table, ["key"], "i", blocks, total=(F.sum, value), top=(F.max, value)), expected)
+    block, value = measure_blocks(table, ["key"], "i"), F.col("value")
+    assert_rows(running_before(table, ["key"], "i", block, total=(F.sum, value), top=(F.max, value)), expected)
 
 
 @settings(max_examples=4, deadline=None, database=None)

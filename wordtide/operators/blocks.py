@@ -4,9 +4,7 @@ As in a range partitioning, weights and edges are estimated from a draw. They de
 what comes out. The edges become literals, so a task that is recomputed sees the same blocks.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,39 +18,37 @@ _DRAWS_PER_BLOCK = 20
 _DRAWS_PER_TASK = 4 * _DRAWS_PER_BLOCK
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """Sorted edges, as JSON values, along a position that runs through the keys and within each through its order."""
+def measure_blocks(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Column | None:
+    """A block number that never falls along a key's order, or None if no key has too many rows for one task.
 
-    position: Column
-    edges: list[dict]
-
-    def number(self, rows: DataFrame, name: str = "block") -> DataFrame:
-        """Add a block number that never falls along a key's order, to any rows that have the keys and the order.
-
-        This is a binary search with one projection per level, which keeps it in generated code.
-        """
-        found = rows.withColumns({"_position": self.position, name: F.lit(0)})
-        edge_list = ArrayType(found.schema["_position"].dataType)
-        for level in reversed(range(len(self.edges).bit_length())):
-            pivots = F.from_json(F.lit(json.dumps(self.edges[2**level - 1 :: 2 ** (level + 1)])), edge_list)
-            passed = F.when(F.col("_position") >= F.get(pivots, F.col(name)), 1).otherwise(0)
-            found = found.withColumn(name, 2 * F.col(name) + passed)
-        return found.drop("_position")
-
-
-def measure_blocks(rows: DataFrame, keys: Sequence[str], order: Column | str) -> Blocks | None:
-    """Blocks for the keys that have too many rows for one task, or None if no key has. Runs at once, in one pass."""
-    position = F.named_struct(F.lit("key"), F.xxhash64(F.lit(0), *keys), F.lit("order"), order)
+    The rows are measured at once, in one pass. The result serves any DataFrame with the same keys and order.
+    """
+    key = F.xxhash64(F.lit(0), *keys)
+    order = F.col(order) if isinstance(order, str) else order
     share = rows_per_task(rows.sparkSession)
     fraction = min(_DRAWS_PER_TASK / share, 1.0)
-    with cached(rows.select(position.alias("position")).sample(fraction, seed=0)) as drawn:
-        heavy = drawn.groupBy("position.key").count().where(F.col("count") > share * fraction)
+    with cached(rows.select(key.alias("key"), order.alias("order")).sample(fraction, seed=0)) as drawn:
+        heavy = drawn.groupBy("key").count().where(F.col("count") > share * fraction)
         n_heavy = heavy.agg(F.sum("count")).first()[0]
         if not n_heavy:
             return None
-        of_heavy = drawn.withColumn("key", F.col("position.key")).join(heavy, "key", "left_semi")
-        bounded = of_heavy.sample(min(_MAX_BLOCKS * _DRAWS_PER_BLOCK / n_heavy, 1.0), seed=0)
-        spacing = min(_DRAWS_PER_BLOCK, share)
-        edges = F.filter(F.sort_array(F.collect_list("position")), lambda _, place: place % spacing == 0)
-        return Blocks(position, json.loads(bounded.agg(F.to_json(edges)).first()[0]))
+        bounded = drawn.sample(min(_MAX_BLOCKS * _DRAWS_PER_BLOCK / n_heavy, 1.0), seed=1)
+        return _edges_reached(key, order, bounded.join(heavy, "key", "left_semi"), min(_DRAWS_PER_BLOCK, share))
+
+
+def _edges_reached(key: Column, order: Column, drawn: DataFrame, spacing: int) -> Column:
+    """With an edge at every so many of the sorted draws, how many edges a row has reached, by binary search."""
+    edges = F.filter(F.sort_array(F.collect_list(F.struct("key", "order"))), lambda _, place: place % spacing == 0)
+    text, count = drawn.agg(F.to_json(edges), F.size(edges)).first()
+    table = F.from_json(F.lit(text), ArrayType(drawn.schema))
+    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+
+    def search(own_key: Column) -> Column:
+        def advance(reached: Column, stride: Column) -> Column:
+            edge_key, edge_order = (F.get(table[part], reached + stride - 1) for part in ("key", "order"))
+            passed = (own_key > edge_key) | ((own_key == edge_key) & (order >= edge_order))
+            return F.when(passed, reached + stride).otherwise(reached)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    return F.transform(F.array(key), search)[0]

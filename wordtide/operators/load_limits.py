@@ -40,28 +40,29 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
     Stretches whose guess proves wrong are run again. The earliest wrong one is put right in every pass, so
     this ends with the exact result, and almost always within two passes.
     """
-    sized = sightings(listings).withColumn("n_tokens", once(F.array_size(tokens("title"))))
-    rows = sized.where(F.col("n_tokens") > 0)
-    blocks = poll_blocks(listings)
-    if blocks is None:
-        kept = _run_stretches(rows.withColumns({"block": F.lit(0), "first_mark": F.lit(0)}), limit)
+    shown, block = sightings(listings), poll_blocks(listings)
+    if block is None:
+        kept = _run_stretches(shown.withColumns({"block": F.lit(0), "first_mark": F.lit(0)}), limit)
     else:
-        kept = _run_until_settled(materialize(blocks.number(rows.distinct())), limit)
+        kept = _run_until_settled(shown.withColumn("block", once(block)), limit)
     cut_title = F.array_join(F.slice(tokens("title"), 1, F.col("n_kept")), " ")
     return kept.withColumn("title", cut_title).drop("block", "n_kept")
 
 
 def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
     """Run all stretches from guessed marks, and those whose guess was wrong again, until none is."""
-    guessed = _starting_marks(rows)
-    kept = materialize(_run_stretches(rows.join(guessed, _STRETCH), limit))
+
+    def run(marks: DataFrame) -> DataFrame:
+        return _run_stretches(rows.join(marks, _STRETCH).distinct(), limit)
+
+    guessed = materialize(_starting_marks(rows))
+    kept = materialize(run(guessed))
     while True:
         reached = materialize(_starting_marks(kept.unionByName(guessed.select(*_STRETCH), allowMissingColumns=True)))
         wrong = reached.join(guessed, [*_STRETCH, "first_mark"], "left_anti")
         if wrong.isEmpty():
             return kept
-        redone = _run_stretches(rows.join(wrong, _STRETCH), limit)
-        kept, guessed = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(redone)), reached
+        kept, guessed = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(run(wrong))), reached
 
 
 def _starting_marks(rows: DataFrame) -> DataFrame:
@@ -96,5 +97,6 @@ def _run_stretches(rows: DataFrame, limit: int) -> DataFrame:
             yield batch.filter(batch["n_kept"].cast(pa.bool_()))
 
     ordered = rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
-    kept = ordered.mapInArrow(run, f"{ordered.schema.toDDL()}, n_kept int, mark_before long")
+    sized = ordered.withColumn("n_tokens", F.coalesce(F.array_size(tokens("title")), F.lit(0)))
+    kept = sized.mapInArrow(run, f"{sized.schema.toDDL()}, n_kept int, mark_before long")
     return kept.drop("first_mark", "n_tokens")

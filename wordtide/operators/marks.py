@@ -3,11 +3,10 @@
 This is more than removing repeats. It also passes over edits, and posts first seen after a higher id.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import Blocks
-from wordtide.operators.posts import POLL, poll_blocks, sightings
+from wordtide.operators.posts import POLL, POST_BY_ID, poll_blocks, sightings
 from wordtide.operators.ranking import first_per
 from wordtide.operators.running import running_before
 
@@ -31,7 +30,7 @@ def first_titles(listings: DataFrame, prefer: str = "fetched_at") -> DataFrame:
 
     Within that poll, the row that is lowest in the column ``prefer`` stands for the others.
     """
-    return first_per(sightings(listings), ["post_id", "site", "title"], ["poll_id", prefer])
+    return first_per(sightings(listings), [*POST_BY_ID, "title"], ["poll_id", prefer])
 
 
 def admit(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
@@ -41,8 +40,8 @@ def admit(listings: DataFrame, start: DataFrame | None = None) -> DataFrame:
 
 def admit_sifted(rows: DataFrame) -> DataFrame:
     """``admit`` for rows that are already rid of repeats, and cheap to read again."""
-    blocks = poll_blocks(rows)
-    return admit_few(rows) if blocks is None else above_poll_marks(rows, _marks_in_blocks(rows, None, blocks))
+    block = poll_blocks(rows)
+    return admit_few(rows) if block is None else above_poll_marks(rows, _marks_in_blocks(rows, None, block))
 
 
 def admit_few(rows: DataFrame) -> DataFrame:
@@ -60,14 +59,14 @@ def raised_marks(listings: DataFrame, start: DataFrame | None = None) -> DataFra
     return marks.groupBy("site").agg(F.greatest(F.max("mark"), F.lit(0)).alias("mark"))
 
 
-def _marks_in_blocks(listings: DataFrame, start: DataFrame | None, blocks: Blocks | None) -> DataFrame:
+def _marks_in_blocks(listings: DataFrame, start: DataFrame | None, block: Column | None) -> DataFrame:
     ids = listings.select(*POLL, "post_id")
     if start is not None:
         # Without a poll id, the starting marks sort ahead of every poll.
         ids = ids.union(start.select("site", F.lit(None), "mark"))
     polls = ids.groupBy(*POLL).agg(F.max("post_id").alias("max_id"))
     return (
-        running_before(polls, ["site"], "poll_id", blocks, mark_before=(F.max, F.col("max_id")))
+        running_before(polls, ["site"], "poll_id", block, mark_before=(F.max, F.col("max_id")))
         .where(F.col("poll_id").isNotNull())
         .withColumn("mark_before", F.greatest("mark_before", F.lit(0)))
         .withColumn("mark_after", F.greatest("mark_before", "max_id"))

@@ -18,6 +18,7 @@ from wordtide.functions.markup import (
     subject_id,
     subject_title,
 )
+from wordtide.operators.posts import POST_BY_ID
 from wordtide.operators.ranking import first_per
 from wordtide.operators.rejects import is_rejected, raw_if_rejected
 
@@ -122,7 +123,7 @@ def first_lines(parsed: DataFrame) -> DataFrame:
     That is all the high-water mark needs, and a small part of what the pages repeat from poll to poll.
     """
     if_rejected = (F.when(is_rejected(), F.col(key)) for key in LINE_KEYS)
-    return first_per(raw_if_rejected(parsed).drop("layout"), ["post_id", "site", "title", *if_rejected], ["poll_id"])
+    return first_per(raw_if_rejected(parsed).drop("layout"), [*POST_BY_ID, "title", *if_rejected], ["poll_id"])
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Posts among the rows of repeated polls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import Blocks, measure_blocks
+from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.ranking import first_per
 
 POST = ["site", "post_id"]
 POLL = ["site", "poll_id"]
+# The same key for sorting by: a sort compares a prefix of its first column, so that should be the most varied.
+POST_BY_ID = ["post_id", "site"]
 
 
 def sightings(listings: DataFrame) -> DataFrame:
@@ -17,10 +19,10 @@ def sightings(listings: DataFrame) -> DataFrame:
 
 def first_sightings(listings: DataFrame) -> DataFrame:
     """One row per post: the topmost one in the first poll that shows it."""
-    return first_per(sightings(listings), ["post_id", "site"], ["poll_id", "line_no"])
+    return first_per(sightings(listings), POST_BY_ID, ["poll_id", "line_no"])
 
 
-def poll_blocks(listings: DataFrame) -> Blocks | None:
+def poll_blocks(listings: DataFrame) -> Column | None:
     """Blocks of consecutive polls for the boards that are too large for one task; None if no board is."""
     return measure_blocks(listings, ["site"], "poll_id")
 

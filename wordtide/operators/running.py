@@ -9,8 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import Blocks
-
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -18,12 +16,12 @@ def running_before(
     rows: DataFrame,
     keys: Sequence[str],
     order: Column | str,
-    blocks: Blocks | None,
+    block: Column | None,
     **aggregates: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add one column per ``name=(aggregate, value)``: the aggregate over the key's earlier rows, or null.
 
-    ``order`` must be unique within a key, and ``blocks`` measured along it; None leaves each key whole.
+    ``order`` must be unique within a key, and ``block`` must never fall along it; None leaves each key whole.
     The aggregate must apply to its own results, as ``F.sum``, ``F.min`` and ``F.max`` do. To get the previous
     row, take the maximum of a struct that starts with the order.
     """
@@ -33,10 +31,10 @@ def running_before(
         return {name: aggregate(name).over(window) for name, (aggregate, _) in aggregates.items()}
 
     values = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-    if blocks is None:
+    if block is None:
         return values.withColumns(over_earlier(keys, order))
 
-    values = blocks.number(values, "_block")
+    values = values.withColumn("_block", block)
     carried = (
         values.groupBy(*keys, "_block")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in aggregates.items()))

@@ -119,8 +119,8 @@ def silences(tweets: DataFrame, longer_than: int = MINUTE) -> DataFrame:
     arrived = tweets.select(step_of("received_at", longer_than).alias("stretch"), "received_at")
     ends = F.min("received_at").alias("first"), F.max("received_at").alias("last")
     stretches = materialize(arrived.unionByName(written, allowMissingColumns=True).groupBy("stretch").agg(*ends))
-    blocks = measure_blocks(stretches, [], "stretch")
-    stretches = running_before(stretches, [], "stretch", blocks, before=(F.max, F.col("last")))
+    block = measure_blocks(stretches, [], "stretch")
+    stretches = running_before(stretches, [], "stretch", block, before=(F.max, F.col("last")))
 
     gap_start = (
         F.when(F.col("first").isNull() | (F.col("ts") < F.col("first")), F.col("before"))
@@ -152,9 +152,10 @@ def loss_by_allowance(tweets: DataFrame, allowances: Sequence[int] = (2, 10, 60,
         .groupBy("received_at", "ts")
         .agg(F.count("*").alias("n_rows"), F.sum("n_tags").alias("n_tags"))
     )
-    # Messages that arrive together are taken oldest first, so that none of them makes another late.
-    order = F.struct("received_at", "ts")
-    lags = running_before(rows, [], order, measure_blocks(tweets, [], order), watermark=(F.max, F.col("ts")))
+    arrivals = dated(tweets).groupBy("received_at").agg(F.max("ts").alias("newest"))
+    block = measure_blocks(tweets, [], "received_at")
+    watermarks = running_before(arrivals, [], "received_at", block, watermark=(F.max, F.col("newest")))
+    lags = rows.join(watermarks, "received_at")
 
     def total(count: str, where: Column) -> Column:
         return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))

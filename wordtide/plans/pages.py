@@ -51,9 +51,9 @@ def outages(pages: DataFrame, longer_than: int = 2 * POLL_SECONDS) -> DataFrame:
     )
     seen = F.col("good_poll").isNotNull()
     sighting = F.when(seen, F.struct("fetched_at", "good_poll"))
-    blocks = measure_blocks(pages, ["site"], "fetched_at")
+    block = measure_blocks(pages, ["site"], "fetched_at")
     return (
-        running_before(instants, ["site"], "fetched_at", blocks, last=(F.max, sighting))
+        running_before(instants, ["site"], "fetched_at", block, last=(F.max, sighting))
         .groupBy("site", F.col("last.good_poll").alias("last_poll_id"), F.col("last.fetched_at").alias("gap_start"))
         .agg(
             F.max(F.when(seen, F.col("fetched_at"))).alias("gap_end"),

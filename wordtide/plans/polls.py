@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.marks import marks_by_poll, raised_marks
-from wordtide.operators.posts import POLL, POST, first_sightings, poll_blocks, sightings
-from wordtide.operators.ranking import first_per
+from wordtide.operators.posts import POLL, POST, POST_BY_ID, first_sightings, poll_blocks, sightings
 from wordtide.operators.running import running_before
+from wordtide.scratch import materialize
 
 
 def mark_trace(listings: DataFrame) -> DataFrame:
@@ -21,27 +21,26 @@ def mark_trace(listings: DataFrame) -> DataFrame:
 
 def turnover(listings: DataFrame) -> DataFrame:
     """How many posts entered and left each poll since the one before. ``overflow`` says that none stayed."""
-    shown = listings.select(*POLL, F.when(F.col("post_id") > 0, F.col("post_id")).alias("post_id")).distinct()
+    post_id = F.when(F.col("post_id") > 0, F.col("post_id")).alias("post_id")
+    shown = materialize(listings.select(*POLL, post_id).distinct())
     sizes = shown.groupBy(*POLL).agg(F.count("post_id").alias("n_posts"))
-    blocks = poll_blocks(listings)
-    polls = running_before(sizes, ["site"], "poll_id", blocks, previous=(F.max, F.struct("poll_id", "n_posts"))).select(
+    previous = F.max, F.struct("poll_id", "n_posts")
+    polls = materialize(running_before(sizes, ["site"], "poll_id", poll_blocks(shown), previous=previous))
+    polls = polls.withColumn("previous_poll_id", F.col("previous.poll_id"))
+    stayers = (
+        shown.join(polls, POLL)
+        .join(shown.withColumnRenamed("poll_id", "previous_poll_id"), ["post_id", "previous_poll_id", "site"])
+        .groupBy(*POLL)
+        .count()
+    )
+    n_before, n_stayed = F.coalesce("previous.n_posts", F.lit(0)), F.coalesce("count", F.lit(0))
+    return polls.join(stayers, POLL, "left").select(
         *POLL,
-        F.col("previous.poll_id").alias("previous_poll_id"),
+        "previous_poll_id",
         "n_posts",
-        F.coalesce("previous.n_posts", F.lit(0)).alias("n_before"),
-    )
-    shown_before = shown.withColumnRenamed("poll_id", "previous_poll_id").withColumn("stayed", F.lit(True))
-    stayed = F.count("stayed")
-    return (
-        polls.join(shown, POLL)
-        .join(shown_before, ["site", "previous_poll_id", "post_id"], "left")
-        .groupBy(*polls.columns)
-        .agg(
-            (F.col("n_posts") - stayed).alias("n_entered"),
-            (F.col("n_before") - stayed).alias("n_left"),
-            ((F.least("n_posts", "n_before") > 0) & (stayed == 0)).alias("overflow"),
-        )
-        .drop("n_before")
+        (F.col("n_posts") - n_stayed).alias("n_entered"),
+        (n_before - n_stayed).alias("n_left"),
+        ((F.least("n_posts", n_before) > 0) & (n_stayed == 0)).alias("overflow"),
     )
 
 
@@ -50,12 +49,12 @@ def skipped(listings: DataFrame) -> DataFrame:
     shown = sightings(listings)
     posts = _first_polls(listings)
     downwards = -F.col("post_id")
-    blocks = measure_blocks(shown, ["site"], downwards)
-    blocked = running_before(posts, ["site"], downwards, blocks, blocked_since=(F.min, F.col("poll_id")))
+    block = measure_blocks(shown, ["site"], downwards)
+    blocked = running_before(posts, ["site"], downwards, block, blocked_since=(F.min, F.col("poll_id")))
     lost = blocked.where(F.col("blocked_since") < F.col("poll_id"))
     return (
         first_sightings(listings)
-        .join(lost.drop("poll_id"), ["post_id", "site"])
+        .join(lost.drop("poll_id"), POST_BY_ID)
         .join(marks_by_poll(shown), POLL)
         .select(*POST, "poll_id", "title", F.col("mark_before").alias("mark"), "blocked_since")
     )
@@ -64,8 +63,8 @@ def skipped(listings: DataFrame) -> DataFrame:
 def id_gaps(listings: DataFrame) -> DataFrame:
     """The ranges of ids between a board's lowest and highest that no poll showed."""
     shown = sightings(listings)
-    blocks = measure_blocks(shown, ["site"], "post_id")
-    ids = running_before(shown.select(*POST).distinct(), ["site"], "post_id", blocks, below=(F.max, F.col("post_id")))
+    block = measure_blocks(shown, ["site"], "post_id")
+    ids = running_before(shown.select(*POST).distinct(), ["site"], "post_id", block, below=(F.max, F.col("post_id")))
     return ids.where(F.col("post_id") - F.col("below") > 1).select(
         "site",
         (F.col("below") + 1).alias("first_missing"),
@@ -86,35 +85,56 @@ def blockers(listings: DataFrame) -> DataFrame:
         .withColumnRenamed("mark_before", "post_id")
     )
     holds_mark = (F.col("post_id") == F.col("mark")).alias("holds_mark")
-    culprits = first_sightings(listings).join(losses, ["post_id", "site"]).join(raised_marks(listings), "site")
+    culprits = first_sightings(listings).join(losses, POST_BY_ID).join(raised_marks(listings), "site")
     return culprits.select(*POST, "poll_id", "title", "n_skipped", "highest_skipped", holds_mark)
 
 
 def title_versions(listings: DataFrame) -> DataFrame:
     """Each post's runs of sightings under one title, numbered as versions.
 
-    Every change of title closes the run before it. A row without a title after the last sighting closes the last.
+    If a post stays pinned for too long, runs are first found within blocks of polls and joined up afterwards.
     """
-    titled = sightings(listings).where(F.col("title").isNotNull())
-    seen = first_per(titled, ["poll_id", *POST], ["line_no"]).select(*POST, "poll_id", "title")
-    ends = sightings(listings).groupBy(*POST).agg(F.max("poll_id").alias("poll_id"))
-    blocks = measure_blocks(sightings(listings), POST, "poll_id")
-    is_end, one = F.col("title").isNull(), F.lit(1)
-    along_post = partial(running_before, keys=["post_id", "site"], order=F.struct("poll_id", is_end), blocks=blocks)
-
-    rows = seen.unionByName(ends, allowMissingColumns=True)
-    compared = along_post(rows, previous=(F.max, F.struct("poll_id", "title")), n_earlier=(F.sum, one))
-    changes = compared.where(~F.col("title").eqNullSafe(F.col("previous.title"))).fillna(0, "n_earlier")
-    closing = along_post(changes, run=(F.max, F.struct("poll_id", "title", "n_earlier")), version=(F.sum, one))
-    return closing.where(F.col("run").isNotNull()).select(
-        *POST,
-        F.col("version").cast("int"),
-        "run.title",
-        F.col("run.poll_id").alias("from_poll_id"),
-        F.when(~is_end, F.col("poll_id")).alias("until_poll_id"),
-        (F.col("n_earlier") - F.col("run.n_earlier")).alias("n_polls"),
-    )
+    titled = sightings(listings).where(F.col("title").isNotNull()).select(*POST, "poll_id", "line_no", "title")
+    block = measure_blocks(sightings(listings), POST, "poll_id")
+    if block is None:
+        next_run = F.lead("poll_id").over(Window.partitionBy(*POST_BY_ID).orderBy("version"))
+        runs = _title_runs(titled, POST_BY_ID).withColumn("until_poll_id", next_run)
+    else:
+        in_blocks = _title_runs(titled.distinct().withColumn("block", block), [*POST_BY_ID, "block"])
+        runs = _join_runs(materialize(in_blocks))
+    start = F.col("poll_id").alias("from_poll_id")
+    return runs.select(*POST, F.col("version").cast("int"), "title", start, "until_poll_id", "n_polls")
 
 
 def _first_polls(listings: DataFrame) -> DataFrame:
     return sightings(listings).groupBy(*POST).agg(F.min("poll_id").alias("poll_id"))
+
+
+def _title_runs(titled: DataFrame, keys: list[str]) -> DataFrame:
+    """``version, title, poll_id, n_polls`` of each key's runs, going by its topmost row in each poll."""
+    in_order = Window.partitionBy(*keys).orderBy("poll_id", "line_no")
+    return (
+        titled.withColumn("repeat", F.lag("poll_id").over(in_order).eqNullSafe(F.col("poll_id")))
+        .where(~F.col("repeat"))
+        .withColumn("edited", ~F.lag("title").over(in_order).eqNullSafe(F.col("title")))
+        .withColumn("version", F.count_if("edited").over(in_order))
+        .groupBy(*keys, "version", "title")
+        .agg(F.min("poll_id").alias("poll_id"), F.count("*").alias("n_polls"))
+    )
+
+
+def _join_runs(runs: DataFrame) -> DataFrame:
+    """Merge and number the runs of all blocks. These can be many too, as a reply counter changes a title each poll.
+
+    Every change of title closes the run before it. A row without a title is added to close the last.
+    """
+    is_end = F.col("title").isNull()
+    block = measure_blocks(runs, POST, "poll_id")
+    along_post = partial(running_before, keys=POST_BY_ID, order=F.struct("poll_id", is_end), block=block)
+    rows = runs.unionByName(runs.groupBy(*POST).agg(F.max("poll_id").alias("poll_id")), allowMissingColumns=True)
+    compared = along_post(rows, previous=(F.max, F.struct("poll_id", "title")), n_earlier=(F.sum, F.col("n_polls")))
+    changes = compared.where(~F.col("title").eqNullSafe(F.col("previous.title"))).fillna(0, "n_earlier")
+    closing = along_post(changes, run=(F.max, F.struct("poll_id", "title", "n_earlier")), version=(F.sum, F.lit(1)))
+    until = F.when(~is_end, F.col("poll_id")).alias("until_poll_id")
+    n_polls = (F.col("n_earlier") - F.col("run.n_earlier")).alias("n_polls")
+    return closing.where(F.col("run").isNotNull()).select(*POST, "version", "run.title", "run.poll_id", until, n_polls)

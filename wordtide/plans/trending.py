@@ -76,11 +76,11 @@ def ranked_counts(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
     """Every tag of every window with its count and rank. A window too large for one task is ranked in blocks."""
     counts = windows.unfold(materialize(windows.count_spans(panes, sliding)))
     order = F.struct(-F.col("n"), "tag")
-    blocks = measure_blocks(counts, WINDOW, order)
-    if blocks is None:
+    block = measure_blocks(counts, WINDOW, order)
+    if block is None:
         ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*WINDOW).orderBy(F.desc("n"), "tag")))
     else:
-        ranked = running_before(counts, WINDOW, order, blocks, rank=(F.sum, F.lit(1)))
+        ranked = running_before(counts, WINDOW, order, block, rank=(F.sum, F.lit(1)))
         ranked = ranked.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1)
     return ranked.select("length_s", sliding.window_end(), "tag", "n", F.col("rank").cast("long"))
 

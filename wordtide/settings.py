@@ -14,7 +14,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def max_bytes_per_trigger(spark: SparkSession) -> str | None:
-    """How much of a backlog of files one micro-batch takes; all of it if unset."""
+    """How many bytes of a backlog of files one micro-batch takes, if that is set."""
     return spark.conf.get(MAX_BYTES_PER_TRIGGER, None)
 
 

@@ -13,7 +13,7 @@ from wordtide.settings import max_bytes_per_trigger, table_location
 from wordtide.sources import files
 from wordtide.sources.schemas import SCHEMAS
 
-_BACKLOG_BATCH = "512g"
+_BACKLOG_BATCH_BYTES = str(512 << 30)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
@@ -46,7 +46,7 @@ def stream_table(
 
 def stream_unordered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``stream_table`` for a job that takes rows in any order. A backlog is always split, to keep progress."""
-    return stream_table(spark, data_dir, name, maxBytesPerTrigger=max_bytes_per_trigger(spark) or _BACKLOG_BATCH)
+    return stream_table(spark, data_dir, name, maxBytesPerTrigger=max_bytes_per_trigger(spark) or _BACKLOG_BATCH_BYTES)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, name: str, file_format: str, path: str) -> DataFrame:
