@@ -8,7 +8,7 @@ is a table, so neither has a limit.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.cooccurrence import both_ways, item_counts, pair_counts
+from wordtide.operators.cooccurrence import both_ways, item_counts, measure_shape, pair_counts
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.posts import POST, post_baskets
 from wordtide.operators.ranking import first_per, top_names
@@ -23,11 +23,12 @@ def discover(words: DataFrame, min_posts: int = 3, min_lift: float = 2, min_surp
     the Poisson log-likelihood ratio of that excess is ``min_surprise``: about one chance in ten thousand.
     """
     members = post_baskets(words)
-    all_posts = max(words.select(*POST).distinct().count(), 1)
+    shape = measure_shape(members)
+    all_posts = max(shape.baskets, 1)
     both = F.col("n_both")
     expected = F.col("n_item") / all_posts * F.col("n_other")
     partners = (
-        pair_counts(members, min_posts)
+        pair_counts(members, min_posts, shape=shape)
         .withColumn("surprise", both * F.ln(both / expected) - (both - expected))
         .where((both >= min_lift * expected) & (F.col("surprise") >= min_surprise))
     )

@@ -4,6 +4,7 @@ The input is ``basket, item`` rows without repeats. It is read several times, so
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,23 @@ from wordtide.scratch import materialize
 NARROW = 32
 
 _PAIR = ["item", "other"]
+_PAIRS_PER_TASK = 1_000_000
+
+
+class Shape(NamedTuple):
+    """How many baskets, member rows and pairs there are, and how many pairs the widest basket has."""
+
+    baskets: int
+    members: int
+    pairs: float
+    most_pairs: float
+
+
+def measure_shape(members: DataFrame) -> Shape:
+    """Runs at once. Hand the result on to the functions below, which would otherwise measure again."""
+    pairs = F.col("count") / 2 * (F.col("count") - 1)
+    totals = members.groupBy("basket").count().agg(F.count("*"), F.sum("count"), F.sum(pairs), F.max(pairs))
+    return Shape(*(total or 0 for total in totals.first()))
 
 
 def item_counts(members: DataFrame, min_count: int) -> DataFrame:
@@ -20,20 +38,22 @@ def item_counts(members: DataFrame, min_count: int) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("n_item")).where(F.col("n_item") >= min_count)
 
 
-def pair_counts(members: DataFrame, min_count: int = 2, narrow: int = NARROW) -> DataFrame:
+def pair_counts(members: DataFrame, min_count: int = 2, narrow: int = NARROW, shape: Shape | None = None) -> DataFrame:
     """``item < other`` with ``n_both, n_item, n_other`` for the pairs in at least ``min_count`` baskets.
 
-    Equal baskets are merged first, so a campaign costs no more than one of its messages. Those of up to ``narrow``
-    items are then expanded, which multiplies the rows by less than ``narrow / 2``. For wider ones see ``_add_wide``.
+    Equal baskets are merged first, so a campaign costs no more than one of its messages. They are expanded only
+    as far as that multiplies the rows by at most ``narrow / 2`` and overloads no task. If that does not hold for
+    all together, those of more than ``narrow`` items take another way, which is exact too: see ``_add_wide``.
     """
     if min_count < 2:
         raise ValueError("pairs seen only once cannot be counted without expanding every basket")
-    counts = materialize(item_counts(members, min_count))
-    wide_baskets = materialize(members.groupBy("basket").count().where(F.col("count") > narrow))
-    if wide_baskets.isEmpty():
+    counts = item_counts(members, min_count)
+    shape = shape or measure_shape(members)
+    if shape.pairs <= shape.members * narrow / 2 and shape.most_pairs <= _PAIRS_PER_TASK:
         pairs = _narrow_pairs(members)
     else:
-        wide = members.join(wide_baskets, "basket", "left_semi").join(counts, "item", "left_semi")
+        wide_baskets = materialize(members.groupBy("basket").count().where(F.col("count") > narrow))
+        wide = materialize(members.join(wide_baskets, "basket", "left_semi").join(counts, "item", "left_semi"))
         pairs = _narrow_pairs(members.join(wide_baskets, "basket", "left_anti"))
         pairs = _add_wide(pairs, materialize(wide.join(_representatives(wide), "basket")), narrow)
     return pairs.where(F.col("n_both") >= min_count).join(counts, "item").join(counts.toDF("other", "n_other"), "other")
@@ -45,14 +65,14 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), mirrored)), *pairs.drop(*_PAIR).columns)
 
 
-def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
+def frequent_sets(members: DataFrame, min_count: int, max_size: int, shape: Shape | None = None) -> DataFrame:
     """``items, n`` for the sorted sets of 2 to ``max_size`` items in at least ``min_count`` baskets.
 
     Within each basket a set is grown only while it is frequent, and only by items that form a frequent pair
     with all of its members. No array here is longer than the number of frequent items, which is at most
     the number of member rows divided by ``min_count``.
     """
-    pairs = materialize(pair_counts(members, min_count).select(*_PAIR, "n_both"))
+    pairs = materialize(pair_counts(members, min_count, shape=shape).select(*_PAIR, "n_both"))
     partners = pairs.groupBy("item").agg(F.collect_list("other").alias("partners"))
     paired = members.join(both_ways(pairs), "item", "left_semi")
     empty = F.array().cast(f"array<{members.schema['item'].dataType.simpleString()}>")

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.cooccurrence import both_ways, frequent_sets, pair_counts
+from wordtide.operators.cooccurrence import both_ways, frequent_sets, measure_shape, pair_counts
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tags import hashtags
@@ -16,9 +16,9 @@ from wordtide.scratch import materialize
 def related(tweets: DataFrame, k: int = 10) -> DataFrame:
     """Each tag's most frequent partners, with how many times more often than by chance they meet."""
     members = _message_tags(tweets)
-    n_messages = members.select(F.count_distinct("basket")).scalar()
-    lift = F.col("n_both").cast("double") * n_messages / (F.col("n_item").cast("double") * F.col("n_other"))
-    partners = both_ways(pair_counts(members).withColumn("lift", lift))
+    shape = measure_shape(members)
+    lift = F.col("n_both").cast("double") * shape.baskets / (F.col("n_item").cast("double") * F.col("n_other"))
+    partners = both_ways(pair_counts(members, shape=shape).withColumn("lift", lift))
     best = top_k(partners, ["item"], [F.desc("n_both"), "other"], k)
     return best.select(F.col("item").alias("tag"), "rank", F.col("other").alias("other_tag"), "n_both", "lift")
 
@@ -43,8 +43,9 @@ def bundles(
 ) -> DataFrame:
     """The sets of tags found in ``min_messages`` messages and in ``min_share`` of all tagged ones."""
     members = _message_tags(tweets)
-    min_count = max(min_messages, math.ceil(members.select("basket").distinct().count() * min_share))
-    return frequent_sets(members, min_count, max_size).select(
+    shape = measure_shape(members)
+    min_count = max(min_messages, math.ceil(shape.baskets * min_share))
+    return frequent_sets(members, min_count, max_size, shape).select(
         F.array_join("items", " ").alias("tags"), F.size("items").alias("set_size"), F.col("n").alias("n_messages")
     )
 
