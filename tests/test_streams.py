@@ -121,6 +121,15 @@ def test_cuts_restarts_and_replays_change_nothing(runs, case):
     assert_same_table(in_pieces, whole)
 
 
+@pytest.mark.parametrize("job", [FeedKeywords, KeywordEchoes, TrendingByEventTime])
+def test_losing_every_cached_row_changes_nothing(spark, odd_dir, monkeypatch, job):
+    """Without its cache, as after the loss of executors, a batch is computed again for each of its writes."""
+    case = next(case for case in CASES if case.job is job)
+    undisturbed = case.build(spark, odd_dir, None).run(*case.sources(spark, odd_dir))
+    monkeypatch.setattr(type(undisturbed), "persist", lambda rows: rows)
+    assert_same_table(case.build(spark, odd_dir, None).run(*case.sources(spark, odd_dir)), undisturbed.toArrow())
+
+
 def feed_in_batches(spark, folder, name, *batches):
     """A stream that has one micro-batch for each list of rows."""
     for rows in batches:

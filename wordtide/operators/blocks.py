@@ -41,7 +41,7 @@ def _edges_reached(key: Column, order: Column, drawn: DataFrame, spacing: int) -
     edges = F.filter(F.sort_array(F.collect_list(F.struct("key", "order"))), lambda _, place: place % spacing == 0)
     text, count = drawn.agg(F.to_json(edges), F.size(edges)).first()
     table = F.from_json(F.lit(text), ArrayType(drawn.schema))
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
 
     def search(own_key: Column) -> Column:
         def advance(reached: Column, stride: Column) -> Column:

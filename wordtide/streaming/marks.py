@@ -24,8 +24,11 @@ class MarkedJob(StreamJob):
     one Python task. For each board the table holds the rows of the poll that last raised its mark, and the
     mark before that poll. If a micro-batch ends in the middle of a poll, the rest is thus still judged by
     the right mark, and what the first part produced is not produced again.
+
+    A batch is joined with ``marks``, then passes ``sift`` and ``admit``, and ends in the two ``write_`` methods.
     """
 
+    # Of the rows that show a post under the same title in one poll, the lowest in this column is kept.
     prefer = "fetched_at"
 
     def open_tables(self) -> None:
