@@ -265,6 +265,14 @@ def test_a_stream_and_a_backfill_agree_on_other_windows(spark, tmp_path):
     assert_rows(trending.trending_hashtags_stream(spark, folder, **options), expected)
 
 
+def test_a_stream_cannot_resume_with_another_slide(spark, tmp_path, output):
+    folder = make_tables(tmp_path / "input", tweets=[tweet(1, 0, "#a")])
+    for _ in range(2):
+        assert trending.trending_hashtags_stream(spark, folder, output).count() == 35
+    with pytest.raises(ValueError, match="panes of 2 seconds"):
+        trending.trending_hashtags_stream(spark, folder, output, slide=5)
+
+
 def test_untracked_messages_close_windows_too(spark, tmp_path):
     folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a"), tweet(2, 100, "#untracked"), tweet(3, 102, "other")])
     job = Trending(spark)

@@ -70,6 +70,13 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def fixed(self, path: str, value: int) -> int:
+        """The number that an earlier run noted at a path. If none did, this value is noted for all later ones."""
+        record = Folder(self.spark, path)
+        if not record.children():
+            Folder(self.spark, f"{path}/{value}").create()
+        return int(record.children()[0])
+
     def run(self, *sources: DataFrame, live: bool = False) -> DataFrame:
         """Process all input that is there and return the result, or if ``live`` go on until stopped."""
         follow(self.start(*sources, live=live))
@@ -77,7 +84,8 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, live: bool = False) -> StreamingQuery:
         """Like ``run``, but return at once."""
-        first_number = self._first_number()
+        # A new checkpoint's batch 0 continues after what the tables hold.
+        first_number = self.fixed(f"{self.checkpoint}/first-number", self._next_number())
         trigger = {"processingTime": f"{self.interval_seconds} seconds"} if live else {"availableNow": True}
         writer = (
             self.plan(*sources)
@@ -100,13 +108,6 @@ class StreamJob(ABC):
     def _next_number(self) -> int:
         return max(table.next_number for table in self._tables)
 
-    def _first_number(self) -> int:
-        """The number of the checkpoint's batch 0. A new checkpoint continues after what the tables hold."""
-        record = Folder(self.spark, f"{self.checkpoint}/first-number")
-        if not record.children():
-            Folder(self.spark, f"{record.path}/{self._next_number()}").create()
-        return int(record.children()[0])
-
 
 class WindowedJob(StreamJob):
     """A job whose plan is one watermarked aggregation.

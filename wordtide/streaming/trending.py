@@ -46,6 +46,8 @@ class SlidingJob(WindowedJob):
     def open_tables(self) -> None:
         super().open_tables()
         self.panes = self.table(PaneTable, "panes", "pane long, tag string, n long")
+        if (slide := self.fixed(f"{self.panes.path}/_slide", self.sliding.slide)) != self.sliding.slide:
+            raise ValueError(f"{self.output} holds panes of {slide} seconds; another slide needs a new output")
 
     @abstractmethod
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
