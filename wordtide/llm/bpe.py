@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -11,12 +12,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from wordtide.llm.batches import as_lists, map_texts, offsets_of, ranges, slices, text_bytes
 from wordtide.llm.merge_tree import Merges
 
 # How byte-level vocabularies cut a text into the pieces inside which bytes may merge.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
 
 _ENCODE_BYTES = 4 << 20
 _DECODE_TOKENS = 1 << 20
@@ -36,6 +38,7 @@ class Vocabulary:
         tokens = {number: bytes(byte_of[c] for c in token) for token, number in ids.items() if token not in self._added}
         tokens |= {number: token.encode() for token, number in self._added.items()}
         self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.binary())
+        self._recent = _recent_characters()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A piece that recurs among the texts is merged once."""
@@ -58,15 +61,17 @@ class Vocabulary:
 
     def _split(self, texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
         """The distinct pieces, starting with the added tokens, and each text as indices into them."""
-        find_pieces = regex.compile(PIECE).findall
+        usual = regex.compile(PIECE.format(letter=r"\p{L}", digit=r"\p{N}"))
+        older = {"letter": rf"[\p{{L}}--{self._recent}]", "digit": rf"[\p{{N}}--{self._recent}]"}
+        without_recent = regex.compile(PIECE.format(**older), regex.V1)
         added = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         split_at_added = regex.compile(f"({added})").split
         index = defaultdict(count(len(self._added)).__next__, zip(self._added, count()))
         codes = []
-        for text in texts.to_pylist():
-            pieces = []
+        for text, has_recent in zip(texts.to_pylist(), pc.match_substring_regex(texts, self._recent).to_pylist()):
+            pieces, pattern = [], without_recent if has_recent else usual
             for part in split_at_added(text):
-                pieces += [part] if part in self._added else find_pieces(part, concurrent=False)
+                pieces += [part] if part in self._added else pattern.findall(part, concurrent=False)
             codes.append(np.fromiter(map(index.__getitem__, pieces), np.int32, len(pieces)))
         return list(index), codes
 
@@ -101,6 +106,18 @@ def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
+@cache
+def _recent_characters() -> str:
+    """A class of the letters and digits that are newer than the Unicode version of the ``tokenizers`` library.
+
+    That library takes them for symbols, and so must any encoder that is to give the same ids.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    unknown_to_it = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), " ").normalize_str(everything)
+    runs = "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(r"[\p{L}\p{N}]+", unknown_to_it))
+    return f"[{runs}\U0010ffff]"
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each letter of the vocabulary stands for. Invisible bytes are written from U+0100 on."""
     spare = count(256)

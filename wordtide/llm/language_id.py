@@ -19,7 +19,7 @@ _LETTER = r"\p{L}"
 _EXCERPT_CHARS = 512
 _TRAINING_BYTES = 48
 _TRAINING_WINDOWS = 96
-_WINDOWS_IN_CACHE = 1024
+_WINDOWS_IN_CACHE = 2048
 
 
 class LanguageModel(NamedTuple):
