@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from wordtide.llm import bpe
 from wordtide.llm.language_id import identify_languages, train_languages
+from wordtide.llm.minhash import MinHash
+from wordtide.llm.near_duplicates import near_duplicates
+from wordtide.llm.ngram_scoring import score_ngrams, train_ngrams
 from wordtide.llm.sharding import write_shards
-from wordtide.llm.tables import read_documents
+from wordtide.llm.tables import read_documents, read_labels
+from wordtide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from wordtide.scratch import new_folder
 
 SHARDS = 64
@@ -27,6 +31,33 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.select("doc_id", "shard", "slot", n_bytes.alias("n_bytes"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score every document.
+
+    Returns ``doc_id, held_out, score, predicted``.
+    """
+    docs = read_documents(spark, data_dir)
+    scored = score_toxicity(docs, toxicity_model(docs, read_labels(spark, data_dir)))
+    return scored.select("doc_id", in_fold(0, of=5).alias("held_out"), "score", "predicted")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a trigram model on six sevenths of the documents, and score every one with it and with plain unigrams.
+
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
+    """
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(2, of=7))
+    return score_ngrams(docs, train_ngrams(docs.where(~F.col("held_out"))), keep=["doc_id", "held_out"])
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles agree to 85% or more, directly or through others.
+
+    Returns ``doc_id, n_shingles, component_id, kept``.
+    """
+    return near_duplicates(read_documents(spark, data_dir), MinHash(percent=85))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict that of every one.
 
@@ -46,6 +77,11 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has not seen the labels of the held-out fifth."""
+    return train_toxicity(docs, labels.where(~in_fold(0, of=5)))
+
+
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``decoded``, ``n_tokens`` and the digests of the first two.
 
