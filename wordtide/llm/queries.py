@@ -8,17 +8,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm import bpe
+from wordtide.llm.domains import DomainClassifier, classify_domains, train_domains
 from wordtide.llm.language_id import identify_languages, train_languages
 from wordtide.llm.minhash import MinHash
+from wordtide.llm.mixing import draw_copies, fit_mixture
 from wordtide.llm.near_duplicates import near_duplicates
+from wordtide.llm.neighbours import with_next
 from wordtide.llm.ngram_scoring import score_ngrams, train_ngrams
+from wordtide.llm.pii import find_personal_data, train_spans
+from wordtide.llm.pii_labelers import CERTAIN
 from wordtide.llm.sharding import write_shards
-from wordtide.llm.tables import read_documents, read_labels
+from wordtide.llm.spans import listing
+from wordtide.llm.spot_signatures import Spots, fingerprint, length_partition, pruned_jaccard
+from wordtide.llm.tables import read_documents, read_embeddings, read_labels
 from wordtide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from wordtide.scratch import new_folder
+from wordtide.llm.vector_search import quantise, top_inner_products
+from wordtide.scratch import materialize, new_folder
 
 SHARDS = 64
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# A domain is a language's documents of good quality, or the poor ones of any language.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.47, "de": 0.16, "es": 0.16, "fr": 0.16, LOW_QUALITY: 0.05}
+# Fingerprints whose sizes rule out this likeness, in percent, are not compared.
+LEAST_LIKENESS = 10
 
 
 def document_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,6 +44,43 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     return stored.select("doc_id", "shard", "slot", n_bytes.alias("n_bytes"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and show how well that tells an edited copy from an unrelated text.
+
+    In the edited copy, the last third is replaced by the beginning of the next document in descending order of id.
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, and the
+    ``length_partition`` in which the document is indexed for matching at 80%.
+    """
+    spots, own, n_chars = Spots(), F.col("signatures"), F.length("text")
+    third = F.floor(n_chars / 3).cast("int")
+    paired = with_next(read_documents(spark, data_dir), signatures=spots.signatures(F.col("text")))
+    edited = paired.withColumn("edited", F.concat(F.left("text", n_chars - third), F.left("next_text", third)))
+    return edited.withColumn("edited_signatures", spots.signatures(F.col("edited"))).select(
+        "doc_id",
+        n_chars.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint(own).alias("fingerprint"),
+        fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        pruned_jaccard(own, F.col("edited_signatures"), LEAST_LIKENESS).alias("near_edited"),
+        pruned_jaccard(own, F.col("next_signatures"), LEAST_LIKENESS).alias("near_next"),
+        length_partition(F.size(own), percent=80).alias("length_partition"),
+    )
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the rate at which to draw it, so that the domains get their target shares of the tokens.
+
+    Returns ``doc_id, source, n_tokens``, the likeliest ``domain`` with its ``posterior``, and ``rate, copies``.
+    """
+    docs = read_documents(spark, data_dir)
+    classifier = domain_classifier(docs, read_labels(spark, data_dir))
+    classified = materialize(classify_domains(docs, classifier).select("doc_id", "source", "n_tokens", "posteriors"))
+    drawn = draw_copies(classified, fit_mixture(classified, classifier.domains, DOMAIN_WEIGHTS))
+    best, names = F.array_max("posteriors"), F.lit(classifier.domains).cast("array<string>")
+    domain = F.get(names, F.array_position("posteriors", best).cast("int") - 1).alias("domain")
+    return drawn.select("doc_id", "source", "n_tokens", domain, best.alias("posterior"), "rate", "copies")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from four fifths of the labels, and score every document.
 
@@ -77,6 +127,41 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, find the 20 others with the largest integer inner product.
+
+    Returns ``query_id, rank, vec_id, score``.
+    """
+    vectors = quantise(read_embeddings(spark, data_dir), scale=64)
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in every document, with a model that is fitted to all of them.
+
+    Returns ``doc_id``, the counts ``n_email, n_ip, n_card, n_phone`` of the certain spans, the digest ``base_sha256``
+    of their listing, and the listing of all ``spans`` as ``kind:start:end,...``.
+    """
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, certain = read_documents(spark, data_dir), F.filter("spans", lambda span: span["certain"])
+    return find_personal_data(docs, train_spans(docs)).select(
+        "doc_id",
+        *map(number_of, CERTAIN),
+        F.sha2(listing(certain), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def domain_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """A classifier of the domains of ``DOMAIN_WEIGHTS``, from the quality labels and those documents' languages."""
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
+    labelled = labels.select("doc_id", "quality").distinct().join(docs.select("doc_id", "lang"), "doc_id")
+    return train_domains(docs, materialize(labelled.select("doc_id", domain.alias("domain"))))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model that has not seen the labels of the held-out fifth."""
     return train_toxicity(docs, labels.where(~in_fold(0, of=5)))
