@@ -99,6 +99,10 @@ class Vocabulary(NamedTuple):
         expected = self.totals[0] * np.prod([self.probability(ids) for ids in context], axis=0)
         return 50 + 4 * expected**0.8
 
+    def back_off(self, counts: np.ndarray, *context: np.ndarray) -> np.ndarray:
+        """The share of probability that a context of this count leaves to the lower order."""
+        return 1 / (1 + counts / self.prior(*context))
+
 
 class Level(NamedTuple):
     """The nodes of one depth, sorted by parent and word (Pibiri and Venturini, 2017).
@@ -109,15 +113,15 @@ class Level(NamedTuple):
 
     pointers: EliasFano
     words: EliasFano
-    costs: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def of(cls, n_parents: int, keys: np.ndarray, probabilities: np.ndarray) -> "Level":
+    def of(cls, n_parents: int, keys: np.ndarray, values: np.ndarray) -> "Level":
         """From sorted, distinct keys ``parent << 32 | word``."""
         parents, words = keys >> 32, keys & _LOW_HALF
         gaps = np.where(np.diff(parents, prepend=-1) > 0, words + 1, np.diff(words, prepend=0))
         pointers = offsets_of(np.bincount(parents, minlength=n_parents))
-        return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), pack_bits(quantise(probabilities)))
+        return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), pack_bits(values))
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word under its parent, or -1."""
@@ -129,10 +133,9 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """One shard. It numbers its own rare words, and keeps the exact count of each word at its first level."""
+    """One shard. It numbers its own rare words. Its first level holds exact counts, and the others costs."""
 
     rare_ids: np.ndarray
-    counts: np.ndarray
     levels: list[Level]
 
     @classmethod
@@ -146,38 +149,37 @@ class Trie(NamedTuple):
             nodes.append(parents)
             totals.append(np.bincount(parents, counts))
 
-        per_row = _collapsed_probabilities(vocabulary, trigrams, *(total[node] for total, node in zip(totals, nodes)))
+        per_row = _node_values(vocabulary, trigrams, *(total[node] for total, node in zip(totals, nodes)))
         levels = []
         for n_parents, distinct, node, values in zip([1, *map(len, keys)], keys, nodes, per_row):
-            per_node = np.empty(len(distinct))
+            per_node = np.empty(len(distinct), np.int64)
             per_node[node] = values
             levels.append(Level.of(n_parents, distinct, per_node))
-        return cls(rare_ids, pack_bits(totals[0].astype(np.int64)), levels)
+        return cls(rare_ids, levels)
 
     @classmethod
     def from_arrays(cls, arrays: list[np.ndarray]) -> "Trie":
-        rare_ids, counts, *rest = arrays
-        parts = (rest[start : start + 7] for start in range(0, len(rest), 7))
-        return cls(rare_ids, counts, [Level(EliasFano(*part[:3]), EliasFano(*part[3:6]), part[6]) for part in parts])
+        parts = (arrays[start : start + 7] for start in range(1, len(arrays), 7))
+        return cls(arrays[0], [Level(EliasFano(*part[:3]), EliasFano(*part[3:6]), part[6]) for part in parts])
 
     def arrays(self) -> list[np.ndarray]:
-        nested = ([*level.pointers, *level.words, level.costs] for level in self.levels)
-        return [self.rare_ids, self.counts, *(array for level in nested for array in level)]
+        nested = ([*level.pointers, *level.words, level.values] for level in self.levels)
+        return [self.rare_ids, *(array for level in nested for array in level)]
 
     def look_up(self, vocabulary: Vocabulary, trigrams: Trigrams) -> tuple[np.ndarray, np.ndarray]:
         """For each token its quantised cost, and the exact training count of the token before it."""
         earlier, previous, word = trigrams
-        costs, counts = quantise(vocabulary.probability(word)), np.zeros(len(word), np.int64)
-        rows, nodes = np.arange(len(word)), np.zeros(len(word), np.int64)
-        for depth, (level, ids) in enumerate(zip(self.levels, (previous, word, earlier))):
+        rows, nodes, counts = np.arange(len(word)), np.zeros_like(word), np.zeros_like(word)
+        for level, ids in zip(self.levels, (previous, word, earlier)):
             nodes = level.find(nodes, _local(vocabulary, self.rare_ids, ids[rows]))
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-            if depth == 0:
-                counts[rows] = read_bits(self.counts, nodes)
-                costs[rows] += read_bits(level.costs, nodes)
+            if ids is previous:
+                counts[rows] = read_bits(level.values, nodes)
+                counts = vocabulary.count(previous, otherwise=counts)
+                costs = quantise(vocabulary.back_off(counts, previous) * vocabulary.probability(word))
             else:
-                costs[rows] = read_bits(level.costs, nodes)
-        return costs, vocabulary.count(previous, otherwise=counts)
+                costs[rows] = read_bits(level.values, nodes)
+        return costs, counts
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -198,18 +200,18 @@ def merge_tallies(parts: Iterable[tuple[Trigrams, np.ndarray]], max_pending: int
     return Trigrams(*ids), counts
 
 
-def _collapsed_probabilities(
+def _node_values(
     vocabulary: Vocabulary, trigrams: Trigrams, singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray
 ) -> Iterable[np.ndarray]:
-    """What the nodes along each trigram's path hold: a factor on the unigram, then two whole probabilities."""
+    """What the three nodes along each trigram's path hold, given their counts in this shard."""
     earlier, previous, word = trigrams
+    singles = vocabulary.count(previous, otherwise=singles)
+    yield singles
     prior = vocabulary.prior(previous)
-    yield prior / (singles + prior)
     bigram = (pairs + prior * vocabulary.probability(word)) / (singles + prior)
-    prior = vocabulary.prior(previous, word)
-    next_back_off = np.where(word == BOUNDARY, 1, prior / (pairs + prior))
-    yield bigram * next_back_off
-    yield (bigram + (previous != BOUNDARY) * triples / vocabulary.prior(earlier, previous)) * next_back_off
+    next_back_off = np.where(word == BOUNDARY, 1, vocabulary.back_off(pairs, previous, word))
+    yield quantise(bigram * next_back_off)
+    yield quantise((bigram + (previous != BOUNDARY) * triples / vocabulary.prior(earlier, previous)) * next_back_off)
 
 
 def _local(vocabulary: Vocabulary, rare_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:

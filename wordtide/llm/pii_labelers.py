@@ -46,7 +46,7 @@ _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra)\.? "
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_KEY_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-)"
+_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|sk[-_]|xox[abp]-)(?=[\w-]{16})"
 
 
 def _digits(text: Column) -> Column:
@@ -99,7 +99,7 @@ SHAPES = {
         rf"[\w.%+-]{{1,64}}+(?:@| ?[\[(]at[\])] ?| at (?=[\w-]{{1,63}}+{_SPELLED_DOT}))"
         rf"[\w-]{{1,63}}+(?:(?:\.|{_SPELLED_DOT})[\w-]{{1,63}}+){{1,8}}"
     ),
-    "credential": r"(?=[\w-]{8})(?=[A-Za-z_-]{0,64}+\d)(?=[\d_-]{0,64}+[A-Za-z])[\w-]++",
+    "credential": rf"(?:{_KEY_PREFIX}|(?=[A-Za-z_-]{{0,64}}+\d)(?=[\d_-]{{0,64}}+[A-Za-z]))[\w-]{{8,}}+",
     "number": r"\d(?:[.,/-]?\d){3,}+",
     "name": (
         rf"(?:{_TITLE}{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
@@ -139,6 +139,10 @@ def _has_word(words: list[str], kind: str) -> Callable[[Column], Column]:
     return fires
 
 
+def _names_a_person(names: list[str]) -> Callable[[Column], Column]:
+    return lambda candidate: _has_word(names, "name")(candidate) & ~_has_word(INSTITUTION_WORDS, "name")(candidate)
+
+
 def _follows(cues: list[str]) -> Callable[[Column], Column]:
     filler = r"\W{0,4}(?:(?:at|is|me|no|number|on|us)\W{1,4}){0,2}"
     return lambda candidate: candidate["before"].rlike(rf"(?i)(?<!\p{{L}})(?:{'|'.join(cues)}){filler}\z")
@@ -149,10 +153,10 @@ LABELERS = {
     "telling_format": Labeler(1, _telling_format),
     "failed_check": Labeler(-1, _failed_check),
     "title": Labeler(1, lambda candidate: candidate["text"].rlike(f"^{_TITLE}")),
-    "key_prefix": Labeler(1, lambda candidate: candidate["text"].rlike(_KEY_PREFIX)),
+    "key_prefix": Labeler(1, lambda candidate: candidate["text"].rlike(f"^{_KEY_PREFIX}")),
     # Gazetteers.
-    "given_name": Labeler(1, _has_word(GIVEN_NAMES, "name")),
-    "surname": Labeler(1, _has_word(SURNAMES, "name")),
+    "given_name": Labeler(1, _names_a_person(GIVEN_NAMES)),
+    "surname": Labeler(1, _names_a_person(SURNAMES)),
     "mail_provider": Labeler(1, _has_word(MAIL_PROVIDERS, "email")),
     "institution": Labeler(-1, _has_word(INSTITUTION_WORDS, "name")),
     # Context.
