@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from wordtide.folders import Folder
 from wordtide.scratch import materialize, shared_folder
 from wordtide.session import default_settings
 from wordtide.sinks.tables import AppendTable, KeyedTable, PaneTable
@@ -90,3 +91,39 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert spark.conf.get("spark.sql.maxMetadataStringLength") == "77"
     assert spark.conf.get("spark.sql.maxMetadataStringLength", None) is None
+
+
+def test_small_upserts_leave_a_large_base_alone_and_few_folders_behind(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["key"], fold_every=10, tidy=True)
+    table.upsert(spark.range(200_000).selectExpr("string(id) AS key", "-1L AS value"))
+    base = set(table.read().inputFiles())
+    for number in range(1, 101):
+        table.upsert(frame(spark, SCHEMA, [(str(number % 40), number)]), number)
+    reopened = KeyedTable(spark, output, SCHEMA, ["key"])
+    assert base <= set(reopened.read().inputFiles()) and len(list(Path(output).iterdir())) <= 10
+    assert reopened.read().count() == 200_000
+    for end in (100, 101):
+        assert_rows(reopened.read(before=end).where("value > 0"), [(str(n % 40), n) for n in range(end - 40, end)])
+
+
+def test_appends_are_merged_but_those_of_an_earlier_run_are_not_touched(spark, output):
+    for numbers in (range(3), range(3, 18)):
+        table = PaneTable(spark, output, "pane long", fold_every=4, tidy=True)
+        for number in numbers:
+            table.append(frame(spark, "pane long", [(number - 5,)]), number)
+    reopened, folders = PaneTable(spark, output, "pane long"), sorted(path.name for path in Path(output).iterdir())
+    assert folders[:3] == [f"commit={n:012d}_{n - 5}_{n - 5}" for n in range(3)] and len(folders) <= 8
+    assert_rows(spark.read.parquet(output).select("pane"), [(n,) for n in range(-5, 13)])
+    assert_rows(reopened.around([range(0, 1)], 1), [(-1,), (0,), (1,)])
+    assert_rows(reopened.read(last=1), [(12,)])
+
+
+def test_a_failure_after_merging_doubles_no_rows(spark, output, monkeypatch):
+    table = AppendTable(spark, output, SCHEMA, fold_every=3, tidy=True)
+    monkeypatch.setattr(Folder, "remove", lambda folder: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        for number in range(3):
+            table.append(frame(spark, SCHEMA, [("a", number)]))
+    reopened = AppendTable(spark, output, SCHEMA)
+    assert_rows(reopened.read(), [("a", number) for number in range(3)])
+    assert len(reopened.superseded()) == 2

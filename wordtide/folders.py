@@ -44,3 +44,11 @@ class Folder:
             raise FileExistsError(f"{target.path} was written by someone else")
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def remove(self) -> None:
+        """Remove a folder that the caller has made itself."""
+        self._files.delete(self._path, True)

@@ -1,17 +1,21 @@
 """Output tables that a job can write again after a failure without doubling or losing rows.
 
 A table is a folder of numbered subfolders. Each write goes to a hidden folder and is then renamed, so it
-appears whole or not at all, and nothing is ever overwritten or deleted. As with streaming checkpoints,
-this takes a file system with atomic renames and one writer per table.
+appears whole or not at all, and nothing is ever overwritten. As with streaming checkpoints, this takes a
+file system with atomic renames and one writer per table.
+
+A stream opens its tables as ``tidy``. Small writes are then merged, and folders that a later one has replaced are
+removed, though only those that the same table object has written.
 """
 
 import logging
+import math
 import re
 import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +25,8 @@ TEXT_LINES = "value string"
 
 _COMMIT = "commit"
 _SNAPSHOT = "snapshot"
+_MERGED_BYTES = 256 << 20
+_FILE_BYTES = 64 << 20
 
 _log = logging.getLogger(__name__)
 
@@ -28,15 +34,28 @@ _log = logging.getLogger(__name__)
 class Table:
     """What all kinds of table share. An instance sees the writes made before it, and its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        fold_every: int = 30,
+        tidy: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self.fold_every = fold_every
+        self.tidy = tidy
         self._names: dict[str, dict[int, str]] = {_COMMIT: {}, _SNAPSHOT: {}}
-        for name in Folder(spark, path).children():
-            if found := re.match(rf"({_COMMIT}|{_SNAPSHOT})=(\d+)", name):
-                self._record(found[1], int(found[2]), name)
+        self._merged_away: list[str] = []
+        self._own: set[str] = set()
+        # Merged commits are named after the first and the last of them, and take the number of the last.
+        found = (re.match(rf"({_COMMIT}|{_SNAPSHOT})=(\d+-)?(\d+)", name) for name in Folder(spark, path).children())
+        for parts in sorted(filter(None, found), key=lambda parts: (int(parts[3]), bool(parts[2]))):
+            self._record(parts[1], int(parts[3]), parts.string)
 
     @property
     def next_number(self) -> int:
@@ -51,26 +70,61 @@ class Table:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def superseded(self) -> list[str]:
+        """Folders that neither a reader nor a replay of the last write needs, for a retention job."""
+        return [f"{self.path}/{name}" for name in self._merged_away]
+
     def _commit(self, rows: DataFrame, number: int | None) -> None:
         """Write under the next number, or under the given one unless the table is already past it."""
         if number is None or number >= self.next_number:
             self._publish(rows, _COMMIT, self.next_number if number is None else number)
 
-    def _publish(self, rows: DataFrame, kind: str, number: int) -> None:
+    def _publish(self, rows: DataFrame, kind: str, number: int, first: int | None = None) -> None:
         started = time.monotonic()
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.format(self.file_format).save(staging)
-        name = f"{kind}={number:012d}{self._suffix(staging)}"
+        suffix = self._save(rows.select(*self.schema.names), staging)
+        name = f"{kind}={'' if first is None else f'{first:012d}-'}{number:012d}{suffix}"
         Folder(self.spark, staging).rename(Folder(self.spark, f"{self.path}/{name}"))
+        self._own.add(name)
         self._record(kind, number, name)
         _log.info("wrote %s/%s in %.1f s", self.path, name, time.monotonic() - started)
 
-    def _suffix(self, staging: str) -> str:
-        """What a write's name says about its rows."""
+    def _save(self, rows: DataFrame, staging: str) -> str:
+        """Write the rows, and return what the folder's name is to say about them."""
+        rows.write.format(self.file_format).save(staging)
         return ""
 
     def _record(self, kind: str, number: int, name: str) -> None:
-        self._names[kind][number] = name
+        names = self._names[kind]
+        if "-" in name.partition("_")[0]:
+            self._merged_away += [names.pop(n) for n in list(names) if _first_number(name) <= n <= number]
+            self._names[kind] = dict(sorted({**names, number: name}.items()))
+        else:
+            names[number] = name
+
+    def _merge(self, commits: Sequence[int], max_bytes: float = math.inf) -> None:
+        """Merge the last of some commits, back to one that outweighs all after it. No row is merged often that way."""
+        chosen, total = [], 0
+        for number in reversed(commits):
+            size = Folder(self.spark, self._folder(_COMMIT, number)).size()
+            if len(chosen) > 1 and size > 2 * total or total + size > max_bytes:
+                break
+            chosen, total = [number, *chosen], total + size
+        if len(chosen) > 1:
+            rows = self._combined(chosen).repartition(total // _FILE_BYTES + 1)
+            self._publish(rows, _COMMIT, chosen[-1], first=_first_number(self._names[_COMMIT][chosen[0]]))
+
+    def _combined(self, commits: Sequence[int]) -> DataFrame:
+        """What some commits amount to together."""
+        return self._load(_COMMIT, commits)
+
+    def _remove_own(self, folders: Sequence[str]) -> None:
+        for name in self._own.intersection(folder.rpartition("/")[2] for folder in folders):
+            Folder(self.spark, f"{self.path}/{name}").remove()
+            self._own.remove(name)
+            self._merged_away = [other for other in self._merged_away if other != name]
+            for kind, names in self._names.items():
+                self._names[kind] = {number: other for number, other in names.items() if other != name}
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{self._names[kind][number]}"
@@ -91,6 +145,10 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A stream passes its batch's number, so that a replayed batch is not added twice."""
         self._commit(rows, number)
+        if self.tidy and self.next_number % self.fold_every == 0:
+            own = [n for n in self._before(_COMMIT, self.next_number - 1) if self._names[_COMMIT][n] in self._own]
+            self._merge(own, _MERGED_BYTES)
+            self._remove_own(self.superseded())
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows that the table lacks, so that a rerun adds nothing."""
@@ -117,10 +175,11 @@ class PaneTable(AppendTable):
     rows, and reading around some time opens only the writes near it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        # The range of panes of each write, by its number. An empty write has an empty range.
-        self.extents: dict[int, range] = {}
-        super().__init__(spark, path, schema)
+    @property
+    def extents(self) -> dict[int, range]:
+        """The range of panes of each write, by its number. An empty write has an empty range."""
+        ends = {number: [int(pane) for pane in name.split("_")[1:]] for number, name in self._names[_COMMIT].items()}
+        return {number: range(panes[0], panes[1] + 1) if panes else range(0) for number, panes in ends.items()}
 
     def last_extent(self, before: int) -> range:
         """The panes of the last write numbered below ``before`` that has any."""
@@ -135,48 +194,65 @@ class PaneTable(AppendTable):
             near |= F.col("pane").between(low, high)
         return self._load(_COMMIT, sorted(n for n in numbers if before is None or n < before)).where(near)
 
-    def _suffix(self, staging: str) -> str:
-        first, last = self.spark.read.schema(self.schema).parquet(staging).agg(F.min("pane"), F.max("pane")).first()
-        return "" if first is None else f"_{first}_{last}"
+    def _save(self, rows: DataFrame, staging: str) -> str:
+        extent = Observation()
+        super()._save(rows.observe(extent, F.min("pane").alias("first"), F.max("pane").alias("last")), staging)
+        return "" if extent.get["first"] is None else "_{first}_{last}".format(**extent.get)
 
-    def _record(self, kind: str, number: int, name: str) -> None:
-        super()._record(kind, number, name)
-        ends = [int(pane) for pane in name.split("_")[1:]]
-        self.extents[number] = range(ends[0], ends[1] + 1) if ends else range(0)
+
+class RollingPanes(PaneTable):
+    """The latest panes of a stream. Every write holds all that are still needed, so only the last one is read."""
+
+    def roll(self, rows: DataFrame, number: int, depth: int) -> None:
+        """Write new panes together with the last of the earlier ones and the ``depth`` before it."""
+        self._commit(rows.unionByName(self.recent(number, depth).coalesce(self._files_kept(number))), number)
+        if self.tidy:
+            self._remove_own(self.superseded())
+
+    def recent(self, before: int, depth: int) -> DataFrame:
+        return self.read(before, last=1).where(F.col("pane") >= self.last_extent(before).stop - 1 - depth)
+
+    def superseded(self) -> list[str]:
+        return [self._folder(_COMMIT, number) for number in self._before(_COMMIT, None)[:-2]]
+
+    def _files_kept(self, before: int) -> int:
+        last = self._before(_COMMIT, before)[-1:]
+        return 1 + sum(Folder(self.spark, self._folder(_COMMIT, number)).size() for number in last) // _FILE_BYTES
 
 
 class KeyedTable(Table):
     """A table in which the latest write of a key replaces all earlier rows of that key.
 
-    An upsert writes only the changed rows. Every ``fold_every`` upserts are folded into a snapshot, which
-    keeps reads short. Keys must not be null; a table without keys can only be replaced.
+    An upsert writes only the changed rows. To keep reads short, the changes are merged with each other whenever
+    there are ``fold_every`` of them. They are folded into a new snapshot of the whole table only once they weigh
+    half as much as it does. Keys must not be null; a table without keys can only be replaced.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str] = (),
-        file_format: str = "parquet",
-        fold_every: int = 30,
-    ):
-        super().__init__(spark, path, schema, file_format)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = (), **options):
+        super().__init__(spark, path, schema, **options)
         self.keys = list(keys)
-        self.fold_every = fold_every
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the given keys' rows. A stream passes its batch's number, as for an append."""
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         self._commit(rows, number)
-        _, commits = self._current(None)
+        snapshot, commits = self._current(None)
         if len(commits) >= self.fold_every:
-            self._publish(self.read(), _SNAPSHOT, commits[-1])
+            folders = [*(self._folder(_SNAPSHOT, n) for n in snapshot), *(self._folder(_COMMIT, n) for n in commits)]
+            base, *changes = (Folder(self.spark, folder).size() for folder in folders)
+            if 2 * sum(changes) >= base:
+                self._publish(self.read(), _SNAPSHOT, commits[-1])
+            else:
+                self._merge(commits[-len(changes) : -1])
+        if self.tidy:
+            self._remove_own(self.superseded())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. A failure midway leaves the old rows in place."""
         self._publish(rows, _SNAPSHOT, self.next_number)
+        if self.tidy:
+            self._remove_own([self._folder(_SNAPSHOT, number) for number in self._before(_SNAPSHOT, None)[:-1]])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current until the write numbered ``before``."""
@@ -187,12 +263,7 @@ class KeyedTable(Table):
             base, commits = self._load(_COMMIT, commits[:1]), commits[1:]
         if not commits:
             return base
-        changes = self._load(_COMMIT, commits, _COMMIT)
-        unchanged = base.join(changes, self.keys, "left_anti")
-        if len(commits) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
-            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        return changes.select(*self.schema.names).unionByName(unchanged)
+        return self._combined(commits).unionByName(base.join(self._load(_COMMIT, commits), self.keys, "left_anti"))
 
     def versions(self, before: int | None = None) -> DataFrame:
         """The rows of ``read`` and some that they replaced. This takes no shuffle, and serves values that only rise."""
@@ -200,13 +271,18 @@ class KeyedTable(Table):
         return self._load(_SNAPSHOT, snapshot).unionByName(self._load(_COMMIT, commits))
 
     def superseded(self) -> list[str]:
-        """Folders that neither a reader nor a replay of the last write needs, for a retention job."""
         snapshot, _ = self._current(self.next_number - 1)
-        if not snapshot:
-            return []
-        old = [(_SNAPSHOT, number) for number in self._before(_SNAPSHOT, snapshot[0])]
-        old += [(_COMMIT, number) for number in self._before(_COMMIT, snapshot[0] + 1)]
-        return [self._folder(kind, number) for kind, number in old]
+        folded = snapshot[0] if snapshot else -1
+        old = [(_SNAPSHOT, number) for number in self._before(_SNAPSHOT, folded)]
+        old += [(_COMMIT, number) for number in self._before(_COMMIT, folded + 1)]
+        return [*super().superseded(), *(self._folder(kind, number) for kind, number in old)]
+
+    def _combined(self, commits: Sequence[int]) -> DataFrame:
+        changes = self._load(_COMMIT, commits, _COMMIT)
+        if len(commits) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_COMMIT)))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return changes.select(*self.schema.names)
 
     def _current(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the commits after it."""
@@ -237,3 +313,7 @@ def upsert(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 def replace_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column DataFrame as the newest UTF-8 text snapshot at a path, keeping its order."""
     KeyedTable(lines.sparkSession, path, TEXT_LINES, file_format="text").replace(lines.toDF("value"))
+
+
+def _first_number(name: str) -> int:
+    return int(re.search(r"\d+", name)[0])

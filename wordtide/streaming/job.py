@@ -66,7 +66,7 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def table(self, kind: type[AnyTable], name: str, schema: str, **options: Any) -> AnyTable:
-        table = kind(self.spark, f"{self.output}/{name}", schema, **options)
+        table = kind(self.spark, f"{self.output}/{name}", schema, tidy=True, **options)
         self._tables.append(table)
         return table
 
