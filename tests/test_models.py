@@ -7,9 +7,11 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, make_tables, poll, rows_of, run_sql, stored, tweet
+from tests.support import assert_rows, frame, make_tables, poll, rows_of, run_sql, stored, tweet
 from wordtide.jobs import learning
 from wordtide.jobs.common_sql import FIRST_SIGHTINGS
+from wordtide.models.suggestions import learn_rules
+from wordtide.models.synonyms import context_weights, synonyms
 
 
 def tags_in(text):
@@ -65,7 +67,7 @@ def test_suggestions_beat_the_most_popular_tags(spark, any_dir):
 
 
 def test_suggestions_read_a_long_text_to_its_end(spark, tmp_path):
-    long_text = "filler " * 500 + "rain #weather"
+    long_text = " ".join(["rain", *(f"filler{i}" for i in range(500)), "#weather"])
     tweets = [tweet(5 * i + 1, 0, long_text if i < 30 else "news #daily") for i in range(70)]
     folder = make_tables(tmp_path, tweets=[*tweets, tweet(0, 0, "rain #unseen"), tweet(2, 0, "")])
     expected = [(0, 1, "#weather"), (0, 2, "#daily"), (2, 1, "#daily"), (2, 2, "#weather")]
@@ -135,3 +137,24 @@ def test_planted_slang_and_inflections_are_found(spark, tmp_path):
     best = dict(rows_of(learning.keyword_synonyms(spark, folder).where("rank = 1"), "term", "synonym"))
     expected = {variant: main for main, *variants in meanings for variant in variants}
     assert {variant: best.get(variant) for variant in expected} == expected
+
+
+def test_a_giant_message_teaches_all_its_words(spark):
+    giant = " ".join([*(f"w{i}" for i in range(700)), *(f"#t{i}" for i in range(400))])
+    rules = learn_rules(frame(spark, "text string", [(giant,), (giant,)]), k=1, doubt=2)
+    assert_rows(rules, [(word, "#t0", 0.5) for word in ["", *(f"w{i}" for i in range(700))]])
+
+
+def test_two_rare_terms_meet_among_many_commoner_ones(spark):
+    shared = [(f"shared{i}", 3.0) for i in range(8)]
+    crowd = [(f"{i}crowd", 1000 + i, [*shared, *((f"own{i}-{j}", 3.0) for j in range(3))]) for i in range(300)]
+    pair = [(term, n, [*shared, *((f"rare{j}", 3.0) for j in range(3))]) for term, n in [("ab", 11), ("yz", 10)]]
+    rows = [(term, n, *context) for term, n, contexts in crowd + pair for context in contexts]
+    found = synonyms(spark.createDataFrame(rows, "term string, n_texts long, context string, weight double"))
+    assert rows_of(found.where("term = 'yz' AND rank = 1"), "synonym") == [("ab",)]
+
+
+def test_neighbours_are_taken_before_repeats_are_dropped(spark):
+    texts = [("a b b b b c d b",)] * 10 + [(f"other{i}",) for i in range(1000)]
+    weights = context_weights(frame(spark, "text string", texts), frame(spark, "stop_words", []), reach=2)
+    assert_rows(weights.where("term < context").select("term", "context"), map(tuple, ["ab", "bc", "bd", "cd"]))

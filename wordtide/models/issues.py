@@ -8,7 +8,7 @@ is a table, so neither has a limit.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.cooccurrence import both_ways, item_counts, measure_shape, pair_counts
+from wordtide.operators.cooccurrence import both_ways, find_twins, measure_shape, original_pairs
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.posts import POST, post_baskets
 from wordtide.operators.ranking import first_per, top_names
@@ -23,17 +23,20 @@ def discover(words: DataFrame, min_posts: int = 3, min_lift: float = 2, min_surp
     the Poisson log-likelihood ratio of that excess is ``min_surprise``: about one chance in ten thousand.
     """
     members = post_baskets(words)
-    shape = measure_shape(members)
-    all_posts = max(shape.baskets, 1)
+    twins, all_posts = find_twins(members, min_posts), max(measure_shape(members).baskets, 1)
+    # No partner is more telling than a twin, so a twin needs no pair but that with its original.
+    twin_pairs = twins.where(F.col("item") != F.col("original")).select("item", "original", *["n_item"] * 3)
     both = F.col("n_both")
     expected = F.col("n_item") / all_posts * F.col("n_other")
     partners = (
-        pair_counts(members, min_posts, shape=shape)
+        original_pairs(members, twins, min_posts)
+        .select("item", "other", "n_both", "n_item", "n_other")
+        .union(twin_pairs)
         .withColumn("surprise", both * F.ln(both / expected) - (both - expected))
         .where((both >= min_lift * expected) & (F.col("surprise") >= min_surprise))
     )
     ties = materialize(first_per(both_ways(partners), ["item"], [F.desc("surprise"), "other"]))
-    grouped = connected_components(ties).join(item_counts(members, min_posts), "item").toDF("word", "issue", "n_posts")
+    grouped = connected_components(ties).join(twins.drop("original"), "item").toDF("word", "issue", "n_posts")
     return grouped.withColumn("weight", F.ln(all_posts / F.col("n_posts")))
 
 

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import is_tag
 from wordtide.operators.ranking import first_per, top_k
+from wordtide.operators.tags import tagged
+from wordtide.session import shuffle_partitions
 
 SUGGESTIONS = 3
 
 # Stands for "any word" and for "any tag". No real one is empty.
 _ANY = ""
+_PAIRS_PER_ROW = 100_000
 
 
 def first_texts(tweets: DataFrame) -> DataFrame:
@@ -22,25 +25,33 @@ def first_texts(tweets: DataFrame) -> DataFrame:
     return first_per(tweets, ["tweet_id"], ["received_at"]).select("tweet_id", "text").dropna()
 
 
-def learn_rules(messages: DataFrame, k: int = SUGGESTIONS, doubt: int = 30, passage: int = 64) -> DataFrame:
+def learn_rules(messages: DataFrame, k: int = SUGGESTIONS, doubt: int = 30) -> DataFrame:
     """``word, tag, confidence``: for each word, the ``k`` tags that stand with it most reliably.
 
     A confidence is computed as if the word had been seen ``doubt`` more times without the tag, so that a
-    chance meeting of two rare words makes no strong rule. A long text is read as passages of ``passage``
-    pieces, whose words go with their own tags; that keeps the work linear in its length.
+    chance meeting of two rare words makes no strong rule. Every word of a message meets every tag of it. Equal
+    messages are merged first, and the words of a giant one are dealt out to many tasks.
     """
-    starts = F.sequence(F.lit(1), F.size("pieces"), F.lit(passage))
-    passages = (
-        messages.select(F.split("text", " ").alias("pieces"))
-        .select(F.explode(F.transform(starts, lambda start: F.slice("pieces", start, passage))).alias("pieces"))
-        .select(_words("pieces").alias("words"), once(F.array_distinct(F.filter("pieces", is_tag))).alias("tags"))
+    pieces = F.split("text", " ")
+    bags = (
+        tagged(messages)
+        .groupBy("text")
+        .count()
+        .select("text", "count", once(F.array_distinct(F.filter(pieces, is_tag))).alias("tags"))
+        .where(F.size("tags") > 0)
+        .select("count", "tags", once(F.array_append(_words(pieces), _ANY)).alias("words"))
     )
+    is_giant = F.size("words").cast("long") * F.size("tags") > _PAIRS_PER_ROW
+    share = F.ceil(_PAIRS_PER_ROW / F.size("tags")).cast("int")
+    shares = F.transform(F.sequence(F.lit(1), F.size("words"), share), lambda start: F.slice("words", start, share))
+    dealt = bags.where(is_giant).withColumn("words", F.explode(shares))
     meetings = (
-        passages.where(F.size("tags") > 0)
-        .select("words", F.explode(F.array_append("tags", _ANY)).alias("tag"))
-        .select(F.explode(F.array_append("words", _ANY)).alias("word"), "tag")
+        bags.where(~is_giant)
+        .union(dealt.repartition(shuffle_partitions(messages.sparkSession), "words"))
+        .select("count", "words", F.explode(F.array_append("tags", _ANY)).alias("tag"))
+        .select("count", F.explode("words").alias("word"), "tag")
         .groupBy("word", "tag")
-        .agg(F.count("*").alias("n_both"))
+        .agg(F.sum("count").alias("n_both"))
     )
     # No tag meets a word more often than any tag does, so that row always ranks first.
     best = top_k(meetings, ["word"], [F.desc("n_both"), "tag"], k + 1)

@@ -1,9 +1,9 @@
 """Finding the keywords and hashtags that are used alike, so that they can be counted together.
 
 A term is described by the words around it, weighted by positive pointwise mutual information. Terms are not
-compared pairwise. They are hashed into buckets by their contexts and by their stems, and each is compared
-with the commonest few of its buckets only (Carey et al., "Stars: Tera-Scale Graph Building for Clustering
-and Learning", 2022). The search is thus approximate and linear, and always points from rarer to commoner.
+compared pairwise. They are hashed into buckets by their contexts and by their stems, and all members of a bucket
+are compared. A crowded bucket of contexts is split by further hashes, which the closest terms are likeliest to
+share. As with any locality-sensitive hashing, a pair can be missed. Results point from rarer to commoner terms.
 """
 
 import numpy as np
@@ -16,14 +16,15 @@ from wordtide.functions.hashtags import bare_word
 from wordtide.functions.words import cleaned_pieces
 from wordtide.operators.cooccurrence import both_ways
 from wordtide.operators.keywords import drop_stop_words
-from wordtide.operators.ranking import top_k
+from wordtide.operators.ranking import first_per, top_k
 from wordtide.scratch import materialize
 
 DIMENSIONS = 512
 
-_BUCKET = ["key", "hash"]
-_BY_STEM = -1
 _BANDS = 16
+# How many draws a bucket's members agree on: at first two, and more for as long as it is crowded.
+_DEPTHS = (2, 3, 4, 6, 10, _BANDS)
+_CROWDED = 32
 _NEARLY = 0.9
 _LONGEST_ENDING = 2
 _SHORTEST_STEM = 2
@@ -34,23 +35,27 @@ def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min
 
     A term must be in ``min_texts`` texts, and a text counts once however often it repeats itself.
     """
-    pieces = materialize(texts.select(F.array_distinct(cleaned_pieces(F.col("text"))).alias("pieces")))
-    counts = materialize(pieces.select(F.explode("pieces").alias("word")).groupBy("word").count())
+    pieces = materialize(texts.select(F.array_remove(cleaned_pieces(F.col("text")), "").alias("pieces")))
+    counts = materialize(pieces.select(F.explode(F.array_distinct("pieces")).alias("word")).groupBy("word").count())
     common = counts.where((F.col("count") >= min_texts) & (bare_word("word") != ""))
-    terms = drop_stop_words(common, stop_words).select(F.xxhash64("word"), "word", "count")
+    terms = drop_stop_words(common, stop_words).select("word", "count")
     all_pieces = counts.select(F.sum("count")).scalar()
 
-    # Neighbours are by far the most rows, so they are counted by their hashes and named afterwards.
+    def pairs_at(distance: int) -> Column:
+        def joined(one: Column, other: Column) -> Column:
+            return F.when(one != other, F.concat_ws(" ", F.least(one, other), F.greatest(one, other)))
+
+        return F.zip_with("pieces", F.slice("pieces", distance + 1, F.size("pieces")), joined)
+
     expected = F.col("n_item") / all_pieces * F.col("n_other") * 2 * reach
     associated = (
-        pieces.select(once(F.transform("pieces", lambda piece: F.xxhash64(piece))).alias("ids"))
-        .select("ids", F.posexplode("ids").alias("place", "id"))
-        .select("id", F.explode(F.slice("ids", F.col("place") + 2, reach)).alias("next"))
-        .groupBy(F.least("id", "next").alias("low"), F.greatest("id", "next").alias("high"))
+        pieces.select(F.explode(F.array_distinct(F.concat(*map(pairs_at, range(1, reach + 1))))).alias("pair"))
+        .groupBy("pair")
         .count()
         .where(F.col("count") > 1)
-        .join(terms.toDF("low", "item", "n_item"), "low")
-        .join(terms.toDF("high", "other", "n_other"), "high")
+        .withColumns({"item": F.substring_index("pair", " ", 1), "other": F.substring_index("pair", " ", -1)})
+        .join(terms.toDF("item", "n_item"), "item")
+        .join(terms.toDF("other", "n_other"), "other")
         .where(F.col("count") > expected)
         .select("item", "other", (F.sqrt("count") * F.ln(F.col("count") / expected)).alias("weight"))
     )
@@ -64,12 +69,11 @@ def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_fo
     those that are nearly as similar as the best, the commonest leads, so that variants agree on one name.
     """
     members = materialize(_buckets(weights)).withColumn("standing", F.struct(-F.col("n_texts"), "term"))
-    leaders = top_k(members, _BUCKET, ["standing"], k).select(*_BUCKET, F.col("standing").alias("leader"))
     candidates = (
-        members.join(leaders, _BUCKET)
+        members.join(members.select("bucket", F.col("standing").alias("leader")), "bucket")
         .where(F.col("leader") < F.col("standing"))
         .groupBy("term", "leader", F.col("leader.term").alias("synonym"))
-        .agg(F.bool_or(F.col("hash") == _BY_STEM).alias("same_stem"))
+        .agg(F.bool_or("same_stem").alias("same_stem"))
     )
     vectors = materialize(_vectors(weights))
     alike = (
@@ -85,27 +89,29 @@ def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_fo
 
 
 def _buckets(weights: DataFrame) -> DataFrame:
-    """``term, n_texts, key, hash``: a row for each pair of contexts that a term draws, and for each of its stems."""
-
-    def bucket(key: Column, number: int) -> Column:
-        return F.struct(key.alias("key"), F.lit(number).alias("hash"))
+    """``term, n_texts, bucket, same_stem``: a row for each band of contexts that a term draws, and for each stem."""
 
     def draw(seed: int) -> Column:
         """Weighted MinHash: two terms draw the same context about as often as their contexts overlap."""
         uniform = (F.pmod(F.xxhash64("context", F.lit(seed)), F.lit(1 << 30)) + 1) / (1 << 30)
-        return F.max_by(F.xxhash64("context"), F.ln(uniform) / F.col("weight")).alias(f"draw_{seed}")
-
-    def band(seed: int) -> Column:
-        """Agreeing on two draws sets terms with the same contexts apart from those that share only some."""
-        return bucket(F.concat_ws(" ", f"draw_{seed}", f"draw_{seed + 1}"), seed)
+        return F.max_by(F.xxhash64("context"), F.ln(uniform) / F.col("weight"))
 
     def stem(ending: int) -> Column:
         bare = bare_word("term")
-        return bucket(F.left(bare, F.greatest(F.length(bare) - ending, F.lit(_SHORTEST_STEM))), _BY_STEM)
+        return F.xxhash64(F.left(bare, F.greatest(F.length(bare) - ending, F.lit(_SHORTEST_STEM))))
 
-    buckets = F.array_distinct(F.array(*map(band, range(_BANDS)), *map(stem, range(_LONGEST_ENDING + 1))))
-    draws = weights.groupBy("term", "n_texts").agg(*map(draw, range(_BANDS + 1)))
-    return draws.select("term", "n_texts", F.inline(buckets))
+    terms = materialize(weights.groupBy("term", "n_texts").agg(F.array(*map(draw, range(_BANDS))).alias("draws")))
+    nested = (
+        terms.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .withColumn("depth", F.explode(F.lit(list(_DEPTHS))))
+        .withColumn("bucket", F.xxhash64("band", F.slice(F.concat("draws", "draws"), "band", "depth")))
+    )
+    sized = nested.join(nested.groupBy("bucket").count(), "bucket")
+    final = sized.where((F.col("count") <= _CROWDED) | (F.col("depth") == _DEPTHS[-1]))
+    by_context = first_per(final, ["term", "band"], ["depth"]).select("term", "n_texts", "bucket", F.lit(False))
+    stems = F.explode(F.array_distinct(F.array(*map(stem, range(_LONGEST_ENDING + 1)))))
+    by_stem = terms.select("term", "n_texts", stems.alias("bucket"), F.lit(True).alias("same_stem"))
+    return by_stem.union(by_context)
 
 
 def _vectors(weights: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ The input is ``basket, item`` rows without repeats. It is read several times, so
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.evaluation import once
 from wordtide.scratch import materialize
+from wordtide.session import shuffle_partitions
 
 NARROW = 32
 
@@ -59,6 +61,24 @@ def pair_counts(members: DataFrame, min_count: int = 2, narrow: int = NARROW, sh
     return pairs.where(F.col("n_both") >= min_count).join(counts, "item").join(counts.toDF("other", "n_other"), "other")
 
 
+def find_twins(members: DataFrame, min_count: int = 2) -> DataFrame:
+    """``item, original, n_item`` for the items in ``min_count`` baskets or more.
+
+    Twins are in exactly the same baskets, and their original is the smallest of them. They meet every other item
+    equally often, so only originals need pairing: of two long and nearly equal messages, hardly any item is left.
+    """
+    signed = members.groupBy("item").agg(F.count("*").alias("n_item"), *_fingerprint("basket"))
+    signed, kind = signed.where(F.col("n_item") >= min_count), signed.drop("item").columns
+    originals = signed.groupBy(*kind).agg(F.min("item").alias("original"))
+    return materialize(signed.join(originals, kind).select("item", "original", "n_item"))
+
+
+def original_pairs(members: DataFrame, twins: DataFrame, min_count: int = 2) -> DataFrame:
+    """``pair_counts`` among the originals."""
+    originals = twins.where(F.col("item") == F.col("original"))
+    return pair_counts(materialize(members.join(originals, "item", "left_semi")), min_count)
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every row twice: as it is, and with ``item`` and ``other`` exchanged."""
     mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
@@ -84,9 +104,14 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int, shape: Shap
         grown = growing.withColumn("item", F.explode("rest"))
         grown = grown.withColumn("items", F.array_append("items", F.col("item")))
         if size > 2:
-            levels.append(grown.groupBy("items").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+            counted = grown.groupBy("items").agg(F.sum("n").alias("n"))
+            levels.append(materialize(counted.where(F.col("n") >= min_count)))
             grown = grown.join(levels[-1].select("items"), "items", "left_semi")
-        growing = grown.join(partners, "item").select("items", F.array_intersect("partners", "rest").alias("rest"), "n")
+        if size < max_size:
+            rest = once(F.array_intersect("partners", "rest")).alias("rest")
+            growing = grown.join(partners, "item").select("items", rest, "n").where(F.size("rest") > 0)
+            # The subsets of one wide basket are dealt out again at every level.
+            growing = materialize(growing.repartition(shuffle_partitions(members.sparkSession), "items", "rest"))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -107,13 +132,14 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _representatives(members: DataFrame) -> DataFrame:
-    """``basket, width, n``: of each set of equal baskets, the last for itself and the first for the other ``n``.
+def _fingerprint(column: str) -> list[Column]:
+    """128 bits by which sets of values are compared, so that none has to be collected into a row."""
+    return [F.bit_xor(F.xxhash64(F.lit(seed), column)).alias(f"print_{seed}") for seed in range(2)]
 
-    Baskets are compared by a 128-bit fingerprint, so that none has to be collected into a row.
-    """
-    fingerprint = (F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"print_{seed}") for seed in range(2))
-    baskets = members.groupBy("basket").agg(F.count("*").alias("width"), *fingerprint)
+
+def _representatives(members: DataFrame) -> DataFrame:
+    """``basket, width, n``: of each set of equal baskets, the last for itself and the first for the other ``n``."""
+    baskets = members.groupBy("basket").agg(F.count("*").alias("width"), *_fingerprint("item"))
     last = F.struct(F.max("basket").alias("basket"), F.lit(1).cast("long").alias("n"))
     first = F.struct(F.min("basket").alias("basket"), (F.count("*") - 1).alias("n"))
     kinds = baskets.groupBy(*baskets.drop("basket").columns).agg(F.array(last, first).alias("ends"))

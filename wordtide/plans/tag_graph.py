@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.cooccurrence import both_ways, frequent_sets, measure_shape, pair_counts
+from wordtide.operators.cooccurrence import both_ways, find_twins, frequent_sets, measure_shape, original_pairs
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.ranking import top_k
 from wordtide.operators.tags import hashtags
@@ -14,28 +14,36 @@ from wordtide.scratch import materialize
 
 
 def related(tweets: DataFrame, k: int = 10) -> DataFrame:
-    """Each tag's most frequent partners, with how many times more often than by chance they meet."""
-    members = _message_tags(tweets)
-    shape = measure_shape(members)
-    lift = F.col("n_both").cast("double") * shape.baskets / (F.col("n_item").cast("double") * F.col("n_other"))
-    partners = both_ways(pair_counts(members, shape=shape).withColumn("lift", lift))
-    best = top_k(partners, ["item"], [F.desc("n_both"), "other"], k)
-    return best.select(F.col("item").alias("tag"), "rank", F.col("other").alias("other_tag"), "n_both", "lift")
+    """Each tag's most frequent partners, with how many times more often than by chance they meet.
+
+    Twins share one ranking, in which they appear themselves. It has one place to spare, so each can drop out of it.
+    """
+    members, order = _message_tags(tweets), [F.desc("n_both"), "other_tag"]
+    twins = find_twins(members)
+    first_twins = top_k(twins, ["original"], ["item"], k + 1).select("original", "item").toDF("other", "other_tag")
+    rankings = top_k(_meetings(members, twins).join(first_twins, "other"), ["item"], order, k + 1)
+    partners = rankings.join(twins.select("original", "item").toDF("item", "tag"), "item")
+    lift = F.col("n_both") / F.col("n_item") * measure_shape(members).baskets / F.col("n_other")
+    best = top_k(partners.where(F.col("tag") != F.col("other_tag")), ["tag"], order, k)
+    return best.select("tag", "rank", "other_tag", "n_both", lift.alias("lift"))
 
 
 def clusters(tweets: DataFrame, min_share: Fraction = Fraction(1, 10)) -> DataFrame:
     """Tags connected by chains of links. Two are linked if they share ``min_share`` of their messages."""
+    members = _message_tags(tweets)
+    twins = find_twins(members)
     n_either = F.col("n_item") + F.col("n_other") - F.col("n_both")
     is_link = F.col("n_both") * min_share.denominator >= n_either * min_share.numerator
-    links = materialize(pair_counts(_message_tags(tweets)).where(is_link).select("item", "other"))
-    components = connected_components(links)
-    sizes = components.groupBy("root").agg(F.count("*").alias("cluster_size"))
-    degrees = both_ways(links).groupBy("item").agg(F.count("*").alias("n_links"))
-    return (
-        components.join(sizes, "root")
-        .join(degrees, "item")
-        .select(F.col("item").alias("tag"), F.col("root").alias("cluster_tag"), "cluster_size", "n_links")
+    links = materialize(_meetings(members, twins).where(is_link).select("item", "other"))
+    sized = links.join(twins.groupBy(F.col("original").alias("other")).count(), "other")
+    degrees = sized.groupBy("item").agg((F.sum("count") - 1).alias("n_links")).where(F.col("n_links") > 0)
+    tags = (
+        degrees.join(connected_components(links.where(F.col("item") < F.col("other"))), "item", "left")
+        .join(twins.select("original", "item").toDF("item", "tag"), "item")
+        .select("tag", F.coalesce("root", "item").alias("cluster_tag"), "n_links")
     )
+    sizes = tags.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
+    return tags.join(sizes, "cluster_tag").select("tag", "cluster_tag", "cluster_size", "n_links")
 
 
 def bundles(
@@ -50,5 +58,11 @@ def bundles(
     )
 
 
+def _meetings(members: DataFrame, twins: DataFrame) -> DataFrame:
+    """The pairs of originals in both directions, and each with itself, which stands for the pairs of its twins."""
+    pairs = both_ways(original_pairs(members, twins)).select("item", "other", "n_both", "n_item", "n_other")
+    return pairs.union(twins.where(F.col("item") == F.col("original")).select("item", "original", *["n_item"] * 3))
+
+
 def _message_tags(tweets: DataFrame) -> DataFrame:
     return materialize(hashtags(tweets, "tweet_id").drop("pos").toDF("basket", "item").distinct())
