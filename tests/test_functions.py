@@ -115,3 +115,15 @@ def test_documents_are_escaped(check):
     word = '"야구"\\\n'
     document = json.dumps({"@timestamp": "t", "word": word, "number": "7"}, ensure_ascii=False, separators=",:")
     check(lambda text: documents.to_document(F.lit("t"), text, F.lit(7)), {word: document})
+
+
+def test_the_hangul_filler_is_a_character_like_any_other(check):
+    cases = {
+        b"<b>\xa4\xd4\xbe\xdf\xb1\xb8 \xb0\xe1\xb0\xfa</b>": "<b>\u3164야구 결과</b>",
+        b"a\xa4\xd4</b>": "a\u3164</b>",
+        b"\xa4\xd4\xa4\xa1\xa4\xbf\xa4\xd4": "\u3164ㄱㅏ\u3164",
+        # Here the same two bytes end one character and begin the next.
+        b"\xb0\xa4\xd4\xa1": "갇棹",
+        b"\xff\xa4\xd4\xb0": "\ufffd\u3164\ufffd",
+    }
+    check(lambda body: charsets.decode(body, F.lit("EUC-KR")), cases, "binary")

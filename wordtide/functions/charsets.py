@@ -1,11 +1,17 @@
 """Decoding page bytes. Bad bytes become U+FFFD and never fail a job."""
 
+import codecs
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REPLACEMENT = "\ufffd"
 
+# The Hangul filler, and its bytes in EUC-KR.
+_FILLER = "\u3164"
+_FILLER_BYTES = b"\xa4\xd4"
+
 
 def is_known_charset(charset: Column) -> Column:
     return _is_utf8(charset) | _is_euc_kr(charset)
@@ -17,9 +23,22 @@ def decode(body: Column, charset: Column) -> Column:
     Spark has no lenient EUC-KR decoder, so those bodies, and only those, are sent to Python.
     """
 
+    def decode_one(raw: bytes) -> str:
+        # Python would take the filler for the start of an eight-byte composed syllable, so it never gets to see one.
+        decoder, (*heads, tail) = codecs.getincrementaldecoder("euc_kr")("replace"), raw.split(_FILLER_BYTES)
+        parts = []
+        for head in heads:
+            parts.append(decoder.decode(head + _FILLER_BYTES[:1]))
+            if decoder.getstate()[0]:
+                decoder.reset()
+                parts.append(_FILLER)
+            else:
+                parts.append(decoder.decode(_FILLER_BYTES[1:]))
+        return "".join([*parts, decoder.decode(tail, final=True)])
+
     @F.pandas_udf("string")
     def from_euc_kr(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda raw: raw.decode("euc_kr", "replace"), na_action="ignore")
+        return bodies.map(decode_one, na_action="ignore")
 
     korean = from_euc_kr(F.when(_is_euc_kr(charset), body))
     return F.when(_is_utf8(charset), F.make_valid_utf8(body.cast("string"))).otherwise(korean)

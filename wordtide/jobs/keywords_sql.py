@@ -91,8 +91,10 @@ met AS (
            string_split(list_reduce([token] || marks[:i - 1], lambda t, m: replace(t, m, '')), marks[i]) AS parts
     FROM counts, noise, range(1, 9) places(i)),
 altered AS (
-    SELECT *, list_bool_and([regexp_matches(list_reduce([part] || later, lambda t, m: replace(t, m, '')),
-                                            '[\p{{L}}\p{{Nd}}_]') FOR part IN [parts[1], parts[-1]]]) AS splices
+    SELECT *, regexp_matches(
+        list_reduce([array_to_string(parts, ' ')] || later[2:],
+                    lambda t, m: if(m = 'jpg', regexp_replace(t, 'j( *)p( *)g', '\1\2', 'g'), replace(t, m, ''))),
+        '[\p{{L}}\p{{Nd}}] +[\p{{L}}\p{{Nd}}]') AS splices
     FROM met WHERE len(parts) > 1)
 SELECT mark, sum(n)::BIGINT AS n_altered, sum(if(splices, n, 0))::BIGINT AS n_spliced,
        array_to_string((list(token ORDER BY n DESC, token) FILTER (splices))[:5], ' ') AS examples

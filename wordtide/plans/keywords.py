@@ -1,12 +1,13 @@
 """Analyses of forum keywords. Every post counts once, with the title and time of its first sighting."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import MINUTE, step_of, step_time
-from wordtide.functions.hashtags import bare_word, tag_word
+from wordtide.functions.hashtags import tag_word
 from wordtide.functions.words import NOISE, cleaned_pieces, strip_noise, tokens
 from wordtide.operators.graphs import basket_rank
 from wordtide.operators.keywords import keywords, post_keywords, title_words
@@ -120,8 +121,12 @@ def noise_effects(listings: DataFrame, noise: Sequence[str] = NOISE, k: int = 5)
 
     def effect(place: int, mark: str) -> Column:
         met = strip_noise(F.col("token"), noise[:place])
-        head, tail = (strip_noise(F.substring_index(met, mark, end), noise[place:]) for end in (1, -1))
-        splices = (bare_word(head) != "") & (bare_word(tail) != "")
+        # A space stays where the mark stood, while the later marks are deleted as if it were not there.
+        gapped = F.replace(met, F.lit(mark), F.lit(" "))
+        for later in (later for later in noise[place + 1 :] if " " not in later):
+            gaps = "".join(f"${group}" for group in range(1, len(later)))
+            gapped = F.regexp_replace(gapped, "( *)".join(map(re.escape, later)), gaps)
+        splices = gapped.rlike(r"[\p{L}\p{Nd}] +[\p{L}\p{Nd}]")
         return F.when(met.contains(mark), F.struct(F.lit(mark).alias("mark"), splices.alias("splices")))
 
     counts = first_sightings(listings).select(F.explode(tokens("title")).alias("token")).groupBy("token").count()
