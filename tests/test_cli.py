@@ -31,7 +31,7 @@ def test_the_help_lists_every_job():
 def test_a_job_gets_its_options(spark, tmp_path, output):
     folder = make_tables(tmp_path / "input", tweets=[tweet(1, 0, "#a #b"), tweet(2, 0, "#c")])
     main(["hashtag_feed", "--input", folder, "--output", output, "--terms", "B", "--limit", "1"])
-    assert text_lines(output) == ['{"@timestamp":"20240101T000000.000+0000","word":"a"}']
+    assert text_lines(f"{output}/hashtags") == ['{"@timestamp":"20240101T000000.000+0000","word":"a"}']
 
 
 def test_the_result_of_an_analysis_is_written(spark, tmp_path, output):
@@ -46,3 +46,18 @@ def test_one_job_reads_what_another_wrote(spark, tmp_path, output):
     main(["board_posts", "--input", folder, "--output", parsed])
     main(["post_id_gaps", "--input", folder, "--output", output, "--table", "listings", "parquet", f"{parsed}/posts"])
     assert_rows(spark.read.parquet(output), [("s1", 7, 8, 2)])
+
+
+def test_markers_and_the_zone_are_options(spark, tmp_path, output):
+    pages = [("s1", subject_line(4, "x").replace("sbj", "title")), ("m1", "/v?b=free&no=5\n<strong>y</strong>")]
+    polls = [(number, site, at(0), 200, html) for number, (site, html) in enumerate(pages)]
+    folder = make_tables(tmp_path / "input", boards=BOARDS, board_pages=polls)
+    options = ["--subject-cells", 'class="title"', "--id-markers", "free&no", "--zone", "America/New_York"]
+    main(["forum_keywords_from_pages", "--input", folder, "--output", output, *options])
+    documents = spark.read.parquet(f"{output}/keywords").select("post_id", "word", "stamp")
+    assert_rows(documents, [(*post, "2023-12-31T19:00:00.000-0500") for post in [(4, "x"), (5, "y")]])
+
+
+def test_only_a_live_run_can_go_by_the_clock(spark, tmp_path, output):
+    with pytest.raises(ValueError, match="live"):
+        main(["trending_report_stream", "--input", str(tmp_path), "--output", output, "--delay", "5", "--by-clock"])

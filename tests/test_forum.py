@@ -3,7 +3,7 @@
 import pytest
 
 from tests import loops
-from tests.odd_rows import BOARDS, subject_line
+from tests.odd_rows import BOARDS, marker_line, subject_line
 from tests.support import (
     arrow_table,
     assert_as_stated,
@@ -114,3 +114,44 @@ def test_resuming_survives_a_stop_between_its_writes(spark, tmp_path, odd_rows,
 def test_a_rerun_adds_nothing_to_the_audit_trail(spark, odd_dir, output):
     forum.audit_log(spark, odd_dir, output)
     assert_as_stated(forum.audit_log(spark, odd_dir, output), "audit_log", odd_dir)
+
+
+def pages_with(folder, *pages):
+    """A data folder with a poll for each ``(site, lines)``."""
+    polls = [(number, site, at(number), 200, "\n".join(lines)) for number, (site, lines) in enumerate(pages)]
+    return make_tables(folder, boards=BOARDS, board_pages=polls)
+
+
+def stored_marks(spark, output):
+    return KeyedTable(spark, f"{output}/marks", "site string, mark long", ["site"]).read()
+
+
+def test_a_mark_never_falls_and_rises_only_after_sending(spark, tmp_path, output, monkeypatch):
+    def backfill(post_id):
+        folder = pages_with(tmp_path / str(post_id), ("s1", [subject_line(post_id, "word")]))
+        return forum.forum_keywords_from_pages(spark, folder, output)
+
+    backfill(90)
+    assert_rows(backfill(10).select("post_id"), [(90,), (10,)])
+    monkeypatch.setattr(forum, "append_missing", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        backfill(95)
+    assert_rows(stored_marks(spark, output), [("s1", 90)])
+
+
+def test_a_replay_with_further_markers_recovers_what_a_redesign_hid(spark, tmp_path, output):
+    def redesigned(line):
+        return line.replace("sbj", "topic").replace("mbsIdx", "post")
+
+    folder = pages_with(
+        tmp_path / "input",
+        ("s1", [subject_line(5, "old"), redesigned(subject_line(8, "hidden")), redesigned(subject_line("x", "bad"))]),
+        ("s1", [subject_line(6, "below")]),
+        ("m1", [marker_line(1), "<strong>one</strong>", redesigned(marker_line(2)), "<strong>two</strong>"]),
+    )
+    expected = [(0, "old", False), (0, "hidden", True), (1, "below", False), (2, "one", False), (2, "two", True)]
+    for _ in range(2):
+        index = forum.page_redesign_backfill(spark, folder, output).select("stamp", "word", "recovered")
+        assert_rows(index, [(f"2024-01-01T09:00:0{second}.000+0900", *rest) for second, *rest in expected])
+    assert_rows(stored_marks(spark, output), [("s1", 8), ("m1", 2)])
+    assert_rows(spark.read.parquet(f"{output}/quarantine").select("line_no", "reason"), [(2, "bad_id")])

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -34,8 +35,10 @@ SPLITTING = [
 
 
 @pytest.fixture(scope="module")
-def folders(data_dir, odd_dir, empty_dir):
-    return {"sample": data_dir, "odd": odd_dir, "empty": empty_dir, "split": odd_dir}
+def folders(data_root, data_dir, odd_dir, empty_dir):
+    """Where the samples come with a copy that has nulls and repeats put in, that one is ``dirty``."""
+    dirty = f"{data_root}/odd" if Path(data_root, "odd").exists() else odd_dir
+    return {"sample": data_dir, "dirty": dirty, "odd": odd_dir, "empty": empty_dir, "split": odd_dir}
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,7 @@ def results(request, spark, splitting_spark, folders):
 
 
 @pytest.mark.parametrize(
-    ("name", "tables"), [*product(STATED, ["sample", "odd", "empty"]), *product(SPLITTING, ["split"])]
+    ("name", "tables"), [*product(STATED, ["sample", "dirty", "odd", "empty"]), *product(SPLITTING, ["split"])]
 )
 def test_job_equals_its_sql(results, folders, name, tables):
     expected = run_sql(sql_of(name), folders[tables])
@@ -64,3 +67,9 @@ def test_job_equals_its_sql(results, folders, name, tables):
 @pytest.mark.parametrize("name", UNSTATED)
 def test_no_rows_give_no_rows(results, name, tables):
     assert results[name, tables].result().num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["dirty"])
+@pytest.mark.parametrize("name", UNSTATED)
+def test_dirty_rows_give_a_result(results, name, tables):
+    assert results[name, tables].result().num_rows > 0

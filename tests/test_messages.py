@@ -1,11 +1,16 @@
 """Landing messages, and the hashtag and trending backfills."""
 
 import json
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_as_stated, assert_rows, at, frame, land, make_tables, rows_of, text_lines, tweet
 from wordtide.jobs import messages, tags, trending
 from wordtide.operators.tags import track
-from wordtide.plans.messages import parse_lines
+from wordtide.plans.messages import delete_notices, parse_lines
+from wordtide.plans.purge import MessageStore
 from wordtide.plans.rollup import TagRollup
 from wordtide.sources.tables import read_table
 
@@ -75,8 +80,8 @@ def test_the_report_is_written_in_reading_order(spark, tmp_path, output):
 
 
 def test_loading_days_in_parts_and_out_of_order_equals_one_load(spark, odd_dir, output):
-    new_years_day = int(at(0).timestamp()) // 86400
-    TagRollup(spark, output).load(read_table(spark, odd_dir, "tweets").where("tweet_id < 100"), new_years_day)
+    part_of_the_second_day = (F.col("tweet_id") < 100) & (F.col("received_at") >= at(0))
+    TagRollup(spark, output).load(read_table(spark, odd_dir, "tweets").where(part_of_the_second_day))
     for _ in range(2):
         assert_as_stated(tags.tag_count_rollup(spark, odd_dir, output), "tag_count_rollup", odd_dir)
 
@@ -85,3 +90,69 @@ def test_tables_can_be_json(spark, tmp_path):
     tweets = [tweet(1, 0.25, '#"한글"\n'), (2, None, at(1), None, None, None)]
     frame(spark, "tweets", tweets).write.json(str(tmp_path / "tweets.json"))
     assert_rows(read_table(spark, str(tmp_path), "tweets", "json"), tweets)
+
+
+def test_odd_nested_values_spoil_nothing_else(spark):
+    # Made-up records.
+    message = '{{"user":{},"id":1,"created_at":"2024-01-01T00:00:03.500Z","text":"delete","lang":"ko"}}'.format
+    cases = {
+        message('{"id":4,"n":1,"n":2}'): ("message", 4, "ko"),
+        **{message(user): ("message", None, "ko") for user in ('"x"', '""', "7", "null", '[{"id":4}]', '{"id":"4"}')},
+        '{"delete":{"a":1,"a":2}}': ("notice", None, None),
+        '{"\\u006cimit":1}': ("notice", None, None),
+        '{"a":{"delete":1}}': ("rejected", None, None),
+        '{"delete":1} and more': ("rejected", None, None),
+    }
+    parsed = parse_lines(frame(spark, "tweet_lines", [(i, at(0), line) for i, line in enumerate(cases)]))
+    assert rows_of(parsed.orderBy("line_id"), "outcome", "user_id", "lang") == list(cases.values())
+
+
+def test_equal_documents_of_two_inputs_are_both_indexed(spark, tmp_path, output):
+    for name, tweet_id in [("a", 1), ("b", 2), ("c", 1)]:
+        messages.hashtag_feed(spark, make_tables(tmp_path / name, tweets=[tweet(tweet_id, 0, "#a")]), output)
+    assert text_lines(f"{output}/hashtags") == ['{"@timestamp":"20240101T000000.000+0000","word":"a"}'] * 2
+
+
+def test_a_late_message_adds_to_a_stored_hour(spark, tmp_path, output):
+    first_day = [tweet(i, i, "#a", user_id=i) for i in range(50)]
+    inputs = [first_day, [tweet(99, 5, "#a", user_id=99, delay=86400)], first_day[:3]]
+    for number, tweets in enumerate(inputs):
+        reach = tags.approx_tag_reach(spark, make_tables(tmp_path / str(number), tweets=tweets), output)
+    assert_rows(reach, [("#a", at(0), 51, 51, 51)])
+
+
+def test_many_days_are_rolled_up_in_one_write_and_a_rerun_in_none(spark, tmp_path, output):
+    folder = make_tables(tmp_path / "input", tweets=[tweet(day, 86400 * day, "#a") for day in range(12)])
+    for _ in range(2):
+        assert tags.tag_count_rollup(spark, folder, output).count() == 36
+    assert len(list(Path(output, "counts").iterdir())) == 1
+
+
+def notice(line_id, second, tweet_id):
+    return line_id, at(second), json.dumps({"delete": {"id": tweet_id}})
+
+
+def test_named_messages_are_erased_and_stay_out(spark, tmp_path, output):
+    tweets = [tweet(1, 0, "#a #b"), tweet(1, 0, "#a #b"), tweet(2, 0, "#a"), tweet(3, 0, None)]
+    lines = [notice(1, 9, 1), notice(2, 5, 1), notice(3, 6, 3), notice(4, 7, 4), notice(5, 0, "2")]
+    lines += [(6, at(0), None), (7, at(0), '{"delete":{"id":2'), (8, at(0), '{"delete":[{"id":2}]}')]
+    folder = make_tables(tmp_path / "first", tweets=tweets, tweet_lines=lines)
+    settled = [(1, "erased", at(5), 0, 0, 4), (2, "kept", None, 1, 1, 0), (3, "erased", at(6), 0, 0, 0)]
+    for _ in range(2):
+        assert_rows(messages.deleted_tweets_purge(spark, folder, output), [*settled, (4, "pending", at(7), 0, 0, 0)])
+    assert rows_of(spark.read.parquet(f"{output}/archive"), "tweet_id") == [(2,)]
+
+    later = make_tables(tmp_path / "later", tweets=[tweet(4, 20, "#c"), tweet(5, 20, "#c")])
+    expected = [*settled, (4, "erased", at(7), 0, 0, 1), (5, "kept", None, 1, 1, 0)]
+    assert_rows(messages.deleted_tweets_purge(spark, later, output), expected)
+
+
+def test_a_purge_that_stops_midway_is_finished_by_the_next(spark, tmp_path, output):
+    folder = make_tables(tmp_path / "input", tweets=[tweet(1, 0, "#a")], tweet_lines=[notice(1, 5, 1)])
+    store = MessageStore(spark, output)
+    store.load(read_table(spark, folder, "tweets"))
+    store.archive.replace = lambda rows: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        store.purge(delete_notices(read_table(spark, folder, "tweet_lines")))
+    assert_rows(MessageStore(spark, output).account().select("rows_left", "docs_left"), [(1, 0)])
+    assert_rows(messages.deleted_tweets_purge(spark, folder, output), [(1, "erased", at(5), 0, 0, 1)])

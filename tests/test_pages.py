@@ -46,7 +46,7 @@ def test_a_bad_subject_line_costs_only_itself(spark):
 
 
 def test_the_markup_is_a_parameter(spark):
-    markup = Markup(id_marker="free&no", id_parameter="no=", title_open="<b>", title_close="</b>")
+    markup = Markup(id_markers=["free&no"], title_open="<b>", title_close="</b>")
     parsed = parse(spark, "m1", ['<a href="/v?b=free&no=4&p=1">', "<b>title</b>"], markup=markup)
     assert_rows(parsed.select("post_id", "title"), [(4, "title")])
 

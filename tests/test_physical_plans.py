@@ -39,3 +39,8 @@ def test_leaderboards_read_two_columns_of_tagged_messages(spark, data_dir, expla
 def test_groups_are_trimmed_before_they_are_shuffled(spark, data_dir, explain, job):
     limits = [line for line in explain(job(spark, data_dir)).splitlines() if "WindowGroupLimit" in line]
     assert any(line.endswith("Partial") for line in limits)
+
+
+def test_watch_lists_shuffle_no_text(spark, data_dir, explain):
+    shuffles = [line for line in explain(trending.watchlist_trends(spark, data_dir)).splitlines() if "Exchange" in line]
+    assert shuffles and not any("text#" in line for line in shuffles)

@@ -1,9 +1,12 @@
 """Streaming jobs give the same result wherever their input is cut, and whenever they fail or are stopped."""
 
+import json
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,19 +24,29 @@ from tests.support import (
     run_sql,
     tweet,
 )
-from wordtide.jobs import forum, trending, trending_sql
+from wordtide.jobs import forum, messages, trending, trending_sql
 from wordtide.operators.tags import track_tags
+from wordtide.operators.windows import Sliding
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, stream_table
 from wordtide.streaming.echo import KeywordEchoes
-from wordtide.streaming.first_seen import FirstSeenWords, HashtagFeed
+from wordtide.streaming.first_seen import FirstSeenWords
 from wordtide.streaming.forum import FeedKeywords, LiveFeedKeywords, RawPageKeywords, TrendingKeywords
+from wordtide.streaming.hashtags import HashtagFeed, RawHashtagFeed
 from wordtide.streaming.marks import NewPosts
 from wordtide.streaming.totals import HeavyTags, PostCatalog, TagTotals
-from wordtide.streaming.trending import BurstAlerts, TagWaves, Trending, TrendingByEventTime, TrendingReport
+from wordtide.streaming.trending import (
+    BurstAlerts,
+    RawTrendingReport,
+    TagWaves,
+    Trending,
+    TrendingByEventTime,
+    TrendingReport,
+)
 
 ARRIVAL_ORDER = {
     "tweets": lambda row: row[2],
+    "tweet_lines": lambda row: row[0],
     "feed_lines": lambda row: row[0],
     "raw_pages": lambda row: row[0],
     "listings": lambda row: (row[0], row[3]),
@@ -46,9 +59,14 @@ class Case:
     streams: tuple[str, ...]
     lookups: tuple[str, ...] = ()
     any_order: bool = False
+    limit: int | None = None
+
+    def __str__(self):
+        return self.job.__name__ + "-limited" * bool(self.limit) + "-tracked" * ("track_terms" in self.lookups)
 
     def build(self, spark, folder, output):
-        return self.job(spark, output, **{name: read_table(spark, folder, name) for name in self.lookups})
+        options = {name.removeprefix("track_"): read_table(spark, folder, name) for name in self.lookups}
+        return self.job(spark, output, **options, **({"limit": self.limit} if self.limit else {}))
 
     def sources(self, spark, folder):
         return [stream_table(spark, folder, name) for name in self.streams]
@@ -62,7 +80,13 @@ CASES = [
     Case(KeywordEchoes, ("listings", "tweets"), ("stop_words",)),
     Case(FirstSeenWords, ("listings",), ("stop_words",)),
     Case(HashtagFeed, ("tweets",)),
+    Case(FeedKeywords, ("feed_lines",), ("boards", "stop_words"), limit=9),
+    Case(RawPageKeywords, ("raw_pages",), ("boards", "stop_words"), limit=9),
+    Case(HashtagFeed, ("tweets",), limit=5),
+    Case(RawHashtagFeed, ("tweet_lines",), ("track_terms",), any_order=True),
     Case(Trending, ("tweets",)),
+    Case(Trending, ("tweets",), ("track_terms",)),
+    Case(RawTrendingReport, ("tweet_lines",)),
     Case(TrendingByEventTime, ("tweets",)),
     Case(TrendingReport, ("tweets",)),
     Case(BurstAlerts, ("tweets",)),
@@ -114,7 +138,7 @@ def runs(request, spark, odd_rows, odd_dir, tmp_path_factory):
         return {case: pool.submit(both, case, tmp_path_factory.mktemp("stream")) for case in cases}
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
+@pytest.mark.parametrize("case", CASES, ids=str)
 def test_cuts_restarts_and_replays_change_nothing(runs, case):
     in_pieces, whole = runs[case].result()
     assert whole.num_rows > 0
@@ -239,7 +263,7 @@ def test_an_early_message_does_not_push_out_a_late_one(spark, tmp_path):
     job = TrendingByEventTime(spark)
     board = job.run(feed_in_batches(spark, tmp_path, "tweets", [early], [early], [late, *untimely]))
     assert_rows(board.groupBy("tag", "n").count(), [("#early", 2, 30), ("#late", 1, 30)])
-    assert_rows(job.untimely.read(), untimely)
+    assert_rows(job.aside.read(), untimely)
 
 
 def test_the_report_is_shown_in_order_as_windows_close(spark, tmp_path):
@@ -303,3 +327,81 @@ def test_an_echo_is_found_whichever_side_comes_first(spark, tmp_path, output, lo
 def test_no_terms_track_everything_but_a_null_term_nothing(spark, tmp_path, track_terms, tags):
     folder = make_tables(tmp_path, tweets=[tweet(1, 0, "#a")], track_terms=track_terms)
     assert {tag for (tag,) in rows_of(trending.trending_hashtags_stream(spark, folder), "tag")} == tags
+
+
+def test_both_hashtag_streams_track_any_number_of_terms(spark, tmp_path):
+    terms = [("list", f"#T{n}") for n in range(200_000)] + [("other", "t7")]
+    tweets = [tweet(1, 0, "t7 t199999 #a #a"), tweet(2, 0, "t7 t199999 #a #a"), tweet(3, 1, "t7 #a"), tweet(4, 9, "#b")]
+    folder = make_tables(tmp_path, tweets=tweets, track_terms=terms)
+    assert_rows(trending.trending_hashtags_stream(spark, folder).groupBy("tag", "n").count(), [("#a", 5, 35)])
+    indexed = messages.hashtag_feed_stream(spark, folder).select("tweet_id", "pos")
+    assert_rows(indexed, [(1, 2), (1, 3), (2, 2), (2, 3), (3, 1)])
+
+
+def test_a_span_has_one_allowance_of_tags_across_a_restart_and_each_is_logged(spark, tmp_path, output):
+    for tweets in ([tweet(1, 0, "#a")], [tweet(2, 1, "#b #c"), tweet(3, 2, "#d"), tweet(4, 10, "#e")]):
+        documents = messages.hashtag_feed_stream(spark, make_tables(tmp_path / "input", tweets=tweets), output, limit=2)
+    assert_rows(documents.select("word"), zip("abe"))
+    logged = spark.read.parquet(f"{output}/audit").select("line")
+    assert_rows(logged, [(f"Data transfer - word: {word}, num: 0",) for word in "abe"])
+
+
+def test_a_span_has_one_allowance_of_tokens_across_restarts(spark, tmp_path, output, odd_rows):
+    posts = [(0, 5, "a b"), (0, 5, "a b"), (1, 3, "c cut"), (2, 9, "later"), (2, 4, "never")]
+    posts += [(3, 9, "later"), (3, 4, "passed over")]
+    lines = [feed_line(number, *post) for number, post in enumerate(posts)]
+    folder = make_tables(tmp_path / "input", boards=odd_rows["boards"])
+    for piece in (lines[:2], lines[2:4], lines[4:]):
+        land(folder, "feed_lines", piece)
+        account = forum.capped_feed_keywords_stream(spark, folder, output, limit=5)
+    first, second = "2024-01-01T00:00:03.000+0000", "2024-01-01T00:00:06.000+0000"
+    stamps = {"a": first, "b": first, "c": first, "later": second, "cut": None, "never": None}
+    assert_rows(account.select("word", "indexed", "stamp"), [(word, bool(at), at) for word, at in stamps.items()])
+
+
+def raw_line(line_id, second, text):
+    """A made-up record of the message stream."""
+    return line_id, at(second), json.dumps({"id": 7, "created_at": "2024-01-01T00:00:00.000Z", "text": text})
+
+
+def test_raw_lines_are_indexed_logged_and_quarantined(spark, tmp_path, output):
+    lines = [raw_line(1, 3.5, "x y  #a#b #"), raw_line(2, 3.5, "#x"), raw_line(3, 4, "#untracked")]
+    lines += [(4, at(5), '{"limit":{}}'), (5, at(6), "cut {")]
+    folder = make_tables(tmp_path / "input", tweet_lines=lines, track_terms=[("list", "x"), ("list", "y")])
+    indexed = messages.hashtag_feed_raw_stream(spark, folder, f"{output}/feed").drop("doc")
+    found = [(1, 3, 7, "ab"), (1, 4, 7, ""), (2, 0, 7, "x")]
+    stamp = "20240101T090003.500+0900"
+    assert_rows(indexed, [(*row, stamp, f"Data transfer - word: {row[3]}, num: 0") for row in found])
+
+    trending.trending_report_stream(spark, folder, f"{output}/report")
+    for job in ("feed", "report"):
+        rejected = spark.read.parquet(f"{output}/{job}/quarantine")
+        assert_rows(rejected.select("line", "reason"), [("cut {", "not_an_object")])
+
+
+def test_a_delay_lets_input_land_out_of_order(spark, tmp_path):
+    batches = [tweet(1, 100, "#a")], [tweet(2, 101, "#a")], [tweet(3, 0, "#old")]
+    board = Trending(spark, delay_seconds=120).run(feed_in_batches(spark, tmp_path, "tweets", *batches))
+    assert board.where("tag = '#old'").count() == 35
+
+
+def test_step_by_step_equals_a_backfill_and_leaves_few_folders(spark, tmp_path, output):
+    draw = random.Random(0)
+    texts = [" ".join(f"#{draw.randrange(25)}" for _ in range(12)) for _ in range(9)]
+    source = feed_in_batches(spark, tmp_path, "tweets", *([tweet(n, 3 * n, text)] for n, text in enumerate(texts)))
+    job = Trending(spark, output)
+    job.closed.fold_every = 3
+    assert_same_table(job.run(source), trending.trending_hashtags(spark, str(tmp_path)).toArrow())
+    assert len(list(Path(output).glob("*/commit=*"))) <= 6
+
+
+def test_by_the_clock_the_report_goes_on_through_a_silence(spark, tmp_path):
+    now, shown = datetime.now(timezone.utc), []
+    folder = make_tables(tmp_path, tweets=[(1, now, now, 1, "ko", "#a")])
+    job = TrendingReport(spark, sliding=Sliding((2,), 2), by_clock=True, show=shown.append)
+    query, deadline = job.start(stream_table(spark, folder, "tweets"), live=True), time.monotonic() + 120
+    while len(shown) < 4 and time.monotonic() < deadline:
+        query.awaitTermination(0.2)
+    query.stop()
+    heading = "Popular topics in last 2 seconds ({} total):".format
+    assert shown[:4] == [heading(1), "#a (1 tweets)", heading(0), heading(0)]

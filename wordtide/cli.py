@@ -33,6 +33,11 @@ _OPTIONS = {
     "lengths": {"nargs": "+", "type": int, "metavar": "SECONDS", "help": "the window lengths (default: %(default)s)"},
     "slide": {"type": int, "metavar": "SECONDS", "help": "the step from window to window (default: %(default)s)"},
     "top": {"type": int, "metavar": "N", "help": "how many tags a leaderboard shows (default: %(default)s)"},
+    "delay": {"type": int, "metavar": "SECONDS", "help": "how long windows wait for input that lands out of order"},
+    "by_clock": {"action": "store_true", "help": "close windows by the wall clock too, to report through a silence"},
+    "zone": {"help": "the time zone of the documents' stamps (default: %(default)s)"},
+    "subject_cells": {"nargs": "+", "metavar": "TEXT", "help": "what marks a post's line (default: %(default)s)"},
+    "id_markers": {"nargs": "+", "metavar": "TEXT", "help": "what marks a line with an id (default: %(default)s)"},
     "model": {"metavar": "FOLDER", "help": "a saved topic model"},
     "host": {"help": "the host that serves feed lines"},
     "port": {"type": int, "help": "its port"},

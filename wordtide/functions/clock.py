@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
+UTC = "UTC"
+SEOUL = "Asia/Seoul"
 
 
 def step_of(time: Column | str, seconds: Column | int) -> Column:
@@ -28,7 +30,7 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 
-def stamp(time: Column | str, pattern: str, zone: str = "UTC") -> Column:
+def stamp(time: Column | str, pattern: str, zone: str = UTC) -> Column:
     """Format a time in a given zone. ``date_format`` is twice as fast, but knows only the session's."""
     in_any_zone = F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": zone})
     return F.when(F.current_timezone().isin(zone, f"Etc/{zone}"), F.date_format(time, pattern)).otherwise(in_any_zone)

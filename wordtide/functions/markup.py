@@ -10,7 +10,10 @@ Boards come in two layouts. ``subject`` has one line per post::
     <strong>title</strong>
 """
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,21 +28,23 @@ _BEFORE_SUBJECT_ID = r"\A[^>]*+>[^>;]*+;"
 
 @dataclass(frozen=True)
 class Markup:
-    """The texts by which the lines of both layouts are recognised."""
+    """The texts by which the lines of both layouts are recognised. Several designs may be in use at once.
 
-    subject_cell: str = 'td class="sbj"'
+    An id marker ends in the name of the link's parameter that holds the id. The first one on a line counts.
+    """
+
+    subject_cells: Sequence[str] = ('td class="sbj"',)
+    id_markers: Sequence[str] = ("bullpen2&mbsIdx",)
     notice_label: str = "[공지]"
-    id_marker: str = "bullpen2&mbsIdx"
-    id_parameter: str = "mbsIdx="
     title_open: str = "<strong>"
     title_close: str = "</strong>"
     link: str = "a href"
 
     def is_subject(self, line: Column) -> Column:
-        return line.contains(self.subject_cell) & ~line.contains(self.notice_label)
+        return _contains_any(line, self.subject_cells) & ~line.contains(self.notice_label)
 
     def is_marker(self, line: Column) -> Column:
-        return line.contains(self.id_marker)
+        return _contains_any(line, self.id_markers)
 
     def is_title(self, line: Column) -> Column:
         """Bold text that is neither a marker nor a link, such as a writer's name."""
@@ -47,7 +52,8 @@ class Markup:
 
     def marker_id(self, line: Column) -> Column:
         """The id of a marker line, as text."""
-        return F.replace(F.regexp_extract(line, "&([^&]*)", 1), F.lit(self.id_parameter))
+        parameters = (F.when(line.contains(marker), f"{marker.rpartition('&')[2]}=") for marker in self.id_markers)
+        return F.replace(F.regexp_extract(line, "&([^&]*)", 1), F.coalesce(*parameters, F.lit("")))
 
     def strip(self, line: Column) -> Column:
         """A title line without its bold tags. Indentation, entities and other tags stay."""
@@ -86,3 +92,7 @@ def post_number(text: Column) -> Column:
 def page_title(html: Column | str) -> Column:
     """The text of a web page's first title element; empty if there is none."""
     return F.regexp_extract(html, r"(?s)\A(?>.*?<title>)(.*?)</title>", 1)
+
+
+def _contains_any(line: Column, texts: Sequence[str]) -> Column:
+    return reduce(operator.or_, map(line.contains, texts), F.lit(False))

@@ -1,21 +1,22 @@
 """JSON parsing that accepts exactly one standard object and coerces no types."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, fields: Sequence[str] = ()) -> Column:
-    """A struct with the named top-level fields as variants, or null unless the text is one JSON object.
+def parse_object(text: Column, /, **fields: str) -> Column:
+    """A struct with the named top-level fields, or null unless the text is one JSON object.
+
+    Their types are ``variant`` or structs of variants. Name only the leaves that are needed as variants, since
+    one that holds a repeated key anywhere is null.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first element of
     an array whose second and last element carries the text's checksum, which no trailing text can fake.
     """
     seal = F.xxhash64(text)
-    members = ", ".join(["_seal long", *(f"`{field}` variant" for field in fields)])
+    members = ", ".join(["_seal long", *(f"`{field}` {data_type}" for field, data_type in fields.items())])
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
 
     def first_if_sealed(values: Column) -> Column:
@@ -25,6 +26,12 @@ def parse_object(text: Column, fields: Sequence[str] = ()) -> Column:
     return F.transform(F.array(parsed), first_if_sealed)[0]
 
 
+def has_field(text: Column, *names: str) -> Column:
+    """Whether a JSON object has one of some plain words as a top-level key, whatever its value."""
+    might_have = text.rlike("|".join([*names, r"\\u00[67]"]))
+    return might_have & F.coalesce(F.arrays_overlap(F.json_object_keys(text), F.lit(list(names))), F.lit(False))
+
+
 def as_integer(value: Column) -> Column:
     """A variant's value if it is a 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))

@@ -3,8 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordtide.functions.clock import SEOUL, UTC
 from wordtide.functions.documents import KEYWORDS
+from wordtide.functions.markup import MARKUP, Markup
 from wordtide.functions.words import NOISE
 from wordtide.operators.documents import KEYWORD_KEYS, keyword_documents
 from wordtide.operators.keywords import judged_tokens
@@ -16,13 +19,16 @@ from wordtide.plans import forum as plans
 from wordtide.scratch import materialize, new_folder
 from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
-from wordtide.sinks.tables import KeyedTable, append_missing, quarantine, upsert
+from wordtide.sinks.tables import KeyedTable, append_missing, quarantine
 from wordtide.sources.lines import stream_lines
 from wordtide.sources.tables import read_table, read_tables, stream_table
 from wordtide.sources.word_lists import read_stop_words
 from wordtide.streaming.first_seen import FirstSeenWords
 from wordtide.streaming.forum import FeedKeywords, LiveFeedKeywords, RawPageKeywords
 
+# The markers of both the old and the new design of either layout.
+REDESIGNED = Markup((*MARKUP.subject_cells, 'td class="topic"'), (*MARKUP.id_markers, "bullpen2&post"))
+
 
 def forum_keywords_from_pages(
     spark: SparkSession,
@@ -32,30 +38,59 @@ def forum_keywords_from_pages(
     stop_list: str | None = None,
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
+    subject_cells: Sequence[str] = MARKUP.subject_cells,
+    id_markers: Sequence[str] = MARKUP.id_markers,
 ) -> DataFrame:
     """Backfill the keyword index from stored page snapshots.
 
     Returns ``site, post_id, word, poll_id, stamp, doc``: a JSON document for each keyword of each new post, stamped
-    with the time of the poll that admitted it. Writes these to ``keywords``, each board's final mark to ``marks`` and
-    bad lines to ``quarantine``.
+    with the time of the poll that admitted it. Adds these to ``keywords`` and bad lines to ``quarantine``. Only once
+    the documents are stored and sent are the boards' ``marks`` raised; a backfill of older pages never lowers them.
     """
     output = output or new_folder(spark)
-    parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"))
+    pages, boards = read_tables(spark, data_dir, "board_pages", "boards")
+    parsed = parse_pages(pages, boards, markup=Markup(subject_cells, id_markers))
     lines = materialize(first_lines(parsed) if limit is None else distinct_lines(parsed))
     posts = accepted(lines)
     admitted = admit_sifted(posts) if limit is None else admit_capped(posts, limit)
-    found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise)
-    marks = raised_marks(posts if limit is None else admitted)
-    index, _, _ = together(
+    found = keyword_documents(admitted, read_stop_words(spark, data_dir, stop_list), noise, zone)
+    index, _ = together(
         spark,
         lambda: append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS),
         lambda: quarantine(rejected(lines), output, LINE_KEYS),
-        lambda: upsert(marks, f"{output}/marks", ["site"]),
     )
     publish(index, KEYWORDS, KEYWORD_KEYS, http_courier(index_url))
+    marks = _stored_marks(spark, output)
+    marks.upsert(raised_marks(posts if limit is None else admitted, marks.read()))
     return index
 
 
+def page_redesign_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    zone: str = SEOUL,
+    subject_cells: Sequence[str] = REDESIGNED.subject_cells,
+    id_markers: Sequence[str] = REDESIGNED.id_markers,
+) -> DataFrame:
+    """Recover the keywords that a redesign of the boards hid, by replaying the snapshots with further markers.
+
+    Runs ``forum_keywords_from_pages`` into the output with the usual markers, and then with the given ones, which
+    adds only what is missing. Returns the index, and for each document whether it was ``recovered`` that way.
+    """
+    output = output or new_folder(spark)
+    # The keys of the index before the first replay, by which later runs still tell what was recovered.
+    original = KeyedTable(spark, f"{output}/before_replay", "site string, post_id long, word string")
+    if original.is_new:
+        original.replace(forum_keywords_from_pages(spark, data_dir, output, zone=zone))
+    index = forum_keywords_from_pages(
+        spark, data_dir, output, zone=zone, subject_cells=subject_cells, id_markers=id_markers
+    )
+    compared = index.join(original.read().withColumn("known", F.lit(True)), KEYWORD_KEYS, "left")
+    return compared.select(*KEYWORD_KEYS, F.col("known").isNull().alias("recovered"), "poll_id", "stamp", "doc")
+
+
 def forum_keywords_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the listed posts that lie beyond the marks saved by an earlier run, or by this job.
 
@@ -64,7 +99,7 @@ def forum_keywords_resume(spark: SparkSession, data_dir: str, output: str | None
     """
     output = output or new_folder(spark)
     listings, saved, stop_words = read_tables(spark, data_dir, "listings", "saved_marks", "stop_words")
-    marks = KeyedTable(spark, f"{output}/marks", "site string, mark long", ["site"])
+    marks = _stored_marks(spark, output)
     start = saved.select("site", "mark").union(marks.read())
     found = plans.admitted_keywords(admit(listings, start), stop_words)
     index = append_missing(found, f"{output}/{KEYWORDS.name}", KEYWORD_KEYS)
@@ -101,14 +136,17 @@ def forum_keywords_raw_stream(
     stop_list: str | None = None,
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
+    subject_cells: Sequence[str] = MARKUP.subject_cells,
+    id_markers: Sequence[str] = MARKUP.id_markers,
 ) -> DataFrame:
     """Index the keywords of new posts from a stream of undecoded page snapshots.
 
     Returns the table ``keywords``, as for ``forum_keywords_from_pages``. Bad lines and pages of unknown charset go to
     ``quarantine``, and every word sent and mark raised to ``audit``.
     """
-    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
-    job = RawPageKeywords(spark, output, checkpoint, **indexing)
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url, zone)
+    job = RawPageKeywords(spark, output, checkpoint, markup=Markup(subject_cells, id_markers), **indexing)
     return job.run(stream_table(spark, data_dir, "raw_pages"), live=live)
 
 
@@ -122,6 +160,7 @@ def forum_keywords_feed_stream(
     stop_list: str | None = None,
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
 ) -> DataFrame:
     """Index the keywords of new posts from the stored line feed, in 3-second spans of arrival time.
 
@@ -129,11 +168,30 @@ def forum_keywords_feed_stream(
     span counts as a poll, so a page whose lines fall into two spans can lose posts. Bad lines go to ``quarantine``,
     and every word sent and mark raised to ``audit``.
     """
-    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url, zone)
     job = FeedKeywords(spark, output, checkpoint, **indexing)
     return job.run(stream_table(spark, data_dir, "feed_lines"), live=live).drop("poll_id")
 
 
+def capped_feed_keywords_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    live: bool = False,
+    limit: int = LOAD_LIMIT,
+    zone: str = UTC,
+) -> DataFrame:
+    """The feed job under its load limit per board and 3 seconds, accounting for every keyword, indexed or shed.
+
+    Returns ``site, post_id, word, indexed``, and the ``stamp, doc`` of those indexed. Writes the tables of
+    ``forum_keywords_feed_stream``, and to ``shed`` the keywords that a span had no room for.
+    """
+    job = FeedKeywords(spark, output, checkpoint, **_indexing(spark, data_dir, NOISE, None, limit, None, zone))
+    job.run(stream_table(spark, data_dir, "feed_lines"), live=live)
+    return job.account()
+
+
 def socket_keywords(
     spark: SparkSession,
     data_dir: str,
@@ -144,13 +202,14 @@ def socket_keywords(
     stop_list: str | None = None,
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
 ) -> DataFrame:
     """Index the keywords of new posts from feed lines on a socket, every 3 seconds until stopped.
 
     Writes the same tables as ``forum_keywords_feed_stream``, stamped by the clock. A socket cannot be read again, so
     every start takes a new checkpoint. The marks carry over in ``output``.
     """
-    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url)
+    indexing = _indexing(spark, data_dir, noise, stop_list, limit, index_url, zone)
     job = LiveFeedKeywords(spark, output, new_folder(spark), **indexing)
     return job.run(stream_lines(spark, "socket", host=host, port=str(port)), live=True)
 
@@ -203,6 +262,10 @@ def audit_log(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return append_missing(events, f"{output or new_folder(spark)}/audit")
 
 
+def _stored_marks(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/marks", "site string, mark long", ["site"])
+
+
 def _indexing(
     spark: SparkSession,
     data_dir: str,
@@ -210,12 +273,14 @@ def _indexing(
     stop_list: str | None,
     limit: int | None,
     index_url: str | None,
+    zone: str,
 ) -> dict:
     """The arguments that the streaming keyword indexers share."""
     return {
         "boards": read_table(spark, data_dir, "boards"),
         "stop_words": read_stop_words(spark, data_dir, stop_list),
         "noise": noise,
+        "zone": zone,
         "limit": limit,
         "courier": http_courier(index_url),
     }

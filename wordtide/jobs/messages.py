@@ -5,20 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.clock import SEOUL, UTC
 from wordtide.functions.documents import HASHTAGS
 from wordtide.operators.documents import HASHTAG_KEYS, hashtag_documents
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences
 from wordtide.operators.rejects import is_rejected, raw_if_rejected
 from wordtide.operators.tags import hashtags, tagged, track
 from wordtide.plans import messages as plans
+from wordtide.plans.purge import MessageStore
 from wordtide.scratch import materialize, new_folder
 from wordtide.session import together
 from wordtide.sinks.search_index import http_courier, publish
 from wordtide.sinks.tables import TEXT_LINES, AppendTable, KeyedTable, append_missing, quarantine
 from wordtide.sources.schemas import SCHEMAS
-from wordtide.sources.tables import read_table, read_tables, stream_table
+from wordtide.sources.tables import read_table, read_tables, stream_table, stream_unordered
 from wordtide.sources.word_lists import read_terms
-from wordtide.streaming.first_seen import HashtagFeed
+from wordtide.streaming.hashtags import HashtagFeed, RawHashtagFeed
 
 _ARCHIVE = f"{SCHEMAS['tweets']}, action string, line_id long"
 
@@ -62,16 +64,24 @@ def hashtag_feed(
     terms: Sequence[str] = (),
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
 ) -> DataFrame:
     """Backfill the hashtag index: a line of JSON per hashtag in the messages that have one of the terms.
 
     Returns ``tweet_id, pos, word, stamp, doc``, stamped with the message's arrival; a message that was delivered
-    twice counts twice. The documents go to the text table ``hashtags``, to which a rerun adds nothing.
+    twice counts twice. The documents go to the text table ``hashtags``. The table ``ledger`` says which delivery each
+    came from, so that a rerun adds nothing while an equal document of another message is added.
     """
+    output = output or new_folder(spark)
     tweets = track(tagged(read_table(spark, data_dir, "tweets")), terms)
-    documents = hashtag_documents(cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit))
-    index = AppendTable(spark, f"{output or new_folder(spark)}/{HASHTAGS.name}", TEXT_LINES, "text")
-    index.append_missing(documents.select(F.col("doc").alias("value")))
+    occurrences = cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit)
+    ledger = AppendTable(spark, f"{output}/ledger", "tweet_id long, received_at timestamp, pos int, tag string")
+    ledger.append_missing(occurrences)
+    index = AppendTable(spark, f"{output}/{HASHTAGS.name}", TEXT_LINES, "text")
+    for number in range(index.next_number, ledger.next_number):
+        added = hashtag_documents(ledger.read(before=number + 1, last=1), zone)
+        index.append(added.select(F.col("doc").alias("value")), number)
+    documents = hashtag_documents(occurrences, zone)
     publish(documents, HASHTAGS, HASHTAG_KEYS, http_courier(index_url))
     return documents
 
@@ -85,15 +95,50 @@ def hashtag_feed_stream(
     terms: Sequence[str] | None = None,
     limit: int | None = None,
     index_url: str | None = None,
+    zone: str = UTC,
 ) -> DataFrame:
     """Index the hashtags of tracked messages as they arrive. The terms default to those of all watch lists.
 
     Returns the table ``hashtags``: ``tweet_id, pos, word, stamp, doc``. Each position of a message is indexed once,
-    from its first delivery, so that redeliveries and restarts are harmless.
+    from its first delivery, so that redeliveries and restarts are harmless. Every word sent is logged in ``audit``.
+    """
+    terms, courier = read_terms(spark, data_dir, terms), http_courier(index_url)
+    job = HashtagFeed(spark, output, checkpoint, terms=terms, zone=zone, limit=limit, courier=courier)
+    return job.run(stream_table(spark, data_dir, "tweets"), live=live)
+
+
+def hashtag_feed_raw_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    live: bool = False,
+    terms: Sequence[str] | None = None,
+    index_url: str | None = None,
+    zone: str = SEOUL,
+) -> DataFrame:
+    """Index the hashtags of tracked messages straight from raw JSON lines, logging every word sent.
+
+    Returns the table ``hashtags``, ``line_id, pos, tweet_id, word, stamp, doc``, with each document's ``log_line``
+    from ``audit``. A message that lands twice is indexed twice. Notices are passed over, and bad lines go to
+    ``quarantine``. The terms default to those of all watch lists.
     """
-    tweets = track(tagged(stream_table(spark, data_dir, "tweets")), read_terms(spark, data_dir, terms))
-    job = HashtagFeed(spark, output, checkpoint, limit=limit, courier=http_courier(index_url))
-    return job.run(tweets, live=live)
+    terms, courier = read_terms(spark, data_dir, terms), http_courier(index_url)
+    job = RawHashtagFeed(spark, output, checkpoint, terms=terms, zone=zone, courier=courier)
+    return job.run(stream_unordered(spark, data_dir, "tweet_lines"), live=live)
+
+
+def deleted_tweets_purge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Honour delete notices: erase the named messages from the tables ``archive`` and ``hashtags`` for good.
+
+    Returns per ``tweet_id`` the ``outcome`` (kept, erased, or pending if the message has not come yet), when it was
+    first ``noticed_at``, and its ``rows_left, docs_left, docs_erased``. No later load brings a named message back.
+    """
+    tweets, lines = read_tables(spark, data_dir, "tweets", "tweet_lines")
+    store = MessageStore(spark, output or new_folder(spark))
+    store.load(tweets)
+    store.purge(plans.delete_notices(lines))
+    return store.account()
 
 
 def capped_hashtag_batches(spark: SparkSession, data_dir: str, limit: int = LOAD_LIMIT) -> DataFrame:

@@ -6,7 +6,7 @@ from wordtide.plans import tag_graph
 from wordtide.plans import tags as plans
 from wordtide.plans.rollup import TagRollup
 from wordtide.scratch import new_folder
-from wordtide.sinks.tables import upsert
+from wordtide.sinks.tables import KeyedTable
 from wordtide.sources.tables import read_table, stream_table, stream_unordered
 from wordtide.streaming.totals import TagTotals
 from wordtide.streaming.trending import TagWaves
@@ -31,13 +31,19 @@ def running_tag_totals_stream(
 
 
 def tag_sessions_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    live: bool = False,
+    delay: int = 0,
 ) -> DataFrame:
     """Cut each hashtag's use into waves that are separated by more than a minute of silence.
 
     Returns ``tag, first_at, last_at, n`` by time of arrival, from the tables ``closed`` and ``open``.
     """
-    return TagWaves(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
+    job = TagWaves(spark, output, checkpoint, delay_seconds=delay)
+    return job.run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def tag_count_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,7 +53,7 @@ def tag_count_rollup(spark: SparkSession, data_dir: str, output: str | None = No
     folded into the periods of its writing, and repeating a load changes nothing.
     """
     rollup = TagRollup(spark, output or new_folder(spark))
-    rollup.load_all(read_table(spark, data_dir, "tweets"))
+    rollup.load(read_table(spark, data_dir, "tweets"))
     return rollup.counts.read()
 
 
@@ -90,10 +96,13 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
     """Estimate how many authors used each common hashtag. The hourly summaries stay in the table ``sketches``.
 
     Returns ``tag, hour_start, n``, that hour's ``hour_authors`` and the ``total_authors`` until then, for the tags
-    with at least 20 uses. ``plans.tags.reach_between`` answers any other range of hours from the summaries.
+    with at least 20 uses. ``plans.tags.reach_between`` answers any other range of hours from the summaries. Inputs
+    that are loaded into one output should each hold all that has arrived so far on their days.
     """
     sketches = plans.author_sketches(read_table(spark, data_dir, "tweets"))
-    return plans.reach(upsert(sketches, f"{output or new_folder(spark)}/sketches", ["tag", "hour_start"]))
+    table = KeyedTable(spark, f"{output or new_folder(spark)}/sketches", sketches.schema, plans.SKETCH_KEYS)
+    table.upsert(sketches if table.is_new else plans.reloaded_sketches(sketches, table.read()))
+    return plans.reach(table.read())
 
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wordtide.operators.tags import tagged, track, track_tags
 from wordtide.operators.windows import Sliding
 from wordtide.plans import trending as plans
-from wordtide.plans.messages import landed_messages, parse_lines
 from wordtide.plans.trending import TOP, TRENDS
 from wordtide.scratch import materialize, new_folder
 from wordtide.sinks.tables import replace_lines, upsert
 from wordtide.sources.tables import read_table, read_tables, stream_table, stream_unordered
 from wordtide.sources.word_lists import read_terms
 from wordtide.streaming.totals import HeavyTags
-from wordtide.streaming.trending import BurstAlerts, Trending, TrendingByEventTime, TrendingReport
+from wordtide.streaming.trending import BurstAlerts, RawTrendingReport, Trending, TrendingByEventTime
 
 
 def trending_hashtags(
@@ -47,14 +46,17 @@ def trending_hashtags_stream(
     lengths: Sequence[int] = TRENDS.lengths,
     slide: int = TRENDS.slide,
     top: int = TOP,
+    delay: int = 0,
+    by_clock: bool = False,
 ) -> DataFrame:
     """Both top tens of tracked messages as they arrive. The terms default to those of all watch lists.
 
     Returns the columns of ``trending_hashtags``, by time of arrival. A finished window is appended to the table
     ``closed``; those that the end of the input leaves unfinished are in ``open``.
     """
-    tweets = track_tags(stream_table(spark, data_dir, "tweets"), read_terms(spark, data_dir, terms))
-    return Trending(spark, output, checkpoint, sliding=Sliding(tuple(lengths), slide), top=top).run(tweets, live=live)
+    windowing = _windowing(lengths, slide, top, delay, by_clock, live)
+    job = Trending(spark, output, checkpoint, terms=read_terms(spark, data_dir, terms), **windowing)
+    return job.run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def trending_event_time_stream(
@@ -99,15 +101,16 @@ def trending_report_stream(
     lengths: Sequence[int] = TRENDS.lengths,
     slide: int = TRENDS.slide,
     top: int = TOP,
+    delay: int = 0,
+    by_clock: bool = False,
 ) -> DataFrame:
     """Produce the report straight from raw JSON lines as they land. A live run also prints it.
 
-    Returns the columns of ``trending_report``, from the tables ``closed`` and ``open``.
+    Returns the columns of ``trending_report``, from the tables ``closed`` and ``open``. Bad lines go to ``quarantine``.
     """
-    messages = landed_messages(parse_lines(stream_table(spark, data_dir, "tweet_lines")))
-    sliding = Sliding(tuple(lengths), slide)
-    job = TrendingReport(spark, output, checkpoint, sliding=sliding, top=top, show=print if live else None)
-    return job.run(track_tags(messages, terms), live=live)
+    windowing = _windowing(lengths, slide, top, delay, by_clock, live)
+    job = RawTrendingReport(spark, output, checkpoint, terms=terms, show=print if live else None, **windowing)
+    return job.run(stream_table(spark, data_dir, "tweet_lines"), live=live)
 
 
 def sliding_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,14 +172,20 @@ def leaderboard_stints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_burst_alerts_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    live: bool = False,
+    delay: int = 0,
 ) -> DataFrame:
     """Alert when a hashtag takes off: its last 10 seconds hold half of the uses of its last 60.
 
     Returns ``tag, window_end, n_10, n_60`` for the first step of each burst, from the tables ``closed`` and ``open``.
     A burst takes at least five uses in 10 seconds of arrival time.
     """
-    return BurstAlerts(spark, output, checkpoint).run(stream_table(spark, data_dir, "tweets"), live=live)
+    job = BurstAlerts(spark, output, checkpoint, delay_seconds=delay)
+    return job.run(stream_table(spark, data_dir, "tweets"), live=live)
 
 
 def approx_heavy_tags_stream(
@@ -192,3 +201,10 @@ def approx_heavy_tags_stream(
 
 def _panes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.tag_panes(read_table(spark, data_dir, "tweets"), "ts")
+
+
+def _windowing(lengths: Sequence[int], slide: int, top: int, delay: int, by_clock: bool, live: bool) -> dict:
+    """The arguments that the sliding streams share."""
+    if by_clock and not live:
+        raise ValueError("only a live run can go by the clock")
+    return {"sliding": Sliding(tuple(lengths), slide), "top": top, "delay_seconds": delay, "by_clock": by_clock}

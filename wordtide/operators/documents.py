@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import stamp
+from wordtide.functions.clock import UTC, stamp
 from wordtide.functions.documents import HASHTAGS, KEYWORDS, fill, to_document
 from wordtide.functions.hashtags import tag_word
 from wordtide.functions.words import NOISE
@@ -24,21 +24,23 @@ WORD_SENT = "Data transfer - word: %s, num: %s"
 MARK_RAISED = "-- Setting Max Number: %s"
 
 
-def keyword_documents(admitted: DataFrame, stop_words: DataFrame, noise: Sequence[str] = NOISE) -> DataFrame:
-    """One document per distinct keyword of each admitted post, stamped with its poll's time."""
+def keyword_documents(
+    admitted: DataFrame, stop_words: DataFrame, noise: Sequence[str] = NOISE, zone: str = UTC
+) -> DataFrame:
+    """One document per distinct keyword of each admitted post, stamped with its poll's time in a zone."""
     return (
         keywords(admitted, stop_words, noise)
         .groupBy(*KEYWORD_KEYS)
         .agg(F.min("poll_id").alias("poll_id"), F.min("fetched_at").alias("fetched_at"))
-        .select(*KEYWORD_KEYS, "poll_id", stamp("fetched_at", KEYWORDS.time_pattern).alias("stamp"))
+        .select(*KEYWORD_KEYS, "poll_id", stamp("fetched_at", KEYWORDS.time_pattern, zone).alias("stamp"))
         .withColumn("doc", to_document(F.col("stamp"), F.col("word"), F.col("post_id")))
     )
 
 
-def hashtag_documents(occurrences: DataFrame) -> DataFrame:
+def hashtag_documents(occurrences: DataFrame, zone: str = UTC, keys: Sequence[str] = HASHTAG_KEYS) -> DataFrame:
     """One document per tag occurrence, stamped with its arrival. A bare ``#`` is indexed as the empty word."""
     stamped = occurrences.select(
-        *HASHTAG_KEYS, tag_word("tag").alias("word"), stamp("received_at", HASHTAGS.time_pattern).alias("stamp")
+        *keys, tag_word("tag").alias("word"), stamp("received_at", HASHTAGS.time_pattern, zone).alias("stamp")
     )
     return stamped.withColumn("doc", to_document(F.col("stamp"), F.col("word")))
 
@@ -48,10 +50,10 @@ def keyword_events(documents: DataFrame) -> DataFrame:
     return _events(documents, "keyword", F.col("site"), "poll_id", fill(WORD_SENT, "word", "post_id"))
 
 
-def hashtag_events(documents: DataFrame) -> DataFrame:
+def hashtag_events(documents: DataFrame, *keep: str) -> DataFrame:
     """An audit event for every hashtag document. These have no board, and 0 for a post number."""
     no_site = F.lit(None).cast("string")
-    return _events(documents, "hashtag", no_site, "tweet_id", fill(WORD_SENT, "word", F.lit(0)))
+    return _events(documents, "hashtag", no_site, "tweet_id", fill(WORD_SENT, "word", F.lit(0)), *keep)
 
 
 def mark_events(admitted: DataFrame) -> DataFrame:
@@ -60,5 +62,5 @@ def mark_events(admitted: DataFrame) -> DataFrame:
     return _events(marks, "mark", F.col("site"), "poll_id", fill(MARK_RAISED, "mark"))
 
 
-def _events(rows: DataFrame, kind: str, site: Column, source: str, line: Column) -> DataFrame:
-    return rows.select(F.lit(kind), site, source, line).toDF("kind", "site", "source_id", "line")
+def _events(rows: DataFrame, kind: str, site: Column, source: str, line: Column, *keep: str) -> DataFrame:
+    return rows.select(F.lit(kind), site, source, line, *keep).toDF("kind", "site", "source_id", "line", *keep)

@@ -1,6 +1,7 @@
 """Optional load limits, which keep the first rows of a batch and shed the rest."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -50,41 +51,44 @@ def admit_capped(listings: DataFrame, limit: int = LOAD_LIMIT) -> DataFrame:
 
 
 def _run_until_settled(rows: DataFrame, limit: int) -> DataFrame:
-    """Run all stretches from guessed marks, and those whose guess was wrong again, until none is."""
+    """Run all stretches from guessed marks, and those whose guess was wrong again, until none is.
 
-    def run(marks: DataFrame) -> DataFrame:
-        return _run_stretches(rows.join(marks, _STRETCH).distinct(), limit)
-
-    guessed = materialize(_starting_marks(rows))
-    kept = materialize(run(guessed))
-    while True:
-        reached = materialize(_starting_marks(kept.unionByName(guessed.select(*_STRETCH), allowMissingColumns=True)))
-        wrong = reached.join(guessed, [*_STRETCH, "first_mark"], "left_anti")
-        if wrong.isEmpty():
-            return kept
-        kept, guessed = materialize(kept.join(wrong, _STRETCH, "left_anti").unionByName(run(wrong))), reached
+    A pass stores only the stretches that it ran. A table with a row per stretch says which pass was its last.
+    """
+    earlier = Window.partitionBy("site").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    mark_reached = F.coalesce(F.max("top").over(earlier), F.lit(0))
+    stretches = materialize(_tops(rows).withColumns({"first_mark": mark_reached, "pass": F.lit(0)}))
+    passes = []
+    while not (due := stretches.where(F.col("pass") == len(passes))).isEmpty() or not passes:
+        unsettled = rows.join(due.select(*_STRETCH, "first_mark"), _STRETCH)
+        passes.append(materialize(_run_stretches(unsettled.distinct(), limit).withColumn("pass", F.lit(len(passes)))))
+        rerun = due.drop("top").join(_tops(passes[-1]), _STRETCH, "left")
+        updated = stretches.where(F.col("pass") < len(passes) - 1).unionByName(rerun)
+        next_pass = F.when(F.col("first_mark") == mark_reached, F.col("pass")).otherwise(len(passes))
+        stretches = materialize(updated.withColumns({"first_mark": mark_reached, "pass": next_pass}))
+    return reduce(DataFrame.union, passes).join(stretches, [*_STRETCH, "pass"], "left_semi").drop("pass")
 
 
-def _starting_marks(rows: DataFrame) -> DataFrame:
-    """Each stretch's ``first_mark``: the highest id among its board's rows in earlier stretches."""
-    earlier = Window.partitionBy("site").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    tops = rows.groupBy(*_STRETCH).agg(F.max("post_id").alias("top"))
-    return tops.select(*_STRETCH, F.coalesce(F.max("top").over(earlier), F.lit(0)).alias("first_mark"))
+def _tops(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_STRETCH).agg(F.max("post_id").alias("top"))
 
 
 def _run_stretches(rows: DataFrame, limit: int) -> DataFrame:
-    """The rows that keep tokens, each once and with ``n_kept, mark_before``, given their stretch's ``first_mark``."""
+    """The rows that keep tokens, each once and with ``n_kept, mark_before``, given their stretch's ``first_mark``.
+
+    Only six numbers per row enter Python. Titles stay in the JVM.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("n_kept int, mark_before long")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stretch = poll = line = None
         mark = next_mark = room = 0
         for batch in batches:
             n_kept, mark_before = [], []
-            names = ("site", "block", "first_mark", "poll_id", "line_no", "post_id", "n_tokens")
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            for site, block, first_mark, poll_id, line_no, post_id, n_tokens in zip(*columns):
-                if (site, block) != stretch:
-                    stretch, poll, next_mark = (site, block), None, first_mark
+            columns = (column.to_numpy().tolist() for column in batch.flatten())
+            for own_stretch, first_mark, poll_id, line_no, post_id, n_tokens in zip(*columns):
+                if own_stretch != stretch:
+                    stretch, poll, next_mark = own_stretch, None, first_mark
                 if poll_id != poll:
                     poll, line, mark, room = poll_id, None, next_mark, limit
                 taken = min(n_tokens, room) if post_id > mark and line_no != line else 0
@@ -92,11 +96,12 @@ def _run_stretches(rows: DataFrame, limit: int) -> DataFrame:
                     line, room, next_mark = line_no, room - taken, max(next_mark, post_id)
                 n_kept.append(taken)
                 mark_before.append(mark)
-            batch = batch.append_column("n_kept", pa.array(n_kept, pa.int32()))
-            batch = batch.append_column("mark_before", pa.array(mark_before, pa.int64()))
-            yield batch.filter(batch["n_kept"].cast(pa.bool_()))
+            fields = pa.array(n_kept, pa.int32()), pa.array(mark_before, pa.int64())
+            yield pa.StructArray.from_arrays(fields, ["n_kept", "mark_before"])
 
+    n_tokens = F.coalesce(F.array_size(tokens("title")), F.lit(0))
+    # Each answer depends on the rows before it, so the optimizer must neither move nor repeat the call.
+    verdict = run.asNondeterministic()(F.struct(F.xxhash64(*_STRETCH), "first_mark", *LINE_KEYS, "post_id", n_tokens))
     ordered = rows.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, *LINE_KEYS)
-    sized = ordered.withColumn("n_tokens", F.coalesce(F.array_size(tokens("title")), F.lit(0)))
-    kept = sized.mapInArrow(run, f"{sized.schema.toDDL()}, n_kept int, mark_before long")
-    return kept.drop("first_mark", "n_tokens")
+    judged = ordered.withColumn("verdict", verdict).select(*rows.drop("first_mark").columns, "verdict.*")
+    return judged.where(F.col("n_kept") > 0)

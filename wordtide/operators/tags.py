@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import is_tag, search_term, search_tokens
 
+# A few terms, or a table with any number of them in a column ``term``.
+Terms = Sequence[str] | DataFrame
+
 
 def hashtags(tweets: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per tag occurrence: the kept columns, ``pos`` among the text's pieces, and ``tag``."""
@@ -37,6 +40,13 @@ def track_tags(tweets: DataFrame, terms: Sequence[str]) -> DataFrame:
     return tweets.withColumn("text", once(F.when(_may_have_tag() & _has_term(terms), F.col("text"))))
 
 
+def track_with_repeats(tweets: DataFrame, terms: Terms) -> DataFrame:
+    """Like ``track``, but a table of terms is joined: a message comes once for each ``term`` of it that it has."""
+    if not isinstance(terms, DataFrame):
+        return track(tweets, terms)
+    return _by_word(tweets).join(terms.select(search_term("term").alias("term")), "term", "left_semi")
+
+
 def watch_lists(track_terms: DataFrame) -> DataFrame:
     """``list_name, term`` with each list's distinct terms in the form in which they are compared."""
     return track_terms.select("list_name", search_term("term").alias("term")).where(F.col("term") != "").distinct()
@@ -44,8 +54,11 @@ def watch_lists(track_terms: DataFrame) -> DataFrame:
 
 def term_matches(tweets: DataFrame, track_terms: DataFrame) -> DataFrame:
     """Each message row once for every ``list_name`` and ``term`` that it matches, for lists of any size."""
-    words = tweets.withColumn("term", F.explode(F.array_distinct(search_tokens("text"))))
-    return words.join(watch_lists(track_terms), "term")
+    return _by_word(tweets).join(watch_lists(track_terms), "term")
+
+
+def _by_word(tweets: DataFrame) -> DataFrame:
+    return tweets.withColumn("term", F.explode(F.array_distinct(search_tokens("text"))))
 
 
 def _may_have_tag() -> Column:

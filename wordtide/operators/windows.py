@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import step_of, step_time
 from wordtide.operators.ranking import top_k
+from wordtide.session import shuffle_partitions
 
 # Sorts compare a prefix of their first key before anything else, so the most varied key always comes first.
 WINDOW = ["step", "length_s"]
@@ -116,15 +117,36 @@ def leaders(spans: DataFrame, k: int, key: str = "tag", steps: range | None = No
 
     A key that ``k`` others beat over the very same span leads in none of its windows. Applied to whole spans
     and again to short cells of them, this leaves a number of candidates that does not grow with the data.
-    A live stream asks for only a few ``steps`` at a time, and is spared those two stages.
     """
     order = [F.desc("n"), key]
-    spans = _clip(spans, steps)
-    if steps is None or len(steps) > _CELL_STEPS:
-        spans = top_k(_cut(top_k(spans, _SPAN, order, k), _CELL_STEPS), _SPAN, order, k)
+    spans = top_k(_cut(top_k(_clip(spans, steps), _SPAN, order, k), _CELL_STEPS), _SPAN, order, k)
     return top_k(unfold(spans), WINDOW, order, k).select(*WINDOW, "rank", key, "n")
 
 
+def leaders_at(panes: DataFrame, sliding: Sliding, steps: range, k: int) -> DataFrame:
+    """``leaders`` with ``n_tags``, summed straight from the panes: the short way for a live stream's few steps.
+
+    Tags are ranked within hashed groups first, so that only ``k`` rows of each meet in a window's last task.
+    """
+    order = [F.desc("n"), "tag"]
+    group, window = Window.partitionBy("group", *WINDOW), Window.partitionBy(*WINDOW)
+    # An array is not spelled out in generated code, which can thus be used again for the next steps.
+    at_steps = panes.withColumn("step", F.explode(F.lit(list(steps)).cast("array<long>")))
+    seconds_back = (F.col("step") - F.col("pane")) * sliding.slide
+    return (
+        at_steps.withColumn("length_s", sliding.each_length())
+        .where(seconds_back.between(1, F.col("length_s")))
+        .withColumn("group", F.pmod(F.xxhash64("tag"), F.lit(shuffle_partitions(panes.sparkSession))))
+        .repartition("group")
+        .groupBy("group", *WINDOW, "tag")
+        .agg(F.sum("n").alias("n"))
+        .withColumns({"place": F.row_number().over(group.orderBy(*order)), "n_tags": F.count("*").over(group)})
+        .where(F.col("place") <= k)
+        .withColumn("n_tags", F.sum(F.when(F.col("place") == 1, F.col("n_tags"))).over(window))
+        .transform(top_k, WINDOW, order, k)
+    )
+
+
 def distinct_keys(spans: DataFrame, steps: range | None = None) -> DataFrame:
     """``step, length_s, n_tags``: the number of distinct keys in each window that has any."""
     sizes = _clip(spans, steps).groupBy(*_SPAN).count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE, floor_time, parse_time, seconds_between, step_of
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import search_term, search_tokens, tags_of
-from wordtide.functions.strict_json import as_integer, as_string, parse_object
+from wordtide.functions.strict_json import as_integer, as_string, has_field, parse_object
 from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.load_limits import LOAD_LIMIT, cap_occurrences, in_batches
 from wordtide.operators.ranking import first_per
@@ -17,7 +17,9 @@ from wordtide.operators.tags import dated, hashtags, term_matches
 from wordtide.scratch import materialize
 
 MESSAGE_FIELDS = ["tweet_id", "ts", "user_id", "lang", "text"]
+REJECTED_LINES = "line_id long, received_at timestamp, line string, reason string"
 
+_WITH_ID = "struct<id: variant>"
 _CREATED_SHAPE = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z"
 _CREATED_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
@@ -28,15 +30,15 @@ def parse_lines(tweet_lines: DataFrame) -> DataFrame:
     A field of the wrong JSON type counts as absent. Works on static and streaming input.
     """
     record = F.col("record")
-    members = ["id", "created_at", "text", "user", "lang", "delete", "limit"]
+    members = {**dict.fromkeys(["id", "created_at", "text", "lang"], "variant"), "user": _WITH_ID}
     values = F.struct(
         as_integer(record["id"]).alias("tweet_id"),
         parse_time(as_string(record["created_at"]), _CREATED_SHAPE, _CREATED_PATTERN).alias("ts"),
-        as_integer(F.try_variant_get(record["user"], "$.id", "variant")).alias("user_id"),
+        as_integer(record["user"]["id"]).alias("user_id"),
         as_string(record["lang"]).alias("lang"),
         as_string(record["text"]).alias("text"),
     )
-    is_notice = record["delete"].isNotNull() | record["limit"].isNotNull()
+    is_notice = record.isNotNull() & F.col("names_notice")
     reason = (
         F.when(is_notice, None)
         .when(record.isNull(), "not_an_object")
@@ -47,12 +49,13 @@ def parse_lines(tweet_lines: DataFrame) -> DataFrame:
     outcome = F.when(is_notice, "notice").when(F.col("reason").isNull(), "message").otherwise("rejected")
     fields = {name: F.when(F.col("outcome") == "message", F.col("values")[name]) for name in MESSAGE_FIELDS}
     return (
-        tweet_lines.withColumn("record", once(parse_object(F.col("line"), members)))
+        tweet_lines.withColumn("record", once(parse_object(F.col("line"), **members)))
+        .withColumn("names_notice", once(has_field(F.col("line"), "delete", "limit")))
         .withColumn("values", once(values))
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
         .withColumns(fields)
-        .drop("record", "values")
+        .drop("record", "names_notice", "values")
     )
 
 
@@ -61,6 +64,13 @@ def landed_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == "message").select("line_id", "received_at", *MESSAGE_FIELDS)
 
 
+def delete_notices(tweet_lines: DataFrame) -> DataFrame:
+    """``tweet_id, noticed_at`` for every line that asks to delete a message."""
+    named = as_integer(parse_object(F.col("line"), delete=_WITH_ID)["delete"]["id"])
+    notices = tweet_lines.where(has_field(F.col("line"), "delete"))
+    return notices.select(once(named).alias("tweet_id"), F.col("received_at").alias("noticed_at")).dropna()
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each message's last delivery. Among simultaneous ones the highest ``line_id`` wins."""
     return first_per(deliveries, ["tweet_id"], [F.desc("received_at"), F.desc("line_id")])

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import DAY, HOUR, MINUTE, floor_time, step_of
 from wordtide.operators.tags import dated, hashtags
+from wordtide.scratch import materialize
 from wordtide.sinks.tables import AppendTable, KeyedTable
 
 GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 
-_USE = ["load_day", "day", "minute", "tag", "user_id"]
+_USE = ["load_day", "day", "minute", "user_id", "tag"]
 _PERIOD = ["grain", "period_start", "tag"]
 
 
@@ -26,31 +27,31 @@ class TagRollup:
         self.uses = AppendTable(spark, f"{output}/uses", uses)
         self.counts = KeyedTable(spark, f"{output}/counts", counts, _PERIOD)
 
-    def load_all(self, tweets: DataFrame) -> None:
-        """Load every UTC day on which messages arrived, in order."""
-        for day in _days(tweets, "received_at"):
-            self.load(tweets, day)
+    def load(self, tweets: DataFrame) -> None:
+        """Fold in the messages of one or more days of arrival, in one pass over them.
 
-    def load(self, tweets: DataFrame, day: int) -> None:
-        """Fold in the messages that arrived on a day.
-
-        Only what earlier loads of that day lacked is added, so a day can be loaded again as it fills up.
+        Only what earlier loads of those days lacked is added, so a day can be loaded again as it fills up. The
+        counts are written first: after a failure the same uses are still lacking, and give the same counts.
         """
-        start, end = (F.timestamp_seconds(F.lit(DAY * edge)) for edge in (day, day + 1))
-        arrived = dated(tweets).where((F.col("received_at") >= start) & (F.col("received_at") < end))
         times = step_of("received_at", DAY), step_of("ts", DAY), floor_time("ts", MINUTE)
-        uses = hashtags(arrived, *times, "user_id").drop("pos").toDF("load_day", "day", "minute", "user_id", "tag")
-        loaded = self.uses.read().where(F.col("load_day") == day).withColumn("n", -F.col("n"))
-        lacking = uses.withColumn("n", F.lit(1)).unionByName(loaded).groupBy(*_USE).agg(F.sum("n").alias("n"))
-        self.uses.append(lacking.where(F.col("n") > 0))
-        self.counts.upsert(_recount(self.uses.read().where(F.col("day").isin(_days(arrived, "ts"))), day))
-
-
-def _days(tweets: DataFrame, time: str) -> list[int]:
-    return tweets.agg(F.sort_array(F.collect_set(step_of(time, DAY)))).first()[0]
-
-
-def _recount(uses: DataFrame, load_day: int) -> DataFrame:
+        uses = hashtags(dated(tweets), *times, "user_id").drop("pos").toDF(*_USE)
+        lacking = materialize(uses.groupBy(*_USE).agg(F.count("*").alias("n")))
+        if not self.uses.is_new:
+            loaded = self._stored_near(lacking, "load_day").withColumn("n", -F.col("n"))
+            balance = lacking.unionByName(loaded).groupBy(*_USE).agg(F.sum("n").alias("n"))
+            lacking = materialize(balance.where(F.col("n") > 0))
+        if lacking.isEmpty():
+            return
+        earlier = self._stored_near(lacking, "day").withColumn("touched", F.lit(False))
+        self.counts.upsert(_recount(lacking.withColumn("touched", F.lit(True)).unionByName(earlier)))
+        self.uses.append(lacking.repartitionByRange("day", "minute"))
+
+    def _stored_near(self, uses: DataFrame, day: str) -> DataFrame:
+        """The stored uses of the same days. Files hold ranges of time, so those of other days are skipped."""
+        return self.uses.read().where(F.col(day).isin(uses.agg(F.collect_set(day)).first()[0]))
+
+
+def _recount(uses: DataFrame) -> DataFrame:
     """The counts of the periods and tags that a load has touched.
 
     An author is counted in the minute of their first use within each period, and those counts do add up. So one
@@ -67,7 +68,7 @@ def _recount(uses: DataFrame, load_day: int) -> DataFrame:
         return F.struct(F.lit(grain).alias("grain"), start.alias("period_start"), F.col(grain).alias("n_authors"))
 
     return (
-        uses.withColumns({"previous": previous, "touched": F.col("load_day") == load_day})
+        uses.withColumn("previous", previous)
         .groupBy("tag", F.col("minute").alias("minute_start"))
         .agg(F.sum("n").alias("n"), F.bool_or("touched").alias("touched"), *map(first_uses, GRAINS))
         .select("tag", "n", "touched", F.inline(F.array(*map(period, GRAINS))))

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import HOUR, MINUTE, floor_time, seconds_between
+from wordtide.functions.clock import DAY, HOUR, MINUTE, floor_time, seconds_between, step_of
 from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import fold_tag
 from wordtide.operators.load_limits import HASHTAG_BATCH_SECONDS
 from wordtide.operators.tags import dated, hashtags
 from wordtide.scratch import materialize
 
+SKETCH_KEYS = ["tag", "hour_start", "load_day"]
+
 _NEGLIGIBLE = 1e-300
 
 
@@ -78,16 +80,27 @@ def flooders(tweets: DataFrame, min_uses: int = 10) -> DataFrame:
 
 
 def author_sketches(tweets: DataFrame, precision: int = 12) -> DataFrame:
-    """``tag, hour_start, n, authors``: hourly counts with a mergeable HyperLogLog sketch of the authors."""
-    occurrences = hashtags(dated(tweets), floor_time("ts", HOUR).alias("hour_start"), "user_id")
+    """``tag, hour_start, load_day, n, authors``: hourly counts with a mergeable HyperLogLog sketch of the authors.
+
+    An hour has a row for each day on which some of it arrived, so that late messages add to it.
+    """
+    times = floor_time("ts", HOUR).alias("hour_start"), step_of("received_at", DAY).alias("load_day")
     authors = F.hll_sketch_agg("user_id", precision).alias("authors")
-    return occurrences.groupBy("tag", "hour_start").agg(F.count("*").alias("n"), authors)
+    return hashtags(dated(tweets), *times, "user_id").groupBy(*SKETCH_KEYS).agg(F.count("*").alias("n"), authors)
+
+
+def reloaded_sketches(sketches: DataFrame, stored: DataFrame) -> DataFrame:
+    """New sketches merged with the stored ones of the same day. Loading a day again, or part of it, loses nothing."""
+    both = sketches.unionByName(stored.join(sketches, SKETCH_KEYS, "left_semi"))
+    return both.groupBy(*SKETCH_KEYS).agg(F.max("n").alias("n"), F.hll_union_agg("authors").alias("authors"))
 
 
 def reach(sketches: DataFrame, min_uses: int = 20) -> DataFrame:
     """For tags with ``min_uses`` overall, the estimated authors of each hour and of all hours until then."""
     of_tag = Window.partitionBy("tag")
-    common = sketches.withColumn("uses", F.sum("n").over(of_tag)).where(F.col("uses") >= min_uses)
+    merged = F.sum("n").alias("n"), F.hll_union_agg("authors").alias("authors")
+    hours = sketches.groupBy("tag", "hour_start").agg(*merged)
+    common = hours.withColumn("uses", F.sum("n").over(of_tag)).where(F.col("uses") >= min_uses)
     so_far = F.hll_union_agg("authors").over(of_tag.orderBy("hour_start"))
     return common.select(
         "tag",

@@ -24,6 +24,9 @@ LAST_MINUTE = Sliding(lengths=(60,), slide=2)
 HEADING = "Popular topics in last %s seconds (%s total):"
 ENTRY = "%s (%s tweets)"
 
+_FEW_STEPS = 8
+_STEPS_PER_TASK = 100_000
+
 
 def tag_panes(tweets: DataFrame, time: str, sliding: Sliding = TRENDS) -> DataFrame:
     """Tag occurrences per pane of the given time column."""
@@ -35,8 +38,11 @@ def leaderboard(
     panes: DataFrame, sliding: Sliding = TRENDS, k: int = TOP, steps: range | None = None
 ) -> DataFrame:
     """The top tags of every non-empty window, or of those at the given steps, with its distinct tags."""
-    spans = windows.count_spans(panes, sliding)
-    board = windows.leaders(spans, k, steps=steps).join(windows.distinct_keys(spans, steps), WINDOW)
+    if steps and len(steps) <= _FEW_STEPS:
+        board = windows.leaders_at(panes, sliding, steps, k)
+    else:
+        spans = windows.count_spans(panes, sliding)
+        board = windows.leaders(spans, k, steps=steps).join(windows.distinct_keys(spans, steps), WINDOW)
     return board.select("length_s", sliding.window_end(), "rank", "tag", "n", "n_tags")
 
 
@@ -54,17 +60,17 @@ def report(tweets: DataFrame, sliding: Sliding = TRENDS, k: int = TOP) -> DataFr
 
 def report_lines(panes: DataFrame, steps: range, sliding: Sliding = TRENDS, k: int = TOP) -> DataFrame:
     """For each window at the given steps, also an empty one, a heading and a line per top tag."""
-    spans = windows.count_spans(panes, sliding)
-    window = "length_s", sliding.window_end()
     heading = F.format_string(HEADING, "length_s", F.coalesce("n_tags", F.lit(0)))
-    headings = (
-        panes.sparkSession.range(steps.start, steps.stop)
-        .select(F.col("id").alias("step"), sliding.each_length().alias("length_s"))
-        .join(windows.distinct_keys(spans, steps), WINDOW, "left")
-        .select(*window, F.lit(0).alias("line_no"), heading.alias("line"))
+    numbers = F.array_compact(F.array(F.when(F.coalesce("rank", F.lit(1)) == 1, 0), "rank"))
+    line = F.when(F.col("line_no") == 0, heading).otherwise(F.format_string(ENTRY, "tag", "n"))
+    return (
+        panes.sparkSession.range(steps.start, steps.stop, numPartitions=len(steps) // _STEPS_PER_TASK + 1)
+        .toDF("step")
+        .select(sliding.each_length().alias("length_s"), sliding.window_end())
+        .join(leaderboard(panes, sliding, k, steps), ["length_s", "window_end"], "left")
+        .withColumn("line_no", F.explode(numbers))
+        .select("length_s", "window_end", "line_no", line.alias("line"))
     )
-    leaders = windows.leaders(spans, k, steps=steps)
-    return headings.union(leaders.select(*window, "rank", F.format_string(ENTRY, "tag", "n")))
 
 
 def report_text(lines: DataFrame) -> DataFrame:
@@ -155,14 +161,14 @@ def list_leaderboards(tweets: DataFrame, track_terms: DataFrame, k: int = TOP) -
     Rows with the same text match the same terms, so their number under any one term is their number in the list.
     """
     minute = ["list_name", "minute_start"]
-    texts = dated(tweets).select(floor_time("ts", MINUTE).alias("minute_start"), "text")
+    described = {"minute_start": floor_time("ts", MINUTE), "text_key": F.xxhash64("text"), "tags": tags_of("text")}
     counts = (
-        term_matches(tagged(texts), track_terms)
-        .groupBy(*minute, "text", "term")
+        term_matches(tagged(dated(tweets)).withColumns(described), track_terms)
+        .groupBy(*minute, "text_key", "tags", "term")
         .count()
         .drop("term")
         .distinct()
-        .withColumn("tag", F.explode(tags_of("text")))
+        .withColumn("tag", F.explode("tags"))
         .groupBy(*minute, "tag")
         .agg(F.sum("count").alias("n"))
     )

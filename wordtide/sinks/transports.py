@@ -66,7 +66,12 @@ class FolderTransport:
 
     def __call__(self, request: BulkRequest) -> None:
         envelope = {"index_name": request.index, "request_id": request.request_id, "received": time.time_ns()}
-        records = ({**envelope, "id": doc_id, "body": body} for doc_id, body in request.documents)
+        # The ids come from the bytes that a service would get. Bodies keep the line breaks that those cannot hold.
+        lines, bodies = request.payload().decode().split("\n"), [body for _, body in request.documents]
+        if lines[1::2] != bodies and list(map(str.split, lines[1::2])) != list(map(str.split, bodies)):
+            raise ValueError(f"request {request.request_id} does not carry its documents")
+        ids = (json.loads(action)["index"]["_id"] for action in lines[:-1:2])
+        records = ({**envelope, "id": doc_id, "body": body} for doc_id, body in zip(ids, bodies))
         files, folder = FileSystem.from_uri(self.uri)
         files.create_dir(folder)
         partial = f"{folder}/_{uuid.uuid4().hex}"

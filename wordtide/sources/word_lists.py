@@ -8,7 +8,6 @@ from wordtide.sources.schemas import SCHEMAS
 from wordtide.sources.tables import read_table
 
 BUILT_IN = "korean"
-MAX_TERMS = 100_000
 
 # Fillers, pronouns and question endings that carry no topic on Korean forums.
 KOREAN_STOP_WORDS = """
@@ -36,11 +35,9 @@ def read_stop_words(spark: SparkSession, data_dir: str, stop_list: str | None =
     return spark.read.text(stop_list).toDF("word")
 
 
-def read_terms(spark: SparkSession, data_dir: str, terms: Sequence[str] | None = None) -> Sequence[str]:
-    """The terms to track: those given, or else those of all watch lists, where a null one matches nothing."""
+def read_terms(spark: SparkSession, data_dir: str, terms: Sequence[str] | None = None) -> Sequence[str] | DataFrame:
+    """The terms to track: those given, or else the table of all watch lists, of any size, unless it is empty."""
     if terms is not None:
         return terms
-    listed = read_table(spark, data_dir, "track_terms").select("term").distinct().take(MAX_TERMS + 1)
-    if len(listed) > MAX_TERMS:
-        raise ValueError(f"a stream tracks at most {MAX_TERMS} terms")
-    return [term or "" for (term,) in listed]
+    listed = read_table(spark, data_dir, "track_terms")
+    return () if listed.isEmpty() else listed

@@ -7,8 +7,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE, step_of, step_time
+from wordtide.functions.clock import MINUTE, UTC, step_of, step_time
 from wordtide.functions.documents import KEYWORDS
+from wordtide.functions.markup import MARKUP, Markup
 from wordtide.functions.words import NOISE
 from wordtide.operators import documents, windows
 from wordtide.operators.documents import KEYWORD_KEYS
@@ -16,7 +17,7 @@ from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
 from wordtide.operators.load_limits import admit_capped
 from wordtide.operators.pages import distinct_lines, first_lines, parse_raw_pages
-from wordtide.operators.posts import POST
+from wordtide.operators.posts import POLL, POST
 from wordtide.operators.rejects import is_rejected
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
@@ -31,12 +32,15 @@ class KeywordIndexer(MarkedJob):
     """Indexes the keywords of new posts, with an audit trail and a quarantine for the lines that give none.
 
     The plan yields listings rows together with their ``line`` and, for a bad one, a ``reason``. A ``limit``
-    sheds load: only that many new tokens are taken from a poll in one micro-batch.
+    sheds load: only that many new tokens are taken from a poll, wherever batches end, and the keywords of the
+    others go to the table ``shed``.
     """
 
     boards: DataFrame
     stop_words: DataFrame
     noise: Sequence[str] = NOISE
+    markup: Markup = MARKUP
+    zone: str = UTC
     limit: int | None = None
     courier: Courier | None = None
 
@@ -47,20 +51,33 @@ class KeywordIndexer(MarkedJob):
         self.index = self.table(AppendTable, KEYWORDS.name, documents.KEYWORD_DOCUMENTS)
         self.audit = self.table(AppendTable, "audit", documents.AUDIT_EVENTS)
         self.quarantine = self.table(AppendTable, "quarantine", self.quarantine_schema)
+        self.shed = self.table(AppendTable, "shed", "site string, post_id long, word string, poll_id long")
 
     def sift(self, rows: DataFrame) -> DataFrame:
         wanted = rows.where(is_rejected() | is_above_floor())
         return first_lines(wanted) if self.limit is None else distinct_lines(wanted)
 
-    def admit(self, candidates: DataFrame, count: int) -> DataFrame:
-        return super().admit(candidates, count) if self.limit is None else admit_capped(candidates, self.limit)
+    def admit(self, candidates: DataFrame, earlier: DataFrame, count: int) -> DataFrame:
+        if self.limit is None:
+            return super().admit(candidates, earlier, count)
+        # What the first part of a poll admitted goes through the limit again, and so uses up its share of it.
+        marks = candidates.select("site", "mark", "last_poll", "previous_mark").distinct()
+        first_parts = earlier.drop("mark_before").join(marks, "site")
+        return admit_capped(candidates.unionByName(first_parts, allowMissingColumns=True), self.limit)
 
-    def write_rejected(self, sifted: DataFrame, number: int) -> None:
+    def write_rejected(self, sifted: DataFrame, admitted: DataFrame, number: int) -> None:
         self.quarantine.append(sifted.where(is_rejected()).hint("rebalance"), number)
+        if self.limit is not None:
+            marked = sifted.join(admitted.select(*POLL, "mark_before").distinct(), POLL)
+            offered, passed = (
+                keywords(rows, self.stop_words, self.noise).select(*self.shed.schema.names)
+                for rows in (marked.where(F.col("post_id") > F.col("mark_before")), admitted)
+            )
+            self.shed.append(offered.subtract(passed), number)
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         sent_before = keywords(earlier, self.stop_words, self.noise)
-        found = documents.keyword_documents(admitted, self.stop_words, self.noise)
+        found = documents.keyword_documents(admitted, self.stop_words, self.noise, self.zone)
         self.index.append(found.join(sent_before, KEYWORD_KEYS, "left_anti"), number)
         sent = self.index.read(last=1)
         publish(sent, KEYWORDS, KEYWORD_KEYS, self.courier)
@@ -70,6 +87,12 @@ class KeywordIndexer(MarkedJob):
     def result(self) -> DataFrame:
         return self.index.read()
 
+    def account(self) -> DataFrame:
+        """Every keyword that was offered: whether it was ever ``indexed``, and if so its document."""
+        lost = self.shed.read().select(*KEYWORD_KEYS).subtract(self.result().select(*KEYWORD_KEYS))
+        both = self.result().unionByName(lost, allowMissingColumns=True)
+        return both.select(*KEYWORD_KEYS, F.col("doc").isNotNull().alias("indexed"), "stamp", "doc")
+
 
 class RawPageKeywords(KeywordIndexer):
     """From undecoded page snapshots to the keyword index."""
@@ -77,7 +100,7 @@ class RawPageKeywords(KeywordIndexer):
     quarantine_schema = "poll_id long, line_no int, site string, line string, reason string"
 
     def plan(self, raw_pages: DataFrame) -> DataFrame:
-        return parse_raw_pages(raw_pages, self.boards)
+        return parse_raw_pages(raw_pages, self.boards, self.markup)
 
 
 class FeedKeywords(KeywordIndexer):
@@ -91,7 +114,7 @@ class FeedKeywords(KeywordIndexer):
     def plan(self, lines: DataFrame) -> DataFrame:
         interval = step_of("received_at", self.interval_seconds)
         as_poll = {"poll_id": interval, "fetched_at": step_time(interval + 1, self.interval_seconds)}
-        return parse_feed(lines, self.boards).withColumns({**as_poll, "line_no": F.col("line_id")})
+        return parse_feed(lines, self.boards, self.markup).withColumns({**as_poll, "line_no": F.col("line_id")})
 
 
 class LiveFeedKeywords(FeedKeywords):

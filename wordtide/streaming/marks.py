@@ -32,14 +32,15 @@ class MarkedJob(StreamJob):
     prefer = "fetched_at"
 
     def open_tables(self) -> None:
-        self.last_polls = self.table(KeyedTable, "last_polls", f"{_POSTS}, mark_before long", keys=["site"])
+        rows = f"{_POSTS}, line_no long, mark_before long"
+        self.last_polls = self.table(KeyedTable, "last_polls", rows, keys=["site"])
 
     @abstractmethod
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         """Write a batch's admitted rows. ``earlier`` has those that the same polls gave in earlier batches."""
 
-    def write_rejected(self, sifted: DataFrame, number: int) -> None:
-        """Write the rows that ``sift`` kept although they are no posts. Listings have none."""
+    def write_rejected(self, sifted: DataFrame, admitted: DataFrame, number: int) -> None:
+        """Account for the rows that ``sift`` kept but that were not admitted, if the job does."""
 
     def marks(self, before: int | None = None) -> DataFrame:
         """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
@@ -57,25 +58,26 @@ class MarkedJob(StreamJob):
         """Reduce a batch, in the only pass over it, to the rows that can matter."""
         return first_titles(rows.where(is_above_floor()), self.prefer)
 
-    def admit(self, candidates: DataFrame, count: int) -> DataFrame:
-        """Apply the mark among the polls of one batch."""
+    def admit(self, candidates: DataFrame, earlier: DataFrame, count: int) -> DataFrame:
+        """Apply the mark among the polls of one batch. ``earlier`` is as for ``write_admitted``."""
         return admit_few(candidates) if count <= rows_per_task(self.spark) else admit_sifted(candidates)
 
     def write(self, batch: DataFrame, number: int) -> None:
         continues_poll = F.col("poll_id") == F.col("last_poll")
-        with cached(self.sift(batch.join(self.marks(before=number), "site", "left"))) as sifted:
+        marked = batch.withColumn("line_no", F.col("line_no").cast("long")).join(self.marks(number), "site", "left")
+        with cached(self.sift(marked)) as sifted:
             candidates = sifted.where(is_above_floor())
             count, has_split_poll = candidates.agg(F.count("*"), F.bool_or(continues_poll)).first()
-            passed = self.admit(candidates, count).withColumn("mark_before", F.greatest("mark_before", _floor()))
-            with cached(passed) as admitted:
-                # Polls are rarely split. Saying that none is lets the optimizer drop every step that deals with it.
-                earlier = self.last_polls.no_rows()
-                if has_split_poll:
-                    earlier = self.last_polls.read(before=number).join(admitted.select(*POLL), POLL, "left_semi")
+            # Polls are rarely split. Saying that none is lets the optimizer drop every step that deals with it.
+            earlier = self.last_polls.no_rows()
+            if has_split_poll:
+                earlier = self.last_polls.read(before=number).join(candidates.select(*POLL), POLL, "left_semi")
+            passed = self.admit(candidates, earlier, count)
+            with cached(passed.withColumn("mark_before", F.greatest("mark_before", _floor()))) as admitted:
                 together(
                     self.spark,
                     partial(self.write_admitted, admitted, earlier, number),
-                    partial(self.write_rejected, sifted, number),
+                    partial(self.write_rejected, sifted, admitted, number),
                     partial(self._remember, admitted, earlier, number),
                 )
 

@@ -3,23 +3,28 @@
 from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.clock import MINUTE, seconds_between
-from wordtide.functions.hashtags import is_tag
+from wordtide.functions.clock import MINUTE, seconds_between, step_time
+from wordtide.functions.hashtags import tags_of
 from wordtide.operators import windows
-from wordtide.operators.tags import hashtags
+from wordtide.operators.rejects import is_rejected
+from wordtide.operators.tags import Terms, hashtags, tagged, track_tags, track_with_repeats
 from wordtide.operators.windows import Sliding
 from wordtide.plans import trending
+from wordtide.plans.messages import REJECTED_LINES, landed_messages, parse_lines
 from wordtide.scratch import cached, materialize
-from wordtide.sinks.tables import AppendTable, PaneTable
+from wordtide.session import together
+from wordtide.sinks.tables import AppendTable, RollingPanes
 from wordtide.sources.schemas import SCHEMAS
 from wordtide.streaming.job import WindowedJob
 
 # Counted like a tag for every message, so that time also passes while no hashtags arrive.
 _TICK = ""
+_STEPS_SHOWN = 150
 
 
 @dataclass(kw_only=True)
@@ -27,15 +32,19 @@ class SlidingJob(WindowedJob):
     """Counts tags per pane under a watermark, and reports each window once its last pane has closed.
 
     Spark's own sliding windows would hold every tag in the state once per open window, thirty times for a
-    minute. Here the state holds only the open panes, and windows are summed from a table of the closed ones.
-    The windows that end during a silence are reported together with the first pane after it.
+    minute. Here the state holds only the open panes, and windows are summed from a rolling table of closed ones.
+
+    A pane closes when a message arrives ``delay_seconds`` after its end. With ``by_clock``, the wall clock closes
+    panes too, so that reports go on through a silence; that takes input which is stamped with the present time.
     """
 
     sliding: Sliding = trending.TRENDS
     top: int = trending.TOP
+    terms: Terms = ()
+    delay_seconds: int = 0
+    by_clock: bool = False
 
     time = "received_at"
-    delay_seconds = 0
     # Whether the windows that reach past the end of the input are reported too.
     fades_out = True
 
@@ -45,7 +54,7 @@ class SlidingJob(WindowedJob):
 
     def open_tables(self) -> None:
         super().open_tables()
-        self.panes = self.table(PaneTable, "panes", "pane long, tag string, n long")
+        self.panes = self.table(RollingPanes, "panes", "pane long, tag string, n long")
         if (slide := self.fixed(f"{self.panes.path}/_slide", self.sliding.slide)) != self.sliding.slide:
             raise ValueError(f"{self.output} holds panes of {slide} seconds; another slide needs a new output")
 
@@ -54,40 +63,78 @@ class SlidingJob(WindowedJob):
         """The result rows for the given steps. The panes reach back to cover the step before them."""
 
     def plan(self, tweets: DataFrame) -> DataFrame:
-        pieces = F.explode(F.split(F.concat_ws(" ", F.lit(_TICK), "text"), " ")).alias("tag")
-        occurrences = (
-            tweets.select(self.time, pieces)
-            .where(is_tag(F.col("tag")) | (F.col("tag") == _TICK))
-            .withWatermark(self.time, f"{self.delay_seconds} seconds")
-        )
-        counts = occurrences.groupBy(F.window(self.time, f"{self.sliding.slide} seconds"), "tag").count()
-        return self._as_panes(counts)
+        uses = self._uses(tweets)
+        if self.by_clock:
+            uses = self._with_ticks(uses, self.spark.readStream.format("rate").load().toDF(self.time, "value"))
+        pane = F.window(self.time, f"{self.sliding.slide} seconds")
+        timed = uses.withWatermark(self.time, f"{self.delay_seconds} seconds")
+        return timed.groupBy(pane, *uses.drop(self.time).columns).count()
 
     def write(self, batch: DataFrame, number: int) -> None:
-        self.panes.append(batch, number)
-        if closed := self.panes.extents[number]:
-            steps = range(closed.start + 1, closed.stop + 1)
-            self.closed.append(self._report_due(self.panes.read(last=1), steps, number), number)
+        self.panes.roll(self._as_panes(batch), number, self.sliding.depth)
+        held = self.panes.extents[number]
+        if steps := self._unreported(range(held.start + 1, held.stop + 1), number):
+            self.closed.append(self.report(self.panes.read(last=1).where(F.col("tag") != _TICK), steps), number)
 
     def still_open(self, state: DataFrame) -> DataFrame:
-        panes = materialize(self._as_panes(state.select("key.*", "value.*")))
+        panes, number = materialize(self._as_panes(state.select("key.*", "value.*"))), self.panes.next_number
         steps = windows.ending_steps(panes)
         if not steps:
             return self.open.no_rows()
-        stop = steps.stop + self.sliding.depth if self.fades_out else steps.stop
-        return self._report_due(panes, range(steps.start, stop), self.panes.next_number)
-
-    def _report_due(self, panes: DataFrame, steps: range, number: int) -> DataFrame:
-        """Report the steps of some new panes, and any between them and those of the batches before ``number``."""
-        if reported := self.panes.last_extent(before=number):
-            steps = range(reported.stop + 1, steps.stop)
-            panes = self.panes.around([reported[-1:]], self.sliding.depth, before=number).unionByName(panes)
-        return self.report(panes.where(F.col("tag") != _TICK), steps)
+        steps = range(steps.start, steps.stop + self.sliding.depth if self.fades_out else steps.stop)
+        panes = panes.unionByName(self.panes.recent(number, self.sliding.depth))
+        return self.report(panes.where(F.col("tag") != _TICK), self._unreported(steps, number))
+
+    def _uses(self, tweets: DataFrame) -> DataFrame:
+        """A row for each tag of the tracked messages, and a tick for every message.
+
+        Under a table of terms, tags are counted per text and matching term. Messages with the same text match the
+        same terms, so their count under any one term is their true count.
+        """
+        if not isinstance(self.terms, DataFrame):
+            tags = F.array_append(F.coalesce(tags_of("text"), F.array()), _TICK)
+            return track_tags(tweets, self.terms).select(self.time, F.explode(tags).alias("tag"))
+        described = tagged(tweets).withColumns({"tags": tags_of("text"), "text_key": F.xxhash64("text")})
+        matched = track_with_repeats(described, self.terms)
+        return self._with_ticks(matched.select(self.time, F.explode("tags").alias("tag"), "text_key", "term"), tweets)
+
+    def _with_ticks(self, uses: DataFrame, times: DataFrame) -> DataFrame:
+        return uses.unionByName(times.select(self.time, F.lit(_TICK).alias("tag")), allowMissingColumns=True)
+
+    def _unreported(self, steps: range, number: int) -> range:
+        """Of some steps and the silence before them, those that the batches before ``number`` have not reported."""
+        reported = self.panes.last_extent(before=number)
+        return range(reported.stop + 1, steps.stop) if reported else steps
 
     def _as_panes(self, counts: DataFrame) -> DataFrame:
+        if "term" in counts.columns:
+            by_text = counts.drop("term").distinct()
+            counts = by_text.groupBy("window", "tag").agg(F.sum("count").alias("count"))
         return counts.select(self.sliding.pane("window.start"), "tag", F.col("count").alias("n"))
 
 
+class SiftingJob(SlidingJob):
+    """A sliding job that sets some input rows aside, in the table ``aside``, instead of counting them."""
+
+    aside: AppendTable
+
+    @abstractmethod
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The messages to count, and the rows to set aside."""
+
+    def plan(self, rows: DataFrame) -> DataFrame:
+        counted, set_aside = self.sift(rows)
+        return super().plan(counted).unionByName(set_aside, allowMissingColumns=True)
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            together(
+                self.spark,
+                partial(self.aside.append, batch.where(F.col("window").isNull()), number),
+                partial(super().write, batch.where(F.col("window").isNotNull()), number),
+            )
+
+
 class Trending(SlidingJob):
     """The leaderboard of every window length, by time of arrival."""
 
@@ -99,7 +146,10 @@ class Trending(SlidingJob):
 
 @dataclass(kw_only=True)
 class TrendingReport(SlidingJob):
-    """The report lines of every step up to the last arrival. ``show`` is called with each finished line."""
+    """The report lines of every step up to the last arrival.
+
+    ``show`` is called with each finished line. When a batch catches up on a backlog, only its last steps are shown.
+    """
 
     show: Callable[[str], None] | None = None
 
@@ -112,10 +162,24 @@ class TrendingReport(SlidingJob):
     def write(self, batch: DataFrame, number: int) -> None:
         super().write(batch, number)
         if self.show and self.closed.next_number > number:
-            for row in trending.report_text(self.closed.read(last=1)).toLocalIterator():
+            too_old = step_time(F.lit(self.panes.extents[number].stop - _STEPS_SHOWN).cast("long"), self.sliding.slide)
+            latest = self.closed.read(last=1).where(F.col("window_end") > too_old)
+            for row in trending.report_text(latest).toLocalIterator():
                 self.show(row.line)
 
 
+class RawTrendingReport(SiftingJob, TrendingReport):
+    """The report from raw JSON lines. Rejected ones go to the table ``quarantine`` with their reason."""
+
+    def open_tables(self) -> None:
+        super().open_tables()
+        self.aside = self.table(AppendTable, "quarantine", REJECTED_LINES)
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        parsed = parse_lines(rows)
+        return landed_messages(parsed), parsed.where(is_rejected()).select(*self.aside.schema.names)
+
+
 @dataclass(kw_only=True)
 class BurstAlerts(SlidingJob):
     """An alert whenever a tag starts to burst, which is defined on the last 10 and 60 seconds."""
@@ -129,50 +193,47 @@ class BurstAlerts(SlidingJob):
 
 
 @dataclass(kw_only=True)
-class TrendingByEventTime(SlidingJob):
+class TrendingByEventTime(SiftingJob):
     """The 60-second leaderboard by time of writing. Messages that are not on time go to the table ``untimely``.
 
     Being on time is a property of the row, not of the batch that it falls in. One message may be a full
     tolerance early and the next a full tolerance late, so the watermark trails by twice the tolerance.
     """
 
+    tolerance_seconds = MINUTE
+
     sliding: Sliding = trending.LAST_MINUTE
+    delay_seconds: int = 2 * tolerance_seconds
 
     schema = "length_s int, window_end timestamp, rank int, tag string, n long"
     time = "ts"
-    tolerance_seconds = MINUTE
-    delay_seconds = 2 * tolerance_seconds
 
     def open_tables(self) -> None:
         super().open_tables()
-        self.untimely = self.table(AppendTable, "untimely", SCHEMAS["tweets"])
+        self.aside = self.table(AppendTable, "untimely", SCHEMAS["tweets"])
 
-    def plan(self, tweets: DataFrame) -> DataFrame:
-        panes = super().plan(tweets.where(self._on_time()))
-        return panes.unionByName(tweets.where(~self._on_time()), allowMissingColumns=True)
-
-    def write(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            self.untimely.append(batch.where(F.col("pane").isNull()), number)
-            super().write(batch.where(F.col("pane").isNotNull()), number)
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.where(self._on_time()), rows.where(~self._on_time())
 
     def report(self, panes: DataFrame, steps: range) -> DataFrame:
-        leaders = windows.leaders(windows.count_spans(panes, self.sliding), self.top, steps=steps)
-        return leaders.select("length_s", self.sliding.window_end(), "rank", "tag", "n")
+        return trending.leaderboard(panes, self.sliding, self.top, steps)
 
     def _on_time(self) -> Column:
         return F.col("ts").isNotNull() & (F.abs(seconds_between("ts", "received_at")) <= self.tolerance_seconds)
 
 
+@dataclass(kw_only=True)
 class TagWaves(WindowedJob):
-    """Each tag's waves of use, which end with more than a minute of silence."""
+    """Each tag's waves of use, which end with more than a minute of silence. Input may lag by ``delay_seconds``."""
+
+    delay_seconds: int = 0
 
     schema = "tag string, first_at timestamp, last_at timestamp, n long"
     gap_seconds = MINUTE
 
     def plan(self, tweets: DataFrame) -> DataFrame:
         # A use exactly one gap after the last continues the wave, so the watermark must stay behind it.
-        occurrences = hashtags(tweets, "received_at").withWatermark("received_at", "1 second")
+        occurrences = hashtags(tweets, "received_at").withWatermark("received_at", f"{self.delay_seconds + 1} seconds")
         return occurrences.groupBy("tag", F.session_window("received_at", f"{self.gap_seconds} seconds")).agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("n")
         )
