@@ -1,9 +1,12 @@
 """Properties of the plans that the jobs' speed on large inputs rests on."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordtide.jobs import forum, messages, trending
 from wordtide.operators.pages import decode_pages, parse_pages
+from wordtide.operators.ranking import top_k
+from wordtide.operators.summaries import summarise
 from wordtide.plans.messages import landed_messages, parse_lines
 from wordtide.sources.tables import read_table
 
@@ -44,3 +47,20 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, data_dir, explain, j
 def test_watch_lists_shuffle_no_text(spark, data_dir, explain):
     shuffles = [line for line in explain(trending.watchlist_trends(spark, data_dir)).splitlines() if "Exchange" in line]
     assert shuffles and not any("text#" in line for line in shuffles)
+
+
+def test_a_heavy_key_is_split_when_its_summary_is_joined_back(spark, explain):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "16k")
+    rows = session.range(200_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS key")
+    joined = rows.join(summarise(rows, "key", first=F.min("id")), "key").where("id <= first")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in explain(joined)
+
+
+def test_a_large_limit_is_applied_to_each_share_first(spark, explain):
+    firsts = top_k(spark.range(20_000).selectExpr("id", "id % 2 AS parity"), ["parity"], ["id"], 1001)
+    assert sorted(row.id for row in firsts.collect()) == list(range(2002))
+    assert "SPARK_PARTITION_ID" in explain(firsts)

@@ -80,6 +80,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_an_iteration_removes_the_files_of_the_last(spark):
+    first = materialize(spark.range(3))
+    folder = Folder(spark, first.inputFiles()[0].rpartition("/")[0])
+    assert materialize(first.where("id > 0"), replacing=first).count() == 2
+    assert not folder.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,6 +17,7 @@ from wordtide.functions.words import cleaned_pieces
 from wordtide.operators.cooccurrence import both_ways
 from wordtide.operators.keywords import drop_stop_words
 from wordtide.operators.ranking import first_per, top_k
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
 DIMENSIONS = 512
@@ -106,7 +107,7 @@ def _buckets(weights: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.lit(list(_DEPTHS))))
         .withColumn("bucket", F.xxhash64("band", F.slice(F.concat("draws", "draws"), "band", "depth")))
     )
-    sized = nested.join(nested.groupBy("bucket").count(), "bucket")
+    sized = nested.join(summarise(nested, "bucket", count=F.count("*")), "bucket")
     final = sized.where((F.col("count") <= _CROWDED) | (F.col("depth") == _DEPTHS[-1]))
     by_context = first_per(final, ["term", "band"], ["depth"]).select("term", "n_texts", "bucket", F.lit(False))
     stems = F.explode(F.array_distinct(F.array(*map(stem, range(_LONGEST_ENDING + 1)))))

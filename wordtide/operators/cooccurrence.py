@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.evaluation import once
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 from wordtide.session import shuffle_partitions
 
@@ -69,7 +70,7 @@ def find_twins(members: DataFrame, min_count: int = 2) -> DataFrame:
     """
     signed = members.groupBy("item").agg(F.count("*").alias("n_item"), *_fingerprint("basket"))
     signed, kind = signed.where(F.col("n_item") >= min_count), signed.drop("item").columns
-    originals = signed.groupBy(*kind).agg(F.min("item").alias("original"))
+    originals = summarise(signed, *kind, original=F.min("item"))
     return materialize(signed.join(originals, kind).select("item", "original", "n_item"))
 
 

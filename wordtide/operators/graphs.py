@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.cooccurrence import both_ways
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import cached, materialize
 from wordtide.session import shuffle_partitions
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("item", "other").alias("item"), F.least("item", "other").alias("other"))
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)), replacing=edges)
         if _are_stars(edges):
             break
     roots = edges.select("other", "other").distinct()
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest of the node and its neighbours."""
-    smallest = edges.groupBy(F.col("item").alias("via")).agg(F.min("other").alias("smallest"))
+    smallest = summarise(edges, "item", smallest=F.min("other")).withColumnRenamed("item", "via")
     joined = edges.toDF("item", "via").join(smallest, "via", "left")
     return joined.select("item", F.coalesce("smallest", "via").alias("other")).distinct()
 
@@ -62,7 +63,7 @@ def basket_rank(
     by_basket = members.repartition(shuffle_partitions(members.sparkSession), "basket")
     with cached(by_basket.withColumn("degree", degree).where(F.col("degree") > 0)) as linked:
         strength = F.sum("degree").alias("strength")
-        scores = materialize(linked.groupBy("item").agg(strength, F.lit(1.0).alias("score")))
+        stored = scores = materialize(linked.groupBy("item").agg(strength, F.lit(1.0).alias("score")))
         size = scores.agg(F.sum(F.octet_length("item") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         for done in range(1, iterations + 1):
             shares = scores.select("item", (F.col("score") / F.col("strength")).alias("share"))
@@ -73,5 +74,5 @@ def basket_rank(
                 .agg(strength, (1 - damping + damping * F.sum("received")).alias("score"))
             )
             if done % _ITERATIONS_PER_CUT == 0 or done == iterations:
-                scores = materialize(scores)
+                stored = scores = materialize(scores, replacing=stored)
     return scores

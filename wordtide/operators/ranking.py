@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_TRIMMED_BY_SPARK = 1000
+
 
 def top_k(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
-    Spark trims before the shuffle as long as ``k`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default; raise that for a larger ``k``.
+    Spark itself trims before the shuffle only up to some ``k``. Beyond that, each task's share is ranked first.
     """
+    if k > _TRIMMED_BY_SPARK:
+        in_share = F.row_number().over(Window.partitionBy(*groups, "_share").orderBy(*order))
+        shares = rows.withColumn("_share", F.spark_partition_id()).withColumn(name, in_share)
+        rows = shares.where(F.col(name) <= k).drop("_share", name)
     number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn(name, number).where(F.col(name) <= k)
 

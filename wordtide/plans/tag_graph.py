@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wordtide.operators.cooccurrence import both_ways, find_twins, frequent_sets, measure_shape, original_pairs
 from wordtide.operators.graphs import connected_components
 from wordtide.operators.ranking import top_k
+from wordtide.operators.summaries import summarise
 from wordtide.operators.tags import hashtags
 from wordtide.scratch import materialize
 
@@ -42,7 +43,7 @@ def clusters(tweets: DataFrame, min_share: Fraction = Fraction(1, 10)) -> DataFr
         .join(twins.select("original", "item").toDF("item", "tag"), "item")
         .select("tag", F.coalesce("root", "item").alias("cluster_tag"), "n_links")
     )
-    sizes = tags.groupBy("cluster_tag").agg(F.count("*").alias("cluster_size"))
+    sizes = summarise(tags, "cluster_tag", cluster_size=F.count("*"))
     return tags.join(sizes, "cluster_tag").select("tag", "cluster_tag", "cluster_size", "n_links")
 
 

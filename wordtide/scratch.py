@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from wordtide.folders import Folder
 from wordtide.session import is_local
 
 _OWN_FOLDER = f"wordtide-{uuid.uuid4().hex}"
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,15 +38,20 @@ def new_folder(spark: SparkSession) -> str:
     return f"{own.path}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and gives the optimizer
-    the true size to choose joins by.
+    the true size to choose joins by. An iteration names as ``replacing`` the result of its last call, whose
+    files are then removed.
     """
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if replacing is not None and replacing in _WRITTEN:
+        Folder(rows.sparkSession, _WRITTEN.pop(replacing)).remove()
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _WRITTEN[stored] = path
+    return stored
 
 
 @contextmanager

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.clock import UTC
 from wordtide.functions.documents import HASHTAGS
-from wordtide.operators.documents import AUDIT_EVENTS, HASHTAG_DOCUMENTS, HASHTAG_KEYS, hashtag_documents, hashtag_events
+from wordtide.operators.documents import (
+    AUDIT_EVENTS,
+    HASHTAG_DOCUMENTS,
+    HASHTAG_KEYS,
+    hashtag_documents,
+    hashtag_events,
+)
 from wordtide.operators.load_limits import HASHTAG_BATCH_SECONDS, cap_occurrences
 from wordtide.operators.rejects import is_rejected, raw_if_rejected
 from wordtide.operators.tags import Terms, hashtags, tagged, track_with_repeats
