@@ -24,8 +24,10 @@ _ASCII_MARKS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else _SP
 _MIN_MATCH = 5
 _STEM_BYTES = 24
 _DICTIONARY_BYTES = 60_000
-_MIN_TEXTS, _MIN_LIFT, _MIN_SURPRISE = 3, 12, 6
-_DISCOUNT = 0.5
+# A telling stem is in so many toxic texts, so many times commoner there, and has this log-likelihood ratio.
+_MIN_TEXTS, _MIN_LIFT, _MIN_SURPRISE = 3, 8, 5
+# How many words of one text can speak for a stem, and how much less a text counts for each stem chosen from it.
+_WORDS_PER_TEXT, _DISCOUNT = 4, 0.25
 # Zstandard stores a block as it is unless it saves several bytes, and looks for no match in its last eight.
 _OPENING, _CLOSING = bytes(16), bytes(range(1, 9))
 
@@ -74,9 +76,9 @@ def _telling_stems(toxic: list[set[bytes]], ordinary: Counter, n_ordinary: int)
     """
     texts_with, elsewhere = defaultdict(list), Counter()
     for number, words in enumerate(toxic):
-        for stem in {stem for word in words for stem in _stems(word)}:
-            texts_with[stem].append(number)
-    texts_with = {stem: texts for stem, texts in texts_with.items() if len(texts) >= _MIN_TEXTS}
+        for stem, n_words in Counter(stem for word in words for stem in _stems(word)).items():
+            texts_with[stem] += [number] * min(n_words, _WORDS_PER_TEXT)
+    texts_with = {stem: texts for stem, texts in texts_with.items() if len(set(texts)) >= _MIN_TEXTS}
     for word, uses in ordinary.items():
         for stem in filter(texts_with.__contains__, _stems(word)):
             elsewhere[stem] += uses

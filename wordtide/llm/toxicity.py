@@ -32,18 +32,20 @@ class ToxicityModel(NamedTuple):
         return pa.array(sigmoid(_features(windows, suspect) @ self.weights))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20) -> ToxicityModel:
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20
+) -> ToxicityModel:
     """Learn from the documents that have a row ``doc_id, toxic`` (0 or 1) in the labels.
 
-    The dictionaries are fitted on at most ``max_rows`` distinct texts of about ``max_bytes`` in all, half of either
+    The dictionaries are fitted on at most ``max_rows`` distinct texts of ``max_bytes`` in all, half of either
     for each class. The thresholds are then calibrated on all labelled documents. Null labels are passed over and
     repeated ones count once. Without toxic examples, every text gets the same score below 0.5.
     """
     labels = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)).distinct()
     drawn = with_texts(balanced_sample(labels, "toxic", max_rows), docs).select("toxic", whole_text().alias("text"))
-    size = F.octet_length("text")
-    earlier_bytes = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text"))) - size
-    sample = drawn.distinct().withColumn("earlier", earlier_bytes).where(F.col("earlier") < max_bytes // 2).toArrow()
+    size, room = F.octet_length("text"), max_bytes // 2
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
+    sample = drawn.where(size <= room).distinct().withColumn("so_far", so_far).where(F.col("so_far") <= room).toArrow()
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
     dictionaries = train_dictionaries(texts.filter(toxic), texts.filter(~toxic))
     return _calibrate(dictionaries, docs.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id"))
