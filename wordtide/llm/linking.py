@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.operators.graphs import connected_components
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
 # From hosts and visitors, both ``bucket, doc_id``, to links ``item, other`` that connect every visitor with all
@@ -20,7 +21,7 @@ Meeting = Callable[[DataFrame, DataFrame], DataFrame]
 
 def shared_buckets(members: DataFrame) -> DataFrame:
     """Of the rows ``bucket, doc_id``, those whose bucket has several documents, with the bucket's ``leader``."""
-    extent = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    extent = summarise(members, "bucket", leader=F.min("doc_id"), last=F.max("doc_id"))
     return materialize(members.join(extent.where("leader < last").drop("last"), "bucket"))
 
 
@@ -33,10 +34,10 @@ def link_components(members: DataFrame, meet: Meeting) -> DataFrame:
     placed = placed.select("bucket", "doc_id", "leader", F.coalesce("root", "doc_id").alias("root"))
     rest = placed.where("doc_id != leader")
     sizes = rest.groupBy("bucket", "root").count()
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    largest = summarise(sizes, "bucket", largest=F.max(F.struct("count", "root"))["root"])
     outsiders = materialize(rest.join(largest, "bucket").where("root != largest").select("bucket", "doc_id"))
     if not outsiders.isEmpty():
-        hosts = members.drop("leader").join(outsiders.select("bucket").distinct(), "bucket", "left_semi")
+        hosts = members.drop("leader").join(materialize(outsiders.select("bucket").distinct()), "bucket", "left_semi")
         links = meet(hosts, outsiders).union(components.where("item != root"))
         components = connected_components(materialize(links))
     return components.toDF("doc_id", "component_id")

@@ -17,6 +17,7 @@ from wordtide.llm.batches import map_texts, whole_text
 from wordtide.llm.bounded import broadcast_if_few
 from wordtide.llm.linking import link_components, shared_buckets, spread_to_copies
 from wordtide.llm.minhash import SKETCH, MinHash
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
 BLOCK_SHINGLES = 500_000
@@ -42,12 +43,12 @@ def near_duplicates(docs: DataFrame, minhash: MinHash | None = None, block_shing
     sketches = materialize(texts.withColumn("sketch", sketch).select("doc_id", "version", "sketch.*"))
 
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = sketches.where(linkable).groupBy("set_key").agg(F.min("doc_id").alias("original"))
-    copies = sketches.where(linkable).join(originals, "set_key")
-    distinct = copies.where("doc_id = original")
+    extents = summarise(sketches.where(linkable), "set_key", original=F.min("doc_id"), last=F.max("doc_id"))
+    copies = sketches.where(linkable).join(materialize(extents.where("original < last")), "set_key", "left")
+    distinct = copies.where("original IS NULL OR doc_id = original")
     members = shared_buckets(distinct.select(F.explode("bands").alias("bucket"), "doc_id"))
 
-    blocks = _blocks(members, distinct, block_shingles)
+    blocks = _blocks(members, sketches, block_shingles)
     wanted = texts.join(broadcast_if_few(blocks.select("doc_id")), "doc_id", "left_semi").distinct()
     described = sketches.join(blocks, "doc_id").dropDuplicates(["doc_id", "version"])
     fetched = wanted.join(described.where(linkable), ["doc_id", "version"])
@@ -79,7 +80,7 @@ def _blocks(members: DataFrame, sketches: DataFrame, block_shingles: int) -> Dat
     weights = sketches.groupBy("doc_id").agg((F.max("n_shingles") + _SHINGLES_PER_ROW).alias("weight"))
     weighed = materialize(members.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(weights, "doc_id"))
     n_blocks = 2 * ceil((weighed.agg(F.sum("weight")).first()[0] or 1) / block_shingles)
-    pieces = weighed.groupBy("leader").agg(F.ceil(F.sum("weight") / block_shingles).alias("pieces"))
+    pieces = summarise(weighed, "leader", pieces=F.ceil(F.sum("weight") / block_shingles))
     block = F.pmod(F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "pieces")), F.lit(n_blocks))
     return materialize(weighed.join(pieces, "leader").select("doc_id", "weight", block.alias("block")))
 

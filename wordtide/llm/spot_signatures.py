@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wordtide.llm.batches import whole_text
 from wordtide.llm.expressions import is_among, let
 from wordtide.llm.linking import link_components, shared_buckets, spread_to_copies
+from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
 # Articles and forms of "be" and "have" in English, German, French and Spanish.
@@ -135,7 +136,8 @@ def _index(originals: DataFrame, percent: int) -> DataFrame:
         "set_key", "doc_id", F.size("signatures").cast("long").alias("size"), F.explode("signatures").alias("signature")
     )
     rarity = F.row_number().over(Window.partitionBy("set_key").orderBy("count", "signature"))
-    ranked = postings.join(postings.groupBy("signature").count(), "signature").withColumn("rarity", rarity)
+    frequencies = summarise(postings, "signature", count=F.count("*"))
+    ranked = postings.join(frequencies, "signature").withColumn("rarity", rarity)
     rarest = ranked.where((100 * (size - F.col("rarity") + 1) >= percent * size) & (F.col("count") > 1))
     buckets = (F.xxhash64("signature", length_partition(size, percent) + step) for step in (0, 1))
     return rarest.select(F.explode(F.array(*buckets)).alias("bucket"), "doc_id")
@@ -145,4 +147,5 @@ def _meet(sets: DataFrame, percent: int, hosts: DataFrame, visitors: DataFrame)
     met = hosts.select("bucket", F.col("doc_id").alias("item")).join(visitors, "bucket").where("item != doc_id")
     pairs = met.select(F.greatest("item", "doc_id").alias("item"), F.least("item", "doc_id").alias("other")).distinct()
     compared = pairs.join(sets.toDF("item", "own"), "item").join(sets.toDF("other", "theirs"), "other")
-    return compared.where(pruned_jaccard(F.col("own"), F.col("theirs"), percent) >= percent / 100).select("item", "other")
+    similarity = pruned_jaccard(F.col("own"), F.col("theirs"), percent)
+    return compared.where(similarity >= percent / 100).select("item", "other")
