@@ -35,7 +35,8 @@ class PlainModel:
         self.total = self.unigrams.total() + len(self.unigrams) + 1
         too_rare = sorted((n for word, n in self.unigrams.items() if word != END), reverse=True)[COMMON_WORDS]
         self.common = {word: n for word, n in self.unigrams.items() if n > too_rare or word == END}
-        self.mean_rare = (self.unigrams.total() - sum(self.common.values())) / (len(self.unigrams) - len(self.common) + 1)
+        rare = [n for word, n in self.unigrams.items() if word not in self.common]
+        self.mean_rare = sum(rare) / (len(rare) + 1)
 
     @staticmethod
     def tokens(text):

@@ -19,7 +19,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder of input tables")
         command.add_argument("--output", required=True, metavar="FOLDER", help="a new folder to write Parquet to")
     options = parser.parse_args(argv)

@@ -53,7 +53,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> D
 
 
 def classify_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
-    """Add ``n_tokens``, the words of ``text``, and ``posteriors``, in the classifier's order of domains; or replace them.
+    """Add or replace ``n_tokens``, the words of ``text``, and ``posteriors``, in the classifier's order of domains.
 
     A null or empty text has no tokens, but posteriors like any other. Nothing is shuffled.
     """

@@ -98,14 +98,15 @@ def draw_copies(classified: DataFrame, mixture: Mixture, seed: int = 0) -> DataF
     return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id")).cast("int"))
 
 
-def resample(docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float], **options: float) -> DataFrame:
+def resample(docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float], **options) -> DataFrame:
     """The mixed corpus: every row as often as ``draw_copies`` says, with its columns unchanged.
 
     The texts are classified twice, for fitting and for drawing, which is cheaper than shuffling them once.
     The options are those of ``fit_mixture``.
     """
     classified = classify_domains(docs.select("doc_id", "text", F.struct("*").alias("row")), classifier)
-    mixture = fit_mixture(materialize(classified.select("n_tokens", "posteriors")), classifier.domains, weights, **options)
+    stored = materialize(classified.select("n_tokens", "posteriors"))
+    mixture = fit_mixture(stored, classifier.domains, weights, **options)
     return draw_copies(classified, mixture).select(F.inline(F.array_repeat("row", "copies")))
 
 

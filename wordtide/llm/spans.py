@@ -17,7 +17,7 @@ _BYTES = 1 << 32
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches of a pattern, each with its ``text``, its place and what is ``before`` it."""
+    """A pattern's leftmost non-overlapping matches, each with its ``text``, its place and what is ``before`` it."""
 
     def extent(piece: Column) -> Column:
         """Code points and bytes in one number, so that a single running sum gives both places."""
@@ -48,7 +48,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def listing(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(entries, ",")
 
 
 def reach_before(spans: Column) -> Column:

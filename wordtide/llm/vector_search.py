@@ -30,7 +30,9 @@ def quantise(embeddings: DataFrame, scale: int = 64) -> DataFrame:
     return usable.select("vec_id", F.transform(components, lambda x: F.floor(x * scale)).alias("vector"))
 
 
-def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, block_values: int = BLOCK_VALUES) -> DataFrame:
+def top_inner_products(
+    queries: DataFrame, vectors: DataFrame, k: int = 20, block_values: int = BLOCK_VALUES
+) -> DataFrame:
     """Return ``query_id, rank, vec_id, score``: each query's k best vectors, or all if there are fewer.
 
     Both tables have ``vec_id`` and an integer ``vector``, as from ``quantise``; other columns are not read. Ties go
