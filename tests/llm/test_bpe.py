@@ -66,7 +66,7 @@ def test_any_ids_decode_as_in_the_library(vocabulary, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False), "", ""]
 
 
-def test_odd_rows_make_the_round_trip(spark, library):
+def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
     def expected(doc_id, text):
         ids = library.encode(text or "", add_special_tokens=False).ids
         return doc_id, ids, text or "", len(ids), hashlib.sha256(np.array(ids, "<u4")).hexdigest()
@@ -77,6 +77,9 @@ def test_odd_rows_make_the_round_trip(spark, library):
     assert sorted(map(tuple, result.collect()), key=str) == sorted((expected(*row) for row in rows), key=str)
     assert_rows(round_trip(clashing.limit(0)), [])
 
+    in_two_steps = bpe.decode(bpe.encode(clashing, vocabulary), vocabulary).select(result.columns[:3])
+    assert sorted(in_two_steps.collect(), key=str) == sorted(result.select(result.columns[:3]).collect(), key=str)
+
 
 def test_other_kinds_of_vocabulary_are_refused():
     with pytest.raises(ValueError, match="byte-level"):

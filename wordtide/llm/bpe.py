@@ -1,7 +1,9 @@
 """Encoding texts as the token ids of a byte-level BPE vocabulary, and decoding them again."""
 
+import hashlib
 import json
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 from itertools import count
 from pathlib import Path
@@ -12,9 +14,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
-from wordtide.llm.batches import as_lists, map_texts, offsets_of, ranges, slices, text_bytes
+from wordtide.llm.batches import as_lists, map_texts, offsets_of, ranges, slices, text_bytes, text_slices, whole_text
 from wordtide.llm.merge_tree import Merges
 
 # How byte-level vocabularies cut a text into the pieces inside which bytes may merge.
@@ -102,6 +105,27 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by ``token_ids``, ``ids_sha256`` and ``decoded``: ``encode`` and ``decode`` in one pass.
+
+    The checksum is the SHA-256 of the ids as little-endian 32-bit integers, the form in which they are usually stored.
+    """
+    added = StructType.fromDDL("token_ids array<int>, ids_sha256 string, decoded string")
+    kept = docs.drop("text", *added.names).schema
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch[0], _ENCODE_BYTES):
+                texts, *others = batch[part].columns
+                id_lists = vocabulary.encode(texts)
+                digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
+                results = id_lists, pa.array(digests, pa.string()), vocabulary.decode(id_lists)
+                yield pa.record_batch([*others, *results], [*kept.names, *added.names])
+
+    rows = docs.select(whole_text(), *(f"`{name}`" for name in kept.names))
+    return rows.mapInArrow(both_ways, StructType([*kept, *added]).toNullable())
+
+
 def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 

@@ -1,9 +1,7 @@
 """The corpus jobs: each applies one operator, with its production parameters, to whole tables in a folder."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,25 +166,13 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 
 def round_trip(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Add ``token_ids``, ``decoded``, ``n_tokens`` and the digests of the first two.
+    """``bpe.round_trip`` with ``n_tokens`` and ``decoded_sha256``.
 
-    Ids are digested as little-endian 32-bit integers. The tokenizer file defaults to ``byte_bpe_50k.json`` in the
-    folder that the environment variable ``TOKENIZER_DIR`` names.
+    The tokenizer file defaults to ``byte_bpe_50k.json`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
-
-    @F.arrow_udf("string")
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
-        return pa.array(digests, pa.string())
-
     vocabulary = bpe.Vocabulary(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": ids_digest("token_ids"),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    )
+    derived = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
+    return bpe.round_trip(docs, vocabulary).withColumns(derived)
 
 
 def in_fold(fold: int, of: int) -> Column:
