@@ -76,12 +76,13 @@ def hashtag_feed(
     tweets = track(tagged(read_table(spark, data_dir, "tweets")), terms)
     occurrences = cap_occurrences(hashtags(tweets, "tweet_id", "received_at"), limit)
     ledger = AppendTable(spark, f"{output}/ledger", "tweet_id long, received_at timestamp, pos int, tag string")
+    is_first_load = ledger.is_new
     ledger.append_missing(occurrences)
     index = AppendTable(spark, f"{output}/{HASHTAGS.name}", TEXT_LINES, "text")
     for number in range(index.next_number, ledger.next_number):
         added = hashtag_documents(ledger.read(before=number + 1, last=1), zone)
         index.append(added.select(F.col("doc").alias("value")), number)
-    documents = hashtag_documents(occurrences, zone)
+    documents = hashtag_documents(ledger.read() if is_first_load else occurrences, zone)
     publish(documents, HASHTAGS, HASHTAG_KEYS, http_courier(index_url))
     return documents
 
