@@ -1,9 +1,12 @@
 """The pipeline and the jobs as a whole. The insult and the address in here are made up."""
 
 import hashlib
+import io
+import pickle
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -95,3 +98,17 @@ def test_every_job_returns_a_row_per_document(row_counts, name):
 def test_a_job_runs_from_the_command_line(spark, folders, output):
     main(["document_shards", "--input", folders["odd"], "--output", output])
     assert spark.read.parquet(output).count() == read_documents(spark, folders["odd"]).count()
+
+
+def test_tasks_need_no_copy_of_the_package(spark, folders, monkeypatch):
+    shipped, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *args: shipped.append(dumps(*args)) or shipped[-1])
+    for name in ("document_tokens", "document_likelihoods", "document_toxicity", "document_mix"):
+        JOBS[name](spark, folders["empty"])
+
+    class WithoutThePackage(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("wordtide"), name
+            return super().find_class(module, name)
+
+    assert shipped and all(WithoutThePackage(io.BytesIO(task)).load() for task in shipped)

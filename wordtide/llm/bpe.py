@@ -4,7 +4,6 @@ import hashlib
 import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -130,7 +129,6 @@ def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-@cache
 def _recent_characters() -> str:
     """A class of the letters and digits that are newer than the Unicode version of the ``tokenizers`` library.
 

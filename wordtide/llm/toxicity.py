@@ -69,7 +69,7 @@ def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel
     """Fit a logistic curve for every margin and keep the best. Only a histogram of fixed size leaves the cluster."""
     evidence = map_texts(lambda texts: matrix_rows(_worst_stretches(dictionaries, texts, MARGINS)), "array<long>")
     per_margin = F.posexplode(F.slice("evidence", 2, len(MARGINS))).alias("choice", "suspect")
-    histogram = (
+    histogram = sorted(
         labelled.select("toxic", evidence.alias("evidence"))
         .select("toxic", F.col("evidence")[0].alias("windows"), per_margin)
         .groupBy("choice", "windows", "suspect", "toxic")
