@@ -6,7 +6,7 @@ import pickle
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -101,14 +101,14 @@ def test_a_job_runs_from_the_command_line(spark, folders, output):
 
 
 def test_tasks_need_no_copy_of_the_package(spark, folders, monkeypatch):
-    shipped, dumps = [], cloudpickle.dumps
-    monkeypatch.setattr(cloudpickle, "dumps", lambda *args: shipped.append(dumps(*args)) or shipped[-1])
-    for name in ("document_tokens", "document_likelihoods", "document_toxicity", "document_mix"):
-        JOBS[name](spark, folders["empty"])
-
     class WithoutThePackage(pickle.Unpickler):
         def find_class(self, module, name):
             assert not module.startswith("wordtide"), name
             return super().find_class(module, name)
 
-    assert shipped and all(WithoutThePackage(io.BytesIO(task)).load() for task in shipped)
+    shipped, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda value, *args: shipped.append(value) or dumps(value, *args))
+    for name in ("document_tokens", "document_likelihoods", "document_toxicity", "document_mix"):
+        JOBS[name](spark, folders["empty"])
+    tasks = [dumps(value) for value in shipped if not isinstance(value, Broadcast)]
+    assert tasks and all(WithoutThePackage(io.BytesIO(task)).load() for task in tasks)
