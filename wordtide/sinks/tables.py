@@ -14,6 +14,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ class Table:
         self._names: dict[str, dict[int, str]] = {_COMMIT: {}, _SNAPSHOT: {}}
         self._merged_away: list[str] = []
         self._own: set[str] = set()
+        self._appends = count(1)
         # Merged commits are named after the first and the last of them, and take the number of the last.
         found = (re.match(rf"({_COMMIT}|{_SNAPSHOT})=(\d+-)?(\d+)", name) for name in Folder(spark, path).children())
         for parts in sorted(filter(None, found), key=lambda parts: (int(parts[3]), bool(parts[2]))):
@@ -145,7 +147,7 @@ class AppendTable(Table):
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows. A stream passes its batch's number, so that a replayed batch is not added twice."""
         self._commit(rows, number)
-        if self.tidy and self.next_number % self.fold_every == 0:
+        if self.tidy and next(self._appends) % self.fold_every == 0:
             own = [n for n in self._before(_COMMIT, self.next_number - 1) if self._names[_COMMIT][n] in self._own]
             self._merge(own, _MERGED_BYTES)
             self._remove_own(self.superseded())
@@ -237,6 +239,9 @@ class KeyedTable(Table):
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
         self._commit(rows, number)
+        if self.tidy:
+            # What is folded below stays until the next write, since other writes of this batch may still read it.
+            self._remove_own(self.superseded())
         snapshot, commits = self._current(None)
         if len(commits) >= self.fold_every:
             folders = [*(self._folder(_SNAPSHOT, n) for n in snapshot), *(self._folder(_COMMIT, n) for n in commits)]
@@ -245,8 +250,6 @@ class KeyedTable(Table):
                 self._publish(self.read(), _SNAPSHOT, commits[-1])
             else:
                 self._merge(commits[-len(changes) : -1])
-        if self.tidy:
-            self._remove_own(self.superseded())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. A failure midway leaves the old rows in place."""
