@@ -18,6 +18,20 @@ FORUM_KEYWORDS_FROM_PAGES = f"""
 WITH {PARSED_PAGES}, {admitted_from("page_posts")}, {keywords_from("admitted")}
 SELECT DISTINCT site, post_id, word, poll_id, {_DOCUMENT} FROM keywords"""
 
+# The replay is the same job on pages whose new markers are turned back into the old ones.
+PAGE_REDESIGN_BACKFILL = f"""
+WITH restored AS (
+    SELECT * REPLACE (
+        replace(replace(html, 'td class="topic"', 'td class="sbj"'), 'bullpen2&post', 'bullpen2&mbsIdx') AS html)
+    FROM board_pages),
+runs AS (
+    SELECT *, false AS recovered FROM ({FORUM_KEYWORDS_FROM_PAGES})
+    UNION ALL SELECT *, true FROM (WITH board_pages AS (FROM restored) FROM ({FORUM_KEYWORDS_FROM_PAGES}))),
+firsts AS (
+    SELECT * EXCLUDE (stamp, doc), left(stamp, -5)::TIMESTAMP + INTERVAL 9 HOUR AS fetched_at FROM runs
+    QUALIFY row_number() OVER (PARTITION BY site, post_id, word ORDER BY recovered) = 1)
+SELECT site, post_id, word, recovered, poll_id, {_DOCUMENT.replace("+0000", "+0900")} FROM firsts"""
+
 FORUM_KEYWORDS_FEED_STREAM = f"""
 WITH {PARSED_FEED},
 batched AS (
@@ -27,6 +41,28 @@ batched AS (
 {admitted_from("batched")}, {keywords_from("admitted")}
 SELECT DISTINCT site, post_id, word, {_DOCUMENT} FROM keywords"""
 
+CAPPED_FEED_KEYWORDS_STREAM = f"""
+WITH RECURSIVE {PARSED_FEED},
+shown AS (
+    SELECT line_id, site, post_id, title, {epoch_floor("received_at", 3)} AS span FROM feed WHERE outcome = 'ok'),
+{keywords_from("shown")},
+spans AS MATERIALIZED (
+    SELECT site, span, row_number() OVER (PARTITION BY site ORDER BY span) AS turn,
+           list(struct_pack(post_id, word, verdict) ORDER BY line_id, pos) AS page
+    FROM tokens GROUP BY site, span),
+turns(site, turn, mark_before, mark) AS (
+    SELECT DISTINCT site, 0::BIGINT, 0::BIGINT, 0::BIGINT FROM spans
+    UNION ALL
+    SELECT s.site, s.turn, mark, greatest(mark, list_max([x.post_id FOR x IN page IF x.post_id > mark][:1000]))
+    FROM turns t JOIN spans s ON s.site = t.site AND s.turn = t.turn + 1),
+offered AS (
+    SELECT site, span, unnest(offer, recursive := true), generate_subscripts(offer, 1) <= 1000 AS passed
+    FROM (SELECT *, [x FOR x IN page IF x.post_id > mark_before] AS offer FROM spans JOIN turns USING (site, turn))),
+account AS (
+    SELECT site, post_id, word, bool_or(passed) AS indexed, {at_epoch("min(span) FILTER (passed) + 3")} AS fetched_at
+    FROM offered WHERE verdict = 'kept' GROUP BY ALL)
+SELECT * REPLACE (if(indexed, doc, NULL) AS doc) FROM (SELECT site, post_id, word, indexed, {_DOCUMENT} FROM account)"""
+
 FORUM_KEYWORDS_RESUME = f"""
 WITH {admitted_from("listings")}, {keywords_from("admitted")}
 SELECT DISTINCT site, post_id, word, poll_id FROM keywords k

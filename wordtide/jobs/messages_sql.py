@@ -1,6 +1,6 @@
 """The results of the message and hashtag jobs in SQL."""
 
-from wordtide.jobs.common_sql import MATCHING_TEXTS, TAG_OCCURRENCES, TRACKED_OCCURRENCES, span_start, utc
+from wordtide.jobs.common_sql import MATCHING_TEXTS, TAG_OCCURRENCES, TRACKED_OCCURRENCES, WATCH_LISTS, span_start, utc
 
 
 def _integer(path: str) -> str:
@@ -54,6 +54,33 @@ WITH {TRACKED_OCCURRENCES}
 SELECT {_DOCUMENT} FROM tracked
 QUALIFY row_number() OVER (PARTITION BY tweet_id, pos ORDER BY received_at) = 1"""
 
+HASHTAG_FEED_RAW_STREAM = rf"""
+WITH {INGESTED_LINES}, {WATCH_LISTS},
+pieces AS (
+    SELECT *, unnest(string_split(text, ' ')) AS tag, (generate_subscripts(string_split(text, ' '), 1) - 1)::INT AS pos
+    FROM messages
+    WHERE list_has_any(regexp_extract_all(lower(text), '[\p{{L}}\p{{Nd}}_]+'), (SELECT list(term) FROM watch_lists))
+          OR NOT EXISTS (FROM track_terms))
+SELECT line_id, pos, tweet_id, replace(tag, '#', '') AS word,
+       strftime({utc("received_at")} + INTERVAL 9 HOUR, '%Y%m%dT%H%M%S.%g+0900') AS stamp,
+       json_object('@timestamp', stamp, 'word', word)::VARCHAR AS doc,
+       'Data transfer - word: ' || word || ', num: 0' AS log_line
+FROM pieces WHERE starts_with(tag, '#')"""
+
+DELETED_TWEETS_PURGE = f"""
+WITH {TAG_OCCURRENCES},
+notices AS (
+    SELECT {_integer("$.delete.id")} AS tweet_id, {utc("min(received_at)")} AS noticed_at
+    FROM (SELECT *, if(json_valid(line), line, NULL)::JSON AS j FROM tweet_lines)
+    WHERE tweet_id IS NOT NULL GROUP BY tweet_id),
+deliveries AS (SELECT tweet_id, count(*) AS n_rows FROM tweets GROUP BY ALL),
+documents AS (SELECT tweet_id, count(*) AS n_docs FROM occurrences GROUP BY ALL)
+SELECT tweet_id,
+       CASE WHEN noticed_at IS NULL THEN 'kept' WHEN n_rows IS NULL THEN 'pending' ELSE 'erased' END AS outcome,
+       noticed_at, if(outcome = 'kept', n_rows, 0) AS rows_left,
+       if(outcome = 'kept', coalesce(n_docs, 0), 0) AS docs_left, coalesce(n_docs, 0) - docs_left AS docs_erased
+FROM deliveries LEFT JOIN documents USING (tweet_id) FULL JOIN notices USING (tweet_id)"""
+
 CAPPED_HASHTAG_BATCHES = f"""
 WITH {TAG_OCCURRENCES},
 batched AS (SELECT *, {span_start("received_at", 10)} AS batch_start FROM occurrences)

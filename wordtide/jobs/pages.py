@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.functions.markup import LAYOUTS, MARKER, SUBJECT
+from wordtide.functions.markup import LAYOUTS, MARKER, MARKUP, SUBJECT, Markup
 from wordtide.operators.feed import parse_feed, to_feed
 from wordtide.operators.pages import LINE_KEYS, accepted, decode_pages, distinct_lines, parse_pages, rejected
 from wordtide.operators.rejects import is_rejected, raw_if_rejected
@@ -43,23 +43,36 @@ def paired_posts(spark: SparkSession, data_dir: str, output: str | None = None)
     return _extract_posts(spark, data_dir, output, [MARKER])
 
 
-def board_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def board_posts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    subject_cells: Sequence[str] = MARKUP.subject_cells,
+    id_markers: Sequence[str] = MARKUP.id_markers,
+) -> DataFrame:
     """Extract the posts of both layouts in one pass, as rows that every job on listings can take.
 
     Returns the table ``posts``: ``poll_id, line_no, site, fetched_at, post_id, title``. Copies of a poll count once.
     Lines without a readable id go to ``quarantine`` with a reason.
     """
-    return _extract_posts(spark, data_dir, output, LAYOUTS)
+    return _extract_posts(spark, data_dir, output, LAYOUTS, Markup(subject_cells, id_markers))
 
 
-def pages_to_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def pages_to_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    subject_cells: Sequence[str] = MARKUP.subject_cells,
+    id_markers: Sequence[str] = MARKUP.id_markers,
+) -> DataFrame:
     """Turn undecoded pages into one text feed of post lines, each tagged with its board.
 
     Returns ``poll_id, line_no, site, line``. The lines are written in that order as the newest snapshot in the folder
     ``feed``.
     """
     raw_pages, boards = read_tables(spark, data_dir, "raw_pages", "boards")
-    feed = materialize(to_feed(parse_pages(decode_pages(raw_pages), boards)).distinct())
+    parsed = parse_pages(decode_pages(raw_pages), boards, markup=Markup(subject_cells, id_markers))
+    feed = materialize(to_feed(parsed).distinct())
     in_order = feed.repartitionByRange("poll_id").sortWithinPartitions(*LINE_KEYS)
     replace_lines(in_order.select("line"), f"{output or new_folder(spark)}/feed")
     return feed
@@ -100,9 +113,11 @@ def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.outages(read_table(spark, data_dir, "board_pages"))
 
 
-def _extract_posts(spark: SparkSession, data_dir: str, output: str | None, layouts: Sequence[str]) -> DataFrame:
+def _extract_posts(
+    spark: SparkSession, data_dir: str, output: str | None, layouts: Sequence[str], markup: Markup = MARKUP
+) -> DataFrame:
     output = output or new_folder(spark)
-    parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"), layouts)
+    parsed = parse_pages(*read_tables(spark, data_dir, "board_pages", "boards"), layouts, markup)
     with cached(distinct_lines(parsed)) as lines:
         quarantine(rejected(lines), output, LINE_KEYS)
         return append_missing(accepted(lines), f"{output}/posts", LINE_KEYS)
