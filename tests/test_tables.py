@@ -106,8 +106,10 @@ def test_small_upserts_leave_a_large_base_alone_and_few_folders_behind(spark, ou
     base = set(table.read().inputFiles())
     for number in range(1, 101):
         table.upsert(frame(spark, SCHEMA, [(str(number % 40), number)]), number)
+        # Merged writes stay next to their replacement until the following write.
+        assert len(list(Path(output).iterdir())) <= table.fold_every + 1
     reopened = KeyedTable(spark, output, SCHEMA, ["key"])
-    assert base <= set(reopened.read().inputFiles()) and len(list(Path(output).iterdir())) <= 10
+    assert base <= set(reopened.read().inputFiles())
     assert reopened.read().count() == 200_000
     for end in (100, 101):
         assert_rows(reopened.read(before=end).where("value > 0"), [(str(n % 40), n) for n in range(end - 40, end)])
