@@ -1,6 +1,8 @@
 """Helpers for the code that runs inside tasks on Arrow batches of texts."""
 
+import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,11 +39,20 @@ def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, max_byte
 
     @F.arrow_udf(data_type)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, max_bytes)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts, max_bytes)])
+        release_memory()
+        return results
 
     return over_slices(whole_text())
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark reuses Python workers, which would keep their largest size."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Words(NamedTuple):
     """The words of some texts: how many each has, and all of them in order as indices into the distinct ones."""
 

@@ -16,7 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, normalizers
 
-from wordtide.llm.batches import as_lists, map_texts, offsets_of, ranges, slices, text_bytes, text_slices, whole_text
+from wordtide.llm.batches import (
+    as_lists,
+    map_texts,
+    offsets_of,
+    ranges,
+    release_memory,
+    slices,
+    text_bytes,
+    text_slices,
+    whole_text,
+)
 from wordtide.llm.merge_tree import Merges
 
 # How byte-level vocabularies cut a text into the pieces inside which bytes may merge.
@@ -120,6 +130,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in id_lists]
                 results = id_lists, pa.array(digests, pa.string()), vocabulary.decode(id_lists)
                 yield pa.record_batch([*others, *results], [*kept.names, *added.names])
+            release_memory()
 
     rows = docs.select(whole_text(), *(f"`{name}`" for name in kept.names))
     return rows.mapInArrow(both_ways, StructType([*kept, *added]).toNullable())

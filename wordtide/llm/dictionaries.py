@@ -6,7 +6,8 @@ stems mark toxic text, and the ordinary one the ordinary words that those could
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby
 from math import log
 from typing import NamedTuple
 
@@ -43,15 +44,21 @@ class Dictionaries(NamedTuple):
         return counts, ordinary - toxic
 
 
+class _Stem(NamedTuple):
+    surprise: float
+    stem: bytes
+    texts: list[int]
+
+
 def train_dictionaries(toxic_texts: pa.Array, ordinary_texts: pa.Array) -> Dictionaries:
     """Fit both dictionaries. They are equal if nothing sets the toxic texts apart."""
-    toxic, ordinary, n_ordinary = list(_word_sets(toxic_texts)), Counter(), 0
-    for words in _word_sets(ordinary_texts):
-        ordinary.update(words)
-        n_ordinary += len(words)
-    stems = _telling_stems(toxic, ordinary, n_ordinary)
-    in_toxic = Counter(word for words in toxic for word in words)
-    telling = [word for word in _commonest_first(in_toxic) if not stems.isdisjoint(_stems(word))]
+    texts_with = defaultdict(list)
+    for number, words in enumerate(_word_sets(toxic_texts)):
+        for word in words:
+            texts_with[word].append(number)
+    ordinary = Counter(word for words in _word_sets(ordinary_texts) for word in words)
+    stems = _telling_stems(_frequent_in_toxic(texts_with, ordinary), len(toxic_texts))
+    telling = _commonest_first({word: len(texts) for word, texts in texts_with.items() if stems & {*_stems(word)}})
     for word in telling:
         del ordinary[word]
     alike = _look_alikes(telling, _commonest_first(ordinary))
@@ -59,8 +66,8 @@ def train_dictionaries(toxic_texts: pa.Array, ordinary_texts: pa.Array) -> Dicti
     return Dictionaries(_content(telling) + _content(alike), _content(alike))
 
 
-def _commonest_first(uses: Counter) -> list[bytes]:
-    return sorted(uses, key=lambda word: (-uses[word], word))
+def _commonest_first(uses: Mapping[bytes, int]) -> list[bytes]:
+    return sorted(sorted(uses), key=uses.get, reverse=True)
 
 
 def _content(words: list[bytes]) -> bytes:
@@ -68,32 +75,31 @@ def _content(words: list[bytes]) -> bytes:
     return b"".join(b"\xff %b " % word for word in words)[:_DICTIONARY_BYTES] + b"\xff" * 8
 
 
-def _telling_stems(toxic: list[set[bytes]], ordinary: Counter, n_ordinary: int) -> set[bytes]:
-    """The word beginnings that are far commoner in toxic texts.
+def _frequent_in_toxic(texts_with: Mapping[bytes, list[int]], ordinary: Counter) -> Iterator[_Stem]:
+    """The word beginnings that are far commoner in toxic texts. Words that begin alike are counted together."""
+    n_toxic = sum(map(len, texts_with.values()))
+    share = (n_toxic + 1) / (n_toxic + ordinary.total() + 2)
+    for _, words in groupby(sorted([*texts_with, *ordinary]), key=lambda word: word[: _MIN_MATCH - 1]):
+        in_texts, elsewhere = defaultdict(list), Counter()
+        for word in set(words):
+            for stem in _stems(word):
+                in_texts[stem] += texts_with.get(word, ())
+                elsewhere[stem] += ordinary[word]
+        for stem, texts in in_texts.items():
+            if len(set(texts)) >= _MIN_TEXTS:
+                texts = [text for text, n in Counter(texts).items() for _ in range(min(n, _WORDS_PER_TEXT))]
+                if len(texts) / share >= _MIN_LIFT * elsewhere[stem] / (1 - share):
+                    yield _Stem(_log_likelihood_ratio(len(texts), elsewhere[stem], share), stem, sorted(texts))
+
 
-    Near copies of one text share all its rare words by accident. So stems are taken from the most surprising down,
-    and each must occur in texts that those before it have not yet accounted for.
+def _telling_stems(candidates: Iterable[_Stem], n_texts: int) -> set[bytes]:
+    """Take stems from the most surprising down, if they occur in texts that those before have not accounted for.
+
+    That leaves out the rare words which near copies of one toxic text share by accident.
     """
-    texts_with, elsewhere = defaultdict(list), Counter()
-    for number, words in enumerate(toxic):
-        for stem, n_words in Counter(stem for word in words for stem in _stems(word)).items():
-            texts_with[stem] += [number] * min(n_words, _WORDS_PER_TEXT)
-    texts_with = {stem: texts for stem, texts in texts_with.items() if len(set(texts)) >= _MIN_TEXTS}
-    for word, uses in ordinary.items():
-        for stem in filter(texts_with.__contains__, _stems(word)):
-            elsewhere[stem] += uses
-
-    n_toxic = sum(map(len, toxic))
-    share = (n_toxic + 1) / (n_toxic + n_ordinary + 2)
-    surprise = {
-        stem: _log_likelihood_ratio(len(texts), elsewhere[stem], share)
-        for stem, texts in texts_with.items()
-        if len(texts) / share >= _MIN_LIFT * elsewhere[stem] / (1 - share)
-    }
-    chosen, explained = set(), np.ones(len(toxic))
-    for stem in sorted(surprise, key=lambda stem: (-surprise[stem], stem)):
-        texts = texts_with[stem]
-        if chosen.isdisjoint(_stems(stem.strip())) and surprise[stem] * np.mean(1 / explained[texts]) >= _MIN_SURPRISE:
+    chosen, explained = set(), np.ones(n_texts)
+    for surprise, stem, texts in sorted(candidates, key=lambda found: (-found.surprise, found.stem)):
+        if chosen.isdisjoint(_stems(stem.strip())) and surprise * np.mean(1 / explained[texts]) >= _MIN_SURPRISE:
             chosen.add(stem)
             explained[texts] += _DISCOUNT
     return chosen
@@ -124,10 +130,10 @@ def _fragments(word: bytes, longest: int) -> set[bytes]:
     return {spaced[at : at + size] for size in range(_MIN_MATCH, longest + 1) for at in range(len(spaced) - size + 1)}
 
 
-def _word_sets(texts: pa.Array) -> Iterable[set[bytes]]:
-    lengths, data = _normalised(texts)
-    for start, length in zip(offsets_of(lengths), lengths):
-        yield {word[:_STEM_BYTES] for word in data[start : start + length].split()}
+def _word_sets(texts: pa.Array) -> Iterator[set[bytes]]:
+    for number in range(len(texts)):
+        _, data = _normalised(texts[number : number + 1])
+        yield {word[:_STEM_BYTES] for word in data.split()}
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, bytes]:

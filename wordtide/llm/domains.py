@@ -11,9 +11,11 @@ from wordtide.llm.batches import as_matrix, map_texts, matrix_rows, owners, spli
 from wordtide.llm.bounded import balanced_sample, with_texts
 from wordtide.llm.fitting import adam, softmax
 
+# Features take more room than a short text, so few texts are classified at a time.
+SLICE_BYTES = 512 << 10
+
 _WORD_BUCKETS = 256
 _FEATURES = _WORD_BUCKETS + 256 + 2
-_SLICE_BYTES = 512 << 10
 _STEPS = 200
 _RIDGE = 0.003
 
@@ -39,7 +41,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> D
     on the cluster from whole texts. Null domains are passed over; without any label there are no domains.
     """
     labels = labels.select("doc_id", "domain")
-    features = map_texts(lambda texts: matrix_rows(_features(texts)[1]), "array<float>", _SLICE_BYTES)
+    features = map_texts(lambda texts: matrix_rows(_features(texts)[1]), "array<float>", SLICE_BYTES)
     drawn = with_texts(balanced_sample(labels, "domain", max_rows), docs).groupBy("doc_id", "domain")
     sample = drawn.agg(F.max("text").alias("text")).select("doc_id", "domain", features.alias("features")).toArrow()
     if not len(sample):
@@ -57,7 +59,7 @@ def classify_domains(docs: DataFrame, classifier: DomainClassifier) -> DataFrame
 
     A null or empty text has no tokens, but posteriors like any other. Nothing is shuffled.
     """
-    both = map_texts(classifier.classify, "struct<n_tokens: long, posteriors: array<double>>", _SLICE_BYTES)
+    both = map_texts(classifier.classify, "struct<n_tokens: long, posteriors: array<double>>", SLICE_BYTES)
     classified = docs.withColumn("posteriors", both)
     return classified.withColumns({name: F.col("posteriors")[name] for name in ("n_tokens", "posteriors")})
 

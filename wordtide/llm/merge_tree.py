@@ -5,7 +5,7 @@ its children. The root therefore names the leftmost pair of the lowest rank. A m
 is repaired along its path to the root, so a piece of n bytes takes O(n log n) steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,6 +13,7 @@ from wordtide.llm.batches import offsets_of, ranges
 
 _GONE = -1
 _FEWEST_IN_STEP = 16
+_LEAVES_AT_ONCE = 1 << 17
 
 
 class Merges:
@@ -28,10 +29,7 @@ class Merges:
     def apply(self, lengths: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge pieces, given by their lengths and their symbols end to end, and return them in the same form."""
         symbols, offsets = symbols.astype(np.int64), offsets_of(lengths)
-        # A tree is wider than its piece, so that both ends of the piece border on an unused leaf.
-        widths = 1 << np.frexp(lengths)[1]
-        for width in np.unique(widths[lengths > 1]).tolist():
-            chosen = np.flatnonzero(widths == width)
+        for width, chosen in _by_tree_width(lengths):
             places = ranges(offsets[chosen], lengths[chosen])
             used = np.arange(width) < lengths[chosen, None]
             rows = np.full(used.shape, _GONE)
@@ -94,3 +92,14 @@ class Merges:
                         nodes[node] = value
                         value, node = min(value, nodes[node ^ 1]), node >> 1
         return np.array(pieces)
+
+
+def _by_tree_width(lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The pieces that have a pair, in groups of bounded size whose trees are equally wide.
+
+    A tree is wider than its piece, so that both ends of the piece border on an unused leaf.
+    """
+    widths = 1 << np.frexp(lengths)[1]
+    for width in np.unique(widths[lengths > 1]).tolist():
+        pieces, step = np.flatnonzero(widths == width), max(_LEAVES_AT_ONCE // width, 1)
+        yield from ((width, pieces[start : start + step]) for start in range(0, len(pieces), step))

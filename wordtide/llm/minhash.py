@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from wordtide.llm.batches import as_matrix, matrix_rows, offsets_of, ranges, split_words
+from wordtide.llm.batches import as_matrix, matrix_rows, offsets_of, ranges, split_words, text_slices
 
 SKETCH = "struct<n_shingles: long, set_key: binary, bands: array<long>, signature: array<long>>"
 
@@ -64,7 +64,8 @@ class MinHash:
         already connected are skipped, so a group of near copies takes about one comparison per member.
         """
         bands, signatures, floor = as_matrix(tile["bands"]), as_matrix(tile["signature"]), self._least_estimate()
-        sets = self.shingle_sets(tile["text"].combine_chunks())
+        texts = tile["text"].combine_chunks()
+        sets = [shingles for part in text_slices(texts) for shingles in self.shingle_sets(texts[part])]
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
         sets, held, labels = np.split(codes, np.cumsum(sizes)), np.zeros(len(distinct), bool), np.arange(len(tile))

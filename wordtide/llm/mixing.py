@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.llm.batches import map_texts
 from wordtide.llm.bounded import uniform
-from wordtide.llm.domains import DomainClassifier, classify_domains
+from wordtide.llm.domains import SLICE_BYTES, DomainClassifier, classify_domains
 from wordtide.scratch import materialize
 
 
@@ -31,17 +32,21 @@ class Mixture(NamedTuple):
     target_tokens: np.ndarray
     expected_tokens: np.ndarray
 
+    def rates(self, rows: pa.Array) -> pa.Array:
+        """Replay the steps on lists of posteriors."""
+        posteriors = rows.flatten().to_numpy().reshape(len(rows), len(self.target_tokens))
+        rates = ahead = np.full(len(rows), self.first_rate)
+        for done, step in enumerate(self.steps):
+            previous, rates = rates, np.clip(ahead - posteriors @ step, 0, self.max_rate)
+            ahead = _look_ahead(previous, rates, done)
+        return pa.array(rates, pa.float64())
+
     def rate(self) -> Column:
         """The rate of a row with the column ``posteriors``."""
 
         @F.arrow_udf("double")
         def replay(rows: pa.Array) -> pa.Array:
-            posteriors = rows.flatten().to_numpy().reshape(len(rows), len(self.target_tokens))
-            rates = ahead = np.full(len(rows), self.first_rate)
-            for done, step in enumerate(self.steps):
-                previous, rates = rates, np.clip(ahead - posteriors @ step, 0, self.max_rate)
-                ahead = _look_ahead(previous, rates, done)
-            return pa.array(rates, pa.float64())
+            return self.rates(rows)
 
         return replay("posteriors")
 
@@ -95,19 +100,27 @@ def draw_copies(classified: DataFrame, mixture: Mixture, seed: int = 0) -> DataF
     A row without tokens gets the rate of its posteriors, and weighs nothing in the totals.
     """
     rated = classified.withColumn("rate", mixture.rate())
-    return rated.withColumn("copies", F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id")).cast("int"))
+    return rated.withColumn("copies", _copies(F.col("rate"), seed))
 
 
-def resample(docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float], **options) -> DataFrame:
+def resample(
+    docs: DataFrame, classifier: DomainClassifier, weights: Mapping[str, float], seed: int = 0, **options: float
+) -> DataFrame:
     """The mixed corpus: every row as often as ``draw_copies`` says, with its columns unchanged.
 
     The texts are classified twice, for fitting and for drawing, which is cheaper than shuffling them once.
     The options are those of ``fit_mixture``.
     """
-    classified = classify_domains(docs.select("doc_id", "text", F.struct("*").alias("row")), classifier)
-    stored = materialize(classified.select("n_tokens", "posteriors"))
-    mixture = fit_mixture(stored, classifier.domains, weights, **options)
-    return draw_copies(classified, mixture).select(F.inline(F.array_repeat("row", "copies")))
+    classified = materialize(classify_domains(docs, classifier).select("n_tokens", "posteriors"))
+    mixture = fit_mixture(classified, classifier.domains, weights, **options)
+    # As two functions, these would take two Python workers per task.
+    rate = map_texts(lambda texts: mixture.rates(classifier.classify(texts).field("posteriors")), "double", SLICE_BYTES)
+    drawn = docs.select(F.struct("*").alias("row"), _copies(rate, seed).alias("copies"))
+    return drawn.select(F.inline(F.array_repeat("row", "copies")))
+
+
+def _copies(rate: Column, seed: int) -> Column:
+    return F.floor(rate + uniform(F.lit(seed), "doc_id")).cast("int")
 
 
 def _look_ahead(previous: np.ndarray, current: np.ndarray, done: int) -> np.ndarray:

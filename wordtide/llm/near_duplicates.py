@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import map_texts, whole_text
+from wordtide.llm.batches import map_texts, release_memory, whole_text
 from wordtide.llm.bounded import broadcast_if_few
 from wordtide.llm.linking import link_components, shared_buckets, spread_to_copies
 from wordtide.llm.minhash import SKETCH, MinHash
@@ -95,6 +95,7 @@ def _meet_in_tiles(
         _, firsts, component = np.unique(minhash.components(tile), return_index=True, return_inverse=True)
         ids = tile["doc_id"].to_numpy()
         roots = ids[firsts[component]]
+        release_memory()
         return pa.table({"item": ids, "other": roots}).filter(ids != roots)
 
     hosts = hosts.join(blocks, "doc_id")

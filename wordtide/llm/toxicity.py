@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.llm.batches import map_texts, matrix_rows, offsets_of, owners, whole_text
+from wordtide.llm.batches import map_texts, matrix_rows, offsets_of, owners, release_memory, whole_text
 from wordtide.llm.bounded import balanced_sample, broadcast_if_few, with_texts
 from wordtide.llm.dictionaries import Dictionaries, train_dictionaries
 from wordtide.llm.fitting import fit_logistic, sigmoid
@@ -42,12 +42,8 @@ def train_toxicity(
     repeated ones count once. Without toxic examples, every text gets the same score below 0.5.
     """
     labels = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1)).distinct()
-    drawn = with_texts(balanced_sample(labels, "toxic", max_rows), docs).select("toxic", whole_text().alias("text"))
-    size, room = F.octet_length("text"), max_bytes // 2
-    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
-    sample = drawn.where(size <= room).distinct().withColumn("so_far", so_far).where(F.col("so_far") <= room).toArrow()
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
-    dictionaries = train_dictionaries(texts.filter(toxic), texts.filter(~toxic))
+    dictionaries = train_dictionaries(*_sample(docs, labels, max_rows, max_bytes))
+    release_memory()
     return _calibrate(dictionaries, docs.select("doc_id", "text").join(broadcast_if_few(labels), "doc_id"))
 
 
@@ -65,6 +61,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(map_texts(model.scores, "double") < 0.5)
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list[pa.Array]:
+    """Distinct toxic texts, and distinct ordinary ones."""
+    drawn = with_texts(balanced_sample(labels, "toxic", max_rows), docs).select("toxic", whole_text().alias("text"))
+    size, room = F.octet_length("text"), max_bytes // 2
+    so_far = F.sum(size).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
+    sample = drawn.where(size <= room).distinct().withColumn("so_far", so_far).where(F.col("so_far") <= room).toArrow()
+    return [sample["text"].filter(sample["toxic"].to_numpy() == label).combine_chunks() for label in (1, 0)]
+
+
 def _calibrate(dictionaries: Dictionaries, labelled: DataFrame) -> ToxicityModel:
     """Fit a logistic curve for every margin and keep the best. Only a histogram of fixed size leaves the cluster."""
     evidence = map_texts(lambda texts: matrix_rows(_worst_stretches(dictionaries, texts, MARGINS)), "array<long>")
