@@ -10,12 +10,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send 8 MB to Python at a time, unless the session has chosen a size of its own.
+
+    Each batch is held several times over, outside the heap and in the worker, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
 
 
 def whole_text(column: str = "text") -> Column:
@@ -25,7 +35,9 @@ def whole_text(column: str = "text") -> Column:
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive runs whose sizes sum to about the limit. There is always at least one run."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1
+    total = int(sizes.sum(dtype=np.int64))
+    share = total // max(round(total / limit), 1) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // share)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts, len(sizes)]))
 
 

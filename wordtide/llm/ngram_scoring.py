@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wordtide.folders import Folder
 from wordtide.llm.array_files import map_arrays, write_arrays
-from wordtide.llm.batches import offsets_of, owners, slices, split_words, text_slices, whole_text
+from wordtide.llm.batches import offsets_of, owners, release_memory, slices, split_words, text_slices, whole_text
 from wordtide.llm.ngram_trie import STEPS, Trie, Trigrams, Vocabulary, merge_tallies
 from wordtide.llm.varints import pack_runs, unpack_runs
 from wordtide.scratch import materialize, new_folder
@@ -46,8 +46,8 @@ def train_ngrams(
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per row. Repeated rows
     count each time. No n-gram is pruned. ``shard_tokens`` sizes a task's work and does not change the model; raise
-    it as far as a task's memory allows, at about 200 bytes a token. At most ``common_words`` words pass through the
-    driver, to get short ids.
+    it as far as a task's memory allows, at about 200 bytes a token. At most ``common_words`` words are gathered in one
+    place, to get short ids.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder or new_folder(spark))
@@ -63,6 +63,7 @@ def train_ngrams(
 
         def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _build_shard(model, key[0].as_py(), batches, shard_tokens)
+            release_memory()
             yield pa.record_batch({"shard": [key[0]]})
 
         messages.groupBy("shard").applyInArrow(build, "shard long").count()
@@ -116,8 +117,9 @@ def _send_counts(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _build_shard(model: str, shard: int, batches: Iterator[pa.RecordBatch], shard_tokens: int) -> None:
     parts = (_unpack(messages)[1:] for batch in batches for messages in _message_slices(batch))
-    trie = Trie.of(_open_vocabulary(model), *merge_tallies(parts, 3 * shard_tokens // 2))
-    write_arrays(f"{model}/shard-{shard}.arrow", trie.arrays())
+    trigrams, counts = merge_tallies(parts, 3 * shard_tokens // 2)
+    release_memory()
+    write_arrays(f"{model}/shard-{shard}.arrow", Trie.of(_open_vocabulary(model), trigrams, counts).arrays())
 
 
 def _send_tokens(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,9 @@ def _unpack(messages: pa.RecordBatch) -> tuple[np.ndarray, Trigrams, np.ndarray]
 
 
 def _text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch[0], _SLICE_BYTES))
+    for batch in batches:
+        yield from (batch[part] for part in text_slices(batch[0], _SLICE_BYTES))
+        release_memory()
 
 
 def _message_slices(messages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

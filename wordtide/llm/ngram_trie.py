@@ -11,13 +11,14 @@ Rest Costs and Space-Efficient Storage", 2012). So a token costs what its deepes
 up to its probability, and a shard needs to know nothing but the n-grams that end in its own word pairs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from wordtide.llm.batches import offsets_of, ranges, split_words
+from wordtide.llm.batches import offsets_of, ranges, release_memory, split_words
 from wordtide.llm.elias_fano import EliasFano, pack_bits, read_bits
 
 # The id of what stands before a text and of the token that ends it.
@@ -96,7 +97,7 @@ class Vocabulary(NamedTuple):
 
     def prior(self, *context: np.ndarray) -> np.ndarray:
         """The weight m of the lower order. Like the number of words seen after a context, it grows by Heaps' law."""
-        expected = self.totals[0] * np.prod([self.probability(ids) for ids in context], axis=0)
+        expected = self.totals[0] * prod(map(self.probability, context))
         return 50 + 4 * expected**0.8
 
     def back_off(self, counts: np.ndarray, *context: np.ndarray) -> np.ndarray:
@@ -118,9 +119,9 @@ class Level(NamedTuple):
     @classmethod
     def of(cls, n_parents: int, keys: np.ndarray, values: np.ndarray) -> "Level":
         """From sorted, distinct keys ``parent << 32 | word``."""
-        parents, words = keys >> 32, keys & _LOW_HALF
-        gaps = np.where(np.diff(parents, prepend=-1) > 0, words + 1, np.diff(words, prepend=0))
-        pointers = offsets_of(np.bincount(parents, minlength=n_parents))
+        pointers = offsets_of(np.bincount(keys >> 32, minlength=n_parents))
+        gaps, eldest = np.diff(keys, prepend=0), pointers[pointers < len(keys)]
+        gaps[eldest] = (keys[eldest] & _LOW_HALF) + 1
         return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), pack_bits(values))
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -141,21 +142,10 @@ class Trie(NamedTuple):
     @classmethod
     def of(cls, vocabulary: Vocabulary, trigrams: Trigrams, counts: np.ndarray) -> "Trie":
         rare_ids = np.unique_counts(np.concatenate([ids[ids >= _FIRST_RARE_ID] for ids in trigrams])).values
-        earlier, previous, word = trigrams
-        keys, nodes, totals, parents = [], [], [], np.zeros(len(counts), np.int64)
-        for ids in (previous, word, earlier):
-            distinct, parents = np.unique(parents << 32 | _local(vocabulary, rare_ids, ids), return_inverse=True)
-            keys.append(distinct)
-            nodes.append(parents)
-            totals.append(np.bincount(parents, counts))
-
-        per_row = _node_values(vocabulary, trigrams, *(total[node] for total, node in zip(totals, nodes)))
-        levels = []
-        for n_parents, distinct, node, values in zip([1, *map(len, keys)], keys, nodes, per_row):
-            per_node = np.empty(len(distinct), np.int64)
-            per_node[node] = values
-            levels.append(Level.of(n_parents, distinct, per_node))
-        return cls(rare_ids, levels)
+        keys, totals = zip(*_count_nodes(vocabulary, rare_ids, trigrams, counts))
+        values = list(_node_values(vocabulary, np.append(np.arange(len(vocabulary.counts)), rare_ids), keys, totals))
+        release_memory()
+        return cls(rare_ids, list(map(Level.of, [1, *map(len, keys)], keys, values)))
 
     @classmethod
     def from_arrays(cls, arrays: list[np.ndarray]) -> "Trie":
@@ -168,22 +158,26 @@ class Trie(NamedTuple):
 
     def look_up(self, vocabulary: Vocabulary, trigrams: Trigrams) -> tuple[np.ndarray, np.ndarray]:
         """For each token its quantised cost, and the exact training count of the token before it."""
-        earlier, previous, word = trigrams
-        rows, nodes, counts = np.arange(len(word)), np.zeros_like(word), np.zeros_like(word)
-        for level, ids in zip(self.levels, (previous, word, earlier)):
+        (rows, own_counts), *deeper = self._walk(vocabulary, trigrams)
+        counts = np.zeros_like(trigrams.word)
+        counts[rows] = own_counts
+        counts = vocabulary.count(trigrams.previous, otherwise=counts)
+        costs = quantise(vocabulary.back_off(counts, trigrams.previous) * vocabulary.probability(trigrams.word))
+        for rows, own_costs in deeper:
+            costs[rows] = own_costs
+        return costs, counts
+
+    def _walk(self, vocabulary: Vocabulary, trigrams: Trigrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level, the rows whose path gets that far and the values of their nodes."""
+        rows, nodes = np.arange(len(trigrams.word)), np.zeros_like(trigrams.word)
+        for level, ids in zip(self.levels, (trigrams.previous, trigrams.word, trigrams.earlier)):
             nodes = level.find(nodes, _local(vocabulary, self.rare_ids, ids[rows]))
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-            if ids is previous:
-                counts[rows] = read_bits(level.values, nodes)
-                counts = vocabulary.count(previous, otherwise=counts)
-                costs = quantise(vocabulary.back_off(counts, previous) * vocabulary.probability(word))
-            else:
-                costs[rows] = read_bits(level.values, nodes)
-        return costs, counts
+            yield rows, read_bits(level.values, nodes)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-STEPS * np.log10(probabilities)).astype(np.int64)
+    return np.rint(-STEPS * np.log10(probabilities)).astype(np.int16)
 
 
 def merge_tallies(parts: Iterable[tuple[Trigrams, np.ndarray]], max_pending: int) -> tuple[Trigrams, np.ndarray]:
@@ -200,18 +194,33 @@ def merge_tallies(parts: Iterable[tuple[Trigrams, np.ndarray]], max_pending: int
     return Trigrams(*ids), counts
 
 
+def _count_nodes(
+    vocabulary: Vocabulary, rare_ids: np.ndarray, trigrams: Trigrams, counts: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, the sorted keys of its nodes and their counts."""
+    nodes = 0
+    for ids in (trigrams.previous, trigrams.word, trigrams.earlier):
+        keys, nodes = np.unique(nodes << 32 | _local(vocabulary, rare_ids, ids), return_inverse=True)
+        yield keys, np.bincount(nodes, counts).astype(np.int64)
+
+
 def _node_values(
-    vocabulary: Vocabulary, trigrams: Trigrams, singles: np.ndarray, pairs: np.ndarray, triples: np.ndarray
-) -> Iterable[np.ndarray]:
-    """What the three nodes along each trigram's path hold, given their counts in this shard."""
-    earlier, previous, word = trigrams
-    singles = vocabulary.count(previous, otherwise=singles)
+    vocabulary: Vocabulary, ids: np.ndarray, keys: Sequence[np.ndarray], totals: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """What the nodes of each level hold, given their keys, their counts in this shard and the ids of its words."""
+    previous = ids[keys[0]]
+    singles = vocabulary.count(previous, otherwise=totals[0])
     yield singles
-    prior = vocabulary.prior(previous)
-    bigram = (pairs + prior * vocabulary.probability(word)) / (singles + prior)
-    next_back_off = np.where(word == BOUNDARY, 1, vocabulary.back_off(pairs, previous, word))
+
+    parents, word = keys[1] >> 32, ids[keys[1] & _LOW_HALF]
+    previous, prior = previous[parents], vocabulary.prior(previous)[parents]
+    bigram = (totals[1] + prior * vocabulary.probability(word)) / (singles[parents] + prior)
+    next_back_off = np.where(word == BOUNDARY, 1, vocabulary.back_off(totals[1], previous, word))
     yield quantise(bigram * next_back_off)
-    yield quantise((bigram + (previous != BOUNDARY) * triples / vocabulary.prior(earlier, previous)) * next_back_off)
+
+    parents, earlier = keys[2] >> 32, ids[keys[2] & _LOW_HALF]
+    own_share = (previous[parents] != BOUNDARY) * totals[2] / vocabulary.prior(earlier, previous[parents])
+    yield quantise((bigram[parents] + own_share) * next_back_off[parents])
 
 
 def _local(vocabulary: Vocabulary, rare_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.llm.batches import use_small_batches
 from wordtide.settings import table_location
 
 DOCUMENTS = {"doc_id": "long", "text": "string", "lang": "string", "source": "string", "n_chars": "long"}
@@ -23,6 +24,7 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, columns: dict[str, str]) -> DataFrame:
+    use_small_batches(spark)
     file_format, path = table_location(spark, data_dir, name, "parquet")
     table = spark.read.format(file_format).load(path)
     return table.select(*(F.col(column).cast(data_type) for column, data_type in columns.items()))
