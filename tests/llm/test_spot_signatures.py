@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, components, edited, identified, numbered, plan_of, prose, write_corpus
 from tests.support import assert_rows, rows_of
 from wordtide.llm.neighbours import with_next
-from wordtide.llm.queries import document_fingerprints
-from wordtide.llm.spot_signatures import Spots, fingerprint_documents, match_documents, pruned_jaccard
+from wordtide.llm.queries import document_fingerprints, document_matches
+from wordtide.llm.spot_signatures import Spots, fingerprint_documents, match_documents, pruned_jaccard, tile_links
 
 
 def plain_spots(text, spots=Spots()):
@@ -47,13 +47,33 @@ def test_sets_of_very_different_size_are_not_compared(spark):
     assert rows_of(sets.select(pruned_jaccard(sets.one, sets.other, 50))) == [(0.5,), (0.0,), (1.0,), (0.0,), (0.2,)]
 
 
-def test_matching_equals_brute_force(spark):
+def test_matching_equals_brute_force_in_tiles_of_any_size(spark):
     base = prose(0, 150)
     texts = [edited(base, seed, 3 + seed % 9) for seed in range(50)] + [prose(1, n) for n in range(20, 400, 25)]
     texts += [*ODD_TEXTS * 2, *[base] * 10]
     roots = components(dict(enumerate(map(plain_spots, texts))), 80)
     docs = identified(spark, [*enumerate(texts), (None, base)]).withColumn("signatures", F.lit("clash"))
-    assert_rows(match_documents(docs), [(doc, root, doc == root) for doc, root in [*roots.items(), (None, None)]])
+    expected = [(doc, root, doc == root) for doc, root in [*roots.items(), (None, None)]]
+    assert_rows(match_documents(docs), expected)
+    assert_rows(match_documents(docs, block_signatures=600), expected)
+
+
+def test_a_tile_gives_one_link_per_set_without_python(spark):
+    alike = {doc_id: [*range(20), 100 + doc_id] for doc_id in range(60)}
+    # 70 and 71 match only 72, each with exactly the threshold, and 73 just misses it.
+    chain = {70: [*range(200, 208)], 71: [*range(202, 210)], 72: [*range(200, 210)], 73: [*range(201, 208), 300]}
+    rows = [(0, 0, *own) for own in (alike | chain).items()] + [(0, 1, 80, alike[0])]
+    links = tile_links(spark.createDataFrame(rows, "block int, party int, doc_id long, signatures array<long>"), 80)
+    assert not re.search("Python|Arrow", plan_of(links))
+    assert_rows(links, [*((doc_id, 0) for doc_id in range(1, 60)), (70, 71), (72, 71)])
+
+
+@pytest.mark.parametrize("n_docs", [0, 4])
+def test_the_matching_job_sees_through_page_frames(spark, tmp_path, n_docs):
+    article = prose(0, 200)
+    texts = [prose(1, 200), f"Home | News | Login {article}", f"{'Sport | Weather | ' * 99}{article} Imprint", None]
+    folder = write_corpus(tmp_path, [(n, text, "en") for n, text in enumerate(texts[:n_docs])])
+    assert_rows(document_matches(spark, folder), [(0, 0, True), (1, 1, True), (2, 1, False), (3, 3, True)][:n_docs])
 
 
 @pytest.mark.parametrize("ids", [[], [5], [3, None, 3, -(2**63), 2**63 - 1], [n * n for n in range(700)]], ids=len)

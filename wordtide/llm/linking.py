@@ -3,9 +3,12 @@
 First every bucket's members meet its leader, the member with the smallest id. That is linear, and it connects a
 group of near copies however large. Then, in each bucket, the members outside its largest component meet all the
 others. Two members of the same component need not meet, so no link that could join two components is lost.
+
+Members meet in tiles of bounded weight, so a pair that is compared never has to become a row.
 """
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,35 @@ def link_components(members: DataFrame, meet: Meeting) -> DataFrame:
     return components.toDF("doc_id", "component_id")
 
 
+def leader_blocks(members: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
+    """``doc_id, weight, block``: members that follow the same leader go together, in pieces that weigh the limit."""
+    weighed = materialize(members.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(weights, "doc_id"))
+    n_blocks = 2 * ceil((weighed.agg(F.sum("weight")).first()[0] or 1) / limit)
+    pieces = summarise(weighed, "leader", pieces=F.ceil(F.sum("weight") / limit))
+    block = F.pmod(F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "pieces")), F.lit(n_blocks))
+    return materialize(weighed.join(pieces, "leader").select("doc_id", "weight", block.alias("block")))
+
+
+def seat_in_tiles(blocks: DataFrame, limit: int, hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+    """``block, party, doc_id``: each visitor goes once to every block that has hosts of its buckets.
+
+    A tile is the hosts of a block together with one party of its visitors, which weighs about the limit at most.
+    """
+    hosts = hosts.join(blocks, "doc_id")
+    visits = (
+        visitors.join(blocks.drop("block"), "doc_id")
+        .join(hosts.select("bucket", "block").distinct(), "bucket")
+        .select("block", "doc_id", "weight")
+        .distinct()
+    )
+    parties = visits.groupBy("block").agg(F.ceil(F.sum("weight") / limit).alias("parties"))
+    one_party = F.pmod(F.xxhash64("block", "doc_id"), "parties").alias("party")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    guests = visits.join(parties, "block").select("block", one_party, "doc_id")
+    residents = hosts.select("block", "doc_id").distinct().join(parties, "block").select("block", every_party, "doc_id")
+    return guests.union(residents).distinct()
+
+
 def spread_to_copies(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace ``original``, the id that stands for a row and its copies or null, by ``component_id`` and ``kept``."""
     by_original = rows.withColumn("original", F.coalesce("original", "doc_id"))

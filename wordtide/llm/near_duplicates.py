@@ -6,7 +6,6 @@ at most one link per document.
 """
 
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.batches import map_texts, release_memory, whole_text
 from wordtide.llm.bounded import broadcast_if_few
-from wordtide.llm.linking import link_components, shared_buckets, spread_to_copies
+from wordtide.llm.linking import leader_blocks, link_components, seat_in_tiles, shared_buckets, spread_to_copies
 from wordtide.llm.minhash import SKETCH, MinHash
 from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
@@ -48,7 +47,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash | None = None, block_shing
     distinct = copies.where("original IS NULL OR doc_id = original")
     members = shared_buckets(distinct.select(F.explode("bands").alias("bucket"), "doc_id"))
 
-    blocks = _blocks(members, sketches, block_shingles)
+    weights = sketches.groupBy("doc_id").agg((F.max("n_shingles") + _SHINGLES_PER_ROW).alias("weight"))
+    blocks = leader_blocks(members, weights, block_shingles)
     wanted = texts.join(broadcast_if_few(blocks.select("doc_id")), "doc_id", "left_semi").distinct()
     described = sketches.join(blocks, "doc_id").dropDuplicates(["doc_id", "version"])
     fetched = wanted.join(described.where(linkable), ["doc_id", "version"])
@@ -75,20 +75,10 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _blocks(members: DataFrame, sketches: DataFrame, block_shingles: int) -> DataFrame:
-    """``doc_id, weight, block``: documents that follow the same leader go together, in pieces of a block's weight."""
-    weights = sketches.groupBy("doc_id").agg((F.max("n_shingles") + _SHINGLES_PER_ROW).alias("weight"))
-    weighed = materialize(members.groupBy("doc_id").agg(F.min("leader").alias("leader")).join(weights, "doc_id"))
-    n_blocks = 2 * ceil((weighed.agg(F.sum("weight")).first()[0] or 1) / block_shingles)
-    pieces = summarise(weighed, "leader", pieces=F.ceil(F.sum("weight") / block_shingles))
-    block = F.pmod(F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "pieces")), F.lit(n_blocks))
-    return materialize(weighed.join(pieces, "leader").select("doc_id", "weight", block.alias("block")))
-
-
 def _meet_in_tiles(
     minhash: MinHash, candidates: DataFrame, blocks: DataFrame, limit: int, hosts: DataFrame, visitors: DataFrame
 ) -> DataFrame:
-    """Send each visitor once to every block that has hosts of its buckets. A tile is a block and some visitors."""
+    """Link every document of a tile to the smallest id that it reaches there."""
 
     def links(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
@@ -98,17 +88,5 @@ def _meet_in_tiles(
         release_memory()
         return pa.table({"item": ids, "other": roots}).filter(ids != roots)
 
-    hosts = hosts.join(blocks, "doc_id")
-    visits = (
-        visitors.join(blocks.drop("block"), "doc_id")
-        .join(hosts.select("bucket", "block").distinct(), "bucket")
-        .select("block", "doc_id", "weight")
-        .distinct()
-    )
-    parties = visits.groupBy("block").agg(F.ceil(F.sum("weight") / limit).alias("parties"))
-    one_party = F.pmod(F.xxhash64("block", "doc_id"), "parties").alias("party")
-    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-    guests = visits.join(parties, "block").select("block", one_party, "doc_id")
-    residents = hosts.select("block", "doc_id").distinct().join(parties, "block").select("block", every_party, "doc_id")
-    seated = guests.union(residents).distinct().join(candidates, "doc_id")
+    seated = seat_in_tiles(blocks, limit, hosts, visitors).join(candidates, "doc_id")
     return seated.groupBy("block", "party").applyInArrow(links, "item long, other long")

@@ -17,7 +17,7 @@ from wordtide.llm.pii import find_personal_data, train_spans
 from wordtide.llm.pii_labelers import CERTAIN
 from wordtide.llm.sharding import write_shards
 from wordtide.llm.spans import listing
-from wordtide.llm.spot_signatures import Spots, fingerprint, length_partition, pruned_jaccard
+from wordtide.llm.spot_signatures import Spots, fingerprint, length_partition, match_documents, pruned_jaccard
 from wordtide.llm.tables import read_documents, read_embeddings, read_labels
 from wordtide.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from wordtide.llm.vector_search import quantise, top_inner_products
@@ -65,6 +65,14 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints agree to 80% or more, such as one article in different page frames.
+
+    Returns ``doc_id, component_id, kept``.
+    """
+    return match_documents(read_documents(spark, data_dir), percent=80)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the rate at which to draw it, so that the domains get their target shares of the tokens.
 

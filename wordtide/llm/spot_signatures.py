@@ -7,7 +7,6 @@ than its frame. Two sets can be alike only if their sizes are, which lets most c
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtide.llm.batches import whole_text
 from wordtide.llm.expressions import is_among, let
-from wordtide.llm.linking import link_components, shared_buckets, spread_to_copies
+from wordtide.llm.linking import leader_blocks, link_components, seat_in_tiles, shared_buckets, spread_to_copies
 from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
@@ -38,6 +37,10 @@ FUNCTION_WORDS = tuple(
     """.split()
 )
 
+BLOCK_SIGNATURES = 20_000
+
+_SIGNATURES_PER_ROW = 100
+
 
 @dataclass(frozen=True)
 class Spots:
@@ -108,13 +111,18 @@ def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 
-def match_documents(docs: DataFrame, percent: int = 80, spots: Spots = Spots()) -> DataFrame:
+def match_documents(
+    docs: DataFrame, percent: int = 80, spots: Spots = Spots(), block_signatures: int = BLOCK_SIGNATURES
+) -> DataFrame:
     """Return ``doc_id, component_id, kept`` for every row, linking the sets of at least this Jaccard similarity.
 
     The result is exact. Equal sets are merged first. The others meet only if they are in neighbouring length
     partitions and share one of their rarest signatures, as any two that match must. A tie with the threshold links.
     Rows with a null id or an empty set are linked with nothing, and repeated rows each get the same answer.
+    ``block_signatures`` sizes the tiles in which sets are compared, and never changes the result.
     """
+    if not 0 < percent <= 100:
+        raise ValueError("the similarity must be a percentage above 0")
     signatures = spots.signatures(whole_text()).alias("signatures")
     sets = materialize(docs.select(F.col("doc_id").cast("long"), signatures))
     keyed = sets.withColumn("set_key", F.md5(fingerprint(F.col("signatures"))))
@@ -123,12 +131,42 @@ def match_documents(docs: DataFrame, percent: int = 80, spots: Spots = Spots())
     originals = materialize(keyed.where(linkable).groupBy("set_key").agg(*one_per_set))
 
     members = shared_buckets(_index(originals, percent))
-    components = link_components(members, partial(_meet, originals.select("doc_id", "signatures"), percent))
+    weights = originals.groupBy("doc_id").agg(F.sum(F.size("signatures") + _SIGNATURES_PER_ROW).alias("weight"))
+    blocks = leader_blocks(members, weights, block_signatures)
+
+    def meet(hosts: DataFrame, visitors: DataFrame) -> DataFrame:
+        return tile_links(seat_in_tiles(blocks, block_signatures, hosts, visitors).join(originals, "doc_id"), percent)
+
+    components = link_components(members, meet)
     copies = keyed.where(linkable).join(originals.select("set_key", F.col("doc_id").alias("original")), "set_key")
     alone = sets.where(~linkable).select("doc_id", F.lit(None))
     return spread_to_copies(copies.select("doc_id", "original").union(alone), components)
 
 
+def tile_links(seated: DataFrame, percent: int) -> DataFrame:
+    """From rows ``block, party, doc_id, signatures``, links ``item, other`` that connect the matching sets of a tile.
+
+    A tile becomes one row, in which each set in turn hands its label to the later ones that it matches. Sets that
+    have the same label by then are not compared, and every set gives at most one link.
+    """
+    ids, sets = F.col("ids"), F.col("sets")
+
+    def hand_on(labels: Column, one: Column) -> Column:
+        def is_reached(label: Column, other: Column) -> Column:
+            is_open = (other > one) & (label != labels[one])
+            return is_open & (pruned_jaccard(sets[one], sets[other], percent) >= percent / 100)
+
+        def relabel(reached: Column) -> Column:
+            return F.transform(labels, lambda own: F.when(F.array_contains(reached, own), labels[one]).otherwise(own))
+
+        return let(F.filter(labels, is_reached), relabel)
+
+    tile = F.sort_array(F.collect_list(F.struct("doc_id", "signatures")))
+    tiles = seated.groupBy("block", "party").agg(tile["doc_id"].alias("ids"), tile["signatures"].alias("sets"))
+    labels = F.aggregate(F.sequence(F.lit(0), F.size(ids) - 1), ids, hand_on)
+    return tiles.select(F.inline(F.arrays_zip(ids, labels))).toDF("item", "other").where("item != other")
+
+
 def _index(originals: DataFrame, percent: int) -> DataFrame:
     """An inverted index ``bucket, doc_id`` per length partition, pruned to each set's rarest signatures."""
     size = F.col("size")
@@ -141,11 +179,3 @@ def _index(originals: DataFrame, percent: int) -> DataFrame:
     rarest = ranked.where((100 * (size - F.col("rarity") + 1) >= percent * size) & (F.col("count") > 1))
     buckets = (F.xxhash64("signature", length_partition(size, percent) + step) for step in (0, 1))
     return rarest.select(F.explode(F.array(*buckets)).alias("bucket"), "doc_id")
-
-
-def _meet(sets: DataFrame, percent: int, hosts: DataFrame, visitors: DataFrame) -> DataFrame:
-    met = hosts.select("bucket", F.col("doc_id").alias("item")).join(visitors, "bucket").where("item != doc_id")
-    pairs = met.select(F.greatest("item", "doc_id").alias("item"), F.least("item", "doc_id").alias("other")).distinct()
-    compared = pairs.join(sets.toDF("item", "own"), "item").join(sets.toDF("other", "theirs"), "other")
-    similarity = pruned_jaccard(F.col("own"), F.col("theirs"), percent)
-    return compared.where(similarity >= percent / 100).select("item", "other")
