@@ -125,12 +125,12 @@ def match_documents(
         raise ValueError("the similarity must be a percentage above 0")
     signatures = spots.signatures(whole_text()).alias("signatures")
     sets = materialize(docs.select(F.col("doc_id").cast("long"), signatures))
-    keyed = sets.withColumn("set_key", F.md5(fingerprint(F.col("signatures"))))
+    keyed = sets.withColumn("set_key", F.unhex(F.md5(fingerprint(F.col("signatures")))))
     linkable = F.col("doc_id").isNotNull() & (F.size("signatures") > 0)
     one_per_set = F.min("doc_id").alias("doc_id"), F.first("signatures").alias("signatures")
     originals = materialize(keyed.where(linkable).groupBy("set_key").agg(*one_per_set))
 
-    members = shared_buckets(_index(originals, percent))
+    members = shared_buckets(materialize(_index(originals, percent)))
     weights = originals.groupBy("doc_id").agg(F.sum(F.size("signatures") + _SIGNATURES_PER_ROW).alias("weight"))
     blocks = leader_blocks(members, weights, block_signatures)
 
@@ -168,14 +168,16 @@ def tile_links(seated: DataFrame, percent: int) -> DataFrame:
 
 
 def _index(originals: DataFrame, percent: int) -> DataFrame:
-    """An inverted index ``bucket, doc_id`` per length partition, pruned to each set's rarest signatures."""
+    """An inverted index ``bucket, doc_id`` per length partition, pruned to each set's rarest signatures.
+
+    Places are counted from the commonest, so the signatures that no other set has need not be ranked at all.
+    """
     size = F.col("size")
     postings = originals.select(
         "set_key", "doc_id", F.size("signatures").cast("long").alias("size"), F.explode("signatures").alias("signature")
     )
-    rarity = F.row_number().over(Window.partitionBy("set_key").orderBy("count", "signature"))
-    frequencies = summarise(postings, "signature", count=F.count("*"))
-    ranked = postings.join(frequencies, "signature").withColumn("rarity", rarity)
-    rarest = ranked.where((100 * (size - F.col("rarity") + 1) >= percent * size) & (F.col("count") > 1))
+    place = F.row_number().over(Window.partitionBy("set_key").orderBy(F.desc("count"), "signature")).cast("long")
+    shared = summarise(postings, "signature", count=F.count("*")).where(F.col("count") > 1)
+    rarest = postings.join(shared, "signature").withColumn("place", place).where(100 * F.col("place") >= percent * size)
     buckets = (F.xxhash64("signature", length_partition(size, percent) + step) for step in (0, 1))
     return rarest.select(F.explode(F.array(*buckets)).alias("bucket"), "doc_id")
