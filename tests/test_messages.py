@@ -121,6 +121,14 @@ def test_a_late_message_adds_to_a_stored_hour(spark, tmp_path, output):
     assert_rows(reach, [("#a", at(0), 51, 51, 51)])
 
 
+def test_parts_of_a_day_add_up_in_any_order_and_reloads_do_not(spark, tmp_path, output):
+    day = [tweet(i, i, "#a", user_id=i) for i in range(60)]
+    loads = [(day[:20], 20), (day[40:50], 30), (day[20:40], 50), (day[20:40], 50), (day[40:], 60), (day, 60)]
+    for number, (tweets, so_far) in enumerate(loads):
+        reach = tags.approx_tag_reach(spark, make_tables(tmp_path / str(number), tweets=tweets), output)
+        assert_rows(reach, [("#a", at(0), so_far, so_far, so_far)])
+
+
 def test_many_days_are_rolled_up_in_one_write_and_a_rerun_in_none(spark, tmp_path, output):
     folder = make_tables(tmp_path / "input", tweets=[tweet(day, 86400 * day, "#a") for day in range(12)])
     for _ in range(2):

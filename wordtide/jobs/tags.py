@@ -97,7 +97,8 @@ def approx_tag_reach(spark: SparkSession, data_dir: str, output: str | None = No
 
     Returns ``tag, hour_start, n``, that hour's ``hour_authors`` and the ``total_authors`` until then, for the tags
     with at least 20 uses. ``plans.tags.reach_between`` answers any other range of hours from the summaries. Inputs
-    that are loaded into one output should each hold all that has arrived so far on their days.
+    that are loaded into one output may come in any order, and again. Each should hold a whole stretch of arrival
+    time, which either lies apart from an earlier one, or within it, or around it.
     """
     sketches = plans.author_sketches(read_table(spark, data_dir, "tweets"))
     table = KeyedTable(spark, f"{output or new_folder(spark)}/sketches", sketches.schema, plans.SKETCH_KEYS)

@@ -80,19 +80,39 @@ def flooders(tweets: DataFrame, min_uses: int = 10) -> DataFrame:
 
 
 def author_sketches(tweets: DataFrame, precision: int = 12) -> DataFrame:
-    """``tag, hour_start, load_day, n, authors``: hourly counts with a mergeable HyperLogLog sketch of the authors.
+    """``tag, hour_start, load_day, n, authors, loads``: hourly counts with a HyperLogLog sketch of the authors.
 
-    An hour has a row for each day on which some of it arrived, so that late messages add to it.
+    An hour has a row for each day on which some of it arrived, so that late messages add to it. ``loads`` lists the
+    stretches of arrival time that ``n`` is made of, each as ``first, last, n``.
     """
     times = floor_time("ts", HOUR).alias("hour_start"), step_of("received_at", DAY).alias("load_day")
-    authors = F.hll_sketch_agg("user_id", precision).alias("authors")
-    return hashtags(dated(tweets), *times, "user_id").groupBy(*SKETCH_KEYS).agg(F.count("*").alias("n"), authors)
+    n, authors = F.count("*").alias("n"), F.hll_sketch_agg("user_id", precision).alias("authors")
+    loads = F.array(F.struct(F.min("received_at").alias("first"), F.max("received_at").alias("last"), n)).alias("loads")
+    return hashtags(dated(tweets), *times, "user_id", "received_at").groupBy(*SKETCH_KEYS).agg(n, authors, loads)
 
 
 def reloaded_sketches(sketches: DataFrame, stored: DataFrame) -> DataFrame:
-    """New sketches merged with the stored ones of the same day. Loading a day again, or part of it, loses nothing."""
-    both = sketches.unionByName(stored.join(sketches, SKETCH_KEYS, "left_semi"))
-    return both.groupBy(*SKETCH_KEYS).agg(F.max("n").alias("n"), F.hll_union_agg("authors").alias("authors"))
+    """New sketches merged with the stored ones of the same day.
+
+    A stretch of arrivals that was not loaded before adds its count. One that overlaps stored stretches is taken as
+    a reload of them, and the larger count stands.
+    """
+    own, earlier = F.col("loads")[0], F.coalesce("stored.loads", F.array())
+
+    def is_reloaded(load: Column) -> Column:
+        return (load["first"] <= own["last"]) & (own["first"] <= load["last"])
+
+    reloaded = F.filter(earlier, is_reloaded)
+    merged = F.struct(
+        F.least(own["first"], F.array_min(reloaded["first"])).alias("first"),
+        F.greatest(own["last"], F.array_max(reloaded["last"])).alias("last"),
+        F.greatest(own["n"], _total(reloaded["n"])).alias("n"),
+    )
+    loads = F.array_append(F.filter(earlier, lambda load: ~is_reloaded(load)), merged)
+    authors = F.coalesce(F.hll_union("authors", "stored.authors"), "authors")
+    known = stored.select(*SKETCH_KEYS, F.struct("authors", "loads").alias("stored"))
+    both = sketches.join(known, SKETCH_KEYS, "left").withColumns({"authors": authors, "loads": loads})
+    return both.withColumn("n", _total(F.col("loads.n"))).drop("stored")
 
 
 def reach(sketches: DataFrame, min_uses: int = 20) -> DataFrame:
@@ -116,3 +136,7 @@ def reach_between(sketches: DataFrame, start: Column, end: Column) -> DataFrame:
     hours = sketches.where((F.col("hour_start") >= start) & (F.col("hour_start") < end))
     authors = F.hll_sketch_estimate(F.hll_union_agg("authors"))
     return hours.groupBy("tag").agg(F.sum("n").alias("n"), authors.alias("n_authors"))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, n: total + n)
