@@ -2,8 +2,13 @@
 
 Each stage takes the documents that the one before it kept, and its result is stored as Parquet in the shared folder,
 so that the loss of an executor never repeats an earlier stage.
+
+Run it as ``spark-submit corpus_pipeline.py --input FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,7 @@ from wordtide.llm.queries import DOMAIN_WEIGHTS, domain_classifier, round_trip,
 from wordtide.llm.tables import DOCUMENTS, read_documents, read_labels
 from wordtide.llm.toxicity import drop_toxic
 from wordtide.scratch import materialize
+from wordtide.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="a new folder to write Parquet to")
+    options = parser.parse_args(argv)
+    run(build_session("wordtide corpus pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

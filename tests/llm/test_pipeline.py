@@ -100,6 +100,11 @@ def test_a_job_runs_from_the_command_line(spark, folders, output):
     assert spark.read.parquet(output).count() == read_documents(spark, folders["odd"]).count()
 
 
+def test_the_pipeline_runs_from_the_command_line(spark, folders, output):
+    corpus_pipeline.main(["--input", folders["empty"], "--output", output])
+    assert "token_ids" in spark.read.parquet(output).columns
+
+
 def test_tasks_need_no_copy_of_the_package(spark, folders, monkeypatch):
     class WithoutThePackage(pickle.Unpickler):
         def find_class(self, module, name):
