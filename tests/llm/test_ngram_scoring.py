@@ -33,10 +33,6 @@ class PlainModel:
                 self.contexts[context[start:]] += 1
         self.unigrams = Counter({word: n for (context, word), n in self.counts.items() if not context})
         self.total = self.unigrams.total() + len(self.unigrams) + 1
-        too_rare = sorted((n for word, n in self.unigrams.items() if word != END), reverse=True)[COMMON_WORDS]
-        self.common = {word: n for word, n in self.unigrams.items() if n > too_rare or word == END}
-        rare = [n for word, n in self.unigrams.items() if word not in self.common]
-        self.mean_rare = sum(rare) / (len(rare) + 1)
 
     @staticmethod
     def tokens(text):
@@ -45,7 +41,7 @@ class PlainModel:
 
     def probability(self, context, word):
         if not context:
-            return (self.common.get(word, self.mean_rare) + 1) / self.total
+            return (self.unigrams[word] + 1) / self.total
         prior = 50 + 4 * (self.contexts[()] * prod(self.probability((), each) for each in context)) ** 0.8
         lower = self.probability(context[1:], word)
         return (self.counts[context, word] + prior * lower) / (self.contexts[context] + prior)
@@ -64,6 +60,7 @@ def test_elias_fano_finds_values_and_successors(gaps, others):
     sequence, targets = EliasFano.of(values), np.array([*values, *(values + 1), *others])
     places, exact = sequence.successor(targets)
     assert sequence.at(np.arange(len(values))).tolist() == values.tolist()
+    assert sequence.values().tolist() == values.tolist()
     assert places.tolist() == np.searchsorted(values, targets).tolist()
     assert exact.tolist() == np.isin(targets, values).tolist()
 
@@ -112,6 +109,20 @@ def test_the_sharding_does_not_change_the_scores(spark, model):
     assert_rows(scored.select("doc_id", "text", "shard"), [(*row, "mine") for row in rows])
 
 
+@pytest.mark.parametrize("common_words", [0, 1 << 20])
+def test_the_number_of_short_ids_does_not_change_the_scores(spark, model, common_words):
+    docs = numbered(spark, TRAINING + UNSEEN)
+    other = train_ngrams(numbered(spark, TRAINING), shard_tokens=2000, common_words=common_words)
+    assert sorted(score_ngrams(docs, other).collect()) == sorted(score_ngrams(docs, model).collect())
+
+
+def test_rare_words_score_by_their_own_counts_in_an_unseen_context(spark):
+    model = train_ngrams(numbered(spark, ["the " * 9 + "thrice " * 3 + "once"]), shard_tokens=4, common_words=1)
+    scored = score_ngrams(numbered(spark, ["new never", "new once", "new thrice"]), model)
+    never, once, thrice = (row.score for row in scored.orderBy("doc_id").collect())
+    assert never < once < thrice
+
+
 def test_a_word_in_a_third_of_all_places_is_spread_over_the_shards(spark, tmp_path):
     texts = [" ".join(f"hot {seed}-{n} {n}-{seed}" for n in range(100)) for seed in range(40)]
     train_ngrams(numbered(spark, texts), str(tmp_path / "model"), shard_tokens=1000)

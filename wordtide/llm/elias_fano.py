@@ -53,6 +53,12 @@ class EliasFano(NamedTuple):
         high = _select(self.upper, self._ones_before(), indices, flip=0) - indices - 1
         return high << int(self.lower[0]) | read_bits(self.lower, indices)
 
+    def values(self) -> np.ndarray:
+        """The whole sequence, read in one sweep."""
+        places = np.flatnonzero(np.unpackbits(self.upper.view(np.uint8), bitorder="little").view(bool))
+        indices = np.arange(len(places))
+        return places - indices - 1 << int(self.lower[0]) | read_bits(self.lower, indices)
+
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first number that is not below each target, and whether it equals the target."""
         width, zeros = int(self.lower[0]), 64 * np.arange(len(self.upper)) - self._ones_before()

@@ -2,7 +2,8 @@
 
 The model grows with the corpus, so it is never gathered or broadcast. It is a folder of trie shards, and the n-grams
 travel to their shard instead: once with their counts to build it, and once with their row to be scored. They travel
-as one packed message per slice of text and shard, not as a row each.
+as one packed message per slice of text and shard, not as a row each. Only the counts of the commonest words are known
+everywhere, so before it works out its costs, a shard asks the others for the counts of its rare words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +30,7 @@ from wordtide.session import default_settings
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 _MESSAGE = "shard long, slice long, earlier binary, previous binary, word binary, payload binary"
+_RARE_WORDS = "shard long, home long, payload binary"
 _REPLY = "slice long, is_roster boolean, payload binary"
 _SLICE_BYTES = 4 << 20
 _MESSAGE_BYTES = 1 << 20
@@ -47,7 +49,7 @@ def train_ngrams(
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per row. Repeated rows
     count each time. No n-gram is pruned. ``shard_tokens`` sizes a task's work and does not change the model; raise
     it as far as a task's memory allows, at about 200 bytes a token. At most ``common_words`` words are gathered in one
-    place, to get short ids.
+    place, to get short ids. That changes no score either: every word has the probability of its own count.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder or new_folder(spark))
@@ -58,15 +60,27 @@ def train_ngrams(
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         vocabulary = _count_vocabulary(texts, shard_tokens, common_words)
         write_arrays(f"{model}/vocabulary.arrow", vocabulary)
-        every_shard = spark.range(int(vocabulary.totals[2])).select("id", F.lit(0), *[F.lit(b"")] * 4)
+        shards = int(vocabulary.totals[2])
+        every_shard = spark.range(shards).select("id", F.lit(0), *[F.lit(b"")] * 4)
         messages = texts.mapInArrow(partial(_send_counts, model), _MESSAGE).union(every_shard)
 
         def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _build_shard(model, key[0].as_py(), batches, shard_tokens)
             release_memory()
-            yield pa.record_batch({"shard": [key[0]]})
+            yield _ask_counts(model, key[0].as_py())
 
-        messages.groupBy("shard").applyInArrow(build, "shard long").count()
+        def tell(questions: pa.Table) -> pa.Table:
+            return _tell_counts(model, questions)
+
+        def finish(answers: pa.Table) -> pa.Table:
+            _store_values(model, answers)
+            release_memory()
+            return answers.select(["shard"])[:1]
+
+        questions = messages.groupBy("shard").applyInArrow(build, _RARE_WORDS)
+        answers = questions.groupBy("home").applyInArrow(tell, _RARE_WORDS)
+        # A few bytes of answers set off a whole shard's work, so Spark must not merge these partitions by size.
+        answers.repartition(shards, "shard").groupBy("shard").applyInArrow(finish, "shard long").count()
     return model
 
 
@@ -122,6 +136,30 @@ def _build_shard(model: str, shard: int, batches: Iterator[pa.RecordBatch], shar
     write_arrays(f"{model}/shard-{shard}.arrow", Trie.of(_open_vocabulary(model), trigrams, counts).arrays())
 
 
+def _ask_counts(model: str, shard: int) -> pa.RecordBatch:
+    """A shard's rare words, as one row per home. A last row without any makes sure that the shard gets an answer."""
+    rare_ids = _open_trie(model, shard).rare_ids
+    home_of = _open_vocabulary(model).homes(rare_ids)
+    homes, sizes = np.unique_counts(home_of)
+    payload = pack_runs(np.append(sizes, 0), rare_ids[np.argsort(home_of, kind="stable")])
+    return pa.record_batch({"shard": np.full(len(payload), shard), "home": np.append(homes, shard), "payload": payload})
+
+
+def _tell_counts(model: str, questions: pa.Table) -> pa.Table:
+    """Replace the words that one home is asked about by their counts."""
+    sizes, ids = unpack_runs(questions["payload"].combine_chunks())
+    counts = _open_trie(model, questions["home"][0].as_py()).count(_open_vocabulary(model), ids)
+    return questions.drop_columns("payload").append_column("payload", pack_runs(sizes, counts))
+
+
+def _store_values(model: str, answers: pa.Table) -> None:
+    shard, vocabulary = answers["shard"][0].as_py(), _open_vocabulary(model)
+    trie = _open_trie(model, shard)
+    as_asked, counts = np.argsort(vocabulary.homes(trie.rare_ids), kind="stable"), np.empty_like(trie.rare_ids)
+    counts[as_asked] = unpack_runs(answers.sort_by("home")["payload"].combine_chunks())[1]
+    write_arrays(f"{model}/values-{shard}.arrow", trie.values(vocabulary, counts))
+
+
 def _send_tokens(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each token to its shard, and the slice's roster of kept columns past the shards, under a negative one."""
     vocabulary = _open_vocabulary(model)
@@ -136,27 +174,27 @@ def _send_tokens(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _answer(model: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    vocabulary, opened, trie = _open_vocabulary(model), None, None
+    vocabulary, opened, trie, values = _open_vocabulary(model), None, None, None
     for batch in batches:
         edges = np.flatnonzero(np.diff(batch["shard"].to_numpy())) + 1
         for start, stop in pairwise([0, *edges, len(batch)]):
             shard = batch["shard"][start].as_py()
             if shard >= 0 and shard != opened:
-                opened, trie = shard, Trie.from_arrays(map_arrays(f"{model}/shard-{shard}.arrow"))
+                opened, trie, values = shard, _open_trie(model, shard), map_arrays(f"{model}/values-{shard}.arrow")
             for messages in _message_slices(batch[start:stop]):
-                payload = messages["payload"] if shard < 0 else _sums_per_row(vocabulary, trie, messages)
+                payload = messages["payload"] if shard < 0 else _sums_per_row(vocabulary, trie, values, messages)
                 is_roster = np.full(len(messages), shard < 0)
                 yield pa.record_batch({"slice": messages["slice"], "is_roster": is_roster, "payload": payload})
 
 
-def _sums_per_row(vocabulary: Vocabulary, trie: Trie, messages: pa.RecordBatch) -> pa.Array:
+def _sums_per_row(vocabulary: Vocabulary, trie: Trie, values: list[np.ndarray], messages: pa.RecordBatch) -> pa.Array:
     """Answer each message with five numbers per row in it: the row, its tokens, and their known, base and cost sums.
 
     Every token of a text precedes exactly one other if its end is taken to precede its start. So the counts of the
     previous tokens, which are what a shard knows, add up to the same as those of the tokens themselves.
     """
     sizes, trigrams, rows = _unpack(messages)
-    costs, counts = trie.look_up(vocabulary, trigrams)
+    costs, counts = trie.look_up(vocabulary, values, trigrams)
     starts = np.flatnonzero(np.diff(owners(sizes) << 32 | rows, prepend=-1))
     terms = np.ones(len(rows), bool), counts > 0, np.rint(np.log10(counts + 1) * _BASE_UNITS), costs + _COST_OFFSET
     sums = np.column_stack([rows[starts], *(np.add.reduceat(term.astype(np.int64), starts) for term in terms)])
@@ -173,11 +211,12 @@ def _add_up(model: str, replies: pa.Table) -> pa.Table:
         np.add.at(total, rows, term)
     if (answered != roster["n_tokens"].to_numpy()).any():
         raise RuntimeError("the input gave other rows when a task was run again; write it to a table first")
+    base_score = base / _BASE_UNITS - answered * log10(tokens + types + 1)
     scores = {
         "n_known": known,
         "train_tokens": np.full(len(roster), tokens),
-        "base_score": base / _BASE_UNITS - answered * log10(tokens + types + 1),
-        "score": (answered * _COST_OFFSET - cost) / STEPS,
+        "base_score": base_score,
+        "score": base_score + (answered * _COST_OFFSET - cost) / STEPS,
     }
     return pa.table(dict(zip(roster.column_names, roster.columns)) | scores)
 
@@ -206,5 +245,9 @@ def _message_slices(messages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (messages[part] for part in slices(pc.binary_length(messages["word"]).to_numpy(), _MESSAGE_BYTES))
 
 
+def _open_trie(model: str, shard: int) -> Trie:
+    return Trie.from_arrays(map_arrays(f"{model}/shard-{shard}.arrow"))
+
+
 def _open_vocabulary(model: str) -> Vocabulary:
     return Vocabulary(*map_arrays(f"{model}/vocabulary.arrow"))

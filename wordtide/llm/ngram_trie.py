@@ -7,8 +7,9 @@ The model is smoothed with Dirichlet priors, each order leaning on the one below
 
 The trie runs from the previous word v over the word w to the earlier word u. The back-off weight of the context
 ``v w`` is charged as soon as w is read and taken out of the trigrams that follow (Heafield et al., "Language Model
-Rest Costs and Space-Efficient Storage", 2012). So a token costs what its deepest node says, the costs of a text add
-up to its probability, and a shard needs to know nothing but the n-grams that end in its own word pairs.
+Rest Costs and Space-Efficient Storage", 2012). Costs are relative to the unigram probability P(w). So a token costs
+what its deepest node says, the costs of a text and its unigram probabilities add up to its probability, and to score
+it a shard needs to know nothing but the n-grams that end in its own word pairs.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wordtide.llm.batches import offsets_of, ranges, release_memory, split_words
+from wordtide.llm.batches import offsets_of, owners, ranges, release_memory, split_words
 from wordtide.llm.elias_fano import EliasFano, pack_bits, read_bits
 
 # The id of what stands before a text and of the token that ends it.
@@ -86,22 +87,28 @@ class Vocabulary(NamedTuple):
         parts = self.count(trigrams.previous, otherwise=0) // max(tokens // shards // _PARTS_PER_SHARD, 1) + 1
         return (_scatter(trigrams.previous) + _scatter(trigrams.word) % parts) % shards
 
+    def homes(self, rare_ids: np.ndarray) -> np.ndarray:
+        """The shard that has all that follows a rare word, and therefore its count."""
+        return _scatter(rare_ids) % self.totals[2]
+
     def count(self, ids: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
         return np.where(ids < _FIRST_RARE_ID, self.counts.take(ids, mode="clip"), otherwise)
 
-    def probability(self, ids: np.ndarray) -> np.ndarray:
-        """Add-one unigram probabilities. Rare words, and the unknown word, share theirs evenly."""
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """Add-one unigram probabilities of words with these counts."""
         tokens, types, _ = self.totals.tolist()
-        mean_rare = (tokens - self.counts.sum()) / max(types - len(self.counts) + 1, 1)
-        return (self.count(ids, otherwise=mean_rare) + 1) / (tokens + types + 1)
+        return (counts + 1) / (tokens + types + 1)
 
     def prior(self, *context: np.ndarray) -> np.ndarray:
-        """The weight m of the lower order. Like the number of words seen after a context, it grows by Heaps' law."""
+        """The weight m of the lower order, from the counts of a context's words.
+
+        Like the number of words seen after a context, it grows by Heaps' law.
+        """
         expected = self.totals[0] * prod(map(self.probability, context))
         return 50 + 4 * expected**0.8
 
     def back_off(self, counts: np.ndarray, *context: np.ndarray) -> np.ndarray:
-        """The share of probability that a context of this count leaves to the lower order."""
+        """The share of probability that a context leaves to the lower order, from its count and those of its words."""
         return 1 / (1 + counts / self.prior(*context))
 
 
@@ -109,20 +116,26 @@ class Level(NamedTuple):
     """The nodes of one depth, sorted by parent and word (Pibiri and Venturini, 2017).
 
     ``pointers`` says where the children of each parent begin. Their words are stored on top of the last value of
-    the parent before, which makes the whole level one rising sequence.
+    the parent before, which makes the whole level one rising sequence. ``totals`` is the running sum of their counts.
     """
 
     pointers: EliasFano
     words: EliasFano
-    values: np.ndarray
+    totals: EliasFano
 
     @classmethod
-    def of(cls, n_parents: int, keys: np.ndarray, values: np.ndarray) -> "Level":
+    def of(cls, n_parents: int, keys: np.ndarray, counts: np.ndarray) -> "Level":
         """From sorted, distinct keys ``parent << 32 | word``."""
         pointers = offsets_of(np.bincount(keys >> 32, minlength=n_parents))
         gaps, eldest = np.diff(keys, prepend=0), pointers[pointers < len(keys)]
         gaps[eldest] = (keys[eldest] & _LOW_HALF) + 1
-        return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), pack_bits(values))
+        return cls(EliasFano.of(pointers), EliasFano.of(offsets_of(gaps)), EliasFano.of(offsets_of(counts)))
+
+    def nodes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parent, the word and the count of every node."""
+        pointers, words = self.pointers.values(), self.words.values()
+        parents = owners(np.diff(pointers))
+        return parents, words[1:] - words[pointers[parents]] - 1, np.diff(self.totals.values())
 
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word under its parent, or -1."""
@@ -134,7 +147,7 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """One shard. It numbers its own rare words. Its first level holds exact counts, and the others costs."""
+    """One shard: its n-grams with their exact counts. It numbers its own rare words."""
 
     rare_ids: np.ndarray
     levels: list[Level]
@@ -143,37 +156,49 @@ class Trie(NamedTuple):
     def of(cls, vocabulary: Vocabulary, trigrams: Trigrams, counts: np.ndarray) -> "Trie":
         rare_ids = np.unique_counts(np.concatenate([ids[ids >= _FIRST_RARE_ID] for ids in trigrams])).values
         keys, totals = zip(*_count_nodes(vocabulary, rare_ids, trigrams, counts))
-        values = list(_node_values(vocabulary, np.append(np.arange(len(vocabulary.counts)), rare_ids), keys, totals))
         release_memory()
-        return cls(rare_ids, list(map(Level.of, [1, *map(len, keys)], keys, values)))
+        return cls(rare_ids, list(map(Level.of, [1, *map(len, keys)], keys, totals)))
 
     @classmethod
     def from_arrays(cls, arrays: list[np.ndarray]) -> "Trie":
-        parts = (arrays[start : start + 7] for start in range(1, len(arrays), 7))
-        return cls(arrays[0], [Level(EliasFano(*part[:3]), EliasFano(*part[3:6]), part[6]) for part in parts])
+        sequences = [EliasFano(*arrays[start : start + 3]) for start in range(1, len(arrays), 3)]
+        return cls(arrays[0], [Level(*sequences[start : start + 3]) for start in range(0, len(sequences), 3)])
 
     def arrays(self) -> list[np.ndarray]:
-        nested = ([*level.pointers, *level.words, level.values] for level in self.levels)
-        return [self.rare_ids, *(array for level in nested for array in level)]
+        return [self.rare_ids, *(array for level in self.levels for sequence in level for array in sequence)]
+
+    def count(self, vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
+        """The training counts of rare words whose home is this shard."""
+        first = self.levels[0]
+        nodes = first.find(np.zeros_like(ids), _local(vocabulary, self.rare_ids, ids))
+        return np.append(np.diff(first.totals.values()), 0)[nodes]
+
+    def values(self, vocabulary: Vocabulary, rare_counts: np.ndarray) -> list[np.ndarray]:
+        """Given the training counts of ``rare_ids``: packed counts for the first level, and costs for the others."""
+        return list(map(pack_bits, _node_values(vocabulary, np.append(vocabulary.counts, rare_counts), self.levels)))
 
-    def look_up(self, vocabulary: Vocabulary, trigrams: Trigrams) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(
+        self, vocabulary: Vocabulary, values: Sequence[np.ndarray], trigrams: Trigrams
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each token its quantised cost, and the exact training count of the token before it."""
-        (rows, own_counts), *deeper = self._walk(vocabulary, trigrams)
+        (rows, own_counts), *deeper = self._walk(vocabulary, values, trigrams)
         counts = np.zeros_like(trigrams.word)
         counts[rows] = own_counts
         counts = vocabulary.count(trigrams.previous, otherwise=counts)
-        costs = quantise(vocabulary.back_off(counts, trigrams.previous) * vocabulary.probability(trigrams.word))
+        costs = quantise(vocabulary.back_off(counts, counts))
         for rows, own_costs in deeper:
             costs[rows] = own_costs
         return costs, counts
 
-    def _walk(self, vocabulary: Vocabulary, trigrams: Trigrams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _walk(
+        self, vocabulary: Vocabulary, values: Sequence[np.ndarray], trigrams: Trigrams
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each level, the rows whose path gets that far and the values of their nodes."""
         rows, nodes = np.arange(len(trigrams.word)), np.zeros_like(trigrams.word)
-        for level, ids in zip(self.levels, (trigrams.previous, trigrams.word, trigrams.earlier)):
+        for level, packed, ids in zip(self.levels, values, (trigrams.previous, trigrams.word, trigrams.earlier)):
             nodes = level.find(nodes, _local(vocabulary, self.rare_ids, ids[rows]))
             rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
-            yield rows, read_bits(level.values, nodes)
+            yield rows, read_bits(packed, nodes)
 
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
@@ -204,23 +229,22 @@ def _count_nodes(
         yield keys, np.bincount(nodes, counts).astype(np.int64)
 
 
-def _node_values(
-    vocabulary: Vocabulary, ids: np.ndarray, keys: Sequence[np.ndarray], totals: Sequence[np.ndarray]
-) -> Iterator[np.ndarray]:
-    """What the nodes of each level hold, given their keys, their counts in this shard and the ids of its words."""
-    previous = ids[keys[0]]
-    singles = vocabulary.count(previous, otherwise=totals[0])
-    yield singles
+def _node_values(vocabulary: Vocabulary, unigrams: np.ndarray, levels: Sequence[Level]) -> Iterator[np.ndarray]:
+    """The values of each level's nodes, given the count in the whole corpus of every word that the shard numbers."""
+    _, ids, _ = levels[0].nodes()
+    previous, is_inside = unigrams[ids], ids != BOUNDARY
+    yield previous
 
-    parents, word = keys[1] >> 32, ids[keys[1] & _LOW_HALF]
-    previous, prior = previous[parents], vocabulary.prior(previous)[parents]
-    bigram = (totals[1] + prior * vocabulary.probability(word)) / (singles[parents] + prior)
-    next_back_off = np.where(word == BOUNDARY, 1, vocabulary.back_off(totals[1], previous, word))
-    yield quantise(bigram * next_back_off)
+    parents, ids, counts = levels[1].nodes()
+    previous, prior, word = previous[parents], vocabulary.prior(previous)[parents], unigrams[ids]
+    unigram, is_inside = vocabulary.probability(word), is_inside[parents]
+    bigram = (counts + prior * unigram) / (previous + prior)
+    scale = np.where(ids == BOUNDARY, 1, vocabulary.back_off(counts, previous, word)) / unigram
+    yield quantise(bigram * scale)
 
-    parents, earlier = keys[2] >> 32, ids[keys[2] & _LOW_HALF]
-    own_share = (previous[parents] != BOUNDARY) * totals[2] / vocabulary.prior(earlier, previous[parents])
-    yield quantise((bigram[parents] + own_share) * next_back_off[parents])
+    parents, ids, counts = levels[2].nodes()
+    own_share = is_inside[parents] * counts / vocabulary.prior(unigrams[ids], previous[parents])
+    yield quantise((bigram[parents] + own_share) * scale[parents])
 
 
 def _local(vocabulary: Vocabulary, rare_ids: np.ndarray, ids: np.ndarray) -> np.ndarray:
