@@ -154,6 +154,17 @@ def test_two_rare_terms_meet_among_many_commoner_ones(spark):
     assert rows_of(found.where("term = 'yz' AND rank = 1"), "synonym") == [("ab",)]
 
 
+def test_a_crowd_hides_no_pair_in_tiles_of_any_size(spark):
+    contexts = [[*(f"shared{j}" for j in range(8)), *(f"own{i}-{j}" for j in range(3))] for i in range(200)]
+    rows = [(f"{i}crowd", 10 + i, context, 3.0) for i, own in enumerate(contexts) for context in own]
+    weights = spark.createDataFrame(rows, "term string, n_texts long, context string, weight double")
+    among_few = rows_of(synonyms(weights.where("n_texts < 30"), k=200).drop("rank"))
+    among_all = rows_of(synonyms(weights, k=200))
+    assert among_few and set(among_few) <= {(term, *rest) for term, _, *rest in among_all}
+    assert len(among_all) >= 0.9 * 200 * 199 / 2
+    assert_rows(synonyms(weights, k=200, block_terms=16), among_all)
+
+
 def test_neighbours_are_taken_before_repeats_are_dropped(spark):
     texts = [("a b b b b c d b",)] * 10 + [(f"other{i}",) for i in range(1000)]
     weights = context_weights(frame(spark, "text string", texts), frame(spark, "stop_words", []), reach=2)

@@ -2,30 +2,35 @@
 
 A term is described by the words around it, weighted by positive pointwise mutual information. Terms are not
 compared pairwise. They are hashed into buckets by their contexts and by their stems, and all members of a bucket
-are compared. A crowded bucket of contexts is split by further hashes, which the closest terms are likeliest to
-share. As with any locality-sensitive hashing, a pair can be missed. Results point from rarer to commoner terms.
+are compared, in tiles of bounded size however crowded it is. As with any locality-sensitive hashing, a pair that
+shares no bucket is missed, but that does not depend on the other terms. Results point from rarer to commoner terms.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.functions.evaluation import once
 from wordtide.functions.hashtags import bare_word
 from wordtide.functions.words import cleaned_pieces
 from wordtide.operators.cooccurrence import both_ways
 from wordtide.operators.keywords import drop_stop_words
-from wordtide.operators.ranking import first_per, top_k
+from wordtide.operators.ranking import top_k
 from wordtide.operators.summaries import summarise
 from wordtide.scratch import materialize
 
 DIMENSIONS = 512
+BLOCK_TERMS = 256
 
 _BANDS = 16
-# How many draws a bucket's members agree on: at first two, and more for as long as it is crowded.
-_DEPTHS = (2, 3, 4, 6, 10, _BANDS)
-_CROWDED = 32
+_DRAWS_PER_BAND = 2
+_PAIRS_AT_ONCE = 2048
+# More than single precision and rounding can move a similarity.
+_SLACK = 1e-3
+_PAIR = "term string, synonym string, n_texts long, same_stem boolean, similarity double"
 _NEARLY = 0.9
 _LONGEST_ENDING = 2
 _SHORTEST_STEM = 2
@@ -63,25 +68,27 @@ def context_weights(texts: DataFrame, stop_words: DataFrame, reach: int = 3, min
     return both_ways(associated).toDF("term", "context", "weight").join(common.toDF("term", "n_texts"), "term")
 
 
-def synonyms(weights: DataFrame, k: int = 3, min_similarity: float = 0.5, min_for_stem: float = 0.1) -> DataFrame:
+def synonyms(
+    weights: DataFrame,
+    k: int = 3,
+    min_similarity: float = 0.5,
+    min_for_stem: float = 0.1,
+    block_terms: int = BLOCK_TERMS,
+) -> DataFrame:
     """``term, rank, synonym, similarity, same_stem``: up to ``k`` commoner terms that each can be counted under.
 
     A synonym with the same stem ranks first and needs less similarity, because spelling is evidence too. Among
     those that are nearly as similar as the best, the commonest leads, so that variants agree on one name.
+    ``block_terms`` sizes the tiles in which terms are compared, and never changes the result.
     """
-    members = materialize(_buckets(weights)).withColumn("standing", F.struct(-F.col("n_texts"), "term"))
-    candidates = (
-        members.join(members.select("bucket", F.col("standing").alias("leader")), "bucket")
-        .where(F.col("leader") < F.col("standing"))
-        .groupBy("term", "leader", F.col("leader.term").alias("synonym"))
-        .agg(F.bool_or("same_stem").alias("same_stem"))
-    )
-    vectors = materialize(_vectors(weights))
+    tiles = _tiles(materialize(_buckets(weights)), materialize(_vectors(weights)), block_terms)
+    floors = {False: min_similarity, True: min(min_for_stem, min_similarity)}
     alike = (
-        candidates.join(vectors, "term")
-        .join(vectors.toDF("synonym", "other"), "synonym")
-        .withColumn("similarity", once(F.round(_similarity("vector", "other"), 6)))
+        tiles.mapInArrow(partial(_compare_tiles, floors), _PAIR)
+        .groupBy("term", "synonym", "n_texts")
+        .agg(F.bool_or("same_stem").alias("same_stem"), F.round(F.max("similarity"), 6).alias("similarity"))
         .where(F.col("similarity") >= F.when(F.col("same_stem"), min_for_stem).otherwise(min_similarity))
+        .withColumn("leader", F.struct(-F.col("n_texts"), "synonym"))
     )
     good_enough = _NEARLY * F.max("similarity").over(Window.partitionBy("term", "same_stem"))
     judged = alike.withColumn("merit", F.least("similarity", good_enough))
@@ -102,14 +109,9 @@ def _buckets(weights: DataFrame) -> DataFrame:
         return F.xxhash64(F.left(bare, F.greatest(F.length(bare) - ending, F.lit(_SHORTEST_STEM))))
 
     terms = materialize(weights.groupBy("term", "n_texts").agg(F.array(*map(draw, range(_BANDS))).alias("draws")))
-    nested = (
-        terms.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .withColumn("depth", F.explode(F.lit(list(_DEPTHS))))
-        .withColumn("bucket", F.xxhash64("band", F.slice(F.concat("draws", "draws"), "band", "depth")))
-    )
-    sized = nested.join(summarise(nested, "bucket", count=F.count("*")), "bucket")
-    final = sized.where((F.col("count") <= _CROWDED) | (F.col("depth") == _DEPTHS[-1]))
-    by_context = first_per(final, ["term", "band"], ["depth"]).select("term", "n_texts", "bucket", F.lit(False))
+    bands = terms.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    bucket = F.xxhash64("band", F.slice(F.concat("draws", "draws"), "band", _DRAWS_PER_BAND))
+    by_context = bands.select("term", "n_texts", bucket, F.lit(False))
     stems = F.explode(F.array_distinct(F.array(*map(stem, range(_LONGEST_ENDING + 1)))))
     by_stem = terms.select("term", "n_texts", stems.alias("bucket"), F.lit(True).alias("same_stem"))
     return by_stem.union(by_context)
@@ -128,17 +130,56 @@ def _vectors(weights: DataFrame) -> DataFrame:
     )
 
 
-def _similarity(left: str, right: str) -> Column:
-    """The cosine of two vectors, less its largest part: a single shared context does not make a synonym."""
+def _tiles(members: DataFrame, vectors: DataFrame, block_terms: int) -> DataFrame:
+    """``same_stem, across, terms``: each block of a bucket alone, and with every other one. Commoner terms lead."""
+    sizes = summarise(members, "bucket", count=F.count("*")).where(F.col("count") > 1)
+    blocks = F.ceil(F.col("count") / block_terms)
+    term = F.struct((-F.col("n_texts")).cast("long").alias("rarity"), "term", "block", "vector.axis", "vector.value")
+    return (
+        members.join(sizes, "bucket")
+        .join(vectors, "term")
+        .withColumn("block", F.pmod(F.xxhash64("term"), blocks))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .repartition("bucket", "low", "high")
+        .groupBy("bucket", "low", "high", "same_stem")
+        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
+        .select("same_stem", (F.col("low") != F.col("high")).alias("across"), "terms")
+    )
 
-    @F.pandas_udf("double")
-    def similarity(first: pd.DataFrame, second: pd.DataFrame) -> pd.Series:
-        products = np.ones((len(first), DIMENSIONS), np.float32)
-        for vectors in (first, second):
-            dense = np.zeros_like(products)
-            rows = np.repeat(np.arange(len(vectors)), vectors["axis"].map(len))
-            dense[rows, np.concatenate(vectors["axis"].to_numpy())] = np.concatenate(vectors["value"].to_numpy())
-            products *= dense / np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1e-9)
-        return pd.Series(products.sum(axis=1) - products.max(axis=1), dtype="float64")
 
-    return similarity(left, right)
+def _compare_tiles(floors: dict[bool, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of each tile that may reach the floor of their kind of bucket. No other pair becomes a row."""
+    for batch in batches:
+        for same_stem, across, tile in zip(batch["same_stem"].to_pylist(), batch["across"].to_pylist(), batch["terms"]):
+            terms = tile.values
+            for rarer, commoner, similarity in _alike_pairs(terms, across, floors[same_stem] - _SLACK):
+                pairs = {
+                    "term": terms.field("term").take(rarer),
+                    "synonym": terms.field("term").take(commoner),
+                    "n_texts": -terms.field("rarity").to_numpy()[commoner],
+                    "same_stem": np.full(len(rarer), same_stem),
+                    "similarity": similarity.astype(np.float64),
+                }
+                yield pa.record_batch(pairs)
+
+
+def _alike_pairs(terms: pa.StructArray, across: bool, floor: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The places of a rarer and a commoner term, and their similarity.
+
+    That is the cosine of their vectors, less its largest part: a single shared context does not make a synonym.
+    """
+    axes, blocks = terms.field("axis"), terms.field("block").to_numpy()
+    dense = np.zeros((len(terms), DIMENSIONS), np.float32)
+    rows = np.repeat(np.arange(len(terms)), np.diff(axes.offsets.to_numpy()))
+    dense[rows, axes.flatten().to_numpy()] = terms.field("value").flatten().to_numpy()
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True).clip(min=1e-9)
+    # The largest part of a cosine is at least its mean part, so this bound rules out no pair that is alike.
+    is_close = np.tril(dense @ dense.T * (1 - 1 / DIMENSIONS) >= floor, -1)
+    close = np.argwhere(is_close & (blocks[:, None] != blocks) if across else is_close)
+    for start in range(0, len(close), _PAIRS_AT_ONCE):
+        rarer, commoner = close[start : start + _PAIRS_AT_ONCE].T
+        products = dense[rarer] * dense[commoner]
+        similarity = products.sum(axis=1) - products.max(axis=1)
+        if (is_alike := similarity >= floor).any():
+            yield rarer[is_alike], commoner[is_alike], similarity[is_alike]
