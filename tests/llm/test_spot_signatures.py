@@ -23,7 +23,8 @@ def plain_spots(text, spots=Spots()):
         if word in spots.anchors
     }
     everywhere = {(word, *chain(words[at + 1 : at + 60])) for at, word in enumerate(words)}
-    return anchored or everywhere or ({text} if text else set())
+    is_prose = 25 * sum(word in spots.anchors for word in words) >= len(words)
+    return (anchored if is_prose else everywhere) or ({text} if text else set())
 
 
 def jaccard(one, other):
@@ -41,6 +42,16 @@ def test_signatures_agree_with_plain_chains(spark, spots):
     assert found[0] == found[1] == found[2]
 
 
+def test_a_shared_footer_does_not_stand_for_a_text_with_few_anchors(spark):
+    # The lists and their licence footer are made up for the test.
+    footer = "This page is published under the Example Licence"
+    texts = [" ".join([*(f"{kind}{n}" for n in range(100)), footer]) for kind in ("shoe", "lamp")]
+    docs = numbered(spark, [*texts, edited(texts[0], 0, 2)])
+    signed = fingerprint_documents(docs).orderBy("doc_id")
+    shoes, lamps, near_copy = (set(signatures) for (signatures,) in rows_of(signed, "signatures"))
+    assert jaccard(shoes, lamps) < 0.1 and jaccard(shoes, near_copy) >= 0.8
+
+
 def test_sets_of_very_different_size_are_not_compared(spark):
     pairs = [([1], [1, 2]), ([1], [1, 2, 3]), ([], []), ([], [1]), ([1, 2, 3], [3, 4, 5])]
     sets = spark.createDataFrame(pairs, "one array<long>, other array<long>")

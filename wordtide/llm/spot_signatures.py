@@ -40,6 +40,8 @@ FUNCTION_WORDS = tuple(
 BLOCK_SIGNATURES = 20_000
 
 _SIGNATURES_PER_ROW = 100
+# Prose has an anchor about every ten words. Far fewer, such as those of a footer under a list, do not describe a text.
+_MOST_WORDS_PER_ANCHOR = 25
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,8 @@ class Spots:
     def signatures(self, text: Column) -> Column:
         """The distinct spots of a whole text as sorted 48-bit hashes. Case and punctuation make no difference.
 
-        A chain that runs into the end of the text is cut short. In a text without anchors every word is one, a text
-        without words is a single spot, and only a null or empty text has none.
+        A chain that runs into the end of the text is cut short. In a text with too few anchors for its length every
+        word is one, a text without words is a single spot, and only a null or empty text has none.
         """
         text = F.coalesce(text, F.lit(""))
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -77,7 +79,8 @@ class Spots:
                 places, lambda at, n: F.when(is_among(words[at], self.anchors), spot(words[at], content, at - n))
             )
             everywhere = F.transform(words, lambda word, at: spot(word, words, at + 1))
-            return let(F.array_compact(anchored), lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+            needed = F.size(words) / _MOST_WORDS_PER_ANCHOR
+            return let(F.array_compact(anchored), lambda own: F.when(F.size(own) >= needed, own).otherwise(everywhere))
 
         return let(F.filter(words, lambda word: ~is_among(word, common)), of_content)
 
