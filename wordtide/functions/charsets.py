@@ -1,8 +1,9 @@
 """Decoding page bytes. Bad bytes become U+FFFD and never fail a job."""
 
 import codecs
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,8 @@ REPLACEMENT = "\ufffd"
 _FILLER = "\u3164"
 _FILLER_BYTES = b"\xa4\xd4"
 
+_RUN_CHARS = 256 << 10
+
 
 def is_known_charset(charset: Column) -> Column:
     return _is_utf8(charset) | _is_euc_kr(charset)
@@ -20,7 +23,8 @@ def is_known_charset(charset: Column) -> Column:
 def decode(body: Column, charset: Column) -> Column:
     """A body as text, or null under an unknown charset. No charset means UTF-8.
 
-    Spark has no lenient EUC-KR decoder, so those bodies, and only those, are sent to Python.
+    Spark has no lenient EUC-KR decoder, so those bodies, and only those, are sent to Python. Their texts go
+    back in short runs, because decoding a whole batch at once takes many times its size in memory.
     """
 
     def decode_one(raw: bytes) -> str:
@@ -36,9 +40,16 @@ def decode(body: Column, charset: Column) -> Column:
                 parts.append(decoder.decode(_FILLER_BYTES[1:]))
         return "".join([*parts, decoder.decode(tail, final=True)])
 
-    @F.pandas_udf("string")
-    def from_euc_kr(bodies: pd.Series) -> pd.Series:
-        return bodies.map(decode_one, na_action="ignore")
+    @F.arrow_udf("string")
+    def from_euc_kr(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for bodies in batches:
+            texts, n_chars = [], 0
+            for n_done, raw in enumerate(bodies, 1):
+                texts.append(decode_one(raw.as_py()) if raw.is_valid else None)
+                n_chars += len(texts[-1] or "")
+                if n_chars >= _RUN_CHARS or n_done == len(bodies):
+                    yield pa.array(texts, pa.string())
+                    texts, n_chars = [], 0
 
     korean = from_euc_kr(F.when(_is_euc_kr(charset), body))
     return F.when(_is_utf8(charset), F.make_valid_utf8(body.cast("string"))).otherwise(korean)
