@@ -48,3 +48,9 @@ def test_the_feed_is_made_without_holding_a_decoded_batch(run_traced):
     feed, peak = run_traced(pages.pages_to_feed)
     assert_rows(feed, [(n, 0, "s1", f"s1:::{html}") for n, html in HTML.items()])
     assert max(KOREAN_SIZES) < peak < 2 * sum(KOREAN_SIZES)
+
+
+def test_pages_are_stored_without_holding_a_decoded_batch(run_traced):
+    decoded, peak = run_traced(pages.page_decode)
+    assert_rows(decoded, [(n, "s1", "clean", html) for n, html in HTML.items()])
+    assert max(KOREAN_SIZES) < peak < 2 * sum(KOREAN_SIZES)
