@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import BOARDS
-from tests.support import assert_rows, at, make_tables, rows_of
-from wordtide.jobs import pages
+from tests.support import assert_rows, at, land, make_tables, rows_of, stored
+from wordtide.jobs import forum, pages
 from wordtide.session import SHUFFLE_PARTITIONS
 
 # These pages are made up. Every seventh is in UTF-8, which leaves gaps among those that Python decodes.
@@ -54,3 +54,15 @@ def test_pages_are_stored_without_holding_a_decoded_batch(run_traced):
     decoded, peak = run_traced(pages.page_decode)
     assert_rows(decoded, [(n, "s1", "clean", html) for n, html in HTML.items()])
     assert max(KOREAN_SIZES) < peak < 2 * sum(KOREAN_SIZES)
+
+
+@pytest.mark.parametrize("job", [pages.page_decode, pages.pages_to_feed, forum.forum_keywords_raw_stream])
+def test_a_worker_needs_no_more_memory_for_twice_the_pages(run_traced, pages_dir, job):
+    result, peak = run_traced(job)
+    conf = result.sparkSession.conf
+    # One task is to read both files.
+    conf.set("spark.sql.files.minPartitionNum", "1")
+    land(pages_dir, "raw_pages", [(n + len(HTML), *page) for n, *page in stored(pages_dir, "raw_pages")])
+    _, later_peak = run_traced(job)
+    assert max(KOREAN_SIZES) < peak <= later_peak < 1.1 * peak
+    assert conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 REPLACEMENT = "\ufffd"
 
+# A worker holds the batch that it is sent. By default that is up to 64 MB, so its memory would grow with its task.
+DECODING_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+
 # The Hangul filler, and its bytes in EUC-KR.
 _FILLER = "\u3164"
 _FILLER_BYTES = b"\xa4\xd4"
@@ -24,7 +27,8 @@ def decode(body: Column, charset: Column) -> Column:
     """A body as text, or null under an unknown charset. No charset means UTF-8.
 
     Spark has no lenient EUC-KR decoder, so those bodies, and only those, are sent to Python. Their texts go
-    back in short runs, because decoding a whole batch at once takes many times its size in memory.
+    back in short runs, because decoding a whole batch at once takes many times its size in memory. Run the query
+    under ``DECODING_DEFAULTS`` to have the bodies arrive in short runs too.
     """
 
     def decode_one(raw: bytes) -> str:

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtide.functions.charsets import DECODING_DEFAULTS
 from wordtide.functions.markup import LAYOUTS, MARKER, MARKUP, SUBJECT, Markup
 from wordtide.operators.feed import parse_feed, to_feed
 from wordtide.operators.pages import LINE_KEYS, accepted, decode_pages, distinct_lines, parse_pages, rejected
 from wordtide.operators.rejects import is_rejected, raw_if_rejected
 from wordtide.plans import pages as plans
 from wordtide.scratch import cached, materialize, new_folder
-from wordtide.session import together
+from wordtide.session import default_settings, together
 from wordtide.sinks.tables import append_missing, quarantine, replace_lines
 from wordtide.sources.tables import read_table, read_tables
 
@@ -23,7 +24,8 @@ def page_decode(spark: SparkSession, data_dir: str, output: str | None = None) -
     """
     pages = decode_pages(read_table(spark, data_dir, "raw_pages").dropDuplicates(["poll_id"]))
     decoded = pages.select("poll_id", "site", "outcome", "html")
-    return append_missing(decoded, f"{output or new_folder(spark)}/pages", ["poll_id"])
+    with default_settings(spark, DECODING_DEFAULTS):
+        return append_missing(decoded, f"{output or new_folder(spark)}/pages", ["poll_id"])
 
 
 def subject_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,7 +74,8 @@ def pages_to_feed(
     """
     raw_pages, boards = read_tables(spark, data_dir, "raw_pages", "boards")
     parsed = parse_pages(decode_pages(raw_pages), boards, markup=Markup(subject_cells, id_markers))
-    feed = materialize(to_feed(parsed).distinct())
+    with default_settings(spark, DECODING_DEFAULTS):
+        feed = materialize(to_feed(parsed).distinct())
     in_order = feed.repartitionByRange("poll_id").sortWithinPartitions(*LINE_KEYS)
     replace_lines(in_order.select("line"), f"{output or new_folder(spark)}/feed")
     return feed

@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.functions.charsets import DECODING_DEFAULTS
 from wordtide.functions.clock import MINUTE, UTC, step_of, step_time
 from wordtide.functions.documents import KEYWORDS
 from wordtide.functions.markup import MARKUP, Markup
@@ -24,6 +25,7 @@ from wordtide.plans.trending import TOP
 from wordtide.sinks.search_index import publish
 from wordtide.sinks.tables import AppendTable, KeyedTable, PaneTable
 from wordtide.sinks.transports import Courier
+from wordtide.streaming.job import STREAM_DEFAULTS
 from wordtide.streaming.marks import MarkedJob, is_above_floor, raises_mark, whole_polls
 
 
@@ -98,6 +100,7 @@ class RawPageKeywords(KeywordIndexer):
     """From undecoded page snapshots to the keyword index."""
 
     quarantine_schema = "poll_id long, line_no int, site string, line string, reason string"
+    defaults = STREAM_DEFAULTS | DECODING_DEFAULTS
 
     def plan(self, raw_pages: DataFrame) -> DataFrame:
         return parse_raw_pages(raw_pages, self.boards, self.markup)

@@ -42,6 +42,7 @@ class StreamJob(ABC):
 
     interval_seconds = 3
     output_mode = "append"
+    defaults = STREAM_DEFAULTS
 
     def __post_init__(self) -> None:
         self.output = self.output or new_folder(self.spark)
@@ -94,7 +95,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        with default_settings(self.spark, {**STREAM_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
+        with default_settings(self.spark, {**self.defaults, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}):
             return writer.start()
 
     def _write_once(self, batch: DataFrame, number: int) -> None:
