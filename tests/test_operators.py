@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, tweet
 from wordtide.operators import windows
 from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.cooccurrence import frequent_sets, pair_counts
@@ -17,6 +17,7 @@ from wordtide.operators.graphs import basket_rank, connected_components
 from wordtide.operators.ranges import count_nearby, maybe_nearby
 from wordtide.operators.running import running_before
 from wordtide.operators.windows import Sliding
+from wordtide.plans.trending import ranked_counts, tag_panes
 from wordtide.settings import ROWS_PER_TASK
 
 
@@ -90,6 +91,29 @@ def test_leaders_and_totals_equal_direct_counts(spark, panes, lengths):
     assert_rows(windows.distinct_keys(spans), [(*window, len(tags)) for window, tags in counts.items()])
 
 
+@pytest.mark.parametrize("centre", [0, -int(at(0).timestamp())], ids=["in 2024", "around the epoch"])
+def test_all_ranks_equal_direct_counts_with_a_burst_nulls_and_copies(any_spark, rng, centre):
+    # The messages are made up for the test.
+    pieces = ["#", "", "plain", *(f"#{letter}{digit}" for letter in "aAｚ😀" for digit in range(6))]
+    seconds = [centre + rng.choice([7, rng.randint(-130, 130), rng.randint(-130, 130)]) for _ in range(150)]
+    posted = [(second, " ".join(rng.choices(pieces, k=3))) for second in seconds]
+    tweets = [tweet(number, *message) for number, message in enumerate(posted)]
+    without_tags = [tweet(200, centre, None), tweet(201, centre, ""), (202, None, at(centre), 1, "ko", "#undated")]
+
+    counts = defaultdict(Counter)
+    for second, text in posted + posted[:20]:
+        for length in (10, 60):
+            for end in range(second // 2 * 2 + 2, second + length + 1, 2):
+                counts[length, at(end)].update(piece for piece in text.split(" ") if piece.startswith("#"))
+    expected = [
+        (*window, tag, tags[tag], rank)
+        for window, tags in counts.items()
+        for rank, tag in enumerate(sorted(sorted(tags), key=tags.get, reverse=True), 1)
+    ]
+    panes = tag_panes(frame(any_spark, "tweets", tweets + tweets[:20] + without_tags), "ts")
+    assert_rows(ranked_counts(panes), expected)
+
+
 @pytest.mark.parametrize(("lengths", "slide"), [((5,), 2), ((), 2), ((0,), 2), ((4,), 0)])
 def test_windows_must_be_whole_slides(lengths, slide):
     with pytest.raises(ValueError):

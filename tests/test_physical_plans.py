@@ -44,6 +44,11 @@ def test_groups_are_trimmed_before_they_are_shuffled(spark, data_dir, explain, j
     assert any(line.endswith("Partial") for line in limits)
 
 
+def test_ranked_windows_are_unfolded_after_the_last_shuffle_and_sort(any_spark, odd_dir, explain):
+    after_unfolding, found, _ = explain(trending.sliding_tag_counts(any_spark, odd_dir)).partition("sequence(start#")
+    assert found and "Exchange" not in after_unfolding and "Sort" not in after_unfolding
+
+
 def test_watch_lists_shuffle_no_text(spark, data_dir, explain):
     shuffles = [line for line in explain(trending.watchlist_trends(spark, data_dir)).splitlines() if "Exchange" in line]
     assert shuffles and not any("text#" in line for line in shuffles)

sliding_tag_counts: rank spans before unfolding them into windows

Symptom: On 53 MB of tweets the job wrote and read 261 MB of shuffle.
Evidence: 204 MB of it was one exchange, which carried 20.9 million window rows unfolded from 2.3 million spans of constant count.
Fix: Shuffle and sort the spans by stretches of 30 windows, take each rank from a running count, and unfold last. Heavy stretches are still ranked in blocks.
Effect: at 1 GB of input CPU 1094 -> 919 s, shuffle 2.80 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.73 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 8497 -> 3238 s, shuffle 21.09 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.92 GB, longest task 217 -> 52 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 873 -> 834 s, shuffle 2.80 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.73 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.clock import step_of, step_time
+from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.ranking import top_k
+from wordtide.operators.running import running_before
 from wordtide.session import shuffle_partitions
 
 # Sorts compare a prefix of their first key before anything else, so the most varied key always comes first.
 WINDOW = ["step", "length_s"]
 
 _SPAN = ["start", "stop", "length_s"]
+_CELL = ["cell", "length_s"]
 _BLOCK_STEPS = 1800
 _CELL_STEPS = 6
+# So many windows are ranked in one sort. More of them cut fewer spans, but each takes a running count of its own.
+_RANKED_STEPS = 30
 
 
 @dataclass(frozen=True)
@@ -112,6 +117,31 @@ def unfold(spans: DataFrame) -> DataFrame:
     return spans.withColumn("step", F.explode(F.sequence("start", F.col("stop") - 1))).drop("start", "stop")
 
 
+def ranks(spans: DataFrame, key: str = "tag") -> DataFrame:
+    """``step, length_s, rank, key, n`` for all keys of each window, from spans that are cheap to read again.
+
+    The spans of a cell of windows are sorted once, by count and then by key. A span's rank at a step is the number
+    of spans up to it that cover the step, so unfolded rows are neither shuffled nor sorted. A cell too large for
+    one task is ranked in blocks, each of which continues from those before it.
+    """
+    cells, group = _cut(spans, _RANKED_STEPS), _CELL
+    block = measure_blocks(cells, _CELL, F.struct(-F.col("n"), key))
+    if block is not None:
+        cells, group = cells.withColumn("block", block), ["block", *_CELL]
+
+    order = [F.desc("n"), key]
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Sorting first keeps the counts' inputs, a column for each step, out of the shuffle and the sort.
+    in_order = cells.repartition(*group).sortWithinPartitions(*group, *order)
+    ranked = in_order.withColumn("ranks", F.array(*(count.over(so_far) for count in _covering_counts())))
+    place = F.pmod("step", F.lit(_RANKED_STEPS))
+    rank = F.col("ranks")[place]
+    if block is not None:
+        ranked = ranked.join(_ahead_of_blocks(cells), group, "left")
+        rank += F.coalesce(F.col("ahead")[place], F.lit(0))
+    return unfold(ranked).select(*WINDOW, rank.alias("rank"), key, "n")
+
+
 def leaders(spans: DataFrame, k: int, key: str = "tag", steps: range | None = None) -> DataFrame:
     """``step, length_s, rank, key, n`` for each window's top ``k``, ties going to the smaller key.
 
@@ -153,6 +183,20 @@ def distinct_keys(spans: DataFrame, steps: range | None = None) -> DataFrame:
     return unfold(sizes).groupBy(*WINDOW).agg(F.sum("count").alias("n_tags"))
 
 
+def _covering_counts() -> list[Column]:
+    """For each step of a ranked cell, the aggregate that counts the spans which cover it."""
+    steps = (F.col("cell") * _RANKED_STEPS + place for place in range(_RANKED_STEPS))
+    return [F.sum(step.between(F.col("start"), F.col("stop") - 1).cast("int")) for step in steps]
+
+
+def _ahead_of_blocks(cells: DataFrame) -> DataFrame:
+    """For each block of a cell, how many keys the earlier blocks have ``ahead`` of it at each of the cell's steps."""
+    counts = {f"at_{place}": count for place, count in enumerate(_covering_counts())}
+    sizes = cells.groupBy("block", *_CELL).agg(*(count.alias(name) for name, count in counts.items()))
+    ahead = running_before(sizes, _CELL, "block", None, **{name: (F.sum, F.col(name)) for name in counts})
+    return ahead.select("block", *_CELL, F.array(*counts).alias("ahead"))
+
+
 def _clip(spans: DataFrame, steps: range | None) -> DataFrame:
     if steps is None:
         return spans

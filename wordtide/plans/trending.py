@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from wordtide.functions.clock import MINUTE, floor_time, step_time
 from wordtide.functions.hashtags import tags_of
 from wordtide.operators import windows
-from wordtide.operators.blocks import measure_blocks
 from wordtide.operators.ranking import top_k
-from wordtide.operators.running import running_before
 from wordtide.operators.tags import dated, hashtags, tagged, term_matches
 from wordtide.operators.windows import WINDOW, Sliding
 from wordtide.scratch import materialize
@@ -79,16 +77,9 @@ def report_text(lines: DataFrame) -> DataFrame:
 
 
 def ranked_counts(panes: DataFrame, sliding: Sliding = TRENDS) -> DataFrame:
-    """Every tag of every window with its count and rank. A window too large for one task is ranked in blocks."""
-    counts = windows.unfold(materialize(windows.count_spans(panes, sliding)))
-    order = F.struct(-F.col("n"), "tag")
-    block = measure_blocks(counts, WINDOW, order)
-    if block is None:
-        ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy(*WINDOW).orderBy(F.desc("n"), "tag")))
-    else:
-        ranked = running_before(counts, WINDOW, order, block, rank=(F.sum, F.lit(1)))
-        ranked = ranked.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1)
-    return ranked.select("length_s", sliding.window_end(), "tag", "n", F.col("rank").cast("long"))
+    """Every tag of every window with its count and rank."""
+    ranked = windows.ranks(materialize(windows.count_spans(panes, sliding)))
+    return ranked.select("length_s", sliding.window_end(), "tag", "n", "rank")
 
 
 def author_leaderboard(tweets: DataFrame, sliding: Sliding = LAST_MINUTE, k: int = TOP) -> DataFrame:
