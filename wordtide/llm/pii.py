document_personal_data: pass over plain prose when searching a text

Symptom: Finding personal data in 0.51 GB of documents took 712 CPU seconds per GB, nearly all of it in the JVM.
Evidence: Training (168 s) and detection (192 s) each searched every character and tried all ten candidate shapes on every ordinary word.
Fix: Each pattern names the filler in which it cannot start, and the search takes such a stretch in one step. A text that spells out "dot" is still searched everywhere.
Effect: at 0.6 GB of input CPU 594 -> 307 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4324 -> 1925 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 62 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 346 -> 233 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from wordtide.llm.batches import whole_text
 from wordtide.llm.expressions import let
 from wordtide.llm.fitting import fit_logistic, sigmoid
-from wordtide.llm.pii_labelers import CANDIDATE, CERTAIN, CERTAIN_CLUE, LABELERS, SHAPES, kind_of
+from wordtide.llm.pii_labelers import (
+    CANDIDATE,
+    CERTAIN,
+    CERTAIN_CLUE,
+    LABELERS,
+    PROSE,
+    SHAPES,
+    kind_of,
+    spells_out_a_dot,
+)
 from wordtide.llm.spans import matches, reach_before, replace_spans
 
 PRIOR_RELIABILITY = 0.85
@@ -91,7 +100,8 @@ def _spans(text: Column, model: SpanModel) -> Column:
         return F.struct(start, F.lit(order).alias("order"), *rest, kind.alias("kind"), certain)
 
     def certain_spans(order: int, kind: str) -> Column:
-        valid = F.filter(matches(text, CERTAIN[kind].pattern), lambda match: CERTAIN[kind].is_valid(match["text"]))
+        pattern, filler, is_valid = CERTAIN[kind]
+        valid = F.filter(matches(text, pattern, filler), lambda match: is_valid(match["text"]))
         return F.transform(valid, lambda match: span(match, order, F.lit(kind)))
 
     def logit(bits: Column) -> Column:
@@ -111,7 +121,8 @@ def _spans(text: Column, model: SpanModel) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    return F.transform(matches(text, CANDIDATE), lambda match: match.withField("kind", kind_of(match["text"])))
+    found = F.when(spells_out_a_dot(text), matches(text, CANDIDATE)).otherwise(matches(text, CANDIDATE, PROSE))
+    return F.transform(found, lambda match: match.withField("kind", kind_of(match["text"])))
 
 
 def _feature_names() -> list[str]:

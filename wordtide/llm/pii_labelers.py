@@ -71,18 +71,23 @@ def is_ip(text: Column) -> Column:
 
 
 class Format(NamedTuple):
+    """A pattern, the ``filler`` in which none of its matches can start, and the test that a match must pass."""
+
     pattern: str
+    filler: str
     is_valid: Callable[[Column], Column]
 
 
 # Valid matches of these are personal data without a vote. Each kind is searched on its own.
 CERTAIN = {
     "email": Format(
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda _: F.lit(True)
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        r"\s[^@]*\s",
+        lambda _: F.lit(True),
     ),
-    "ip": Format(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", is_ip),
-    "card": Format(r"[0-9](?:[ -]?[0-9])++", is_card),
-    "phone": Format(r"\+[0-9][ ().0-9-]+[0-9]", lambda text: F.length(_digits(text)).between(10, 15)),
+    "ip": Format(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[^0-9]+", is_ip),
+    "card": Format(r"[0-9](?:[ -]?[0-9])++", "[^0-9]+", is_card),
+    "phone": Format(r"\+[0-9][ ().0-9-]+[0-9]", "[^+]+", lambda text: F.length(_digits(text)).between(10, 15)),
 }
 # No text without one of these has a match of those formats.
 CERTAIN_CLUE = "[0-9@]"
@@ -108,6 +113,18 @@ SHAPES = {
 }
 CANDIDATE = rf"(?<![\p{{L}}\p{{N}}_])(?=[\p{{L}}\d+(])(?:{'|'.join(SHAPES.values())})"
 
+# Whole words without a capital, a digit or a sign that some shape needs, and with no "[at]" after the last.
+_PLAIN_WORDS = r"\s[^\p{Lu}\d@\[(_-]*\s(?![\[(])"
+# A word that is too short for a key, and that goes on neither as an address or code nor with a second name.
+_LONE_WORD = r"\p{L}{1,19}+(?![\p{L}\w%+@\[(-]|\.\S|\.? [\p{Lu}\[(])"
+# No candidate starts in these, unless the text spells out a dot. That must stay true when a shape is added.
+PROSE = f"{_PLAIN_WORDS}|{_LONE_WORD}"
+
+
+def spells_out_a_dot(text: Column) -> Column:
+    """Whether a text may hold an address that reads like prose, such as ``ann at example dot org``."""
+    return text.contains("dot") & text.rlike(_SPELLED_DOT)
+
 
 def kind_of(text: Column) -> Column:
     """The name of the first shape that a candidate has."""

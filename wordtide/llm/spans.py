@@ -14,10 +14,16 @@ from wordtide.llm.expressions import let, running
 CONTEXT_CHARS = 32
 
 _BYTES = 1 << 32
+_NOTHING = "(?!)"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """A pattern's leftmost non-overlapping matches, each with its ``text``, its place and what is ``before`` it."""
+def matches(text: Column, pattern: str, filler: str = _NOTHING) -> Column:
+    """A pattern's leftmost non-overlapping matches, each with its ``text``, its place and what is ``before`` it.
+
+    ``filler`` describes stretches in which no match can start. They are passed over in one step, instead of trying
+    the pattern at each of their characters. Neither of the two may capture a group or match the empty text.
+    """
+    gap_then_match = F.lit(rf"\G((?:{filler}|(?!{pattern})(?s:.))*+)({pattern}|\z)")
 
     def extent(piece: Column) -> Column:
         """Code points and bytes in one number, so that a single running sum gives both places."""
@@ -40,10 +46,10 @@ def matches(text: Column, pattern: str) -> Column:
         return F.transform(ends, lambda end, at: describe(found[at], gaps[at], end))
 
     def of_found(found: Column) -> Column:
-        located = let(F.split(text, pattern), lambda gaps: locate(found, gaps))
+        located = let(F.regexp_extract_all(text, gap_then_match, 1), lambda gaps: locate(found, gaps))
         return F.when(F.size(found) > 0, located).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), of_found)
+    return let(F.array_remove(F.regexp_extract_all(text, gap_then_match, 2), ""), of_found)
 
 
 def listing(spans: Column) -> Column:
