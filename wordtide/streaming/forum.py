@@ -16,9 +16,9 @@ from wordtide.operators import documents, windows
 from wordtide.operators.documents import KEYWORD_KEYS
 from wordtide.operators.feed import parse_feed
 from wordtide.operators.keywords import keywords
-from wordtide.operators.load_limits import admit_capped
+from wordtide.operators.load_limits import admit_capped, shed_keywords
 from wordtide.operators.pages import distinct_lines, first_lines, parse_raw_pages
-from wordtide.operators.posts import POLL, POST
+from wordtide.operators.posts import POST
 from wordtide.operators.rejects import is_rejected
 from wordtide.operators.windows import Sliding
 from wordtide.plans.trending import TOP
@@ -64,18 +64,18 @@ class KeywordIndexer(MarkedJob):
             return super().admit(candidates, earlier, count)
         # What the first part of a poll admitted goes through the limit again, and so uses up its share of it.
         marks = candidates.select("site", "mark", "last_poll", "previous_mark").distinct()
-        first_parts = earlier.drop("mark_before").join(marks, "site")
-        return admit_capped(candidates.unionByName(first_parts, allowMissingColumns=True), self.limit)
+        first_parts = earlier.drop("mark_before").join(marks, "site").withColumn("already_sent", F.lit(True))
+        polls = candidates.unionByName(first_parts, allowMissingColumns=True)
+        unsent = F.when(F.col("already_sent").isNull(), F.col("whole_title"))
+        return admit_capped(polls, self.limit, with_shed=True).withColumn("whole_title", unsent).drop("already_sent")
 
-    def write_rejected(self, sifted: DataFrame, admitted: DataFrame, number: int) -> None:
+    def within_limit(self, offered: DataFrame) -> DataFrame:
+        return offered if self.limit is None else offered.where(F.col("title").isNotNull())
+
+    def write_rejected(self, sifted: DataFrame, offered: DataFrame, number: int) -> None:
         self.quarantine.append(sifted.where(is_rejected()).hint("rebalance"), number)
         if self.limit is not None:
-            marked = sifted.join(admitted.select(*POLL, "mark_before").distinct(), POLL)
-            offered, passed = (
-                keywords(rows, self.stop_words, self.noise).select(*self.shed.schema.names)
-                for rows in (marked.where(F.col("post_id") > F.col("mark_before")), admitted)
-            )
-            self.shed.append(offered.subtract(passed), number)
+            self.shed.append(shed_keywords(offered, self.stop_words, self.noise), number)
 
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         sent_before = keywords(earlier, self.stop_words, self.noise)

@@ -39,8 +39,8 @@ class MarkedJob(StreamJob):
     def write_admitted(self, admitted: DataFrame, earlier: DataFrame, number: int) -> None:
         """Write a batch's admitted rows. ``earlier`` has those that the same polls gave in earlier batches."""
 
-    def write_rejected(self, sifted: DataFrame, admitted: DataFrame, number: int) -> None:
-        """Account for the rows that ``sift`` kept but that were not admitted, if the job does."""
+    def write_rejected(self, sifted: DataFrame, offered: DataFrame, number: int) -> None:
+        """Account for the rows that ``sift`` and ``admit`` kept but that were not admitted, if the job does."""
 
     def marks(self, before: int | None = None) -> DataFrame:
         """Each board's ``mark``, the ``last_poll`` that raised it, and its ``previous_mark``."""
@@ -62,6 +62,10 @@ class MarkedJob(StreamJob):
         """Apply the mark among the polls of one batch. ``earlier`` is as for ``write_admitted``."""
         return admit_few(candidates) if count <= rows_per_task(self.spark) else admit_sifted(candidates)
 
+    def within_limit(self, offered: DataFrame) -> DataFrame:
+        """Of the rows that ``admit`` gave, those that there is room for. Without a load limit, that is all of them."""
+        return offered
+
     def write(self, batch: DataFrame, number: int) -> None:
         continues_poll = F.col("poll_id") == F.col("last_poll")
         marked = batch.withColumn("line_no", F.col("line_no").cast("long")).join(self.marks(number), "site", "left")
@@ -73,11 +77,14 @@ class MarkedJob(StreamJob):
             if has_split_poll:
                 earlier = self.last_polls.read(before=number).join(candidates.select(*POLL), POLL, "left_semi")
             passed = self.admit(candidates, earlier, count)
-            with cached(passed.withColumn("mark_before", F.greatest("mark_before", _floor()))) as admitted:
+            with cached(passed.withColumn("mark_before", F.greatest("mark_before", _floor()))) as offered:
+                # Writes that find the cache empty would each start to compute it.
+                offered.write.format("noop").mode("append").save()
+                admitted = self.within_limit(offered)
                 together(
                     self.spark,
                     partial(self.write_admitted, admitted, earlier, number),
-                    partial(self.write_rejected, sifted, admitted, number),
+                    partial(self.write_rejected, sifted, offered, number),
                     partial(self._remember, admitted, earlier, number),
                 )
 
