@@ -1,5 +1,7 @@
 """The high-water mark and the forum jobs."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests import loops
@@ -17,8 +19,9 @@ from tests.support import (
     stored,
 )
 from wordtide.jobs import forum
+from wordtide.operators import load_limits
 from wordtide.operators.documents import KEYWORD_DOCUMENTS
-from wordtide.operators.load_limits import admit_capped
+from wordtide.operators.load_limits import admit_capped, shed_keywords
 from wordtide.operators.marks import admit, admit_few, admit_sifted
 from wordtide.plans.forum import admitted_keywords
 from wordtide.sinks.tables import KeyedTable
@@ -60,6 +63,23 @@ def test_the_load_limit_is_exact_when_every_guessed_mark_is_wrong(splitting_spar
     assert_rows(admit_capped(listings, 1).select("poll_id", "post_id"), [(turn, turn) for turn in range(1, 13)])
 
 
+def test_a_keyword_is_shed_if_no_line_of_its_post_had_room_for_it(any_spark, stop_words):
+    first = poll("A", 0, (5, "a b"), (7, None), (8, ""), (None, "none"), (5, "c a cut 오늘"), (9, "later"))
+    listings = frame(any_spark, "listings", first * 2 + poll("A", 1, (9, "later"), (4, "passed over")))
+    offered = admit_capped(listings, 3, with_shed=True)
+    assert_rows(shed_keywords(offered, stop_words), [("A", 5, "cut", 0), ("A", 9, "later", 0)])
+    admitted = offered.where("title IS NOT NULL").select("post_id", "title")
+    assert_rows(admitted, [(5, "a b"), (5, "c"), (9, "later")])
+
+
+def test_only_posts_that_lost_tokens_are_searched_for_shed_keywords(spark, stop_words, monkeypatch):
+    searched = Mock(wraps=load_limits.keywords)
+    monkeypatch.setattr(load_limits, "keywords", searched)
+    listings = frame(spark, "listings", poll("A", 0, (2, "whole"), (1, "kept cut")) + poll("B", 1, (1, "fits")))
+    assert_rows(shed_keywords(admit_capped(listings, 2, with_shed=True), stop_words), [("A", 1, "cut", 0)])
+    assert_rows(searched.call_args.args[0].select("title"), [("kept",), ("kept cut",)])
+
+
 def raw_documents(folder, limit=None):
     lines = loops.raw_page_lines(stored(folder, "raw_pages"), stored(folder, "boards"))
     listings = [(*row[:4], *row[5:]) for row in lines]
